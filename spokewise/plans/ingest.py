@@ -20,7 +20,7 @@ from spokewise.plans.results import result
 from spokewise.plans.wide import save_wide_table
 from spokewise.session import concurrently
 from spokewise.sources.files import CSV_FILES, WORKBOOK_FILES, read_files
-from spokewise.sources.grid import csv_grid, workbook_grid
+from spokewise.sources.grid import csv_grid, file_columns, workbook_grid
 from spokewise.sources.guessing import column_types, load_guessed
 from spokewise.sources.loading import Layout, load, typed_rows
 from spokewise.sources.tables import PRICE_TYPE, InputTables
@@ -147,7 +147,7 @@ def ingest_guessed_schema(
 ) -> DataFrame:
     """Load each folder of workbooks, and the CSV files, without a declared layout.
 
-    Returns one row per column of the saved tables, with its guessed type, counts and range.
+    Returns one row per guessed column of the saved tables, with its type, counts and range.
     """
     workbooks = _workbooks(spark, data_dir, from_files)
     grids = {"csv": csv_grid(_exports(spark, data_dir, from_files).drop("folder"))}
@@ -176,9 +176,10 @@ def _load_and_profile(change: Change, name: str, grid: DataFrame) -> DataFrame:
             F.min(col(column)).cast("string").alias("minimum"),
             F.max(col(column)).cast("string").alias("maximum"),
         )
-        for position, (column, data_type) in enumerate(rows.dtypes, start=1)
+        for position, (column, data_type) in enumerate(rows.dtypes[len(file_columns(grid)) :])
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    profile = rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return profile.where(col("column_name") != "row_number")
 
 
 def _workbooks(
