@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.aggregates import missing, total
 from spokewise.functions.names import col
 from spokewise.models.vectors import dot_products
 from spokewise.operators.joins import left_join
@@ -46,7 +47,7 @@ def k_means(vectors: DataFrame, k: int, *, sample_size: int = SAMPLE_SIZE) -> Cl
             F.first("weights").alias("weights"),
         ),
         distinct=F.count("*"),
-        copies=F.coalesce(F.sum("copies"), F.lit(0)),
+        copies=total(col("copies")),
     )
     k = max(1, min(k, sizes["distinct"]))
     # A sampled point stands for at least this many vectors.
@@ -62,10 +63,11 @@ def k_means(vectors: DataFrame, k: int, *, sample_size: int = SAMPLE_SIZE) -> Cl
         means, norms = _cluster_means(points, assignment, k)
         measured, outcome = materialize_measured(
             _measure(points, assignment, means, norms),
-            moving=F.sum(F.when(col("settled"), 0).otherwise(col("copies"))),
+            unplaced=missing(col("cluster")),
+            moving=total(F.when(~col("settled"), col("copies")), skip_nulls=True),
             **{f"uses_{index}": F.count_if(col("nearest") == index) for index in range(k)},
         )
-        if (outcome["moving"] or 0) <= SETTLED_SHARE * sizes["copies"] and _all_placed(measured):
+        if not outcome["unplaced"] and outcome["moving"] <= SETTLED_SHARE * sizes["copies"]:
             break
         unused = [index for index in range(k) if outcome[f"uses_{index}"] == 0]
         assignment = _next_assignment(measured, unused)
@@ -79,10 +81,6 @@ def k_means(vectors: DataFrame, k: int, *, sample_size: int = SAMPLE_SIZE) -> Cl
     return Clusters(members, listed.select(number, "feature", "mean"))
 
 
-def _all_placed(measured: DataFrame) -> bool:
-    return measured.where("cluster is null").isEmpty()
-
-
 def _entries(points: DataFrame, *kept: str) -> DataFrame:
     pairs = F.arrays_zip(col("features").alias("feature"), col("weights").alias("weight"))
     return points.select(*kept, F.inline(pairs))
@@ -154,7 +152,8 @@ def _best_start(sample: pa.Table, k: int, least_weight: float) -> pa.Table:
     gram = dot_products(sample, sample)
     weights = np.maximum(sample["copies"].to_numpy(), least_weight)
     random = np.random.default_rng(0)
-    runs = [_converge(gram, weights, _spread_seeds(gram, weights, k, random)) for _ in range(STARTS)]
+    starts = [_spread_seeds(gram, weights, k, random) for _ in range(STARTS)]
+    runs = [_converge(gram, weights, start) for start in starts]
     _, clusters = min(runs, key=lambda run: run[0])
     return pa.table({"id": sample["id"], "cluster": clusters})
 

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.names import col
 from spokewise.models.vectors import dot_products
+from spokewise.operators.columns import derive_columns
 from spokewise.operators.joins import left_join, matching_rows, other_rows
+from spokewise.operators.ordering import Descending
 from spokewise.operators.windows import top_rows
 from spokewise.storage.scratch import materialize, materialize_measured
 
@@ -28,12 +30,15 @@ MAX_PIVOTS = 64
 
 _QUERIES_PER_BLOCK = 1024
 _NOISE = 1e-9
+_NO_BAR = -2.0
+_POINT = ["id", "features", "weights", "cell"]
 _VECTOR = "id long, features array<string>, weights array<double>"
 
 
 class _Tree(NamedTuple):
-    """Every point with its final ``cell``, and per depth the pivots of the cells split there."""
+    """The points in the one ``root`` cell and in their final cells, and each depth's pivots."""
 
+    root: DataFrame
     points: DataFrame
     pivots: list[DataFrame]
 
@@ -45,14 +50,18 @@ def nearest_neighbours(
 
     At every rank, the similarity is at most ``tolerance`` below that of a complete search.
     """
-    # Of equal vectors, k + 1 can stand in for all: no answer needs more of them.
-    stand_ins = materialize(top_rows(vectors, k + 1, ["id"], ["signature"], into="copy"))
     length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w))
-    units = stand_ins.withColumn("length", length).select(
-        "id", "features", F.transform("weights", lambda w: w / col("length")).alias("weights")
+    # Of equal vectors, k + 1 can stand in for all: no answer needs more of them.
+    stand_ins = materialize(
+        derive_columns(
+            top_rows(vectors, k + 1, ["id"], ["signature"], into="copy"),
+            length=length,
+            weights=F.transform("weights", lambda w: w / col("length")),
+            cell=F.lit(""),
+        )
     )
-    found = _search(_build_tree(units, cell_size), k, tolerance)
-    ranked = top_rows(found, k, ["remoteness", "neighbour_id"], ["id"], into="rank")
+    found = _search(_build_tree(stand_ins.select(_POINT), cell_size), k, tolerance)
+    ranked = top_rows(found, k, [Descending("similarity"), "neighbour_id"], ["id"], into="rank")
 
     twins = stand_ins.where(col("copy") <= k).select("signature", "copy", "id")
     twins = twins.toDF("signature", "rank", "neighbour_id").withColumn("similarity", F.lit(1.0))
@@ -62,79 +71,71 @@ def nearest_neighbours(
     return ranked.select(columns).union(answered_by_twins.select(columns))
 
 
-def _build_tree(units: DataFrame, cell_size: int) -> _Tree:
+def _build_tree(root: DataFrame, cell_size: int) -> _Tree:
     """A cell is named by the pivots on the way to it, so names are unique across depths."""
-    points, placed, pivots = units.withColumn("cell", F.lit("")), [], []
+    points, placed, pivots = root, [], []
     while True:
         crowded, facts = materialize_measured(
             points.groupBy("cell").count().where(col("count") > cell_size), cells=F.count("*")
         )
         if not facts["cells"]:
-            return _Tree(reduce(DataFrame.unionByName, placed, points), pivots)
+            return _Tree(root, reduce(DataFrame.unionByName, placed, points), pivots)
         placed.append(other_rows(points, crowded, ["cell"]))
-        drawn = matching_rows(points, crowded, ["cell"])
-        drawn = drawn.withColumn("draw", F.xxhash64("id", F.lit(len(pivots))))
-        candidates = left_join(top_rows(drawn, MAX_PIVOTS, ["draw"], ["cell"]), crowded, ["cell"])
+        draw = F.xxhash64("id", F.lit(len(pivots)))
+        drawn = points.join(crowded, "cell").withColumn("draw", draw)
         # Aim at a quarter of the limit, because the parts come out uneven.
-        wanted = F.ceil(4 * col("count") / cell_size)
-        pivots.append(materialize(candidates.where(col("position") <= wanted)))
-        split = _in_blocks(drawn, crowded, pivots[-1], _nearest_pivot, f"{_VECTOR}, cell string")
+        is_wanted = col("position") <= F.ceil(4 * col("count") / cell_size)
+        pivots.append(materialize(top_rows(drawn, MAX_PIVOTS, ["draw"], ["cell"]).where(is_wanted)))
+        split = _in_blocks(drawn, pivots[-1], _nearest_pivot, f"{_VECTOR}, cell string")
         points = materialize(split)
 
 
 def _search(tree: _Tree, k: int, tolerance: float) -> DataFrame:
     """Candidates for every point: the best ``k`` of its own cell, and of each that it visits."""
-    compare = partial(_best_in_cell, k)
-    matches = "id long, neighbour_id long, similarity double"
-    found = materialize(_in_blocks(tree.points, _sizes(tree.points), tree.points, compare, matches))
-    if tree.pivots:
-        visits = _visits(tree, found, k, tolerance)
-        found = found.union(_in_blocks(visits, _sizes(visits), tree.points, compare, matches))
-    return found.withColumn("remoteness", 1 - col("similarity"))
-
-
-def _visits(tree: _Tree, found_at_home: DataFrame, k: int, tolerance: float) -> DataFrame:
-    """Each point once for every other cell that could hold a clearly better neighbour."""
-    weakest = F.when(F.count("*") == k, F.min("similarity") + tolerance).alias("to_beat")
-    bars = left_join(tree.points, found_at_home.groupBy("id").agg(weakest), ["id"])
-    to_beat = F.coalesce("to_beat", F.lit(-1.0))
-    travellers = bars.where(to_beat < 1).select(
-        "id",
-        "features",
-        "weights",
-        F.sqrt(2 - 2 * to_beat).alias("radius"),
-        col("cell").alias("home"),
-        F.lit("").alias("cell"),
+    compare, matches = partial(_best_in_cell, k), "id long, neighbour_id long, similarity double"
+    residents = tree.points.withColumn("bar", F.lit(_NO_BAR))
+    at_home = _in_blocks(residents, tree.points, compare, matches)
+    if not tree.pivots:
+        return at_home
+    at_home = materialize(at_home)
+    visits = _visits(tree, at_home, k, tolerance)
+    return at_home.union(_in_blocks(visits, tree.points, compare, matches))
+
+
+def _visits(tree: _Tree, at_home: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """Each point once for every other cell that could hold a clearly better neighbour.
+
+    Its ``bar`` is the similarity of its k-th best neighbour at home.
+    """
+    bars = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.min("similarity")).alias("bar"))
+    homes = tree.points.select("id", col("cell").alias("home"))
+    travellers = (
+        left_join(tree.root.join(homes, "id"), bars, ["id"])
+        .fillna({"bar": _NO_BAR})
+        .where(col("bar") + tolerance < 1)
+        .withColumn("radius", F.sqrt(2 - 2 * (col("bar") + tolerance)))
     )
-    schema, steps = f"{_VECTOR}, radius double, home string, cell string", []
+    schema, steps = f"{_VECTOR}, home string, bar double, radius double, cell string", []
     for pivots in tree.pivots:
-        onward = _in_blocks(travellers, _sizes(travellers), pivots, _pivots_in_reach, schema)
-        travellers = materialize(onward)
+        travellers = materialize(_in_blocks(travellers, pivots, _pivots_in_reach, schema))
         steps.append(travellers)
     return reduce(DataFrame.union, steps).where("cell != home")
 
 
-def _sizes(df: DataFrame) -> DataFrame:
-    return df.groupBy("cell").count()
-
-
 def _in_blocks(
     queries: DataFrame,
-    sizes: DataFrame,
     targets: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Run ``work`` on each cell's few targets and its queries, dealt into blocks of even size."""
-    blocks = sizes.select("cell", F.ceil(col("count") / _QUERIES_PER_BLOCK).alias("blocks"))
-    blocks = matching_rows(blocks, targets, ["cell"])
-    dealt = left_join(queries, blocks, ["cell"]).where("blocks is not null")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
+    blocks = queries.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks"))
+    blocks = materialize(matching_rows(blocks, targets, ["cell"]))
+    dealt = queries.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     every_block = F.explode(F.sequence(F.lit(0), col("blocks") - 1))
-    copies = targets.join(blocks, "cell").select("id", "features", "weights", "cell", every_block)
-    copies = copies.toDF("id", "features", "weights", "cell", "block")
-    # Both sides may stem from one table; naming the columns anew keeps them apart.
-    dealt = dealt.toDF(*dealt.columns)
+    copies = targets.join(blocks, "cell").select(*_POINT, every_block)
+    # Both sides may stem from one table; naming their columns anew keeps them apart.
+    dealt, copies = dealt.toDF(*dealt.columns).drop("blocks"), copies.toDF(*_POINT, "block")
     pairs = dealt.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block"))
     return pairs.applyInArrow(lambda block, cell: work(block, cell.sort_by("id")), schema)
 
@@ -175,4 +176,4 @@ def _best_in_cell(k: int, queries: pa.Table, members: pa.Table) -> pa.Table:
         "neighbour_id": member_ids[best],
         "similarity": similarity[rows, best],
     }
-    return pa.table(matches).filter(ids[rows] != member_ids[best])
+    return pa.table(matches).filter(matches["similarity"] > queries["bar"].to_numpy()[rows])

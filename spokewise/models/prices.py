@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.names import col, cols
 from spokewise.models.words import name_words
 from spokewise.operators.joins import left_join
+from spokewise.operators.sizing import spread
 from spokewise.storage.scratch import materialize, materialize_measured
 
 COMMON_TERMS = 200
@@ -26,8 +27,9 @@ def predict_prices(training: DataFrame, bikes: DataFrame) -> DataFrame:
 
     It lies within the range of those prices, and is null only if there are none.
     """
+    priced = _with_terms(training.where("price > 0"))
     examples, facts = materialize_measured(
-        _with_terms(training.where("price > 0")).select("words", "terms", F.log("price").alias("y")),
+        priced.select("words", "terms", F.log("price").alias("y")),
         size=F.count("*"),
         low=F.min("y"),
         high=F.max("y"),
@@ -47,8 +49,9 @@ def predict_prices(training: DataFrame, bikes: DataFrame) -> DataFrame:
         regParam=SHRINKAGE / facts["size"],
     ).fit(encoder.transform(examples))
 
+    family = F.get(F.filter("words", lambda word: ~word.isin(common)), 0)
+
     def with_base(df: DataFrame) -> DataFrame:
-        family = F.get(F.array_except("words", F.split(F.lit(" ".join(common)), " ")), 0)
         return regression.transform(encoder.transform(df)).withColumn("family", family)
 
     # Summed as decimals, so that the order of the rows cannot change an effect.
@@ -67,5 +70,5 @@ def predict_prices(training: DataFrame, bikes: DataFrame) -> DataFrame:
 def _with_terms(bikes: DataFrame) -> DataFrame:
     """Add the name's ``words``, and as ``terms`` those, the description's and a constant one."""
     described = F.transform(name_words(col("description")), lambda word: F.concat(F.lit(":"), word))
-    worded = bikes.withColumn("words", name_words(col("model")))
+    worded = spread(bikes).withColumn("words", name_words(col("model")))
     return worded.withColumn("terms", F.concat("words", described, F.array(F.lit(":"))))

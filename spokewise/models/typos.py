@@ -91,10 +91,11 @@ def _listed_typos(fixes: DataFrame) -> DataFrame:
     aligned = F.arrays_zip(
         F.split("old_model", " ").alias("old"), F.split("new_model", " ").alias("new")
     )
-    changed = fixes.withColumn("changes", F.filter(aligned, lambda p: ~p["old"].eqNullSafe(p["new"])))
+    changes = F.filter(aligned, lambda pair: ~pair["old"].eqNullSafe(pair["new"]))
     only = F.get("changes", 0)
     return (
-        changed.where(F.size("changes") == 1)
+        fixes.withColumn("changes", changes)
+        .where(F.size("changes") == 1)
         .select(
             as_word(only["old"], MIN_LETTERS).alias("word"),
             as_word(only["new"], MIN_LETTERS).alias("correction"),

@@ -63,8 +63,8 @@ def density(table: str) -> str:
             FROM (SELECT *, unnest(range(1, 513)) AS point FROM curves)
         ), heights AS (
             SELECT points.g, point, x, bandwidth,
-                sum(copies * exp(-0.5 * ((x - v) / bandwidth) ** 2) / (n * bandwidth * sqrt(2 * pi())))
-                    AS height
+                sum(copies * exp(-0.5 * ((x - v) / bandwidth) ** 2)
+                    / (n * bandwidth * sqrt(2 * pi()))) AS height
             FROM points JOIN (SELECT g, v, count(*) AS copies FROM observed GROUP BY ALL) AS masses
                 ON points.g IS NOT DISTINCT FROM masses.g
             GROUP BY ALL

@@ -44,7 +44,8 @@ def _double_chains(chains: DataFrame) -> DataFrame:
     """Extend each open chain by the chain that starts where it ends."""
     open_chains = chains.where("not ended")
     onward = chains.toDF("next_start", "next_end", "next_hops", "next_ended")
-    extended = left_join(open_chains, onward, {"end": "next_start"}, hot_keys_in=open_chains).select(
+    joined = left_join(open_chains, onward, {"end": "next_start"}, hot_keys_in=open_chains)
+    extended = joined.select(
         "start",
         F.coalesce("next_end", "end").alias("end"),
         (col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),

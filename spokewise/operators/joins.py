@@ -5,24 +5,19 @@ threshold. Beyond that, hot keys are salted where the caller offers a cheap way
 adaptive execution splits any partition that is still oversized.
 """
 
-import functools
-import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from spokewise.functions.names import col, cols
 from spokewise.operators.columns import rename_columns, require_columns
-from spokewise.operators.sizing import fits_broadcast, shuffle_partitions
+from spokewise.operators.sizing import fits_broadcast
+from spokewise.operators.skew import Side, hot_keys, salted_left_join
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
-HOT_KEY_SAMPLE = 0.02
-MAX_HOT_KEYS = 1000
-_SALT = "_salt"
-_RIGHT_SALT = "_right_salt"
-
 
 def left_join(
     left: DataFrame,
@@ -32,14 +27,16 @@ def left_join(
     match_nulls: bool = True,
     suffixes: tuple[str, str] = ("_x", "_y"),
     hot_keys_in: DataFrame | None = None,
+    right_repeats: bool = False,
 ) -> DataFrame:
     """Every left row once per matching right row, or once with nulls if nothing matches.
 
     ``on`` lists the shared key columns, or maps left key names to right ones. The right keys are
     dropped, and other names found on both sides get ``suffixes``.
 
-    ``hot_keys_in`` is a table that is cheap to scan and has the left keys in about the same
-    proportions. If ``right`` is too large to broadcast, it is sampled to find the keys to salt.
+    Two hints matter only if ``right`` is too large to broadcast. ``hot_keys_in`` is a table that is
+    cheap to scan and has the left keys in about the same proportions, and is sampled for hot keys.
+    With ``right_repeats``, so is ``right``.
     """
     keys = _key_pairs(left, right, on)
     aliases = {name: f"_key_{index}" for index, name in enumerate(keys.values())}
@@ -47,28 +44,28 @@ def left_join(
     shared &= {name.lower() for name in right.columns if name not in aliases}
     left_names = {name: name + suffixes[0] for name in left.columns if name.lower() in shared}
     right_names = {name: name + suffixes[1] for name in right.columns if name.lower() in shared}
+    left = rename_columns(left, left_names) if left_names else left
+    right = rename_columns(right, right_names | aliases)
+    pairs = {left_names.get(a, a): aliases[b] for a, b in keys.items()}
+    if not match_nulls:
+        right = right.where(" and ".join(f"{name} is not null" for name in pairs.values()))
 
-    hot = []
-    if hot_keys_in is not None and not fits_broadcast(right):
-        hot = _hot_key_hashes(hot_keys_in, list(keys))
-    if hot:
-        left, right = _salt(left, right, keys, hot)
+    tests = _key_tests(left, pairs)
+    if (hot_keys_in is None and not right_repeats) or fits_broadcast(right):
+        return left.join(right, tests, "left").drop(*pairs.values())
 
-    equal = Column.eqNullSafe if match_nulls else operator.eq
-    tests = [equal(col(left_names.get(a, a)), col(aliases[b])) for a, b in keys.items()]
-    if hot:
-        tests.append(col(_SALT) == col(_RIGHT_SALT))
-    if left_names:
-        left = rename_columns(left, left_names)
-    joined = left.join(rename_columns(right, right_names | aliases), tests, "left")
-    return joined.drop(*aliases.values(), _SALT, _RIGHT_SALT)
+    right_keys = [col(b).try_cast(left.schema[a].dataType) for a, b in pairs.items()]
+    hot_left = [] if hot_keys_in is None else hot_keys(hot_keys_in, cols(keys))
+    hot_right = hot_keys(right, right_keys) if right_repeats else []
+    sides = Side(left, cols(pairs), hot_left), Side(right, right_keys, hot_right)
+    return salted_left_join(*sides, tests).drop(*pairs.values())
 
 
 def star_join(facts: DataFrame, *dimensions: tuple[DataFrame, JoinKeys]) -> DataFrame:
-    """Left-join a fact table to each ``(dimension, keys)`` in turn, salting its hot keys."""
+    """Left-join a fact table to each ``(dimension, keys)`` in turn, salting all hot keys."""
     joined = facts
     for dimension, on in dimensions:
-        joined = left_join(joined, dimension, on, hot_keys_in=facts)
+        joined = left_join(joined, dimension, on, hot_keys_in=facts, right_repeats=True)
     return joined
 
 
@@ -107,31 +104,15 @@ def _filter_by_keys(df: DataFrame, other: DataFrame, on: JoinKeys, how: str) ->
     aliases = [f"_key_{index}" for index in range(len(keys))]
     # Dropping repeats first keeps a hot key of the other table out of the shuffle.
     present = other.select(cols(keys.values())).toDF(*aliases).distinct()
-    tests = [col(name).eqNullSafe(col(alias)) for name, alias in zip(keys, aliases)]
-    return df.join(present, functools.reduce(operator.and_, tests), how)
-
-
-def _hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the commonest keys that would fill over half a shuffle partition on their own."""
-    sample = df.select(F.xxhash64(*cols(keys)).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.rollup("hash").count().orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-    commonest = counts.limit(MAX_HOT_KEYS + 1).collect()
-    if not commonest:
-        return []
-    fair_share = commonest[0]["count"] / shuffle_partitions(df)
-    return [row["hash"] for row in commonest[1:] if row["count"] > fair_share / 2]
-
-
-def _salt(
-    left: DataFrame, right: DataFrame, keys: Mapping[str, str], hot: Sequence[int]
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the left rows of hot keys over salts, and repeat their right rows once per salt."""
-    salts = 4 * shuffle_partitions(left)
-    right_keys = [col(b).try_cast(left.schema[a].dataType) for a, b in keys.items()]
-    # A row's input partition is the same when a task is retried, which a random salt would not be.
-    salt = F.when(F.xxhash64(*cols(keys)).isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(F.xxhash64(*right_keys).isin(hot), salts - 1).otherwise(0)
-    return (
-        left.withColumn(_SALT, salt),
-        right.withColumn(_RIGHT_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
-    )
+    return df.join(present, _key_tests(df, dict(zip(keys, aliases))), how)
+
+
+def _key_tests(left: DataFrame, keys: Mapping[str, str]) -> list[Column]:
+    pairs = [(col(a), col(b)) for a, b in keys.items()]
+    if len(keys) > 1 or not isinstance(left.schema[next(iter(keys))].dataType, IntegralType):
+        return [a.eqNullSafe(b) for a, b in pairs]
+    # Spark joins faster on one integer than on the two keys that eqNullSafe turns into.
+    # So null is filed under 0, and told apart from a real 0 afterwards.
+    ((a, b),) = pairs
+    same_slot = F.coalesce(a, F.lit(0)) == F.coalesce(b, F.lit(0))
+    return [same_slot, F.coalesce(a == b, a.isNull() & b.isNull())]

@@ -12,7 +12,7 @@ from spokewise.functions.labels import (
 )
 from spokewise.functions.names import col, cols
 from spokewise.operators.joins import attach
-from spokewise.operators.sizing import fits_one_task
+from spokewise.operators.sizing import fits_plain_window
 from spokewise.operators.windows import lag_value, with_group_values
 
 LARGEST_WITH_CENTS = 100_000
@@ -43,7 +43,7 @@ def percent_labels(df: DataFrame, column: str, *, into: str, bounded: bool = Fal
     one fewer if every label would end in 0. There are none without a gap worth showing.
     """
     percent = scaled(col(column), 100).alias("_percent")
-    if bounded or fits_one_task(df):
+    if bounded or fits_plain_window(df):
         sized = _with_percent_digits(df.select("*", percent), bounded=True)
     else:
         distinct = _with_percent_digits(df.select(percent).distinct(), bounded=False)

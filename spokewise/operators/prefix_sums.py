@@ -8,14 +8,15 @@ are written out, so that both steps see the same cuts even if tasks are retried.
 
 import itertools
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import col, cols
-from spokewise.operators.joins import left_join
+from spokewise.operators.joins import left_join, matching_rows
 from spokewise.operators.ordering import OrderBy, ordered_window, sort_columns
-from spokewise.operators.sizing import fits_one_task
+from spokewise.operators.sizing import fits_plain_window
 from spokewise.storage.scratch import materialize
 
 _RANGE = "_range"
@@ -26,43 +27,51 @@ _ORIGIN = "_input_partition"
 _ROW_NUMBER_MASK = (1 << 33) - 1
 
 
+class Sums(NamedTuple):
+    """Named amounts to accumulate, starting afresh in each group of ``by``."""
+
+    amounts: Mapping[str, Column]
+    by: Sequence[str]
+
+
 def running_sums(
     df: DataFrame,
     amounts: Mapping[str, Column],
     order_by: OrderBy,
     by: Sequence[str] = (),
     *,
+    also: Sums | None = None,
     bounded: bool = False,
 ) -> DataFrame:
     """For each named amount, add its sum through this row and, as ``<name>_total``, its group's.
 
-    Null amounts count as 0. Set ``bounded`` if every group is small by construction.
+    Null amounts count as 0. ``also`` takes further sums from the same sort, in finer groups made of
+    ``by`` and leading keys of ``order_by``. Set ``bounded`` if groups are small by construction.
     """
-    amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
-    if bounded or fits_one_task(df):
-        return _window_sums(df, amounts, order_by, by)
-
-    ranged = _store_in_ranges(df, order_by, by)
-    piece = [*by, _RANGE]
-    local = _window_sums(ranged, amounts, [_PLACE], piece)
-    # Only a range's first and last group can reach beyond it: at most two rows per range.
-    joined = left_join(local, F.broadcast(_sums_of_split_groups(ranged, amounts, by)), piece)
-    sums = []
-    for name in amounts:
-        sums.append((col(name) + F.coalesce(col(f"{name}_before"), F.lit(0))).alias(name))
-        sums.append(F.coalesce(col(f"{name}_overall"), col(f"{name}_total")).alias(f"{name}_total"))
-    return joined.select(*cols(df.columns), *sums)
+    groupings = [Sums(amounts, by), also] if also else [Sums(amounts, by)]
+    if bounded or fits_plain_window(df, by):
+        for sums in groupings:
+            df = _window_sums(df, sums, order_by)
+        return df
+
+    ranged = _store_in_ranges(df, [*by, *order_by])
+    rows = ranged.repartitionById(len(ranged.inputFiles()), _RANGE)
+    for sums in groupings:
+        rows = _window_sums(rows, Sums(sums.amounts, [*sums.by, _RANGE]), [_PLACE])
+    for sums in groupings:
+        rows = _add_other_ranges(rows, ranged, sums)
+    return rows.drop(_RANGE, _PLACE)
 
 
 def running_count(
     df: DataFrame, name: str, order_by: OrderBy, by: Sequence[str] = (), *, bounded: bool = False
 ) -> DataFrame:
     """Add each row's place in its group from 1 and, as ``<name>_total``, the group's size."""
-    if by or bounded or fits_one_task(df):
+    if by or bounded or fits_plain_window(df):
         return running_sums(df, {name: F.lit(1)}, order_by, by, bounded=bounded)
 
     # Without groups, the places inside the sorted ranges save the window and its shuffle.
-    ranged = _store_in_ranges(df, order_by, by)
+    ranged = _store_in_ranges(df, order_by)
     sizes = dict(ranged.groupBy(_RANGE).count().collect())
     every_size = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
     before = list(itertools.accumulate(every_size, initial=0))
@@ -74,8 +83,8 @@ def running_count(
     )
 
 
-def _store_in_ranges(df: DataFrame, order_by: OrderBy, by: Sequence[str]) -> DataFrame:
-    keys = sort_columns([*by, *order_by])
+def _store_in_ranges(df: DataFrame, order_by: OrderBy) -> DataFrame:
+    keys = sort_columns(order_by)
     # The input partition is the last key, so that even rows that tie on every key can be split.
     ranges = df.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*keys, _ORIGIN)
     return materialize(
@@ -87,31 +96,41 @@ def _store_in_ranges(df: DataFrame, order_by: OrderBy, by: Sequence[str]) -> Dat
     )
 
 
-def _window_sums(
-    df: DataFrame, amounts: Mapping[str, Column], order_by: OrderBy, by: Sequence[str]
-) -> DataFrame:
-    window = ordered_window(order_by, by)
+def _sum(amount: Column) -> Column:
+    return F.sum(F.coalesce(amount, F.lit(0)))
+
+
+def _window_sums(df: DataFrame, sums: Sums, order_by: OrderBy) -> DataFrame:
+    window = ordered_window(order_by, sums.by)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for name, amount in amounts.items():
-        sums[name] = F.sum(amount).over(so_far)
-        sums[f"{name}_total"] = F.sum(amount).over(whole)
-    return df.withColumns(sums)
+    columns = {}
+    for name, amount in sums.amounts.items():
+        columns[name] = _sum(amount).over(so_far)
+        columns[f"{name}_total"] = _sum(amount).over(whole)
+    return df.withColumns(columns)
 
 
-def _sums_of_split_groups(
-    ranged: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]
-) -> DataFrame:
-    """For each piece of a group that spans ranges, the sums of the earlier pieces and of all."""
-    pieces = ranged.groupBy(*cols(by), _RANGE).agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
-    )
-    window = ordered_window([_RANGE], by)
+def _add_other_ranges(rows: DataFrame, ranged: DataFrame, sums: Sums) -> DataFrame:
+    """Complete the sums of the groups that span ranges with those of their other pieces."""
+    piece = [*sums.by, _RANGE]
+    window = ordered_window([_RANGE], sums.by)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = [F.count("*").over(whole).alias("_pieces")]
-    for name in amounts:
-        sums.append(F.sum(col(name)).over(earlier).alias(f"{name}_before"))
-        sums.append(F.sum(col(name)).over(whole).alias(f"{name}_overall"))
-    return pieces.select(*cols(by), _RANGE, *sums).where("_pieces > 1").drop("_pieces")
+    carried, completed = {}, {}
+    for name in sums.amounts:
+        carried[f"{name}_before"] = F.sum(col(name)).over(earlier)
+        carried[f"{name}_overall"] = F.sum(col(name)).over(whole)
+        completed[name] = col(name) + F.coalesce(col(f"{name}_before"), F.lit(0))
+        completed[f"{name}_total"] = F.coalesce(col(f"{name}_overall"), col(f"{name}_total"))
+    # Only a group that opens a range can span ranges. A range holds pieces of two such groups at
+    # most, which bounds both broadcasts by the number of tasks.
+    first_rows = F.broadcast(ranged.where(col(_PLACE) == 1))
+    opening = matching_rows(ranged, first_rows, sums.by) if sums.by else ranged
+    pieces = (
+        opening.groupBy(cols(piece))
+        .agg(*[_sum(amount).alias(name) for name, amount in sums.amounts.items()])
+        .withColumns(carried)
+        .drop(*sums.amounts)
+    )
+    return left_join(rows, F.broadcast(pieces), piece).withColumns(completed).drop(*carried)

@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import col, cols
-from spokewise.operators.joins import attach, left_join
 from spokewise.operators.prefix_sums import running_sums
-from spokewise.storage.scratch import materialize
 
 VALUE = "_value"
 COPIES = "_copies"
@@ -23,7 +21,6 @@ THROUGH = "_through"
 SIZE = "_through_total"
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-QUARTILE_BANDS = {"High": 0.75, "Medium": 0.25}
 
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = (), *extra: Column) -> DataFrame:
@@ -37,11 +34,16 @@ def cumulate(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return running_sums(counts, {THROUGH: col(COPIES)}, [VALUE], by)
 
 
-def quantile(probability: float) -> Column:
-    """An aggregate over cumulated value counts that gives one quantile."""
+def exact_probability(probability: float) -> Decimal:
+    """The probability as the decimal that it is written as."""
     if not 0 <= probability <= 1:
         raise ValueError(f"a probability lies between 0 and 1: {probability}")
-    exact = Decimal(str(probability))
+    return Decimal(str(probability))
+
+
+def quantile(probability: float) -> Column:
+    """An aggregate over cumulated value counts that gives one quantile."""
+    exact = exact_probability(probability)
     places = max(1, -exact.as_tuple().exponent)
     steps = (col(SIZE) - 1) * F.lit(exact)
     below = F.min(F.when(col(THROUGH) > F.floor(steps), col(VALUE)))
@@ -57,25 +59,3 @@ def quantiles(
     cumulated = cumulate(value_counts(df, column, by), by)
     wanted = [quantile(probability).alias(name) for name, probability in probabilities.items()]
     return cumulated.groupBy(cols(by)).agg(*wanted)
-
-
-def quantile_bands(
-    df: DataFrame,
-    column: str,
-    by: Sequence[str] = (),
-    *,
-    above: Mapping[str, float] = QUARTILE_BANDS,
-    otherwise: str = "Low",
-    into: str = "band",
-) -> DataFrame:
-    """Label each row by the highest of its group's quantiles that it strictly exceeds.
-
-    ``above`` maps labels to probabilities. A null value has a null band. Reads ``df`` twice.
-    """
-    labels = sorted(above, key=above.get, reverse=True)
-    cuts = quantiles(df, column, {f"_above_{label}": above[label] for label in labels}, by)
-    banded = left_join(df, materialize(cuts), by, hot_keys_in=df) if by else attach(df, cuts)
-    band = F.when(col(column).isNull(), None)
-    for label in labels:
-        band = band.when(col(column) > col(f"_above_{label}"), label)
-    return banded.select(*cols(df.columns), band.otherwise(otherwise).alias(into))

@@ -1,9 +1,13 @@
 """Size checks that choose between a plan for small tables and a plan for any table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-# The stored size of a report of a few thousand rows at most.
-ONE_TASK_BYTES = 32 * 1024
+# The stored size of a report of some hundred rows.
+REPORT_BYTES = 16 * 1024
+# Adaptive execution would hand a shuffle of this size to a single task anyway.
+ONE_TASK_BYTES = 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -16,9 +20,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether the table is known to be so short that splitting it would be wasted work."""
-    return estimated_bytes(df) <= ONE_TASK_BYTES
+def fits_plain_window(df: DataFrame, by: Sequence[str] = ()) -> bool:
+    """Whether the table is known to be so small that splitting its groups would be wasted work.
+
+    A window without groups always runs in one task, so it is held to the stricter limit.
+    """
+    return estimated_bytes(df) <= (ONE_TASK_BYTES if by else REPORT_BYTES)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -29,10 +36,9 @@ def shuffle_partitions(df: DataFrame) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small input ahead of costly work per row.
 
-    An input that already fills the cluster with scan tasks is not shuffled.
+    An input that is sure to fill the cluster with scan tasks is not shuffled.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(df) < cores * spark._jconf.filesMaxPartitionBytes():
-        return df.repartition(cores)
-    return df
+    is_small = estimated_bytes(df) < cores * spark._jconf.filesMaxPartitionBytes()
+    return df.repartition(cores) if is_small else df

@@ -1,5 +1,6 @@
 """Estimates with stated error bounds, for which each task ships only a summary of fixed size."""
 
+import itertools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -35,6 +36,17 @@ def approx_quantiles(
     return summaries.select(*cols(by), "n", F.inline(F.arrays_zip(labels, "value")))
 
 
+def even_ranges(df: DataFrame, column: str, count: int) -> list[tuple[int, int]]:
+    """Up to ``count`` adjoining (first, last) ranges of an integer column, about equally full."""
+    shares = [number / count for number in range(1, count + 1)]
+    rough_cuts = F.percentile_approx(col(column), shares, 100 * count)
+    low, high, cuts = df.agg(F.min(col(column)), F.max(col(column)), rough_cuts).first()
+    if low is None:
+        return []
+    ends = sorted({cut for cut in cuts[:-1] if low <= cut < high} | {high})
+    return [(previous + 1, end) for previous, end in itertools.pairwise([low - 1, *ends])]
+
+
 def approx_distinct_by_period(df: DataFrame, date: str, counts: Mapping[str, str]) -> DataFrame:
     """Estimated distinct values per month and per year, beside the exact ``row_count``.
 

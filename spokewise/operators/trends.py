@@ -31,7 +31,8 @@ def linear_trend(
         "intercept": col("_mean_y") - col("slope") * col("_mean_x"),
         "fitted": col("_mean_y") + col("slope") * (across - col("_mean_x")),
     }
-    return with_group_values(df, fit, by, bounded=bounded).withColumns(line).drop("_mean_x", "_mean_y")
+    fitted = with_group_values(df, fit, by, bounded=bounded).withColumns(line)
+    return fitted.drop("_mean_x", "_mean_y")
 
 
 def robust_trend(series: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:

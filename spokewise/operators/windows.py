@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import col, cols
-from spokewise.functions.numbers import divide_up, ratio
+from spokewise.functions.numbers import ratio
 from spokewise.operators.joins import attach, left_join
 from spokewise.operators.ordering import OrderBy, ordered_window
 from spokewise.operators.prefix_sums import running_count, running_sums
-from spokewise.operators.sizing import fits_one_task
+from spokewise.operators.sizing import fits_plain_window
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -24,7 +24,7 @@ def with_group_values(
     df: DataFrame, values: Mapping[str, Column], by: Sequence[str] = (), *, bounded: bool = False
 ) -> DataFrame:
     """Put aggregates of each group, each a single aggregate function, on all of its rows."""
-    if bounded or fits_one_task(df):
+    if bounded or fits_plain_window(df, by):
         group = Window.partitionBy(*cols(by))
         return df.withColumns({name: value.over(group) for name, value in values.items()})
     summary = df.groupBy(cols(by)).agg(*[value.alias(name) for name, value in values.items()])
@@ -81,10 +81,11 @@ def lag_value(
     bounded: bool = False,
 ) -> DataFrame:
     """Add the value from ``offset`` rows earlier in the group, or null if there is no such row."""
-    if bounded or fits_one_task(df):
+    if bounded or fits_plain_window(df, by):
         return df.withColumn(into, F.lag(col(column), offset).over(ordered_window(order_by, by)))
     ranked = row_rank(df, order_by, by, into="_row")
-    shifted = ranked.select(*cols(by), (col("_row") + offset).alias("_row"), col(column).alias(into))
+    later_row = (col("_row") + offset).alias("_row")
+    shifted = ranked.select(*cols(by), later_row, col(column).alias(into))
     return left_join(ranked, shifted, [*by, "_row"]).drop("_row")
 
 
@@ -98,7 +99,7 @@ def first_value(
     bounded: bool = False,
 ) -> DataFrame:
     """Repeat the value of each group's first row, even a null, on all of its rows."""
-    if bounded or fits_one_task(df):
+    if bounded or fits_plain_window(df, by):
         return df.withColumn(into, F.first(col(column)).over(ordered_window(order_by, by)))
     return attach(df, first_rows(df, order_by, by).select(*cols(by), col(column).alias(into)), by)
 
@@ -130,7 +131,8 @@ def running_total(
         rank_into: col("_row"),
     }
     added = [value.alias(name) for name, value in outputs.items() if name]
-    return running_sums(df, amounts, order_by, by, bounded=bounded).select(*cols(df.columns), *added)
+    summed = running_sums(df, amounts, order_by, by, bounded=bounded)
+    return summed.select(*cols(df.columns), *added)
 
 
 def share_of_group(
@@ -151,34 +153,3 @@ def share_of_group(
     summed = with_group_values(df, values, by, bounded=bounded)
     known = share if skip_nulls else F.when(~col("_has_gap"), share)
     return summed.withColumn(into, known).drop(*values)
-
-
-def ntile_bucket(position: Column, size: Column, buckets: int) -> Column:
-    """The bucket of a position when ``size`` rows are cut evenly, larger buckets first."""
-    if buckets < 1:
-        raise ValueError("there must be at least one bucket")
-    larger = size % buckets
-    small_size = ((size - larger) / buckets).cast("long")
-    in_larger = larger * (small_size + 1)
-    return F.when(position <= in_larger, divide_up(position, small_size + 1)).otherwise(
-        larger + divide_up(position - in_larger, small_size)
-    )
-
-
-def ntile_bins(
-    df: DataFrame,
-    column: str,
-    buckets: int,
-    tie_break: OrderBy = (),
-    by: Sequence[str] = (),
-    *,
-    into: str = "bucket",
-) -> DataFrame:
-    """Cut each group, by rising value, into buckets whose sizes differ by at most one.
-
-    Rows with a null value stay, get a null bucket and are not counted.
-    """
-    known = col(column).isNotNull()
-    ranked = running_sums(df, {"_known": known.cast("int")}, [column, *tie_break], by)
-    bucket = F.when(known, ntile_bucket(col("_known"), col("_known_total"), buckets))
-    return ranked.select(*cols(df.columns), bucket.alias(into))

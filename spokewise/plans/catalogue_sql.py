@@ -42,7 +42,8 @@ FROM (SELECT *, string_split(model, ' ') AS words FROM bikes)"""
 REPLACE_FIRST = f"""{CATALOGUE}
 SELECT bike_id, model, frame_material,
     CASE WHEN try(regexp_matches(model, frame_material)) IS NOT NULL
-        THEN regexp_replace(regexp_replace(model, frame_material, ''), '{OUTER_WHITE_SPACE}', '', 'g')
+        THEN regexp_replace(
+            regexp_replace(model, frame_material, ''), '{OUTER_WHITE_SPACE}', '', 'g')
     END AS short_model
 FROM catalogue"""
 

@@ -11,7 +11,7 @@ from spokewise.functions.numbers import ratio
 from spokewise.functions.text import template_text
 from spokewise.operators import levels
 from spokewise.operators.aggregates import totals
-from spokewise.operators.joins import attach, left_join
+from spokewise.operators.joins import attach, left_join, star_join
 from spokewise.operators.labels import currency_labels, percent_labels
 from spokewise.operators.lumping import lump_top_n, lump_totals
 from spokewise.operators.ordering import Descending
@@ -23,6 +23,7 @@ from spokewise.plans.lines import (
     joined_lines,
     known,
     priced_lines,
+    with_shops,
 )
 from spokewise.plans.results import result
 from spokewise.sources.tables import InputTables
@@ -149,13 +150,12 @@ def shop_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 def levels_by_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with a number for its customer's name, in order of first appearance."""
     tables = InputTables(spark, data_dir)
-    entries = tables.orderlines.select("row_id", "customer_id")
-    shops = tables.bikeshops.select("bikeshop_id", NAME)
+    entries, shops = tables.orderlines.select("row_id", "customer_id"), tables.bikeshops
     # Numbering the shop list, not the lines, leaves only one join at the size of the lines.
     first_entries = entries.groupBy("customer_id").agg(F.min("row_id").alias("row_id"))
-    order = levels.levels_by_appearance(left_join(first_entries, shops, SHOP_KEY), NAME, ["row_id"])
-    numbered = materialize(levels.level_codes(shops, order, NAME))
-    return left_join(entries, numbered, SHOP_KEY, hot_keys_in=entries).drop("customer_id")
+    order = levels.levels_by_appearance(with_shops(first_entries, shops), NAME, ["row_id"])
+    numbered = materialize(levels.level_codes(shops.select("bikeshop_id", NAME), order, NAME))
+    return star_join(entries, (numbered, SHOP_KEY)).drop("customer_id")
 
 
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:

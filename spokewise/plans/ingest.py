@@ -19,11 +19,13 @@ from spokewise.plans.lines import wide_table
 from spokewise.plans.results import result
 from spokewise.plans.wide import save_wide_table
 from spokewise.session import concurrently
-from spokewise.sources.files import CSV_FILES, WORKBOOK_FILES, read_files
-from spokewise.sources.grid import csv_grid, file_columns, workbook_grid
+from spokewise.sources.delimited import csv_folder_grid, csv_grid
+from spokewise.sources.files import WORKBOOK_FILES, read_files
+from spokewise.sources.grid import file_columns
 from spokewise.sources.guessing import column_types, load_guessed
 from spokewise.sources.loading import Layout, load, typed_rows
 from spokewise.sources.tables import PRICE_TYPE, InputTables
+from spokewise.sources.workbooks import workbook_grid
 from spokewise.storage.scratch import materialize
 from spokewise.storage.store import Change, TableStore
 
@@ -109,7 +111,7 @@ def ingest_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, from_files: bool = False
 ) -> DataFrame:
     """Load the exported order-line CSV files into one typed table."""
-    grid = csv_grid(_exports(spark, data_dir, from_files))
+    grid = _export_grid(spark, data_dir, from_files)
     with TableStore(spark, output_dir).change() as change:
         rows = load(change, "exported_lines", grid, CSV_LAYOUT).rows
     return rows.select("file_id", *CSV_LAYOUT.names)
@@ -150,7 +152,7 @@ def ingest_guessed_schema(
     Returns one row per guessed column of the saved tables, with its type, counts and range.
     """
     workbooks = _workbooks(spark, data_dir, from_files)
-    grids = {"csv": csv_grid(_exports(spark, data_dir, from_files).drop("folder"))}
+    grids = {"csv": _export_grid(spark, data_dir, from_files).drop("folder")}
     for (folder,) in sorted(workbooks.select("folder").distinct().collect()):
         files = workbooks.where(col("folder") == folder).drop("folder")
         grids[f"xlsx_{_safe_in_paths(folder)}"] = workbook_grid(files)
@@ -191,11 +193,11 @@ def _workbooks(
     return files.where(col("folder") == folder) if folder else files
 
 
-def _exports(spark: SparkSession, data_dir: str, from_files: bool) -> DataFrame:
+def _export_grid(spark: SparkSession, data_dir: str, from_files: bool) -> DataFrame:
     if from_files:
-        return read_files(spark, data_dir, CSV_FILES)
-    return InputTables(spark, data_dir).read("csv_exports")
+        return csv_folder_grid(spark, data_dir)
+    return csv_grid(InputTables(spark, data_dir).read("csv_exports"))
 
 
 def _exported_lines(spark: SparkSession, data_dir: str, from_files: bool) -> DataFrame:
-    return typed_rows(csv_grid(_exports(spark, data_dir, from_files)), CSV_LAYOUT)
+    return typed_rows(_export_grid(spark, data_dir, from_files), CSV_LAYOUT)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokewise.functions import text
 from spokewise.functions.names import col
 from spokewise.functions.numbers import logarithm, power, ratio
-from spokewise.operators import quantiles, windows
+from spokewise.operators import binning, windows
 from spokewise.operators.columns import derive_columns
 from spokewise.plans.lines import priced_lines
 from spokewise.plans.results import result
@@ -28,24 +28,21 @@ def ntile_bins(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> Da
     """Every line in one of several equally full buckets by its value."""
     values = _line_values(spark, data_dir)
     return result(
-        windows.ntile_bins(values, "total_price", buckets, ["row_id"], into="total_price_binned")
+        binning.ntile_bins(values, "total_price", buckets, ["row_id"], into="total_price_binned")
     )
 
 
 def quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line labelled High, Medium or Low against the exact quartiles of line value."""
     values = materialize(_line_values(spark, data_dir))
-    return result(quantiles.quantile_bands(values, "total_price"))
+    return result(binning.quantile_bands(values, "total_price"))
 
 
 def shop_value_bins(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Every line's bucket and band among the lines of its own customer."""
     tables, by = InputTables(spark, data_dir), ["customer_id"]
-    lines = priced_lines(tables.orderlines, tables.bikes)
-    values = materialize(lines.select("row_id", "customer_id", "total_price"))
-    banded = quantiles.quantile_bands(values, "total_price", by)
-    binned = windows.ntile_bins(banded, "total_price", buckets, ["row_id"], by)
-    return result(binned, *values.columns, "bucket", "band")
+    values = priced_lines(tables.orderlines, tables.bikes).select("row_id", *by, "total_price")
+    return result(binning.bins_and_bands(values, "total_price", buckets, ["row_id"], by))
 
 
 def line_share_of_order(spark: SparkSession, data_dir: str) -> DataFrame:

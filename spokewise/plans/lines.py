@@ -69,6 +69,17 @@ def known(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(" and ".join(f"`{name}` is not null" for name in columns))
 
 
+def with_bikes(df: DataFrame, bikes: DataFrame, hot_keys_in: DataFrame | None = None) -> DataFrame:
+    """Add the catalogue's columns by ``product_id``, with the description split."""
+    catalogue = split_description(bikes)
+    return left_join(df, catalogue, BIKE_KEY, hot_keys_in=hot_keys_in, right_repeats=True)
+
+
+def with_shops(df: DataFrame, bikeshops: DataFrame) -> DataFrame:
+    """Add the shops' columns by ``customer_id``, with the location split."""
+    return left_join(df, split_location(bikeshops), SHOP_KEY, right_repeats=True)
+
+
 def joined_lines(orderlines: DataFrame, bikes: DataFrame, bikeshops: DataFrame) -> DataFrame:
     """Every column of the lines, their bikes and their shops, and ``total_price``."""
     dimensions = (split_description(bikes), BIKE_KEY), (split_location(bikeshops), SHOP_KEY)
@@ -88,8 +99,7 @@ def priced_lines(
     Given ``bikeshops``, lines are repeated as in the wide table, but get no shop columns.
     """
     lines = _repeat_per_shop(orderlines, bikeshops)
-    joined = left_join(lines, split_description(bikes), BIKE_KEY, hot_keys_in=orderlines)
-    return with_total_price(joined)
+    return with_total_price(with_bikes(lines, bikes, hot_keys_in=orderlines))
 
 
 def product_lines(
@@ -97,15 +107,14 @@ def product_lines(
 ) -> DataFrame:
     """:func:`priced_lines` pooled per product, for sums by category or model."""
     pooled = pool(_repeat_per_shop(orderlines, bikeshops), "quantity", ["product_id"])
-    return with_total_price(left_join(pooled, split_description(bikes), BIKE_KEY))
+    return with_total_price(with_bikes(pooled, bikes))
 
 
 def customer_lines(
     priced: DataFrame, bikeshops: DataFrame, measure: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Priced lines pooled per customer and ``by``, with the shops' columns, for sums by shop."""
-    pooled = pool(priced, measure, ["customer_id", *by])
-    return left_join(pooled, split_location(bikeshops), SHOP_KEY)
+    return with_shops(pool(priced, measure, ["customer_id", *by]), bikeshops)
 
 
 def valued_entries(orderlines: DataFrame, bikes: DataFrame) -> DataFrame:
@@ -133,7 +142,7 @@ def ordered_bikes(orderlines: DataFrame, bikes: DataFrame) -> DataFrame:
     A product that the catalogue lacks gives a row of nulls.
     """
     products = orderlines.groupBy("product_id").agg(F.min("row_id").alias("first_row_id"))
-    return left_join(products, split_description(bikes), BIKE_KEY)
+    return with_bikes(products, bikes)
 
 
 def _repeat_per_shop(orderlines: DataFrame, bikeshops: DataFrame | None) -> DataFrame:
@@ -148,4 +157,4 @@ def _repeat_per_shop(orderlines: DataFrame, bikeshops: DataFrame | None) -> Data
     if not fits_broadcast(ids):
         repeated = ids.groupBy("bikeshop_id").count().where(col("count") > 1)
         ids = materialize(matching_rows(ids, repeated, ["bikeshop_id"]))
-    return left_join(orderlines, ids, SHOP_KEY, hot_keys_in=orderlines)
+    return left_join(orderlines, ids, SHOP_KEY, hot_keys_in=orderlines, right_repeats=True)

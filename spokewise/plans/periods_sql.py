@@ -33,7 +33,8 @@ MONTHLY_SALES_CHANGE = f"{_MONTHS} SELECT period AS year_month, {_CHANGES}"
 YEARLY_SALES_CHANGE = f"{_YEARS} SELECT period AS year, {_CHANGES}"
 
 QUARTERLY_CATEGORY_CHANGE = f"""{LINES}, quarters AS (
-    SELECT category_1, date_trunc('quarter', order_date)::DATE AS quarter, sum(total_price) AS amount
+    SELECT category_1, date_trunc('quarter', order_date)::DATE AS quarter,
+        sum(total_price) AS amount
     FROM lines WHERE order_date IS NOT NULL AND total_price IS NOT NULL GROUP BY ALL
 ), lagged AS (
     SELECT *, lag(amount, 1, amount) OVER (PARTITION BY category_1 ORDER BY quarter) AS earlier

@@ -4,7 +4,6 @@ Each batch changes all its tables and the record of finished batches in one comm
 is stopped can simply be started again on the same output folder.
 """
 
-import itertools
 from collections.abc import Callable
 from functools import partial
 
@@ -16,24 +15,24 @@ from spokewise.functions.names import col
 from spokewise.operators.aggregates import add_up
 from spokewise.operators.joins import left_join
 from spokewise.operators.ordering import Descending
+from spokewise.operators.sketches import even_ranges
 from spokewise.operators.windows import first_rows
 from spokewise.plans.lines import BIKE_KEY, DESCRIPTION_PARTS, known, priced_lines, valued_entries
 from spokewise.plans.results import result
+from spokewise.session import concurrently
 from spokewise.sources.tables import SCHEMAS, InputTables
-from spokewise.storage.merge import BucketedTable
-from spokewise.storage.scratch import materialize
+from spokewise.storage.merge import KeyedTable
+from spokewise.storage.scratch import materialize, scratch_scope
 from spokewise.storage.store import Change, TableStore
 
 BATCHES = 3
 LINE_KEY = ["order_id", "order_line"]
-# Consecutive ids share a bucket in runs of this length, so a batch of new orders touches few.
-ID_RUN_LENGTH = 10_000
-
-CURRENT_LINES = BucketedTable("current_lines", LINE_KEY, ID_RUN_LENGTH)
-KEYLESS_ENTRIES = BucketedTable("keyless_entries", ["row_id"], ID_RUN_LENGTH)
-CATALOGUE = BucketedTable("catalogue", ["bike_id"])
-KEYLESS_UPDATES = BucketedTable("keyless_updates", ["update_id"], ID_RUN_LENGTH)
-JOINED_LINES = BucketedTable("joined_lines", ["product_id"])
+
+CURRENT_LINES = KeyedTable("current_lines", LINE_KEY)
+KEYLESS_ENTRIES = KeyedTable("keyless_entries", ["row_id"])
+CATALOGUE = KeyedTable("catalogue", ["bike_id"])
+KEYLESS_UPDATES = KeyedTable("keyless_updates", ["update_id"])
+JOINED_LINES = KeyedTable("joined_lines", ["product_id"])
 MONTHLY_SALES = "monthly_sales"
 
 _LACKS_LINE_KEY = "order_id is null or order_line is null"
@@ -48,8 +47,9 @@ def latest_entries(entries: DataFrame) -> DataFrame:
 
 def merge_entries(change: Change, batch: DataFrame) -> None:
     """Merge entries into the current order lines. Order and repetition of batches do not matter."""
-    CURRENT_LINES.merge(change, known(batch, *LINE_KEY), latest_entries)
-    KEYLESS_ENTRIES.merge(change, batch.where(_LACKS_LINE_KEY), DataFrame.distinct)
+    merge = partial(CURRENT_LINES.merge, change, known(batch, *LINE_KEY), latest_entries)
+    set_aside = partial(KEYLESS_ENTRIES.add_new, change, batch.where(_LACKS_LINE_KEY))
+    concurrently(change.spark, [merge, set_aside])
 
 
 def update_monthly_sales(change: Change, batch: DataFrame, bikes: DataFrame) -> None:
@@ -65,26 +65,27 @@ def update_monthly_sales(change: Change, batch: DataFrame, bikes: DataFrame) ->
 
     added = lines.after.unionByName(entries.where(_LACKS_LINE_KEY))
     ledger = amounts(added, 1).unionByName(amounts(lines.before, -1))
-    if MONTHLY_SALES in change.store:
+    if MONTHLY_SALES in change:
         ledger = ledger.unionByName(change.read(MONTHLY_SALES))
     change.replace(MONTHLY_SALES, add_up(ledger, ["year_month"]).where("line_count > 0"))
 
 
 def store_catalogue(change: Change, bikes: DataFrame) -> None:
     """Save the catalogue that later updates are merged into."""
-    CATALOGUE.create(change, _unversioned(bikes).withColumn("status", F.lit("kept")))
+    change.replace(CATALOGUE.name, _unversioned(bikes).withColumn("status", F.lit("kept")))
 
 
 def merge_catalogue_updates(change: Change, updates: DataFrame) -> None:
     """Leave each updated bike with only its newest version, however late or often updates come."""
     incoming = known(updates, "bike_id").withColumn("status", F.lit("inserted"))
     CATALOGUE.merge(change, incoming, _newest_versions)
-    KEYLESS_UPDATES.merge(change, updates.where("bike_id is null"), DataFrame.distinct)
+    KEYLESS_UPDATES.add_new(change, updates.where("bike_id is null"))
 
 
 def store_joined_lines(change: Change, orderlines: DataFrame, bikes: DataFrame) -> None:
     """Save the order lines joined to the catalogue as it stands."""
-    JOINED_LINES.create(change, priced_lines(orderlines.select(_ENTRY), _unversioned(bikes)))
+    entries = orderlines.select(_ENTRY)
+    change.replace(JOINED_LINES.name, priced_lines(entries, _unversioned(bikes)))
 
 
 def refresh_joined_lines(change: Change, updates: DataFrame) -> None:
@@ -92,15 +93,12 @@ def refresh_joined_lines(change: Change, updates: DataFrame) -> None:
     newest_first = [Descending(name) for name in _VERSION]
     latest = materialize(first_rows(known(updates, "bike_id"), newest_first, ["bike_id"]))
     versions = latest.select("bike_id", F.struct(*_VERSION).alias("offered"))
-    is_stale = F.coalesce(col("offered") > F.struct(*_VERSION), F.lit(False))
-
-    def refresh(stored: DataFrame) -> DataFrame:
-        compared = left_join(stored, versions, BIKE_KEY, hot_keys_in=stored)
-        stale_entries = materialize(compared.where(is_stale).select(_ENTRY).distinct())
-        fresh = compared.where(~is_stale).drop("offered")
-        return fresh.unionByName(priced_lines(stale_entries, latest))
+    affected = JOINED_LINES.take_out(change, latest.select(col("bike_id").alias("product_id")))
 
-    JOINED_LINES.rewrite(change, latest.select(col("bike_id").alias("product_id")), refresh)
+    compared = left_join(affected, versions, BIKE_KEY, hot_keys_in=affected)
+    is_stale = col("offered") > F.struct(*_VERSION)
+    rebuilt = priced_lines(compared.where(is_stale).select(_ENTRY).distinct(), latest)
+    change.append(JOINED_LINES.name, rebuilt.unionByName(compared.where(~is_stale).drop("offered")))
 
 
 def apply_in_batches(
@@ -112,24 +110,17 @@ def apply_in_batches(
     """Apply the entries that the store has not seen yet, in batches of rising ``row_id``.
 
     The store's ``batches`` note lists the first and last ``row_id`` of every finished batch.
+    If there never was an entry, the tables are created empty.
     """
     done = store.notes.get("batches", [])
     pending = entries.where(col("row_id") > done[-1][1]) if done else entries
-    shares = [number / batches for number in range(1, batches + 1)]
-    first, last, cuts = pending.agg(
-        F.min("row_id"), F.max("row_id"), F.percentile_approx("row_id", shares, 1000)
-    ).first()
-    if first is None:
-        if not store.names():
-            with store.change() as change:
-                apply(change, pending)
-        return
-
-    ends = sorted({cut for cut in cuts[:-1] if first <= cut < last} | {last})
-    for previous_end, end in itertools.pairwise([first - 1, *ends]):
+    for first, last in even_ranges(pending, "row_id", batches):
+        with scratch_scope(store.spark), store.change() as change:
+            apply(change, entries.where(col("row_id").between(first, last)))
+            change.notes["batches"] = [*store.notes.get("batches", []), [first, last]]
+    if not store.tables:
         with store.change() as change:
-            apply(change, entries.where(col("row_id").between(previous_end + 1, end)))
-            change.notes["batches"] = [*store.notes.get("batches", []), [previous_end + 1, end]]
+            apply(change, entries.limit(0))
 
 
 def upsert_orderlines(
@@ -138,7 +129,7 @@ def upsert_orderlines(
     """Merge all entries, batch by batch, into a saved table with the latest entry of each line."""
     store = TableStore(spark, output_dir)
     apply_in_batches(store, InputTables(spark, data_dir).orderlines, merge_entries, batches)
-    return CURRENT_LINES.read(store).select(
+    return store.read(CURRENT_LINES.name).select(
         *LINE_KEY, "row_id", "order_date", "customer_id", "product_id", "quantity"
     )
 
@@ -164,7 +155,7 @@ def upsert_catalogue(
             store_catalogue(change, tables.bikes)
     with store.change() as change:
         merge_catalogue_updates(change, updates)
-    return result(CATALOGUE.read(store), *SCHEMAS["bikes"], "status", "update_id")
+    return result(store.read(CATALOGUE.name), *SCHEMAS["bikes"], "status", "update_id")
 
 
 def refresh_wide_table(
@@ -178,7 +169,7 @@ def refresh_wide_table(
             store_joined_lines(change, tables.orderlines, tables.bikes)
     with store.change() as change:
         refresh_joined_lines(change, updates)
-    lines = JOINED_LINES.read(store).withColumn("refreshed", col("update_id").isNotNull())
+    lines = store.read(JOINED_LINES.name).withColumn("refreshed", col("update_id").isNotNull())
     return result(lines, *_ENTRY, "price", "total_price", "model", *DESCRIPTION_PARTS, "refreshed")
 
 

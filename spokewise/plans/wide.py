@@ -47,8 +47,8 @@ def archive_orderlines(
 def lines_with_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line beside its catalogue rows, before any reshaping."""
     tables = InputTables(spark, data_dir)
-    lines = tables.orderlines
-    return result(joins.left_join(lines, tables.bikes, BIKE_KEY, hot_keys_in=lines))
+    lines, bikes = tables.orderlines, tables.bikes
+    return result(joins.left_join(lines, bikes, BIKE_KEY, hot_keys_in=lines, right_repeats=True))
 
 
 def lines_with_bikes_and_shops(spark: SparkSession, data_dir: str) -> DataFrame:

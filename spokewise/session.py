@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,10 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With a file open per year, a partitioned write need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Loops and streams run the same plans over and over; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +36,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
     Results keep the order of ``actions``. A failure is raised after all of them have ended.
     """
+    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_same_job_group(act)) for act in actions]
     return [future.result() for future in futures]

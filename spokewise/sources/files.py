@@ -1,6 +1,9 @@
-"""Folders of files as tables of (file_id, folder, file_name, content), one row per file."""
+"""Folders of files as tables. A file is described by its file_id, folder and file_name.
 
-from pyspark.sql import DataFrame, SparkSession
+Files are found at any depth, by a glob on their name.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORKBOOK_FILES = "*.xlsx"
@@ -9,29 +12,52 @@ CSV_FILES = "*.csv"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """The files under ``path``, at any depth, whose names match a glob. Each may be up to 2 GB."""
-    reader = spark.read.format("binaryFile")
-    return _describe(reader.load(path, pathGlobFilter=pattern, recursiveFileLookup=True))
+def read_files(
+    spark: SparkSession, path: str, pattern: str, *, up_to_bytes: int | None = None
+) -> DataFrame:
+    """One row per file with its whole ``content``, which can be up to 2 GB."""
+    files = spark.read.load(path, "binaryFile", **_search(pattern))
+    if up_to_bytes is not None:
+        files = files.where(F.col("length") <= up_to_bytes)
+    return files.select(*_description(), "content")
 
 
 def watch_files(
     spark: SparkSession, path: str, pattern: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Like :func:`read_files`, as a stream that picks up files as they arrive."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.load(
-        path, pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **_search(pattern))
+    return files.select(*_description(), "content")
+
+
+def list_large_files(spark: SparkSession, path: str, pattern: str, over_bytes: int) -> DataFrame:
+    """One row per file above a size. The files are not opened."""
+    files = spark.read.load(path, "binaryFile", **_search(pattern))
+    return files.where(F.col("length") > over_bytes).select(_description())
+
+
+def read_lines(spark: SparkSession, path: str, pattern: str, over_bytes: int) -> DataFrame:
+    """The ``text`` of every line of the files above a size; (block, place) gives their order."""
+    lines = spark.read.text(path, lineSep="\n", **_search(pattern))
+    return lines.where(F.col("_metadata.file_size") > over_bytes).select(
+        _description()[0],
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
     )
-    return _describe(files)
 
 
-def _describe(files: DataFrame) -> DataFrame:
-    parts = F.split("path", "/")
+def _search(pattern: str) -> dict[str, str]:
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+
+
+def _description() -> list[Column]:
+    path = F.col("_metadata.file_path")
+    parts = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
     # An id taken from the path stays the same when other files come and go.
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
+    return [
+        F.xxhash64(path).alias("file_id"),
         F.element_at(parts, -2).alias("folder"),
         F.element_at(parts, -1).alias("file_name"),
-        "content",
-    )
+    ]

@@ -10,12 +10,12 @@ from spokewise.sources.grid import file_columns
 from spokewise.sources.loading import Layout, Loaded, load
 from spokewise.sources.xlsx import DATE, MAX_COLUMNS, NUMBER, TEXT
 from spokewise.storage.scratch import materialize
-from spokewise.storage.store import Change
+from spokewise.storage.store import RESERVED_COLUMNS, Change
 
 MIN_SHARE = 0.95
 
 # Names that loading and saving add for themselves.
-_RESERVED_NAMES = ["row_number", "skip_reason", "cell_header", "cell_text", "to_table", "write"]
+_RESERVED_NAMES = ["row_number", "skip_reason", "cell_header", "cell_text", *RESERVED_COLUMNS]
 
 
 def column_types(grid: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """The input tables: one ``<name>.parquet`` file or folder each, under a common data folder."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.names import col
 from spokewise.operators.columns import require_columns
+from spokewise.session import concurrently
 
 PRICE_TYPE = "decimal(12,2)"
 
@@ -65,9 +66,10 @@ class InputTables:
         return self.read("bikeshops")
 
     @property
-    def star(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Order lines, bikes and shops."""
-        return self.orderlines, self.bikes, self.bikeshops
+    def star(self) -> list[DataFrame]:
+        """Order lines, bikes and shops, opened side by side."""
+        names = ("orderlines", "bikes", "bikeshops")
+        return concurrently(self.spark, [partial(getattr, self, name) for name in names])
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

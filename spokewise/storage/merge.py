@@ -1,4 +1,7 @@
-"""Merging batches into a saved table by key, rewriting only the buckets that they touch."""
+"""Merging batches into a saved table by key, rewriting only the files that hold those keys.
+
+Rows that arrive together are stored together, so a batch of recent orders leaves old files alone.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,14 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.names import col
 from spokewise.operators.joins import matching_rows, other_rows
-from spokewise.storage.scratch import materialize
-from spokewise.storage.store import Change, TableStore
+from spokewise.storage.scratch import materialize_measured
+from spokewise.storage.store import Change
 
-BUCKET = "key_bucket"
-BUCKETS_SETTING = "spark.spokewise.buckets"
-DEFAULT_BUCKETS = 8
+_FILE = "_file_name"
 
 
 class Merged(NamedTuple):
@@ -25,69 +25,42 @@ class Merged(NamedTuple):
 
 
 @dataclass(frozen=True)
-class BucketedTable:
-    """A saved table that is partitioned by a hash of its ``key`` columns.
-
-    With ``run_length``, the hash is taken of runs of that many consecutive values of the first key
-    instead, so that a batch of recent ids touches few buckets. The number of buckets is taken from
-    the session's ``spark.spokewise.buckets`` when the table is created, and then stays fixed.
-    """
+class KeyedTable:
+    """A saved table whose rows are looked up by the ``key`` columns. A key may have many rows."""
 
     name: str
     key: Sequence[str]
-    run_length: int | None = None
-
-    def read(self, source: TableStore | Change) -> DataFrame:
-        """The table's rows."""
-        return source.read(self.name).drop(BUCKET)
-
-    def create(self, change: Change, df: DataFrame) -> None:
-        """Make ``df`` the whole table."""
-        rows = self._bucketed(change, df).hint("rebalance", BUCKET)
-        change.replace_partitions(self.name, rows, BUCKET, range(self._bucket_count(change)))
-
-    def rewrite(
-        self, change: Change, keys: DataFrame, update: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the buckets that can hold ``keys`` by what ``update`` makes of their rows."""
-        buckets = self._bucketed(change, keys).select(BUCKET).distinct()
-        touched = [row[BUCKET] for row in buckets.collect()]
-        stored = change.read(self.name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        rows = self._bucketed(change, update(stored)).hint("rebalance", BUCKET)
-        change.replace_partitions(self.name, rows, BUCKET, touched)
 
     def merge(
         self, change: Change, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> Merged:
-        """Fold ``batch`` into the table, creating it if need be.
+        """Fold ``batch``, which is read twice, into the table. Creates the table if need be.
 
         ``combine`` reduces any mix of stored and new rows to the rows to keep for their keys.
         Stored rows whose key is not in the batch never pass through it.
         """
-        if self.name not in change.store:
-            self.create(change, combine(batch))
-            created = self.read(change)
+        if self.name not in change:
+            created = change.replace(self.name, combine(batch))
             return Merged(created.limit(0), created)
-
-        news = materialize(combine(batch))
-        merged = None
-
-        def fold(stored: DataFrame) -> DataFrame:
-            nonlocal merged
-            before = matching_rows(stored, news, self.key)
-            merged = Merged(before, combine(before.unionByName(news)).to(stored.schema))
-            return other_rows(stored, news, self.key).unionByName(merged.after)
-
-        self.rewrite(change, news, fold)
-        return merged
-
-    def _bucket_count(self, change: Change) -> int:
-        note = f"{self.name}.buckets"
-        configured = int(change.store.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return change.notes.setdefault(note, change.store.notes.get(note, configured))
-
-    def _bucketed(self, change: Change, df: DataFrame) -> DataFrame:
-        parts = [col(name) for name in self.key]
-        if self.run_length:
-            parts = [F.floor(parts[0] / self.run_length)]
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*parts), self._bucket_count(change)))
+        before = self.take_out(change, batch)
+        together = before.unionByName(batch, allowMissingColumns=True)
+        return Merged(before, change.append(self.name, combine(together)))
+
+    def add_new(self, change: Change, batch: DataFrame) -> None:
+        """Append the rows whose key is not stored yet, so that a repeated batch adds nothing."""
+        if self.name in change:
+            seen = matching_rows(change.read(self.name), batch, self.key)
+            batch = other_rows(batch, seen, self.key)
+        change.append(self.name, batch)
+
+    def take_out(self, change: Change, keys: DataFrame) -> DataFrame:
+        """Remove the rows whose key occurs in ``keys``, and return them."""
+        stored = change.read(self.name).select("*", F.col("_metadata.file_name").alias(_FILE))
+        taken, found = materialize_measured(
+            matching_rows(stored, keys, self.key), files=F.collect_set(_FILE)
+        )
+        if found["files"]:
+            touched = stored.where(F.col(_FILE).isin(found["files"])).drop(_FILE)
+            change.append(self.name, other_rows(touched, taken, self.key))
+            change.retire_files(self.name, set(found["files"]))
+        return taken.drop(_FILE)

@@ -1,9 +1,12 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-They outlive any executor, and are removed when the application ends.
+They outlive any executor, and are removed when their scope or else the application ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +16,7 @@ from spokewise.storage.paths import OwnFolder, SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
+_scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -36,13 +40,31 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """An unused path in scratch space."""
+    return _current_folder(spark).new_folder(f"{label}-").uri
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as a long job must."""
+    folder = _current_folder(spark).new_folder("scope-")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
+def _current_folder(spark: SparkSession) -> OwnFolder:
+    if scoped := _scope_folder.get():
+        return scoped
     checkpoint_dir = _checkpoint_dir(spark)
     key = (spark.sparkContext.applicationId, checkpoint_dir)
     if key not in _application_folders:
         folder = SharedPath(spark, checkpoint_dir).new_folder("spokewise-")
         folder.remove_at_exit()
         _application_folders[key] = folder
-    return _application_folders[key].new_folder(f"{label}-").uri
+    return _application_folders[key]
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:

@@ -2,16 +2,17 @@
 
 Spark's overwrite mode deletes the old table before it writes the new one, so a stop in between
 loses both. Here every write goes to a new folder, and a small numbered manifest, written last,
-says which folders make up each table. A job's progress is noted in the same manifest, which is
-what lets it resume without doing anything twice. A store has one writing job at a time.
+says which paths make up each table. A job's progress is noted in the same manifest, which is what
+lets it resume without doing anything twice. A store has one writing job at a time.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
+from posixpath import basename, dirname
 from typing import Any, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,60 +23,73 @@ from spokewise.storage.paths import OwnFolder, SharedPath
 from spokewise.storage.scratch import scratch_dir
 
 _MANIFESTS = "_manifests"
+_DATA_FILE = ".parquet"
 _ROUTE = "to_table"
+_WRITE = "write"
+# Folder names of the form name=value read as columns, so no table can have these of its own.
+RESERVED_COLUMNS = (_ROUTE, _WRITE)
 
 
 class _Table(TypedDict):
     schema: dict[str, Any]
-    folders: list[str]
+    paths: list[str]
 
 
-class TableStore:
-    """The tables saved under ``root``, or in fresh scratch space if no root is given."""
+class _Tables:
+    """Reading a set of tables whose paths are relative to ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = SharedPath(spark, root or scratch_dir(spark, "store"))
-        self.notes: dict[str, Any] = {}
-        self._tables: dict[str, _Table] = {}
-        self._version = 0
-        self._own_folders: dict[str, OwnFolder] = {}
-        self._lock = threading.Lock()
-        saved = [name for name in (self.root / _MANIFESTS).names() if name.endswith(".json")]
-        if saved:
-            manifest = json.loads((self.root / _MANIFESTS / saved[-1]).read_text())
-            self._version, self.notes = manifest["version"], manifest["notes"]
-            self._tables = manifest["tables"]
+    def __init__(self, root: SharedPath, tables: dict[str, _Table]):
+        self.spark = root.spark
+        self.root = root
+        self.tables = tables
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
-
-    def names(self) -> list[str]:
-        """The names of the saved tables."""
-        return sorted(self._tables)
+        return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        """The table as last committed."""
+        """The table's rows."""
         return self._load(self._table(name))
 
-    def folders(self, name: str) -> list[str]:
-        """The plain Parquet folders that hold the table, for other tools to read."""
-        return [(self.root / folder).uri for folder in self._table(name)["folders"]]
+    def paths(self, name: str) -> list[str]:
+        """The plain Parquet folders and files that hold the table, for other tools to read."""
+        return [(self.root / path).uri for path in self._table(name)["paths"]]
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced tables and interrupted writes, for a retention job to clear.
+    def _table(self, name: str) -> _Table:
+        if name not in self.tables:
+            raise KeyError(f"no table {name!r} is saved in {self.root.uri}")
+        return self.tables[name]
 
-        A run removes only the superseded folders that it wrote itself.
-        """
-        used = _writes(self._tables)
-        labels = [name for name in self.root.names() if not name.startswith("_")]
-        found = [f"{label}/{name}" for label in labels for name in (self.root / label).names()]
-        return [(self.root / path).uri for path in found if "/write=" in path and path not in used]
+    def _load(self, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table["schema"])
+        if not table["paths"]:
+            return self.spark.createDataFrame([], schema).limit(0)
+        base = self.root / table["paths"][0].partition("/")[0]
+        reader = self.spark.read.schema(schema).option("basePath", base.uri)
+        rows = reader.parquet(*[(self.root / path).uri for path in table["paths"]])
+        return rows.select(cols(schema.names))
+
+    def _children(self, path: str) -> list[str]:
+        return [f"{path}/{name}" for name in (self.root / path).names() if name[0] not in "._"]
+
+
+class TableStore(_Tables):
+    """The tables committed under ``root``, or in fresh scratch space if no root is given."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        folder = SharedPath(spark, root or scratch_dir(spark, "store"))
+        manifest = {"version": 0, "notes": {}, "tables": {}}
+        if saved := [name for name in (folder / _MANIFESTS).names() if name.endswith(".json")]:
+            manifest = json.loads((folder / _MANIFESTS / saved[-1]).read_text())
+        super().__init__(folder, manifest["tables"])
+        self.notes: dict[str, Any] = manifest["notes"]
+        self._version: int = manifest["version"]
+        self._own_folders: dict[str, OwnFolder] = {}
+        self._lock = threading.Lock()
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes and notes, and commit them together if the block ends without error."""
-        change = Change(self)
+        change = Change(self.root, dict(self.tables))
         yield change
         self._commit(change)
 
@@ -84,67 +98,67 @@ class TableStore:
         with self.change() as change:
             return change.replace(name, df, partition_by)
 
-    def _table(self, name: str) -> _Table:
-        if name not in self._tables:
-            raise KeyError(f"no table {name!r} is saved in {self.root.uri}")
-        return self._tables[name]
+    def unused_paths(self) -> list[str]:
+        """What replaced tables and interrupted writes have left, for a retention job to clear.
 
-    def _load(self, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
-            return self.spark.createDataFrame([], schema).limit(0)
-        base = self.root / table["folders"][0].partition("/")[0]
-        paths = [(self.root / folder).uri for folder in table["folders"]]
-        reader = self.spark.read.schema(schema).option("basePath", base.uri)
-        return reader.parquet(*paths).select(cols(schema.names))
+        A run removes only the superseded folders that it wrote itself.
+        """
+        labels = [name for name in self.root.names() if not name.startswith("_")]
+        found = [path for label in labels for path in self._children(label)]
+        writes = {path for path in found if basename(path).startswith(f"{_WRITE}=")}
+        used = {path for table in self.tables.values() for path in table["paths"]}
+        partly_used = {dirname(path) for path in used} & writes
+        pieces = {path for write in partly_used for path in self._children(write)}
+        return sorted((self.root / path).uri for path in (writes | pieces) - used - partly_used)
 
     def _commit(self, change: Change) -> None:
         with self._lock:
-            version = self._version + 1
-            notes, tables = self.notes | change.notes, self._tables | change.tables
+            version, notes = self._version + 1, self.notes | change.notes
+            tables = self.tables | {name: change.tables[name] for name in change.changed}
             manifest = json.dumps({"version": version, "notes": notes, "tables": tables})
             (self.root / _MANIFESTS / f"{version:012d}.json").publish_text(manifest)
             # The version before stays readable for queries that are still running on it.
-            in_use = _writes(tables) | _writes(self._tables)
-            self._version, self.notes, self._tables = version, notes, tables
+            in_use = _writes(tables) | _writes(self.tables)
+            self._version, self.notes, self.tables = version, notes, tables
             self._own_folders |= change.folders
             for path in self._own_folders.keys() - in_use:
                 self._own_folders.pop(path).remove()
 
 
-class Change:
-    """Writes and notes that stay invisible until :meth:`TableStore.change` commits them."""
+class Change(_Tables):
+    """Writes and notes that stay invisible until :meth:`TableStore.change` commits them.
 
-    def __init__(self, store: TableStore):
-        self.store = store
+    Reading from a change gives the tables as they will be afterwards.
+    """
+
+    def __init__(self, root: SharedPath, tables: dict[str, _Table]):
+        super().__init__(root, tables)
         self.notes: dict[str, Any] = {}
-        self.tables: dict[str, _Table] = {}
+        self.changed: set[str] = set()
         self.folders: dict[str, OwnFolder] = {}
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it will be after the commit."""
-        return self.store._load(self.tables[name]) if name in self.tables else self.store.read(name)
-
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the whole table, and return it as written."""
         self._point(name, df.schema, [self._write(name, df, partition_by)])
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add the rows of ``df`` to the table, creating it if need be."""
-        self._point(name, df.schema, [*self._current(name), self._write(name, df, partition_by)])
-
-    def replace_partitions(
-        self, name: str, df: DataFrame, column: str, values: Collection[int]
-    ) -> None:
-        """Let ``df`` replace the rows whose integer ``column`` is in ``values``.
-
-        The files of all other partitions are neither read nor written.
-        """
-        replaced = {f"{column}={value}" for value in values}
-        kept = [path for path in self._current(name) if path.rpartition("/")[2] not in replaced]
-        written = self._partitions(self._write(name, df, [column]))
-        self._point(name, df.schema, [*kept, *written.values()])
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to the table, or create it, and return them as written in its types."""
+        if name not in self:
+            return self.replace(name, df, partition_by)
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        path = self._write(name, df.select(cols(schema.names)).to(schema), partition_by)
+        self._point(name, schema, [*self.tables[name]["paths"], path])
+        return self._load({"schema": schema.jsonValue(), "paths": [path]})
+
+    def retire_files(self, name: str, file_names: Set[str]) -> None:
+        """Take files out of an unpartitioned table. Its other files stay as they are."""
+        table, paths = self._table(name), []
+        for path in table["paths"]:
+            files = [path] if path.endswith(_DATA_FILE) else self._children(path)
+            kept = [file for file in files if basename(file) not in file_names]
+            paths += [path] if kept == files else kept
+        self._point(name, StructType.fromJson(table["schema"]), paths)
 
     def split(
         self, label: str, df: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
@@ -153,30 +167,24 @@ class Change:
 
         ``route`` names each row's table, and ``tables`` gives the columns of each.
         """
-        written = self._partitions(self._write(label, df.withColumn(_ROUTE, route), [_ROUTE]))
+        written = self._children(self._write(label, df.withColumn(_ROUTE, route), [_ROUTE]))
         for name, columns in tables.items():
-            schema = StructType([df.schema[column] for column in columns])
-            self._point(name, schema, [written[name]] if name in written else [])
+            paths = [path for path in written if basename(path) == f"{_ROUTE}={name}"]
+            self._point(name, StructType([df.schema[column] for column in columns]), paths)
 
-    def _current(self, name: str) -> list[str]:
-        table = self.tables.get(name) or self.store._tables.get(name)
-        return table["folders"] if table else []
-
-    def _point(self, name: str, schema: StructType, folders: list[str]) -> None:
-        self.tables[name] = {"schema": schema.jsonValue(), "folders": folders}
+    def _point(self, name: str, schema: StructType, paths: list[str]) -> None:
+        self.tables[name] = {"schema": schema.toNullable().jsonValue(), "paths": paths}
+        self.changed.add(name)
 
     def _write(self, label: str, df: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = (self.store.root / label).new_folder("write=w")
+        # The letter keeps Spark from reading the random part as a number.
+        folder = (self.root / label).new_folder(f"{_WRITE}=w")
         df.write.partitionBy(*partition_by).parquet(folder.uri)
-        path = f"{label}/{folder.uri.rpartition('/')[2]}"
+        path = f"{label}/{basename(folder.uri)}"
         self.folders[path] = folder
         return path
 
-    def _partitions(self, path: str) -> dict[str, str]:
-        names = (self.store.root / path).names()
-        return {name.partition("=")[2]: f"{path}/{name}" for name in names if "=" in name}
-
 
 def _writes(tables: Mapping[str, _Table]) -> set[str]:
     """The ``label/write`` folders that the tables use, in whole or in part."""
-    return {"/".join(path.split("/")[:2]) for table in tables.values() for path in table["folders"]}
+    return {"/".join(path.split("/")[:2]) for table in tables.values() for path in table["paths"]}

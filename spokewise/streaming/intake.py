@@ -7,17 +7,17 @@ from spokewise.functions.names import col
 from spokewise.operators.joins import left_join, matching_rows, other_rows
 from spokewise.plans.ingest import WORKBOOK_LAYOUTS
 from spokewise.sources.files import WORKBOOK_FILES, watch_files
-from spokewise.sources.grid import workbook_grid
 from spokewise.sources.loading import skip_reason, typed_rows
 from spokewise.sources.tables import InputTables
-from spokewise.storage.merge import BucketedTable
+from spokewise.sources.workbooks import workbook_grid
+from spokewise.storage.merge import KeyedTable
 from spokewise.storage.scratch import materialize
 from spokewise.storage.store import Change, TableStore
 from spokewise.streaming.runner import catch_up, table_stream
 
 FOLDER = "orderlines"
 LINES = "orderlines"
-LEDGER = BucketedTable("ledger", ["content_hash"])
+LEDGER = KeyedTable("ledger", ["content_hash"])
 
 
 def take_in(change: Change, batch: DataFrame) -> None:
@@ -30,8 +30,8 @@ def take_in(change: Change, batch: DataFrame) -> None:
         )
     )
     unseen = arrivals
-    if LEDGER.name in change.store:
-        seen = matching_rows(LEDGER.read(change), arrivals, LEDGER.key)
+    if LEDGER.name in change:
+        seen = matching_rows(change.read(LEDGER.name), arrivals, LEDGER.key)
         unseen = other_rows(arrivals, seen, LEDGER.key)
     first_copy = {"content_hash": "content_hash", "file_id": "first_file_id"}
     grid = materialize(workbook_grid(matching_rows(files, unseen, first_copy)))
@@ -61,7 +61,7 @@ def stream_workbook_intake(
         files = table_stream(InputTables(spark, data_dir), "workbooks", store)
         files = files.where(col("folder") == FOLDER)
     catch_up(files, store, take_in)
-    return LEDGER.read(store)
+    return store.read(LEDGER.name)
 
 
 def _combine_entries(entries: DataFrame) -> DataFrame:

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokewise.functions.names import col
+from spokewise.operators.sketches import even_ranges
 from spokewise.sources.tables import InputTables, conform
+from spokewise.storage.scratch import scratch_scope
 from spokewise.storage.store import Change, TableStore
 
 ApplyBatch = Callable[[Change, DataFrame], None]
@@ -34,7 +37,7 @@ def start(
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         if number > store.notes.get(_LAST_BATCH, -1):
-            with store.change() as change:
+            with scratch_scope(store.spark), store.change() as change:
                 apply(change, batch)
                 change.notes[_LAST_BATCH] = number
 
@@ -55,16 +58,23 @@ def table_stream(tables: InputTables, name: str, store: TableStore) -> DataFrame
     """An input table as a stream of several batches, with the table's declared columns.
 
     A table that is a folder is watched for new files. A table that is one file cannot grow or be
-    streamed, so it is dealt into several files in the store, once, and those are streamed.
+    streamed, so it is cut into several files in the store, once, and those are streamed.
     """
     stored = tables.spark.read.parquet(tables.path(name))
     table, folder = conform(stored, name), tables.path(name)
     if table.inputFiles()[0].endswith(f"/{name}.parquet"):
         if _ARRIVALS not in store:
-            delivery = F.pmod(F.xxhash64(table.columns[0]), BATCHES)
-            store.save(_ARRIVALS, table.withColumn("delivery", delivery), ["delivery"])
-        stored, (folder,) = store.read(_ARRIVALS), store.folders(_ARRIVALS)
+            store.save(_ARRIVALS, _in_deliveries(table), ["delivery"])
+        stored, (folder,) = store.read(_ARRIVALS), store.paths(_ARRIVALS)
 
     files_per_batch = min(max(len(stored.inputFiles()) // BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = tables.spark.readStream.schema(stored.schema)
     return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), name)
+
+
+def _in_deliveries(table: DataFrame) -> DataFrame:
+    """Number the rows' deliveries by ranges of the first column, which is the order of arrival."""
+    arrival = table.columns[0]
+    starts = [first for first, _ in even_ranges(table, arrival, BATCHES)]
+    delivery = sum(((col(arrival) >= first).cast("int") for first in starts), F.lit(0))
+    return table.withColumn("delivery", delivery)

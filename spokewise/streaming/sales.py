@@ -29,17 +29,18 @@ from spokewise.plans.lines import (
     valued_entries,
 )
 from spokewise.plans.results import result
-from spokewise.plans.upkeep import CURRENT_LINES, ID_RUN_LENGTH, LINE_KEY, latest_entries
+from spokewise.plans.upkeep import CURRENT_LINES, LINE_KEY, latest_entries
 from spokewise.plans.wide import WIDE, YEAR_PARTITION, with_year_partition
 from spokewise.sources.tables import InputTables
-from spokewise.storage.merge import BucketedTable
+from spokewise.storage.merge import KeyedTable
+from spokewise.storage.scratch import materialize
 from spokewise.storage.store import Change, TableStore
 from spokewise.streaming.runner import ApplyBatch, catch_up, table_stream
 
-CATEGORY_MONTHS = BucketedTable("category_months", ["year_month", "category_1"])
-ORDER_TOTALS = BucketedTable("order_totals", ["order_id"], ID_RUN_LENGTH)
-CUSTOMER_YEARS = BucketedTable("customer_years", ["year", NAME], run_length=1)
-CUSTOMER_MIX = BucketedTable("customer_mix", ["customer_id"])
+ORDER_TOTALS = KeyedTable("order_totals", ["order_id"])
+CUSTOMER_YEARS = KeyedTable("customer_years", ["year", NAME])
+CUSTOMER_MIX = KeyedTable("customer_mix", ["customer_id"])
+CATEGORY_MONTHS = "category_months"
 LEADERBOARD = "leaderboard"
 
 
@@ -62,7 +63,9 @@ def update_category_months(change: Change, batch: DataFrame, bikes: DataFrame) -
             total(col("total_price"), skip_nulls=True).alias("known_sales"),
         )
     )
-    CATEGORY_MONTHS.merge(change, months, partial(add_up, by=CATEGORY_MONTHS.key))
+    if CATEGORY_MONTHS in change:
+        months = months.unionByName(change.read(CATEGORY_MONTHS))
+    change.replace(CATEGORY_MONTHS, add_up(months, ["year_month", "category_1"]))
 
 
 def update_order_totals(change: Change, batch: DataFrame, bikes: DataFrame) -> None:
@@ -93,10 +96,10 @@ def update_leaderboard(
     sold = known(priced_lines(known(batch, "order_date"), bikes), "total_price")
     sold = sold.withColumn("year", year(col("order_date")))
     spend = known(customer_lines(sold, bikeshops, "total_price", ["year"]), NAME)
-    spend = spend.select("year", NAME, col("total_price").alias("revenue"))
+    spend = materialize(spend.select("year", NAME, col("total_price").alias("revenue")))
     CUSTOMER_YEARS.merge(change, spend, partial(add_up, by=CUSTOMER_YEARS.key))
 
-    revenue = CUSTOMER_YEARS.read(change)
+    revenue = change.read(CUSTOMER_YEARS.name)
     # Spark applies a rank filter before the shuffle too, so no task sees a whole year's names.
     rank = F.rank().over(ordered_window([Descending("revenue")], ["year"]))
     leaders = revenue.withColumn("rank", rank).where(col("rank") <= n)
@@ -138,7 +141,7 @@ def stream_monthly_sales(
     """Keep monthly sales per primary category current, late lines included."""
     tables = InputTables(spark, data_dir)
     apply = partial(update_category_months, bikes=tables.bikes)
-    return result(CATEGORY_MONTHS.read(_follow(tables, output_dir, apply)))
+    return result(_follow(tables, output_dir, apply).read(CATEGORY_MONTHS))
 
 
 def stream_order_value(
@@ -147,7 +150,7 @@ def stream_order_value(
     """Keep each order's units and value current while its lines arrive, repeat and are amended."""
     tables = InputTables(spark, data_dir)
     apply = partial(update_order_totals, bikes=tables.bikes)
-    return result(ORDER_TOTALS.read(_follow(tables, output_dir, apply)))
+    return result(_follow(tables, output_dir, apply).read(ORDER_TOTALS.name))
 
 
 def stream_top_customers(
@@ -165,7 +168,7 @@ def stream_purchase_mix(
     """Keep every customer's mix of units over category pairs current."""
     tables = InputTables(spark, data_dir)
     apply = partial(update_customer_mix, bikes=tables.bikes)
-    return CUSTOMER_MIX.read(_follow(tables, output_dir, apply))
+    return _follow(tables, output_dir, apply).read(CUSTOMER_MIX.name)
 
 
 def _follow(tables: InputTables, output_dir: str | None, apply: ApplyBatch) -> TableStore:

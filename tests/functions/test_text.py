@@ -6,7 +6,7 @@ from tests.support.frames import evaluate
 
 
 def test_trim_removes_every_kind_of_outer_white_space(spark):
-    values = ["\t a  b  \n", "  ", "x" + " " * 50_000 + "y", None]
+    values = ["\t\xa0a  b\N{EM SPACE}\n", " \x85", "x" + " " * 50_000 + "y", None]
     assert evaluate(spark, text.trim_text, values, "string") == ["a  b", "", values[2], None]
 
 

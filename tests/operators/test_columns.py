@@ -40,7 +40,8 @@ def test_select_by_type(dotted):
 
 
 def test_names_are_normalized(dotted):
-    assert columns.normalize_names(dotted).columns[:4] == ["___1", "model", "order_id", "order_date"]
+    expected = ["___1", "model", "order_id", "order_date", "Model_2"]
+    assert columns.normalize_names(dotted).columns == expected
 
 
 def test_colliding_names_are_rejected(dotted):
@@ -51,13 +52,14 @@ def test_colliding_names_are_rejected(dotted):
 
 
 def test_derived_columns_see_earlier_ones(spark):
-    df = columns.derive_columns(numbered(spark, [2]), value=F.col("value") + 1, b=F.col("value") * 2)
+    value = F.col("value")
+    df = columns.derive_columns(numbered(spark, [2]), value=value + 1, doubled=value * 2)
     assert_rows(df, [(0, 3, 6)])
 
 
 def test_ragged_text_is_padded_and_cut(spark):
-    df = numbered(spark, ["a - b", "a - b - c - d", " -  - ", "", None], "string").select("value", "n")
-    split = columns.separate_column(df, "value", ["x", "y", "z"], " - ")
+    df = numbered(spark, ["a - b", "a - b - c - d", " -  - ", "", None], "string")
+    split = columns.separate_column(df.select("value", "n"), "value", ["x", "y", "z"], " - ")
     assert split.columns == ["x", "y", "z", "n"]
     expected = [("a", "b", None), ("a", "b", "c"), ("", "", ""), ("", None, None), (None,) * 3]
     assert_rows(split.drop("n"), expected)

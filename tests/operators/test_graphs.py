@@ -10,7 +10,8 @@ def test_long_chains_are_followed_and_long_cycles_found(spark):
     chain = [(n, n + 1) for n in range(70)]
     cycle = [(100 + n, 100 + (n + 1) % 16) for n in range(16)] + [(99, 100)]
     links = spark.createDataFrame([*chain, *cycle, (200, 200), (201, 200)], "old long, new long")
-    expected = [(n, 70, 70 - n, False) for n in range(70)] + [(n, None, None, True) for n, _ in cycle]
+    expected = [(n, 70, 70 - n, False) for n in range(70)]
+    expected += [(n, None, None, True) for n, _ in cycle]
     expected += [(200, 200, 0, False), (201, 200, 1, False)]
     assert_rows(graphs.follow_chains(links, "old", "new"), expected)
 
@@ -27,7 +28,8 @@ def test_only_single_edits_link_words(spark):
     long = "ab" * 500
     uses = {"carbon": 9, "carbn": 1, "scarbon": 1, "carbons": 1, "carban": 1, "carbno": 1}
     uses |= {"cabron": 1, long: 2, long + "c": 1, long[2:]: 1}
-    found = spelling.commoner_spellings(spark.createDataFrame(uses.items(), "word string, uses long"))
+    words = spark.createDataFrame(uses.items(), "word string, uses long")
+    found = spelling.commoner_spellings(words)
     typos = dict.fromkeys(["carbn", "scarbon", "carbons", "carban"], "carbon") | {long + "c": long}
     assert dict(rows(found.select("word", "commoner_word"))) == typos | {"carbno": "carbn"}
 

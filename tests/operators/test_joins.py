@@ -9,7 +9,7 @@ from tests.support.settings import configured
 
 @pytest.fixture
 def sides(spark):
-    left = spark.createDataFrame([(1, "a"), (0, "b"), (None, "c")], "`product.id` long, note string")
+    left = spark.createDataFrame([(1, "a"), (0, "b"), (None, "c")], "`product.id` int, note string")
     right = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "`bike.id` long, note string")
     return left, right, {"product.id": "bike.id"}
 
@@ -48,6 +48,24 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, skewed, large):
         assert salted.exceptAll(plain).isEmpty() and salted.count() == plain.count() == 150_000
 
 
+def test_a_key_that_fills_the_dimension_is_spread_too(spark, skewed, large):
+    dimension, facts = skewed[0], skewed[1].withColumn("key", F.col("key").cast("long"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        plain = joins.left_join(facts, dimension, ["key"])
+        salted = joins.star_join(facts, (dimension, ["key"]))
+        assert largest_partition_share(plain) > 0.5
+        assert largest_partition_share(salted) < 0.2
+        assert salted.exceptAll(plain).isEmpty() and salted.count() == plain.count()
+
+
+def test_keys_that_are_hot_on_either_or_both_sides_join_correctly(spark, large):
+    left = spark.range(0, 900, 1, 3).selectExpr("id AS a", "array(1, 2, id)[id % 3] AS key")
+    right = spark.range(0, 900, 1, 3).selectExpr("id AS b", "array(2, 5, id)[id % 3] AS key")
+    plain, salted = joins.left_join(left, right, ["key"]), joins.star_join(left, (right, ["key"]))
+    assert "_left_salt" in physical_plan(salted)
+    assert salted.exceptAll(plain).isEmpty() and salted.count() == plain.count()
+
+
 def test_adaptive_execution_splits_a_hot_key_that_was_not_salted(spark, skewed, large):
     tiny = {
         "spark.sql.shuffle.partitions": "16",

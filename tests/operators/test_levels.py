@@ -26,7 +26,8 @@ def test_level_orders(sales, any_size):
 
 
 @pytest.mark.parametrize(
-    "label, position, expected", [("m", 1, "makz"), ("a", 3, "kmaz"), ("k", 9, "amzk"), ("?", 1, "akmz")]
+    "label, position, expected",
+    [("m", 1, "makz"), ("a", 3, "kmaz"), ("k", 9, "amzk"), ("?", 1, "akmz")],
 )
 def test_pinning_a_level(sales, label, position, expected):
     pinned = levels.pin_level(levels.levels_sorted(sales, "k"), "k", label, position)

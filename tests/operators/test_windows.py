@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spokewise.operators import quantiles, sorting, windows
+from spokewise.operators import binning, quantiles, sorting, windows
 from spokewise.operators.ordering import Descending
 from spokewise.operators.series import period_change
 from tests.support.compare import assert_rows, rows
@@ -56,7 +56,7 @@ def test_buckets_match_an_even_split(spark, pairs, buckets, grouped):
         for bucket, part in enumerate(np.array_split(order, buckets), start=1):
             expected |= dict.fromkeys(part, bucket)
     with as_if_large(spark):
-        found = windows.ntile_bins(table(spark, pairs), "value", buckets, ["n"], ["g"] * grouped)
+        found = binning.ntile_bins(table(spark, pairs), "value", buckets, ["n"], ["g"] * grouped)
         assert dict(rows(found.select("n", "bucket"))) == expected
 
 
@@ -74,6 +74,22 @@ def test_quantiles_match_numpy(spark, pairs):
         assert_rows([(name, *map(float, cuts)) for name, *cuts in rows(found)], expected)
 
 
+@few_examples
+@given(grouped_values)
+def test_bands_from_quantiles_and_from_ranks_match_numpy(spark, pairs):
+    expected = dict.fromkeys(range(len(pairs)))
+    for members in groups(pairs).values():
+        known = {n: v for n, v in members if v is not None}
+        for n, value in known.items():
+            exceeded = (value > np.quantile(list(known.values()), [0.25, 0.75])).sum()
+            expected[n] = ["Low", "Medium", "High"][exceeded]
+    with as_if_large(spark):
+        from_quantiles = binning.quantile_bands(table(spark, pairs), "value", ["g"])
+        from_ranks = binning.bins_and_bands(table(spark, pairs), "value", 3, ["n"], ["g"])
+        assert dict(rows(from_quantiles.select("n", "band"))) == expected
+        assert dict(rows(from_ranks.select("n", "band"))) == expected
+
+
 def test_ranks_put_nulls_last_in_both_directions(spark, any_size):
     df = numbered(spark, ["b", None, "\U0001f6b2", "Ａ", "B"], "string")
     assert in_order(windows.row_rank(df, ["value"]), "position") == [2, 5, 4, 3, 1]

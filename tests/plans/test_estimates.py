@@ -17,7 +17,8 @@ def test_quantiles_are_real_values_near_their_rank(spark, data_dir):
     for name, percent, n, value in found:
         values, slack = groups[name], 0.001 * n + 1
         assert n == len(values) and value in values
-        assert (values < value).sum() - slack <= percent / 100 * n <= (values <= value).sum() + slack
+        assert (values < value).sum() <= percent / 100 * n + slack
+        assert (values <= value).sum() >= percent / 100 * n - slack
 
 
 def test_distinct_counts_are_close(spark, data_dir):
@@ -54,7 +55,8 @@ def test_order_value_density_is_close_to_the_exact_curve(spark, data_dir):
     kernels = np.exp(-0.5 * ((grid[:, None] - logs) / bandwidth) ** 2)
     exact = kernels.mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
 
-    points, x, density = np.array(sorted(rows(orders.approx_order_value_density(spark, data_dir)))).T
+    curve = orders.approx_order_value_density(spark, data_dir)
+    points, x, density = np.array(sorted(rows(curve))).T
     assert list(points) == list(range(1, 513)) and np.allclose(x, grid)
     assert density.min() >= 0 and np.abs(density - exact).max() <= 0.001 * exact.max()
 
@@ -66,7 +68,8 @@ def test_scatter_sample_is_fair_and_repeatable(spark, data_dir):
     sample = rows(orders.order_scatter_sample(spark, data_dir))
     assert len(set(sample)) == len(sample) and set(sample) <= set(everything)
     for year in {order[1] for order in everything}:
-        values, drawn = (np.sort([o[3] for o in part if o[1] == year]) for part in (everything, sample))
+        values = np.sort([order[3] for order in everything if order[1] == year])
+        drawn = np.sort([order[3] for order in sample if order[1] == year])
         assert len(drawn) == min(500, len(values))
         shares = [part.searchsorted(values, "right") / len(part) for part in (values, drawn)]
         assert np.abs(shares[0] - shares[1]).max() <= 0.12

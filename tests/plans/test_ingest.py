@@ -1,6 +1,5 @@
 """The file jobs, against plain Python readers and on files with known faults."""
 
-import hashlib
 import re
 from collections import Counter
 from datetime import date, datetime

@@ -78,7 +78,8 @@ def test_robust_trends_have_the_least_absolute_error(spark, data_dir):
     for customer, *point in duck(data_dir).sql(query).fetchall():
         series[customer].append(point)
     found = rows(shop_history.robust_sales_trend(spark, data_dir))
-    assert sorted(row[:2] for row in found) == [(c, len(p)) for c, p in series.items() if len(p) > 2]
+    lengths = [(customer, len(points)) for customer, points in series.items() if len(points) > 2]
+    assert sorted(row[:2] for row in found) == lengths
     for customer, n, slope, intercept, error in found:
         x, y = np.array(series[customer]).T
         x = x - x[0]
@@ -130,7 +131,8 @@ def test_price_model_beats_the_mean_per_description(spark, data_dirs):
     priced = bikes[bikes.price > 0].assign(log=lambda df: np.log(df.price))
     training, test = priced[~priced.held_out], priced[priced.held_out]
     baseline = test.description.map(training.groupby("description").log.mean())
-    errors = [test.log - np.log(test.predicted_price), test.log - baseline.fillna(training.log.mean())]
+    baseline = baseline.fillna(training.log.mean())
+    errors = [test.log - np.log(test.predicted_price), test.log - baseline]
     assert len(test) > 300 and np.linalg.norm(errors[0]) <= 0.6 * np.linalg.norm(errors[1])
 
 
@@ -171,19 +173,22 @@ def test_forecast_beats_last_years_monthly_mean(spark, data_dirs, size, limit):
         WHERE date_diff('month', year_month, DATE '{found.year_month.min()}') BETWEEN 1 AND 12
         GROUP BY ALL"""
     baseline = found.category_1.map(dict(duck(data_dirs[size]).sql(query).fetchall())).fillna(0)
-    assert (found.actual - found.forecast).abs().sum() <= limit * (found.actual - baseline).abs().sum()
+    error = (found.actual - found.forecast).abs().sum()
+    assert error <= limit * (found.actual - baseline).abs().sum()
 
 
 def test_forecast_sees_only_earlier_months(spark, data_dirs, tmp_path):
     tables, start = messy(), datetime(2015, 1, 1)
     tables["orderlines"] = [
-        (*line[:-1], 1000) if line[3] and line[3] >= start else line for line in tables["orderlines"]
+        (*line[:-1], 1000) if line[3] and line[3] >= start else line
+        for line in tables["orderlines"]
     ]
     original = predictions.monthly_sales_forecast(spark, data_dirs["messy"])
     altered = predictions.monthly_sales_forecast(spark, write_tables(tmp_path, **tables))
     assert_rows(altered.drop("actual"), rows(original.drop("actual")))
 
-    query = f"""{LINES}, sold AS (FROM priced WHERE total_price IS NOT NULL AND category_1 IS NOT NULL)
+    query = f"""{LINES},
+        sold AS (FROM priced WHERE total_price IS NOT NULL AND category_1 IS NOT NULL)
         SELECT category_1, year_month, coalesce(sum(total_price), 0)::DOUBLE FROM (
             SELECT DISTINCT category_1, make_date(2015, unnest(range(1, 13)), 1) AS year_month
             FROM sold WHERE year < 2015

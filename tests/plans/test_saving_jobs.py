@@ -34,7 +34,7 @@ def test_a_rerun_replaces_the_partitioned_wide_table(spark, data_dirs, output):
     again = wide.wrangle_orderlines(spark, data_dirs["tidy"], output)
     assert_matches_sql(again, wide_sql.WRANGLE_ORDERLINES, data_dirs["tidy"])
 
-    (folder,) = TableStore(spark, output).folders("wide")
+    (folder,) = TableStore(spark, output).paths("wide")
     years = sorted(path.name for path in Path(folder).glob("order_year=*"))
     types = dict(spark.read.parquet(folder).dtypes)
     assert years == ["order_year=2011", "order_year=2012", "order_year=2013"]
@@ -60,8 +60,8 @@ def test_a_stopped_report_run_resumes_without_redoing_tables(spark, data_dirs, o
 
     finished = TableStore(spark, output)
     assert "wide" in stopped and "monthly_change" not in stopped
-    assert all(finished.folders(name) == stopped.folders(name) for name in stopped.names())
-    assert all(not finished.read(name).isEmpty() for name in finished.names())
+    assert all(finished.paths(name) == stopped.paths(name) for name in stopped.tables)
+    assert all(not finished.read(name).isEmpty() for name in finished.tables)
 
     rerun = report_run.sales_report_run(spark, data_dirs["tidy"], output)
     assert_matches_sql(rerun, report_run_sql.SALES_REPORT_RUN, data_dirs["tidy"])
@@ -86,8 +86,8 @@ def test_batches_of_entries_can_be_merged_in_any_order_and_twice(spark, data_dir
             upkeep.merge_entries(change, entries.where(batch))
     current = f"SELECT row_id, * EXCLUDE (row_id) FROM ({upkeep_sql.UPSERT_ORDERLINES})"
     keyless = "FROM orderlines WHERE order_id IS NULL OR order_line IS NULL"
-    assert_matches_sql(upkeep.CURRENT_LINES.read(store), current, data_dirs["messy"])
-    assert_matches_sql(upkeep.KEYLESS_ENTRIES.read(store), keyless, data_dirs["messy"])
+    assert_matches_sql(store.read("current_lines"), current, data_dirs["messy"])
+    assert_matches_sql(store.read("keyless_entries"), keyless, data_dirs["messy"])
 
 
 def test_an_amended_line_leaves_its_old_month(spark, tmp_path, output):
@@ -100,15 +100,16 @@ def test_an_amended_line_leaves_its_old_month(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("name", ["upsert_catalogue", "refresh_wide_table"])
-def test_an_older_update_that_arrives_later_changes_nothing(spark, data_dirs, tmp_path, output, name):
+def test_an_older_update_arriving_later_is_ignored(spark, data_dirs, tmp_path, output, name):
     tables = messy()
     for part in (0, 1):
         delivery = tables | {"bike_updates": tables["bike_updates"][part::2]}
-        merged = getattr(upkeep, name)(spark, write_tables(tmp_path / str(part), **delivery), output)
+        folder = write_tables(tmp_path / str(part), **delivery)
+        merged = getattr(upkeep, name)(spark, folder, output)
     assert_matches_sql(merged, getattr(upkeep_sql, name.upper()), data_dirs["messy"])
 
 
 def test_updates_without_an_id_are_set_aside_once(spark, data_dirs, output):
     for _ in range(2):
         upkeep.upsert_catalogue(spark, data_dirs["messy"], output)
-    assert_rows(upkeep.KEYLESS_UPDATES.read(TableStore(spark, output)), messy()["bike_updates"][-1:])
+    assert_rows(TableStore(spark, output).read("keyless_updates"), messy()["bike_updates"][-1:])

@@ -93,7 +93,8 @@ def test_name_rules(spark, rules, name, base, tier, flags):
 def test_name_rules_are_parameters(spark):
     rules = NameRules([BaseRule("^big", 3)], {"electric": "e-?bike"}, {"Bg": "Big Red Dog E-Bike"})
     bikes = spark.createDataFrame([(7, "Bg")], "bike_id long, model string")
-    assert_rows(name_features(bikes, rules), [(7, "Big Red Dog E-Bike", "Big Red Dog", "E-Bike", 1)])
+    expected = (7, "Big Red Dog E-Bike", "Big Red Dog", "E-Bike", 1)
+    assert_rows(name_features(bikes, rules), [expected])
 
 
 def test_reports_read_only_the_columns_that_they_need(run):

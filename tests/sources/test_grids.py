@@ -10,12 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokewise.sources import xlsx
-from spokewise.sources.grid import csv_grid, workbook_grid
+from spokewise.sources.delimited import csv_folder_grid, csv_grid
 from spokewise.sources.guessing import column_types, load_guessed
 from spokewise.sources.loading import Layout, typed_rows
+from spokewise.sources.workbooks import workbook_grid
 from spokewise.storage.store import TableStore
 from tests.support.compare import assert_rows
 from tests.support.frames import in_order
+from tests.support.plain_readers import split_csv
+from tests.support.settings import configured
+from tests.support.tables import messy
 from tests.support.workbooks import CUSTOM_DATE, CUSTOM_NUMBER, Cell, inline, styled, workbook
 
 
@@ -26,8 +30,8 @@ def files(spark, *contents):
 
 def convert(spark, cells, data_type, from_1904=False, **options):
     content = workbook([["value"], *[[cell] for cell in cells]], from_1904=from_1904)
-    loaded = typed_rows(workbook_grid(files(spark, content)), Layout({"value": data_type}, **options))
-    return in_order(loaded, "value", "row_number")
+    layout = Layout({"value": data_type}, **options)
+    return in_order(typed_rows(workbook_grid(files(spark, content)), layout), "value", "row_number")
 
 
 def test_integer_cells(spark):
@@ -103,6 +107,21 @@ def test_broken_quoting_stays_within_its_file(spark):
     assert_rows(loaded.where("file_id = 1"), [(1, 2, '26" wheel', 1)])
 
 
+def test_large_files_are_split_anywhere_even_inside_a_field(spark, tmp_path, any_size):
+    contents = {name: content for _, name, content in messy()["csv_exports"] if content}
+    contents["a + b.csv"] = "n,note\n" + "".join(f'{n},"a\n""b""\n\nc"\n' for n in range(40))
+    for name, content in (contents | {"stray.csv": "a\n" + "1\n" * 40 + '26" wheel\n2\n'}).items():
+        (tmp_path / name).write_bytes(content.encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        grid = sorted(csv_folder_grid(spark, str(tmp_path), whole_file_bytes=70).collect())
+    for name, content in contents.items():
+        found, records = [row for row in grid if row["file_name"] == name], split_csv(content)
+        assert [(row["is_header"], row["header"], row["cells"]) for row in found] == [
+            (index == 0, records[0], record) for index, record in enumerate(records)
+        ]
+    assert [row["problem"] for row in grid if row["file_name"] == "stray.csv"] == ["unpaired quote"]
+
+
 def test_guessing_repairs_names_and_reports_stray_values(spark):
     first = ",Order.Id,note,note,file_id\n" + "1,7,2011/1/7,true,1.5\n" * 30
     second = "order_id\nseven,surplus\n"

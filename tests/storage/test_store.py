@@ -1,17 +1,18 @@
 from functools import partial
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators.aggregates import add_up
+from spokewise.session import concurrently
 from spokewise.storage import scratch
-from spokewise.storage.merge import BUCKETS_SETTING, BucketedTable
+from spokewise.storage.merge import KeyedTable
 from spokewise.storage.store import TableStore
 from tests.support.compare import assert_rows
 from tests.support.frames import numbered
-from tests.support.settings import configured
 
 
 @pytest.fixture
@@ -27,7 +28,7 @@ def test_a_table_keeps_its_types_and_column_order(spark, reopen):
     saved = reopen().read("money")
     assert saved.dtypes == df.dtypes
     assert_rows(saved, df.collect())
-    assert spark.read.parquet(*reopen().folders("money")).count() == 4
+    assert spark.read.parquet(*reopen().paths("money")).count() == 4
 
 
 def test_an_interrupted_change_leaves_everything_as_it_was(spark, reopen):
@@ -39,8 +40,8 @@ def test_an_interrupted_change_leaves_everything_as_it_was(spark, reopen):
         change.notes["done"] = True
         raise InterruptedError
     store = reopen()
-    assert (store.names(), store.notes, store.read("a").count()) == (["a"], {}, 1)
-    assert len(store.unused_folders()) == 2
+    assert (list(store.tables), store.notes, store.read("a").count()) == (["a"], {}, 1)
+    assert len(store.unused_paths()) == 2
 
 
 def test_a_second_writer_is_refused(spark, reopen):
@@ -55,10 +56,10 @@ def test_a_run_removes_only_its_own_superseded_folders(spark, reopen):
     reopen().save("a", spark.range(1))
     store, written = reopen(), []
     for size in range(4):
-        written += store.folders("a")
+        written += store.paths("a")
         store.save("a", spark.range(size))
     assert [Path(folder).exists() for folder in written] == [True, False, False, True]
-    assert sorted(store.unused_folders()) == sorted([written[0], written[3]])
+    assert sorted(store.unused_paths()) == sorted([written[0], written[3]])
 
 
 def test_a_split_gives_an_empty_table_where_no_row_goes(spark, reopen):
@@ -68,25 +69,35 @@ def test_a_split_gives_an_empty_table_where_no_row_goes(spark, reopen):
     assert reopen().read("b").columns == ["n"] and reopen().read("b").isEmpty()
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, reopen):
-    table, add = BucketedTable("sums", ["n"], run_length=10), partial(add_up, by=["n"])
-    with configured(spark, {BUCKETS_SETTING: "5"}), reopen().change() as change:
-        table.merge(change, numbered(spark, [1] * 300), add)
-    before = set(reopen().folders("sums"))
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, reopen, any_size):
+    table, add = KeyedTable("sums", ["n"]), partial(add_up, by=["n"])
+    original = reopen().save("sums", spark.range(0, 300, 1, 5).selectExpr("id AS n", "1L AS value"))
     with reopen().change() as change:
         merged = table.merge(change, numbered(spark, [10, 20]), add)
-    assert len(before) == 5 and len(before - set(reopen().folders("sums"))) == 1
     assert_rows(merged.before, [(0, 1), (1, 1)])
     assert_rows(merged.after, [(0, 11), (1, 21)])
-    assert_rows(table.read(reopen()), list(enumerate([11, 21] + [1] * 298)))
+    assert_rows(reopen().read("sums"), list(enumerate([11, 21] + [1] * 298)))
+
+    (retired,) = set(original.inputFiles()) - set(reopen().read("sums").inputFiles())
+    assert [Path(path).name for path in reopen().unused_paths()] == [Path(retired).name]
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3))
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    setting = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
+    shared = setting or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_from_any_thread(spark):
+    outer = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        (inner,) = concurrently(spark, [partial(scratch.materialize, outer)])
+        files = [Path(urlparse(uri).path) for uri in inner.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and outer.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

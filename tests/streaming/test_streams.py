@@ -60,7 +60,8 @@ def test_intake_ledger_and_lines_after_a_stop(spark, data_dir, tmp_path):
     with stopped_at_commit(3, just_after=True):
         stream_workbook_intake(spark, data_dir, str(tmp_path))
     ledger = stream_workbook_intake(spark, data_dir, str(tmp_path))
-    assert_rows(ledger, [(key, min(ids), len(ids), *outcomes[key]) for key, ids in file_ids.items()])
+    expected = [(key, min(ids), len(ids), *outcomes[key]) for key, ids in file_ids.items()]
+    assert_rows(ledger, expected)
     stored = TableStore(spark, str(tmp_path)).read("orderlines")
     assert stored.count() == sum(count for _, count in outcomes.values())
 

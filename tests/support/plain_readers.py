@@ -22,7 +22,8 @@ class Sheet(NamedTuple):
 
 def sheets(data_dir: str, folder: str = "%") -> list[tuple[int, bytes, Sheet | None]]:
     """(file_id, content, sheet) for the workbooks of a folder; the sheet is None if unreadable."""
-    files = duck(data_dir).sql(f"SELECT file_id, content FROM workbooks WHERE folder LIKE '{folder}'")
+    query = "SELECT file_id, content FROM workbooks WHERE folder LIKE ?"
+    files = duck(data_dir).execute(query, [folder])
     return [(file_id, content, _sheet(content)) for file_id, content in files.fetchall()]
 
 
@@ -42,7 +43,7 @@ def sheet_records(data_dir: str, folder: str, converters: dict) -> list[tuple]:
 def csv_records(data_dir: str) -> list[dict]:
     """The records of the files that have all named columns, as text by column name."""
     records = []
-    for file_id, content in duck(data_dir).sql("SELECT file_id, content FROM csv_exports").fetchall():
+    for file_id, _, content in duck(data_dir).sql("FROM csv_exports").fetchall():
         header, *rest = split_csv(content) or [[]]
         if set(CSV_COLUMNS) <= set(header):
             blank = dict.fromkeys(CSV_COLUMNS)
@@ -133,4 +134,5 @@ def _value(cell: minidom.Element, strings: list[str], epoch: datetime) -> object
 
 
 def _inner_text(element: minidom.Element, tag: str) -> str:
-    return "".join(node.data for item in element.getElementsByTagName(tag) for node in item.childNodes)
+    items = element.getElementsByTagName(tag)
+    return "".join(node.data for item in items for node in item.childNodes)

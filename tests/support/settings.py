@@ -30,5 +30,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
     }
-    with configured(spark, settings), mock.patch.object(sizing, "ONE_TASK_BYTES", -1):
+    nothing_is_small = mock.patch.multiple(sizing, REPORT_BYTES=-1, ONE_TASK_BYTES=-1)
+    with configured(spark, settings), nothing_is_small:
         yield

@@ -191,7 +191,12 @@ def _messy_workbooks() -> list[tuple]:
         ]
     )
     swapped = [[*ORDER_HEADER[:5], "quantity", "product.id"], [9, 8, 1, styled(39088.75), 1, 3, 2]]
-    bikes = [BIKE_HEADER, [1, inline(" Bad ", "Habit "), "Road - Race", 999.994], [1, "", "A", "5.5"]]
+    bikes = [
+        BIKE_HEADER,
+        [1, inline(" Bad ", "Habit "), "Road - Race", 999.994],
+        [1, "", "A", "5.5"],
+        [None, "No id", ERROR, "on request"],
+    ]
     files = [
         ("orderlines", lines),
         ("orderlines", lines),
@@ -201,7 +206,7 @@ def _messy_workbooks() -> list[tuple]:
         ("orderlines", workbook([])),
         ("orderlines", lines[:300]),
         ("orderlines", b"not a workbook"),
-        ("bikes", workbook([*bikes, [None, "No id", ERROR, "on request"]])),
+        ("bikes", workbook(bikes)),
         ("bikeshops", workbook([SHOP_HEADER, [1, "Alder Cycles", "Alder, TX"]])),
     ]
     return [(n, folder, f"{folder}_{n}.xlsx", content) for n, (folder, content) in enumerate(files)]
@@ -212,7 +217,8 @@ def _messy_exports() -> list[tuple]:
     files = [
         plain,
         plain,
-        '\N{BYTE ORDER MARK}"",bikeshop_name,model,price,quantity,order_line,order_id,order_date\r\n\r\n'
+        "\N{BYTE ORDER MARK}"
+        '"",bikeshop_name,model,price,quantity,order_line,order_id,order_date\r\n\r\n'
         '1," Quoted, ""twice""\r\n\r\nover ", \tPadded ,on request,two,+2,-3,2011/2/3\r\n'
         '2,"NA",NA,"",1.0,,9223372036854775808,20110230,surplus\r\n'
         "3,Short\r\n"

@@ -10,7 +10,7 @@ MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
-ORDER_HEADER = [None, "order.id", "order.line", "order.date", "customer.id", "product.id", "quantity"]
+ORDER_HEADER = [None, *"order.id order.line order.date customer.id product.id quantity".split()]
 BIKE_HEADER = ["bike.id", "model", "description", "price"]
 SHOP_HEADER = ["bikeshop.id", "bikeshop.name", "location"]
 
