@@ -67,9 +67,10 @@ def k_means(vectors: DataFrame, k: int, *, sample_size: int = SAMPLE_SIZE) -> Cl
             moving=total(F.when(~col("settled"), col("copies")), skip_nulls=True),
             **{f"uses_{index}": F.count_if(col("nearest") == index) for index in range(k)},
         )
-        if not outcome["unplaced"] and outcome["moving"] <= SETTLED_SHARE * sizes["copies"]:
+        unused = [i for i in range(min(k, sizes["distinct"])) if outcome[f"uses_{i}"] == 0]
+        is_settled = outcome["moving"] <= SETTLED_SHARE * sizes["copies"]
+        if is_settled and not outcome["unplaced"] and not unused:
             break
-        unused = [index for index in range(k) if outcome[f"uses_{index}"] == 0]
         assignment = _next_assignment(measured, unused)
 
     placed = left_join(points.select("signature", "id"), measured, ["id"]).drop("id")

@@ -4,7 +4,7 @@ Single groups are too noisy to show their own seasons, so trend and seasons are
 of all groups. A month in which nothing at all was sold is taken for a gap in the records.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import month_index
@@ -15,6 +15,8 @@ from spokewise.operators.windows import with_group_values
 
 # With less history than this, a trend could not be told from the seasons.
 MIN_MONTHS_FOR_TREND = 24
+# For the trend, a month counts as at most this multiple of the median of the year around it.
+SPIKE_LIMIT = 3
 # A month this far back counts half as much toward a group's share as the latest one.
 SHARE_HALF_LIFE_MONTHS = 24
 
@@ -48,13 +50,16 @@ def _market(past: DataFrame) -> DataFrame:
 
     A season is the median ratio of that month's sales to the trend, so one bulk order is no season.
     """
-    months = past.groupBy("year_month", "age", "recency").agg(
-        F.sum("sales").cast("double").alias("sales")
+    usual = F.percentile(F.abs("sales"), 0.5).over(Window.orderBy("age").rangeBetween(-6, 6))
+    months = (
+        past.groupBy("year_month", "age", "recency")
+        .agg(F.sum("sales").cast("double").alias("sales"))
+        .withColumn("tamed", F.least("sales", usual * SPIKE_LIMIT))
     )
     fit = {
-        "decline": F.regr_slope("sales", "age"),
+        "decline": F.regr_slope("tamed", "age"),
         "mean_age": F.avg("age"),
-        "mean_sales": F.avg("sales"),
+        "mean_sales": F.avg("tamed"),
         "months": F.count("*"),
         "market_recent": F.sum(col("sales") * col("recency")),
     }

@@ -6,6 +6,8 @@ taken as its product family, of which there can be any number; a family's effect
 mean of what the regression leaves over.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -21,54 +23,61 @@ COMMON_TERMS = 200
 # Every effect is pulled toward zero as if by this many extra bikes that show none.
 SHRINKAGE = 1.0
 
+# Log prices on a grid of this many steps add up exactly, whatever the order of the rows.
+_STEPS = 1024
+
 
 def predict_prices(training: DataFrame, bikes: DataFrame) -> DataFrame:
     """Add ``predicted_price`` to ``bikes``, learned from the training rows with a positive price.
 
     It lies within the range of those prices, and is null only if there are none.
     """
-    priced = _with_terms(training.where("price > 0"))
+    log_price = (F.round(F.log("price") * _STEPS) / _STEPS).alias("log_price")
     examples, facts = materialize_measured(
-        priced.select("words", "terms", F.log("price").alias("y")),
+        _with_terms(training.where("price > 0")).select("words", "terms", "price", log_price),
         size=F.count("*"),
-        low=F.min("y"),
-        high=F.max("y"),
+        mean=F.avg("log_price"),
+        low=F.min("price").cast("double"),
+        high=F.max("price").cast("double"),
     )
-    if facts["low"] == facts["high"]:
-        return bikes.withColumn("predicted_price", F.round(F.exp(F.lit(facts["low"])), 2))
+    with_base = _fit_common_terms(examples, facts["size"], facts["mean"])
+
+    leftover = F.sum((col("log_price") - col("base")).cast("decimal(18,9)")).cast("double")
+    effect = (leftover / (F.count("*") + SHRINKAGE)).alias("effect")
+    effects = materialize(with_base(examples).dropna(subset="family").groupBy("family").agg(effect))
 
+    based = with_base(_with_terms(bikes))
+    estimate = F.round(F.exp(col("base") + F.coalesce("effect", F.lit(0.0))), 2)
+    bounded = F.least(F.greatest(estimate, F.lit(facts["low"])), F.lit(facts["high"]))
+    joined = left_join(based, effects, ["family"], hot_keys_in=based)
+    return joined.select(*cols(bikes.columns), bounded.alias("predicted_price"))
+
+
+def _fit_common_terms(
+    examples: DataFrame, size: int, mean: float | None
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the regression's ``base`` log price, and the ``family`` word."""
     counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = [row["term"] for row in counts.orderBy(F.desc("count"), "term").take(COMMON_TERMS)]
-    encoder = CountVectorizerModel.from_vocabulary(common, "terms", "x")
+    # A term that every example has tells nothing, and would make the equations singular.
+    telling = counts.where(col("count") < size).orderBy(F.desc("count"), "term")
+    common = [row["term"] for row in telling.take(COMMON_TERMS)]
+    family = F.get(F.filter("words", lambda word: ~word.isin(common)), 0)
+    if not common:
+        return lambda df: df.withColumns({"base": F.lit(mean).cast("double"), "family": family})
+
+    encoder = CountVectorizerModel.from_vocabulary(common, "terms", "features")
     regression = LinearRegression(
-        featuresCol="x",
-        labelCol="y",
+        labelCol="log_price",
         predictionCol="base",
         solver="normal",
         standardization=False,
-        regParam=SHRINKAGE / facts["size"],
+        regParam=SHRINKAGE / size,
     ).fit(encoder.transform(examples))
-
-    family = F.get(F.filter("words", lambda word: ~word.isin(common)), 0)
-
-    def with_base(df: DataFrame) -> DataFrame:
-        return regression.transform(encoder.transform(df)).withColumn("family", family)
-
-    # Summed as decimals, so that the order of the rows cannot change an effect.
-    leftover = F.sum((col("y") - col("base")).cast("decimal(18,9)")).cast("double")
-    effect = (leftover / (F.count("*") + SHRINKAGE)).alias("effect")
-    effects = materialize(with_base(examples).dropna(subset="family").groupBy("family").agg(effect))
-
-    based = with_base(_with_terms(bikes))
-    estimate = col("base") + F.coalesce("effect", F.lit(0.0))
-    bounded = F.least(F.greatest(estimate, F.lit(facts["low"])), F.lit(facts["high"]))
-    return left_join(based, effects, ["family"], hot_keys_in=based).select(
-        *cols(bikes.columns), F.round(F.exp(bounded), 2).alias("predicted_price")
-    )
+    return lambda df: regression.transform(encoder.transform(df)).withColumn("family", family)
 
 
 def _with_terms(bikes: DataFrame) -> DataFrame:
-    """Add the name's ``words``, and as ``terms`` those, the description's and a constant one."""
+    """Add the name's ``words``, and as ``terms`` those and the description's, which are marked."""
     described = F.transform(name_words(col("description")), lambda word: F.concat(F.lit(":"), word))
     worded = spread(bikes).withColumn("words", name_words(col("model")))
-    return worded.withColumn("terms", F.concat("words", described, F.array(F.lit(":"))))
+    return worded.withColumn("terms", F.concat("words", described))

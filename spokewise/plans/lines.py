@@ -107,7 +107,8 @@ def product_lines(
 ) -> DataFrame:
     """:func:`priced_lines` pooled per product, for sums by category or model."""
     pooled = pool(_repeat_per_shop(orderlines, bikeshops), "quantity", ["product_id"])
-    return with_total_price(with_bikes(pooled, bikes))
+    # A product's pooled value can outgrow the type that holds a single line's.
+    return with_bikes(pooled, bikes).withColumn("total_price", col("price") * col("quantity"))
 
 
 def customer_lines(

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spokewise.storage.paths import OwnFolder, SharedPath
 
@@ -32,10 +32,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also return whole-table aggregates taken during the write."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(df.observe(observation, *named)), observation.get
+    """Like :func:`materialize`, and also return named aggregates of the whole table."""
+    stored = materialize(df)
+    return stored, dict(zip(measures, stored.agg(*measures.values()).first()))
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.functions.names import col
 from spokewise.operators.sketches import even_ranges
-from spokewise.sources.tables import InputTables, conform
+from spokewise.sources.tables import SCHEMAS, InputTables, conform
 from spokewise.storage.scratch import scratch_scope
 from spokewise.storage.store import Change, TableStore
 
@@ -68,7 +68,9 @@ def table_stream(tables: InputTables, name: str, store: TableStore) -> DataFrame
         stored, (folder,) = store.read(_ARRIVALS), store.paths(_ARRIVALS)
 
     files_per_batch = min(max(len(stored.inputFiles()) // BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = tables.spark.readStream.schema(stored.schema)
+    columns = dict(stored.dtypes) | SCHEMAS[name]
+    declared = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
+    reader = tables.spark.readStream.schema(declared)
     return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), name)
 
 

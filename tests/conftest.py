@@ -10,6 +10,9 @@ from spokewise.session import build_session
 from tests.support import tables
 from tests.support.settings import as_if_large
 
+# The queries are tiny, so a quick start matters more than fully optimized code.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,8 +21,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The queries are tiny, so a quick start matters more than fully optimized code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+        # No checksum files, which double the cost of each small write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone far from UTC shows up any date that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.functions import text
-from tests.support.frames import evaluate
+from tests.support.frames import evaluate, frame
 
 
 def test_trim_removes_every_kind_of_outer_white_space(spark):
@@ -60,6 +60,6 @@ def test_replace_first_with_a_pattern_per_row(spark):
         ("ab", None, None),
         (None, "a", None),
     ]
-    df = spark.createDataFrame(cases, "text string, pattern string, expected string")
+    df = frame(spark, cases, "text string, pattern string, expected string")
     found = df.select(text.replace_first(F.col("text"), F.col("pattern"), "$1"))
     assert [row[0] for row in found.collect()] == [case[2] for case in cases]

@@ -8,12 +8,13 @@ from spokewise.models.clustering import k_means
 from spokewise.models.neighbours import nearest_neighbours
 from spokewise.models.vectors import dot_products, share_vectors
 from tests.support.compare import assert_rows, rows
+from tests.support.frames import frame
 from tests.support.settings import as_if_large
 
 
 def vectors(spark, amounts):
     entries = [(int(i), f"f{j}", int(amounts[i, j])) for i, j in zip(*np.nonzero(amounts))]
-    df = spark.createDataFrame(entries, "owner long, feature string, amount long")
+    df = frame(spark, entries, "owner long, feature string, amount long")
     return share_vectors(df, "owner", "feature", "amount")
 
 

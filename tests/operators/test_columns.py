@@ -3,13 +3,13 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import columns, filters
 from tests.support.compare import assert_rows
-from tests.support.frames import in_order, numbered
+from tests.support.frames import frame, in_order, numbered
 
 
 @pytest.fixture
 def dotted(spark):
     schema = "`...1` long, model string, `order.id` long, `order.date` date, Model_2 decimal(3,1)"
-    return spark.createDataFrame([], schema)
+    return frame(spark, [], schema)
 
 
 def test_names_with_dots_can_be_selected_and_dropped(dotted):

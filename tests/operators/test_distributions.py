@@ -5,7 +5,7 @@ import pytest
 
 from spokewise.operators import distributions, trends
 from tests.support.compare import assert_rows, rows
-from tests.support.frames import in_order, numbered
+from tests.support.frames import frame, in_order, numbered
 
 PRICES = [12000, 6000, 3000, 2000, 2500, 2500, 5000, 7000, None]
 
@@ -70,7 +70,7 @@ def test_linear_trend_ignores_nulls_and_needs_two_points(spark):
 
 def test_robust_trend_is_not_dragged_by_a_bulk_order(spark):
     points = [("a", x, 1e9 if x == 18 else 5.0 + 2 * (x - 10)) for x in range(10, 20)]
-    series = spark.createDataFrame([*points, ("b", 3, 7.0)], "g string, x long, y double")
+    series = frame(spark, [*points, ("b", 3, 7.0)], "g string, x long, y double")
     lines = sorted(rows(trends.robust_trend(series, "x", "y", ["g"])))
     assert lines[0][1:5] == pytest.approx((10, 10, 2, 5), abs=1e-6)
     assert lines[1] == ("b", 1, 3, 0, 7, 0)

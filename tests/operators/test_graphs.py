@@ -4,12 +4,13 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import graphs, sketches, spelling
 from tests.support.compare import assert_rows, rows
+from tests.support.frames import frame
 
 
 def test_long_chains_are_followed_and_long_cycles_found(spark):
     chain = [(n, n + 1) for n in range(70)]
     cycle = [(100 + n, 100 + (n + 1) % 16) for n in range(16)] + [(99, 100)]
-    links = spark.createDataFrame([*chain, *cycle, (200, 200), (201, 200)], "old long, new long")
+    links = frame(spark, [*chain, *cycle, (200, 200), (201, 200)], "old long, new long")
     expected = [(n, 70, 70 - n, False) for n in range(70)]
     expected += [(n, None, None, True) for n, _ in cycle]
     expected += [(200, 200, 0, False), (201, 200, 1, False)]
@@ -19,7 +20,7 @@ def test_long_chains_are_followed_and_long_cycles_found(spark):
 def test_components_of_a_shuffled_path_a_hub_and_a_loop(spark, large):
     path = random.Random(0).sample(range(60), 60)
     hub = [(150, leaf) for leaf in range(100, 200)]
-    links = spark.createDataFrame([*zip(path, path[1:]), *hub, (300, 300)], "a long, b long")
+    links = frame(spark, [*zip(path, path[1:]), *hub, (300, 300)], "a long, b long")
     expected = [(n, 0) for n in range(1, 60)] + [(n, 100) for n in range(101, 200)]
     assert_rows(graphs.connected_components(links, "a", "b"), expected)
 
@@ -28,7 +29,7 @@ def test_only_single_edits_link_words(spark):
     long = "ab" * 500
     uses = {"carbon": 9, "carbn": 1, "scarbon": 1, "carbons": 1, "carban": 1, "carbno": 1}
     uses |= {"cabron": 1, long: 2, long + "c": 1, long[2:]: 1}
-    words = spark.createDataFrame(uses.items(), "word string, uses long")
+    words = frame(spark, uses.items(), "word string, uses long")
     found = spelling.commoner_spellings(words)
     typos = dict.fromkeys(["carbn", "scarbon", "carbons", "carban"], "carbon") | {long + "c": long}
     assert dict(rows(found.select("word", "commoner_word"))) == typos | {"carbno": "carbn"}

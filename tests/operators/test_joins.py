@@ -3,14 +3,14 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import aggregates, joins, recode
 from tests.support.compare import assert_rows, rows
-from tests.support.frames import in_order, largest_partition_share, numbered, physical_plan
+from tests.support.frames import frame, in_order, largest_partition_share, numbered, physical_plan
 from tests.support.settings import configured
 
 
 @pytest.fixture
 def sides(spark):
-    left = spark.createDataFrame([(1, "a"), (0, "b"), (None, "c")], "`product.id` int, note string")
-    right = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "`bike.id` long, note string")
+    left = frame(spark, [(1, "a"), (0, "b"), (None, "c")], "`product.id` int, note string")
+    right = frame(spark, [(1, "x"), (1, "y"), (None, "z")], "`bike.id` long, note string")
     return left, right, {"product.id": "bike.id"}
 
 
@@ -20,7 +20,7 @@ def skewed(spark, request):
     key = F.when(F.col("id") % 2 == 0, request.param).otherwise(F.col("id") % 5000)
     facts = spark.range(0, 100_000, 1, 32).select("id", key.alias("key"))
     keys = [(key,) for key in [*range(8, 4000), request.param, request.param]]
-    return facts, spark.createDataFrame(keys, "key int").withColumn("found", F.lit(1))
+    return facts, frame(spark, keys, "key int").withColumn("found", F.lit(1))
 
 
 def test_left_join_keeps_orphans_repeats_matches_and_matches_nulls(sides, any_size):

@@ -2,13 +2,13 @@ import pytest
 
 from spokewise.operators import labels, levels, lumping
 from tests.support.compare import assert_rows
-from tests.support.frames import in_order, numbered
+from tests.support.frames import frame, in_order, numbered
 
 
 @pytest.fixture
 def sales(spark):
     entries = [("m", 9), (None, 99), ("z", 1), ("a", 2), ("m", 1), ("z", 9), ("m", 2), ("k", None)]
-    return spark.createDataFrame([(n, *e) for n, e in enumerate(entries)], "n int, k string, v int")
+    return frame(spark, [(n, *e) for n, e in enumerate(entries)], "n int, k string, v int")
 
 
 def order_of(table):
@@ -42,7 +42,7 @@ def test_sorting_by_level(sales):
 
 def test_lumping_keeps_ties_nulls_and_a_label_called_other(spark, any_size):
     weights = [("Other", 4), ("Other", 5), ("b", 5), ("c", 5), ("d", 1), ("e", 1), (None, 0)]
-    df = spark.createDataFrame(weights, "k string, w long")
+    df = frame(spark, weights, "k string, w long")
     assert_rows(
         lumping.lump_totals(df, "k", "w", 2),
         [

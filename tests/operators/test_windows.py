@@ -13,7 +13,7 @@ from spokewise.operators import binning, quantiles, sorting, windows
 from spokewise.operators.ordering import Descending
 from spokewise.operators.series import period_change
 from tests.support.compare import assert_rows, rows
-from tests.support.frames import in_order, largest_partition_share, numbered, physical_plan
+from tests.support.frames import frame, in_order, largest_partition_share, numbered, physical_plan
 from tests.support.settings import as_if_large
 
 grouped_values = st.lists(
@@ -25,7 +25,7 @@ few_examples = settings(max_examples=8, deadline=None, database=None, derandomiz
 
 def table(spark, pairs):
     numbered_pairs = [(n, *pair) for n, pair in enumerate(pairs)]
-    return spark.createDataFrame(numbered_pairs, "n long, g string, value long")
+    return frame(spark, numbered_pairs, "n long, g string, value long")
 
 
 def groups(pairs):

@@ -177,6 +177,17 @@ def test_forecast_beats_last_years_monthly_mean(spark, data_dirs, size, limit):
     assert error <= limit * (found.actual - baseline).abs().sum()
 
 
+def test_forecast_extends_trend_and_season_despite_a_freak_month(spark, tmp_path):
+    lines = []
+    for month in range(84):
+        units = (1000 + 10 * month) * (2 if month % 12 == 5 else 1) * (50 if month == 60 else 1)
+        date = datetime(2011 + month // 12, month % 12 + 1, 1)
+        lines.append((month, month, 1, date, 1, 1, units))
+    folder = write_tables(tmp_path, orderlines=lines, bikes=[(1, "Any", "Road", 1)])
+    found = predictions.monthly_sales_forecast(spark, folder).toPandas()
+    assert len(found) == 12 and np.allclose(found.forecast, found.actual, rtol=0.1)
+
+
 def test_forecast_sees_only_earlier_months(spark, data_dirs, tmp_path):
     tables, start = messy(), datetime(2015, 1, 1)
     tables["orderlines"] = [

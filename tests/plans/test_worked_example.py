@@ -15,7 +15,8 @@ from spokewise.plans.product_names import (
     name_features,
 )
 from tests.support.compare import assert_rows
-from tests.support.frames import in_order, physical_plan
+from tests.support.frames import frame, in_order, physical_plan
+from tests.support.tables import write_tables
 
 
 @pytest.fixture
@@ -31,6 +32,12 @@ def test_revenue(run):
     ]
 
 
+def test_a_best_seller_can_total_more_than_any_line_could(spark, tmp_path):
+    lines = [(row_id, 1, row_id, None, 1, 1, 9_000_000) for row_id in range(20)]
+    folder = write_tables(tmp_path, orderlines=lines, bikes=[(1, "Gold", "Road", 10**9)])
+    assert_rows(revenue.revenue_by_category(spark, folder), [("Road", 1.8e17, 1.8e17, 1)])
+
+
 def test_catalogue_filters_leave_out_their_bounds(run):
     assert in_order(run(catalogue.filter_range), "price", "position") == [7000, 6000]
     assert in_order(run(catalogue.filter_above_mean), "price", "price") == [6000, 7000, 12000]
@@ -85,14 +92,14 @@ def test_purchase_mix(run):
     ],
 )
 def test_name_rules(spark, rules, name, base, tier, flags):
-    (row,) = name_features(spark.createDataFrame([(name,)], "model string"), rules).collect()
+    (row,) = name_features(frame(spark, [(name,)], "model string"), rules).collect()
     assert (row["model_base"], row["model_tier"]) == (base, tier)
     assert [keyword for keyword in KEYWORDS if row[keyword]] == flags
 
 
 def test_name_rules_are_parameters(spark):
     rules = NameRules([BaseRule("^big", 3)], {"electric": "e-?bike"}, {"Bg": "Big Red Dog E-Bike"})
-    bikes = spark.createDataFrame([(7, "Bg")], "bike_id long, model string")
+    bikes = frame(spark, [(7, "Bg")], "bike_id long, model string")
     expected = (7, "Big Red Dog E-Bike", "Big Red Dog", "E-Bike", 1)
     assert_rows(name_features(bikes, rules), [expected])
 

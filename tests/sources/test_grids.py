@@ -16,7 +16,7 @@ from spokewise.sources.loading import Layout, typed_rows
 from spokewise.sources.workbooks import workbook_grid
 from spokewise.storage.store import TableStore
 from tests.support.compare import assert_rows
-from tests.support.frames import in_order
+from tests.support.frames import frame, in_order
 from tests.support.plain_readers import split_csv
 from tests.support.settings import configured
 from tests.support.tables import messy
@@ -25,7 +25,7 @@ from tests.support.workbooks import CUSTOM_DATE, CUSTOM_NUMBER, Cell, inline, st
 
 def files(spark, *contents):
     kind = "binary" if isinstance(contents[0], bytes) else "string"
-    return spark.createDataFrame(list(enumerate(contents)), f"file_id long, content {kind}")
+    return frame(spark, list(enumerate(contents)), f"file_id long, content {kind}")
 
 
 def convert(spark, cells, data_type, from_1904=False, **options):

@@ -1,22 +1,32 @@
 """Shorthand for small DataFrames and their plans."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of the rows, built through Arrow so that Spark knows how small it is."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def evaluate(
     spark: SparkSession, function: Callable[[Column], Column], values: Sequence, data_type: str
 ) -> list:
     """The function's result for each value, in order."""
-    df = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    df = frame(spark, [(value,) for value in values], f"value {data_type}")
     return [row[0] for row in df.select(function(F.col("value"))).collect()]
 
 
 def numbered(spark: SparkSession, values: Sequence, data_type: str = "long") -> DataFrame:
     """A table of (n, value) with n counting from 0."""
-    return spark.createDataFrame(list(enumerate(values)), f"n long, value {data_type}")
+    return frame(spark, list(enumerate(values)), f"n long, value {data_type}")
 
 
 def in_order(df: DataFrame, column: str, key: str = "n") -> list:
