@@ -48,7 +48,7 @@ def predict_categories(training: DataFrame, label: str, bikes: DataFrame) -> Dat
         .agg(F.array(*scores).alias("scores"))
         .withColumn("predicted_category", F.element_at(F.lit(list(priors)), winner))
     )
-    return left_join(bikes, guesses.drop("scores"), ["model", "price"])
+    return left_join(bikes, guesses.drop("scores"), ["model", "price"], hot_keys_in=bikes)
 
 
 def _label_shares(training: DataFrame, label: str) -> dict[str, float]:

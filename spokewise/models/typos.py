@@ -76,7 +76,7 @@ def _word_corrections(bikes: DataFrame, fixes: DataFrame) -> DataFrame:
     typo_share = (F.count_if(is_typo & ~is_right) + 1) / (F.count_if(is_typo | is_right) + 2)
     rates = judged.groupBy(*kind).agg(typo_share.alias("typo_share"))
     return (
-        attach(judged, rates, list(kind))
+        attach(judged, materialize(rates), list(kind))
         .where(~is_right)
         .select(
             "word",

@@ -58,3 +58,20 @@ def summarize(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) ->
         )
     grouped = df.groupBy(cols(by)).agg(F.array(*summaries).alias("_summaries"))
     return grouped.select(*cols(by), F.inline("_summaries"))
+
+
+def profile(df: DataFrame) -> DataFrame:
+    """One row per column, with its position, type, row and value counts, and extremes as text."""
+    profiles = [
+        F.struct(
+            F.lit(position).cast("long").alias("position"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count(col(name)).alias("value_count"),
+            F.min(col(name)).cast("string").alias("minimum"),
+            F.max(col(name)).cast("string").alias("maximum"),
+        )
+        for position, (name, data_type) in enumerate(df.dtypes, start=1)
+    ]
+    return df.agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))

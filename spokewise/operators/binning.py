@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import col, cols
-from spokewise.operators.joins import attach, left_join
+from spokewise.operators.joins import attach
 from spokewise.operators.ordering import OrderBy
 from spokewise.operators.prefix_sums import Sums, running_sums
 from spokewise.operators.quantiles import exact_probability, quantiles
@@ -57,7 +57,7 @@ def quantile_bands(
     Only the distinct values are sorted; ``df`` itself is just read twice.
     """
     cuts = quantiles(df, column, {f"_{label}": p for label, p in bands.above.items()}, by)
-    compared = left_join(df, materialize(cuts), by, hot_keys_in=df) if by else attach(df, cuts)
+    compared = attach(df, materialize(cuts) if by else cuts, by, skewed=True)
     band = _band(column, bands, lambda label: col(column) > col(f"_{label}"))
     return compared.select(*cols(df.columns), band.alias(into))
 

@@ -1,8 +1,9 @@
 """Equality joins in which a null key matches a null key.
 
 No join here forces a broadcast: Spark broadcasts a side only if its size is within the session's
-threshold. Beyond that, hot keys are salted where the caller offers a cheap way to find them, and
-adaptive execution splits any partition that is still oversized.
+threshold. Beyond that, hot keys are salted where the caller says that it is worth reading a table
+once more to find them (``skewed``, ``hot_keys_in``, ``right_repeats``), and adaptive execution
+splits any partition that is still oversized.
 """
 
 from collections.abc import Mapping, Sequence
@@ -69,23 +70,27 @@ def star_join(facts: DataFrame, *dimensions: tuple[DataFrame, JoinKeys]) -> Data
     return joined
 
 
-def matching_rows(df: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
+def matching_rows(
+    df: DataFrame, other: DataFrame, on: JoinKeys, *, skewed: bool = False
+) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``other``."""
-    return _filter_by_keys(df, other, on, "left_semi")
+    return _filter_by_keys(df, other, on, keep_matches=True, skewed=skewed)
 
 
-def other_rows(df: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
+def other_rows(df: DataFrame, other: DataFrame, on: JoinKeys, *, skewed: bool = False) -> DataFrame:
     """The rows of ``df`` whose key does not occur in ``other``."""
-    return _filter_by_keys(df, other, on, "left_anti")
+    return _filter_by_keys(df, other, on, keep_matches=False, skewed=skewed)
 
 
-def attach(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach(
+    df: DataFrame, summary: DataFrame, by: Sequence[str] = (), *, skewed: bool = False
+) -> DataFrame:
     """Put the columns of ``summary``, which has one row per group, on every row of its group.
 
     Without ``by`` the summary is a single row, and is read as a scalar subquery.
     """
     if by:
-        return left_join(df, summary, by)
+        return left_join(df, summary, by, hot_keys_in=df if skewed else None)
     packed = summary.select(F.struct("*")).scalar()
     return df.withColumn("_summary", packed).select(*cols(df.columns), "_summary.*")
 
@@ -99,12 +104,17 @@ def _key_pairs(left: DataFrame, right: DataFrame, on: JoinKeys) -> dict[str, str
     return keys
 
 
-def _filter_by_keys(df: DataFrame, other: DataFrame, on: JoinKeys, how: str) -> DataFrame:
+def _filter_by_keys(
+    df: DataFrame, other: DataFrame, on: JoinKeys, *, keep_matches: bool, skewed: bool
+) -> DataFrame:
     keys = _key_pairs(df, other, on)
-    aliases = [f"_key_{index}" for index in range(len(keys))]
+    pairs = {name: f"_key_{index}" for index, name in enumerate(keys)}
     # Dropping repeats first keeps a hot key of the other table out of the shuffle.
-    present = other.select(cols(keys.values())).toDF(*aliases).distinct()
-    return df.join(present, _key_tests(df, dict(zip(keys, aliases))), how)
+    present = other.select(cols(keys.values())).toDF(*pairs.values()).distinct()
+    if not skewed:
+        return df.join(present, _key_tests(df, pairs), "left_semi" if keep_matches else "left_anti")
+    marked = left_join(df, present.withColumn("_found", F.lit(True)), pairs, hot_keys_in=df)
+    return marked.where(col("_found").isNotNull() == keep_matches).drop("_found")
 
 
 def _key_tests(left: DataFrame, keys: Mapping[str, str]) -> list[Column]:

@@ -52,4 +52,4 @@ def _weigh(df: DataFrame, label: str, weight: str, n: int, by: Sequence[str]) ->
     leaders = top_rows(weights.where(named), n, [Descending(weight)], by, into="_place")
     cuts = leaders.groupBy(cols(by)).agg(F.min(col(weight)).alias("_cut"))
     is_other = named & (col(weight) < col("_cut"))
-    return attach(weights, cuts, by).withColumn("is_other", is_other).drop("_cut")
+    return attach(weights, cuts, by, skewed=True).withColumn("is_other", is_other).drop("_cut")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.names import col, cols
 from spokewise.functions.text import lower_case
 from spokewise.operators.graphs import connected_components
-from spokewise.operators.joins import left_join
+from spokewise.operators.joins import attach, left_join
 from spokewise.operators.ordering import Descending
 from spokewise.operators.windows import row_rank
 
@@ -44,7 +44,7 @@ def spelling_groups(words: DataFrame) -> DataFrame:
     groups = members.groupBy("root").agg(
         F.min_by("word", "word_id").alias("canonical_word"), F.count("*").alias("group_size")
     )
-    return left_join(members, groups, ["root"]).drop("word_id", "root")
+    return attach(members, groups, ["root"], skewed=True).drop("word_id", "root")
 
 
 def commoner_spellings(words: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def with_group_values(
         group = Window.partitionBy(*cols(by))
         return df.withColumns({name: value.over(group) for name, value in values.items()})
     summary = df.groupBy(cols(by)).agg(*[value.alias(name) for name, value in values.items()])
-    return attach(df, summary, by)
+    return attach(df, summary, by, skewed=True)
 
 
 def row_rank(
@@ -101,7 +101,8 @@ def first_value(
     """Repeat the value of each group's first row, even a null, on all of its rows."""
     if bounded or fits_plain_window(df, by):
         return df.withColumn(into, F.first(col(column)).over(ordered_window(order_by, by)))
-    return attach(df, first_rows(df, order_by, by).select(*cols(by), col(column).alias(into)), by)
+    firsts = first_rows(df, order_by, by).select(*cols(by), col(column).alias(into))
+    return attach(df, firsts, by, skewed=True)
 
 
 def running_total(
@@ -122,14 +123,14 @@ def running_total(
     All come from one sort. Unless ``skip_nulls`` is set, a null value makes the running sum null
     from there on, and the group's total and shares null throughout. A zero total has no shares.
     """
-    gap = F.lit(0) if skip_nulls else col(column).isNull().cast("int")
-    amounts = {"_sum": col(column), "_gaps": gap, "_row": F.lit(1)}
-    outputs = {
-        into: F.when(col("_gaps") == 0, col("_sum")),
-        share_into: F.when(col("_gaps_total") == 0, ratio(col("_sum"), col("_sum_total"))),
-        total_into: F.when(col("_gaps_total") == 0, col("_sum_total")),
-        rank_into: col("_row"),
-    }
+    amounts = {"_sum": col(column), "_row": F.lit(1)}
+    so_far, overall = col("_sum"), col("_sum_total")
+    if not skip_nulls:
+        amounts["_gaps"] = col(column).isNull().cast("int")
+        so_far = F.when(col("_gaps") == 0, so_far)
+        overall = F.when(col("_gaps_total") == 0, overall)
+    share = ratio(so_far, overall)
+    outputs = {into: so_far, share_into: share, total_into: overall, rank_into: col("_row")}
     added = [value.alias(name) for name, value in outputs.items() if name]
     summed = running_sums(df, amounts, order_by, by, bounded=bounded)
     return summed.select(*cols(df.columns), *added)

@@ -70,7 +70,8 @@ def purchase_heatmap(lines: DataFrame) -> DataFrame:
     rows = levels.levels_sorted(units, NAME, descending=True)
     shares = share_of_group(units, "total_qty", [NAME], into="pct")
     labelled = shares.withColumn("pct_text", format_percent(col("pct"), 2))
-    return left_join(labelled, rows.withColumnRenamed("level", "bikeshop_name_num"), [NAME])
+    numbered = left_join(labelled, rows, [NAME], hot_keys_in=units)
+    return numbered.withColumnRenamed("level", "bikeshop_name_num")
 
 
 def top_customers(spark: SparkSession, data_dir: str, n: int = TOP_CUSTOMERS) -> DataFrame:
@@ -138,7 +139,7 @@ def shop_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio(F.max("units"), F.sum("units")).alias("share"),
     )
     market = share_of_group(totals(units, {"units": "units"}, category), "units", into="usual")
-    return attach(favourites, market, category).select(
+    return attach(favourites, materialize(market), category, skewed=True).select(
         NAME,
         "total_qty",
         col("category_1").alias("preferred_category"),

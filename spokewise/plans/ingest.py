@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import floor_date, month_label, parse_date, year
 from spokewise.functions.names import col
 from spokewise.functions.text import template_text, upper_case
+from spokewise.operators.aggregates import profile
 from spokewise.plans.lines import wide_table
 from spokewise.plans.results import result
 from spokewise.plans.wide import save_wide_table
@@ -166,22 +167,10 @@ def _safe_in_paths(name: str) -> str:
 
 
 def _load_and_profile(change: Change, name: str, grid: DataFrame) -> DataFrame:
-    rows = load_guessed(change, name, grid).rows
-    profiles = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(position).cast("long").alias("position"),
-            F.lit(column).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(col(column)).alias("value_count"),
-            F.min(col(column)).cast("string").alias("minimum"),
-            F.max(col(column)).cast("string").alias("maximum"),
-        )
-        for position, (column, data_type) in enumerate(rows.dtypes[len(file_columns(grid)) :])
-    ]
-    profile = rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-    return profile.where(col("column_name") != "row_number")
+    provenance = [*file_columns(grid), "row_number"]
+    columns = profile(load_guessed(change, name, grid).rows)
+    guessed = columns.withColumn("position", col("position") - len(provenance))
+    return guessed.where("position > 0").select(F.lit(name).alias("table_name"), "*")
 
 
 def _workbooks(

@@ -32,9 +32,8 @@ def shop_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     entries = valued_entries(tables.orderlines, tables.bikes)
     entries = entries.select(*CUSTOMER, *TIME_ORDER, "line_value")
-    spend = running_total(
-        entries, "line_value", TIME_ORDER, CUSTOMER, into="running_spend", share_into="cum_pct"
-    )
+    outputs = {"into": "running_spend", "share_into": "cum_pct"}
+    spend = running_total(entries, "line_value", TIME_ORDER, CUSTOMER, **outputs, skip_nulls=True)
     return result(spend, "row_id", "customer_id", "line_value", "running_spend", "cum_pct")
 
 

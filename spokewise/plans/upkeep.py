@@ -4,6 +4,7 @@ Each batch changes all its tables and the record of finished batches in one comm
 is stopped can simply be started again on the same output folder.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -26,13 +27,15 @@ from spokewise.storage.scratch import materialize, scratch_scope
 from spokewise.storage.store import Change, TableStore
 
 BATCHES = 3
+# A large backlog is cut finer, so that a stop loses little and each file covers a short time.
+MAX_BATCH_ROWS = 10**10
 LINE_KEY = ["order_id", "order_line"]
 
 CURRENT_LINES = KeyedTable("current_lines", LINE_KEY)
 KEYLESS_ENTRIES = KeyedTable("keyless_entries", ["row_id"])
-CATALOGUE = KeyedTable("catalogue", ["bike_id"])
+CATALOGUE = KeyedTable("catalogue", ["bike_id"], skewed=True)
 KEYLESS_UPDATES = KeyedTable("keyless_updates", ["update_id"])
-JOINED_LINES = KeyedTable("joined_lines", ["product_id"])
+JOINED_LINES = KeyedTable("joined_lines", ["product_id"], skewed=True)
 MONTHLY_SALES = "monthly_sales"
 
 _LACKS_LINE_KEY = "order_id is null or order_line is null"
@@ -114,6 +117,7 @@ def apply_in_batches(
     """
     done = store.notes.get("batches", [])
     pending = entries.where(col("row_id") > done[-1][1]) if done else entries
+    batches = max(batches, math.ceil(pending.count() / MAX_BATCH_ROWS))
     for first, last in even_ranges(pending, "row_id", batches):
         with scratch_scope(store.spark), store.change() as change:
             apply(change, entries.where(col("row_id").between(first, last)))
@@ -127,8 +131,9 @@ def upsert_orderlines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Merge all entries, batch by batch, into a saved table with the latest entry of each line."""
-    store = TableStore(spark, output_dir)
-    apply_in_batches(store, InputTables(spark, data_dir).orderlines, merge_entries, batches)
+    entries = InputTables(spark, data_dir).orderlines
+    store = TableStore(spark, output_dir, job="upsert_orderlines")
+    apply_in_batches(store, entries, merge_entries, batches)
     return store.read(CURRENT_LINES.name).select(
         *LINE_KEY, "row_id", "order_date", "customer_id", "product_id", "quantity"
     )
@@ -138,7 +143,8 @@ def incremental_monthly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Maintain saved monthly sales batch by batch, counting only the latest entry of each line."""
-    tables, store = InputTables(spark, data_dir), TableStore(spark, output_dir)
+    tables = InputTables(spark, data_dir)
+    store = TableStore(spark, output_dir, job="incremental_monthly_sales")
     update = partial(update_monthly_sales, bikes=tables.bikes)
     apply_in_batches(store, tables.orderlines, update, batches)
     return result(store.read(MONTHLY_SALES))
@@ -148,7 +154,8 @@ def upsert_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the catalogue, then merge the later catalogue rows into it."""
-    tables, store = InputTables(spark, data_dir), TableStore(spark, output_dir)
+    tables = InputTables(spark, data_dir)
+    store = TableStore(spark, output_dir, job="upsert_catalogue")
     updates = tables.read("bike_updates")
     if CATALOGUE.name not in store:
         with store.change() as change:
@@ -162,7 +169,8 @@ def refresh_wide_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the joined order lines, then bring those of updated bikes up to date."""
-    tables, store = InputTables(spark, data_dir), TableStore(spark, output_dir)
+    tables = InputTables(spark, data_dir)
+    store = TableStore(spark, output_dir, job="refresh_wide_table")
     updates = tables.read("bike_updates")
     if JOINED_LINES.name not in store:
         with store.change() as change:

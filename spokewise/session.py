@@ -13,8 +13,6 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # With a file open per year, a partitioned write need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Loops and streams run the same plans over and over; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans slow to build.

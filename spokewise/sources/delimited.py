@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import col, cols
-from spokewise.operators.joins import left_join, other_rows
+from spokewise.operators.joins import attach, left_join, other_rows
 from spokewise.operators.prefix_sums import running_sums
 from spokewise.operators.sizing import spread
 from spokewise.operators.windows import first_rows
@@ -59,7 +59,8 @@ def csv_folder_grid(
     firsts = left_join(large, first_rows(records, ["line"], ["file_id"]), ["file_id"])
     heads = left_join(firsts, broken, ["file_id"]).withColumn("header", _fields(col("record")))
     heads = materialize(heads.withColumnRenamed("line", "header_line"))
-    bodies = left_join(records, heads.drop("record"), ["file_id"]).where("line > header_line")
+    headed = attach(records, heads.drop("record"), ["file_id"], skewed=True)
+    bodies = headed.where("line > header_line")
 
     head_columns = _grid_columns(F.coalesce("header_line", F.lit(1)), F.lit(True), col("problem"))
     body_columns = _grid_columns(col("line"), F.lit(False), col("problem"))

@@ -108,10 +108,10 @@ def _rows(rows: Iterator[Element], strings: list[str], date_styles: set[str]) ->
     for row in rows:
         number = int(row.get("r", number + 1))
         namespace = row.tag.removesuffix("row")
-        values, column = {}, 0
+        value_tag, values, column = f"{namespace}v", {}, 0
         for cell in row.findall(f"{namespace}c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            kind, text = _cell_value(cell, cell.findtext(f"{namespace}v", ""), strings, date_styles)
+            kind, text = _cell_value(cell, cell.findtext(value_tag, ""), strings, date_styles)
             if text := text.strip(" \t"):
                 values[column] = (text, kind)
         if values:

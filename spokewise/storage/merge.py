@@ -10,8 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import matching_rows, other_rows
-from spokewise.storage.scratch import materialize_measured
+from spokewise.functions.names import col, cols
+from spokewise.operators.joins import attach, matching_rows, other_rows
+from spokewise.operators.sizing import fits_broadcast
+from spokewise.storage.scratch import materialize, materialize_measured
 from spokewise.storage.store import Change
 
 _FILE = "_file_name"
@@ -26,10 +28,14 @@ class Merged(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A saved table whose rows are looked up by the ``key`` columns. A key may have many rows."""
+    """A saved table whose rows are looked up by the ``key`` columns.
+
+    It is ``skewed`` if one key can have any number of rows.
+    """
 
     name: str
     key: Sequence[str]
+    skewed: bool = False
 
     def merge(
         self, change: Change, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -56,11 +62,23 @@ class KeyedTable:
     def take_out(self, change: Change, keys: DataFrame) -> DataFrame:
         """Remove the rows whose key occurs in ``keys``, and return them."""
         stored = change.read(self.name).select("*", F.col("_metadata.file_name").alias(_FILE))
+        wanted = keys if fits_broadcast(keys) else self._possible_keys(stored, keys)
         taken, found = materialize_measured(
-            matching_rows(stored, keys, self.key), files=F.collect_set(_FILE)
+            matching_rows(stored, wanted, self.key, skewed=self.skewed), files=F.collect_set(_FILE)
         )
         if found["files"]:
             touched = stored.where(F.col(_FILE).isin(found["files"])).drop(_FILE)
-            change.append(self.name, other_rows(touched, taken, self.key))
+            change.append(self.name, other_rows(touched, taken, self.key, skewed=self.skewed))
             change.retire_files(self.name, set(found["files"]))
         return taken.drop(_FILE)
+
+    def _possible_keys(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """The distinct keys that do not lie beyond the stored ones.
+
+        Where ids rise over time this leaves just the amendments, which are usually few enough to
+        broadcast, so that the stored table is searched without being shuffled.
+        """
+        leading = col(self.key[0])
+        compared = attach(keys.select(cols(self.key)), stored.agg(F.max(leading).alias("_highest")))
+        possible = compared.where(leading.isNull() | (leading <= col("_highest")))
+        return materialize(possible.drop("_highest").distinct())

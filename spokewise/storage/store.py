@@ -73,9 +73,12 @@ class _Tables:
 
 
 class TableStore(_Tables):
-    """The tables committed under ``root``, or in fresh scratch space if no root is given."""
+    """The tables committed under ``root``, or in fresh scratch space if no root is given.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    A ``job`` that keeps its progress here names itself, so that no other job resumes from it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, *, job: str | None = None):
         folder = SharedPath(spark, root or scratch_dir(spark, "store"))
         manifest = {"version": 0, "notes": {}, "tables": {}}
         if saved := [name for name in (folder / _MANIFESTS).names() if name.endswith(".json")]:
@@ -85,6 +88,8 @@ class TableStore(_Tables):
         self._version: int = manifest["version"]
         self._own_folders: dict[str, OwnFolder] = {}
         self._lock = threading.Lock()
+        if job and self.notes.setdefault("job", job) != job:
+            raise ValueError(f"{folder.uri} holds the progress of {self.notes['job']}, not {job}")
 
     @contextmanager
     def change(self) -> Iterator[Change]:

@@ -54,7 +54,7 @@ def stream_workbook_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, from_files: bool = False
 ) -> DataFrame:
     """Load each distinct order-line workbook once, and return the ledger of all that arrived."""
-    store = TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir, job="stream_workbook_intake")
     if from_files:
         files = watch_files(spark, f"{data_dir}/{FOLDER}", WORKBOOK_FILES)
     else:

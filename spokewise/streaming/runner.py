@@ -5,6 +5,7 @@ saved tables themselves. After a failure Spark offers the last batch again; its
 together with its effects, so it is applied only if it had not been.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,9 @@ def start(
     With an ``interval`` such as '1 minute' the query runs until it is stopped. Without one it ends
     when it has caught up. Its checkpoint lives in the store, so the two move or go together.
     """
+    checkpoint = store.root / "_checkpoint"
+    if _LAST_BATCH in store.notes and not checkpoint.names():
+        raise FileNotFoundError(f"{checkpoint.uri} is gone, so the stream cannot tell what is new")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         if number > store.notes.get(_LAST_BATCH, -1):
@@ -43,7 +47,7 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = source.writeStream.foreachBatch(commit_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=(store.root / "_checkpoint").uri)
+    return writer.start(checkpointLocation=checkpoint.uri)
 
 
 def catch_up(source: DataFrame, store: TableStore, apply: ApplyBatch) -> None:
@@ -67,13 +71,19 @@ def table_stream(tables: InputTables, name: str, store: TableStore) -> DataFrame
             store.save(_ARRIVALS, _in_deliveries(table), ["delivery"])
         stored, (folder,) = store.read(_ARRIVALS), store.paths(_ARRIVALS)
 
-    files_per_batch = min(max(len(stored.inputFiles()) // BATCHES, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = _files_per_batch(len(stored.inputFiles()))
     columns = dict(stored.dtypes) | SCHEMAS[name]
     declared = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
     reader = tables.spark.readStream.schema(declared)
     return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), name)
 
 
+def _files_per_batch(files: int) -> int:
+    """An even share of the files, but never so many that they would make too few batches."""
+    even_share, leaving_one_over = math.ceil(files / BATCHES), (files - 1) // (BATCHES - 1)
+    return max(1, min(even_share, leaving_one_over, MAX_FILES_PER_BATCH))
+
+
 def _in_deliveries(table: DataFrame) -> DataFrame:
     """Number the rows' deliveries by ranges of the first column, which is the order of arrival."""
     arrival = table.columns[0]

@@ -14,7 +14,7 @@ from spokewise.functions.aggregates import missing, total
 from spokewise.functions.dates import floor_date, year
 from spokewise.functions.names import col
 from spokewise.functions.numbers import ratio
-from spokewise.operators.aggregates import add_up
+from spokewise.operators.aggregates import add_up, totals
 from spokewise.operators.joins import attach
 from spokewise.operators.ordering import Descending, ordered_window
 from spokewise.operators.windows import share_of_group
@@ -39,7 +39,7 @@ from spokewise.streaming.runner import ApplyBatch, catch_up, table_stream
 
 ORDER_TOTALS = KeyedTable("order_totals", ["order_id"])
 CUSTOMER_YEARS = KeyedTable("customer_years", ["year", NAME])
-CUSTOMER_MIX = KeyedTable("customer_mix", ["customer_id"])
+CUSTOMER_MIX = KeyedTable("customer_mix", ["customer_id"], skewed=True)
 CATEGORY_MONTHS = "category_months"
 LEADERBOARD = "leaderboard"
 
@@ -123,7 +123,7 @@ def update_customer_mix(change: Change, batch: DataFrame, bikes: DataFrame) -> N
         return share_of_group(units, "total_qty", ["customer_id"], into="pct")
 
     lines = priced_lines(known(batch, "customer_id", "quantity"), bikes)
-    CUSTOMER_MIX.merge(change, lines.withColumnRenamed("quantity", "total_qty"), combine)
+    CUSTOMER_MIX.merge(change, materialize(totals(lines, {"total_qty": "quantity"}, key)), combine)
 
 
 def stream_wide_table(
@@ -132,7 +132,7 @@ def stream_wide_table(
     """Append arriving order lines to the saved wide table."""
     tables = InputTables(spark, data_dir)
     apply = partial(append_wide_lines, bikes=tables.bikes, bikeshops=tables.bikeshops)
-    return result(_follow(tables, output_dir, apply).read(WIDE).drop(YEAR_PARTITION))
+    return result(_follow(tables, output_dir, apply, WIDE).drop(YEAR_PARTITION))
 
 
 def stream_monthly_sales(
@@ -141,7 +141,7 @@ def stream_monthly_sales(
     """Keep monthly sales per primary category current, late lines included."""
     tables = InputTables(spark, data_dir)
     apply = partial(update_category_months, bikes=tables.bikes)
-    return result(_follow(tables, output_dir, apply).read(CATEGORY_MONTHS))
+    return result(_follow(tables, output_dir, apply, CATEGORY_MONTHS))
 
 
 def stream_order_value(
@@ -150,7 +150,7 @@ def stream_order_value(
     """Keep each order's units and value current while its lines arrive, repeat and are amended."""
     tables = InputTables(spark, data_dir)
     apply = partial(update_order_totals, bikes=tables.bikes)
-    return result(_follow(tables, output_dir, apply).read(ORDER_TOTALS.name))
+    return result(_follow(tables, output_dir, apply, ORDER_TOTALS.name))
 
 
 def stream_top_customers(
@@ -159,7 +159,7 @@ def stream_top_customers(
     """Keep a leaderboard of each year's ten biggest customers."""
     tables = InputTables(spark, data_dir)
     apply = partial(update_leaderboard, bikes=tables.bikes, bikeshops=tables.bikeshops)
-    return result(_follow(tables, output_dir, apply).read(LEADERBOARD))
+    return result(_follow(tables, output_dir, apply, LEADERBOARD))
 
 
 def stream_purchase_mix(
@@ -168,10 +168,11 @@ def stream_purchase_mix(
     """Keep every customer's mix of units over category pairs current."""
     tables = InputTables(spark, data_dir)
     apply = partial(update_customer_mix, bikes=tables.bikes)
-    return _follow(tables, output_dir, apply).read(CUSTOMER_MIX.name)
+    return _follow(tables, output_dir, apply, CUSTOMER_MIX.name)
 
 
-def _follow(tables: InputTables, output_dir: str | None, apply: ApplyBatch) -> TableStore:
-    store = TableStore(tables.spark, output_dir)
+def _follow(tables: InputTables, output_dir: str | None, apply: ApplyBatch, name: str) -> DataFrame:
+    """Catch up with the order lines, and return the named table that ``apply`` maintains."""
+    store = TableStore(tables.spark, output_dir, job=f"the stream into {name}")
     catch_up(table_stream(tables, "orderlines", store), store, apply)
-    return store
+    return store.read(name)

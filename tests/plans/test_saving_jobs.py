@@ -67,14 +67,15 @@ def test_a_stopped_report_run_resumes_without_redoing_tables(spark, data_dirs, o
     assert_matches_sql(rerun, report_run_sql.SALES_REPORT_RUN, data_dirs["tidy"])
 
 
-@pytest.mark.parametrize("just_after", [False, True])
 @pytest.mark.parametrize(
     "name",
     ["upsert_orderlines", "incremental_monthly_sales", "upsert_catalogue", "refresh_wide_table"],
 )
-def test_upkeep_resumes_after_a_stop(spark, data_dirs, output, name, just_after):
+def test_upkeep_survives_stops_before_and_after_a_commit(spark, data_dirs, output, name):
     job, folder = getattr(upkeep, name), data_dirs["messy"]
-    with stopped_at_commit(2, just_after=just_after):
+    with stopped_at_commit(2):
+        job(spark, folder, output)
+    with stopped_at_commit(1, just_after=True):
         job(spark, folder, output)
     assert_matches_sql(job(spark, folder, output), getattr(upkeep_sql, name.upper()), folder)
 

@@ -52,6 +52,13 @@ def test_a_second_writer_is_refused(spark, reopen):
     assert reopen().read("a").count() == 1
 
 
+def test_a_job_cannot_resume_from_the_progress_of_another(spark, reopen):
+    reopen(job="nightly").save("a", spark.range(1))
+    assert "a" in reopen(job="nightly") and "a" in reopen()
+    with pytest.raises(ValueError, match="progress of nightly"):
+        reopen(job="hourly")
+
+
 def test_a_run_removes_only_its_own_superseded_folders(spark, reopen):
     reopen().save("a", spark.range(1))
     store, written = reopen(), []

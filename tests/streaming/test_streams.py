@@ -2,12 +2,14 @@
 
 import hashlib
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
 from spokewise.plans.ingest import WORKBOOK_LAYOUTS
+from spokewise.sources.tables import InputTables
 from spokewise.storage.store import TableStore
-from spokewise.streaming import sales, sales_sql
+from spokewise.streaming import runner, sales, sales_sql
 from spokewise.streaming.intake import stream_workbook_intake
 from tests.support import plain_readers
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -45,6 +47,34 @@ def test_files_added_to_a_table_folder_are_picked_up_newest_entries_first(spark,
         assert_matches_sql(totals, sales_sql.STREAM_ORDER_VALUE, str(folder))
 
 
+def test_a_running_stream_publishes_each_delivery(spark, tmp_path):
+    rows, tables, store = messy(), InputTables(spark, str(tmp_path)), TableStore(spark)
+    write_table(tmp_path / "bikes.parquet", "bikes", rows["bikes"])
+    write_table(tmp_path / "orderlines.parquet" / "0.parquet", "orderlines", rows["orderlines"][:9])
+    write_table(tmp_path / "1.parquet", "orderlines", rows["orderlines"][9:])
+    apply = partial(sales.update_category_months, bikes=tables.bikes)
+    query = runner.start(runner.table_stream(tables, "orderlines", store), store, apply, "1 second")
+
+    def lines_counted():
+        query.processAllAvailable()
+        return sum(row["line_count"] for row in store.read(sales.CATEGORY_MONTHS).collect())
+
+    try:
+        at_first = lines_counted()
+        (tmp_path / "1.parquet").rename(tmp_path / "orderlines.parquet" / "1.parquet")
+        assert 9 <= at_first < len(rows["orderlines"]) <= lines_counted()
+    finally:
+        query.stop()
+
+
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark):
+    store = TableStore(spark)
+    with store.change() as change:
+        change.notes["last_batch"] = 4
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        runner.start(spark.readStream.format("rate").load(), store, print)
+
+
 def test_intake_ledger_and_lines_after_a_stop(spark, data_dir, tmp_path):
     file_ids, outcomes = defaultdict(list), {}
     for file_id, content, sheet in plain_readers.sheets(data_dir, "orderlines"):
