@@ -3,10 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from spokewise.functions.names import col, cols
 
+# Decimals of up to this many digits all have different doubles.
+_DOUBLE_DIGITS = 15
+# Spark holds decimals of more digits as objects, which are slow to compare.
+_COMPACT_DIGITS = 18
+
 
 @dataclass(frozen=True)
 class Descending:
@@ -36,3 +43,23 @@ def sort_columns(order_by: OrderBy, *, reverse: bool = False) -> list[Column]:
 def ordered_window(order_by: OrderBy, by: Sequence[str] = ()) -> WindowSpec:
     """A window over each group in the given order."""
     return Window.partitionBy(*cols(by)).orderBy(*sort_columns(order_by))
+
+
+def with_quick_keys(df: DataFrame, order_by: OrderBy) -> tuple[DataFrame, OrderBy]:
+    """Add columns that give exactly the same order but sort faster, and return their keys.
+
+    A wide decimal is compared as a double, and as itself only where a double cannot tell.
+    """
+    keys, added = [], {}
+    for key in order_by:
+        name, direction = (key.name, Descending) if isinstance(key, Descending) else (key, str)
+        data_type = df.schema[name].dataType
+        if not isinstance(data_type, DecimalType) or data_type.precision <= _COMPACT_DIGITS:
+            keys.append(key)
+            continue
+        rough = col(name).cast("double")
+        is_blurred = F.abs(rough) >= 10.0 ** (_DOUBLE_DIGITS - data_type.scale)
+        stand_ins = {f"_rough_{name}": rough, f"_exact_{name}": F.when(is_blurred, col(name))}
+        added |= stand_ins
+        keys += map(direction, stand_ins)
+    return df.withColumns(added), keys

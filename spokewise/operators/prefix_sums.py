@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.names import col, cols
 from spokewise.operators.joins import left_join, matching_rows
-from spokewise.operators.ordering import OrderBy, ordered_window, sort_columns
+from spokewise.operators.ordering import OrderBy, ordered_window, sort_columns, with_quick_keys
 from spokewise.operators.sizing import fits_plain_window
 from spokewise.storage.scratch import materialize
 
@@ -84,9 +84,10 @@ def running_count(
 
 
 def _store_in_ranges(df: DataFrame, order_by: OrderBy) -> DataFrame:
+    keyed, order_by = with_quick_keys(df, order_by)
     keys = sort_columns(order_by)
     # The input partition is the last key, so that even rows that tie on every key can be split.
-    ranges = df.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*keys, _ORIGIN)
+    ranges = keyed.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*keys, _ORIGIN)
     return materialize(
         ranges.sortWithinPartitions(*keys).select(
             *cols(df.columns),

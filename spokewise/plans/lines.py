@@ -60,8 +60,8 @@ def split_location(bikeshops: DataFrame, *, keep_source: bool = False) -> DataFr
 
 
 def with_total_price(lines: DataFrame) -> DataFrame:
-    """Add price x quantity, exact to the cent and null if either is."""
-    return lines.withColumn("total_price", (col("price") * col("quantity")).cast("decimal(18,2)"))
+    """Add price x quantity, exact to the cent for any quantity, and null if either is."""
+    return lines.withColumn("total_price", col("price") * col("quantity"))
 
 
 def known(df: DataFrame, *columns: str) -> DataFrame:
@@ -107,8 +107,7 @@ def product_lines(
 ) -> DataFrame:
     """:func:`priced_lines` pooled per product, for sums by category or model."""
     pooled = pool(_repeat_per_shop(orderlines, bikeshops), "quantity", ["product_id"])
-    # A product's pooled value can outgrow the type that holds a single line's.
-    return with_bikes(pooled, bikes).withColumn("total_price", col("price") * col("quantity"))
+    return with_total_price(with_bikes(pooled, bikes))
 
 
 def customer_lines(
@@ -121,7 +120,7 @@ def customer_lines(
 def valued_entries(orderlines: DataFrame, bikes: DataFrame) -> DataFrame:
     """One row per entry, whose ``line_value`` adds up all its priced bikes and is 0 without any."""
     prices = bikes.groupBy("bike_id").agg(F.sum("price").alias("price"))
-    value = F.coalesce(col("price") * col("quantity"), F.lit(0)).cast("decimal(28,2)")
+    value = F.coalesce(col("price") * col("quantity"), F.lit(0))
     joined = left_join(orderlines, prices, BIKE_KEY, hot_keys_in=orderlines)
     return joined.withColumn("line_value", value).drop("price")
 

@@ -2,6 +2,7 @@
 
 import itertools
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -96,6 +97,14 @@ def test_ranks_put_nulls_last_in_both_directions(spark, any_size):
     assert in_order(windows.row_rank(df, [Descending("value")]), "position") == [3, 5, 1, 2, 4]
 
 
+def test_amounts_a_cent_apart_are_ranked_exactly_at_any_size(spark, large):
+    bases = (-(10**20), 0, 10**13)
+    amounts = [base + Decimal(cents) / 100 for base in bases for cents in (-1, 0, 1)]
+    df = numbered(spark, [None, *amounts], "decimal(38,2)")
+    ranked = windows.row_rank(df, [Descending("value"), "n"])
+    assert in_order(ranked, "position") == list(range(10, 0, -1))
+
+
 def test_a_null_spoils_the_running_total_from_there_on(spark, any_size):
     df = numbered(spark, [1, 2, None, 2])
     found = windows.running_total(df, "value", ["n"], into="sum", share_into="share")

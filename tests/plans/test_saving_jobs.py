@@ -38,7 +38,7 @@ def test_a_rerun_replaces_the_partitioned_wide_table(spark, data_dirs, output):
     years = sorted(path.name for path in Path(folder).glob("order_year=*"))
     types = dict(spark.read.parquet(folder).dtypes)
     assert years == ["order_year=2011", "order_year=2012", "order_year=2013"]
-    assert (types["price"], types["total_price"]) == ("decimal(12,2)", "decimal(18,2)")
+    assert (types["price"], types["total_price"]) == ("decimal(12,2)", "decimal(33,2)")
     assert types["order_date"] == "timestamp_ntz"
 
 

@@ -32,10 +32,11 @@ def test_revenue(run):
     ]
 
 
-def test_a_best_seller_can_total_more_than_any_line_could(spark, tmp_path):
-    lines = [(row_id, 1, row_id, None, 1, 1, 9_000_000) for row_id in range(20)]
-    folder = write_tables(tmp_path, orderlines=lines, bikes=[(1, "Gold", "Road", 10**9)])
-    assert_rows(revenue.revenue_by_category(spark, folder), [("Road", 1.8e17, 1.8e17, 1)])
+def test_a_bar_code_typed_as_a_quantity_overflows_nothing(spark, tmp_path):
+    lines = [(row_id, 1, row_id, None, 1, 1, 9 * 10**12) for row_id in range(20)]
+    folder = write_tables(tmp_path, orderlines=lines, bikes=[(1, "Gold", "Road", 10**5)])
+    assert_rows(revenue.revenue_by_category(spark, folder), [("Road", 1.8e19, 1.8e19, 1)])
+    assert_rows(periods.sales_by_year(spark, folder), [(None, 1.8e19)])
 
 
 def test_catalogue_filters_leave_out_their_bounds(run):
