@@ -56,7 +56,8 @@ def commoner_spellings(words: DataFrame) -> DataFrame:
     best = _links_to_commoner(ranked).groupBy("word_id").agg(F.min("commoner_id").alias("best_id"))
     commoner = ranked.select("word_id", "word", "uses").toDF("id", "commoner_word", "commoner_uses")
     named = left_join(left_join(best, ranked, ["word_id"]), commoner, {"best_id": "id"})
-    return named.select(*cols(words.columns), "commoner_word", "commoner_uses")
+    outnumbered = named.where("commoner_uses > uses")
+    return outnumbered.select(*cols(words.columns), "commoner_word", "commoner_uses")
 
 
 def _by_use(words: DataFrame) -> DataFrame:

@@ -42,18 +42,15 @@ def robust_trend(series: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFr
     Returns the groups with ``n`` points, their ``first_x``, and the line's ``slope``, its
     ``intercept`` at ``first_x`` and its ``abs_error``.
     """
+    is_known = col(x).isNotNull() & col(y).isNotNull()
     point = F.struct(col(x).cast("double").alias("x"), col(y).cast("double").alias("y"))
-    grouped = (
-        series.where(col(x).isNotNull() & col(y).isNotNull())
-        .groupBy(cols(by))
-        .agg(
-            F.count("*").alias("n"),
-            F.min(col(x)).alias("first_x"),
-            F.sort_array(F.collect_list(point)).alias("_points"),
-        )
+    grouped = series.groupBy(cols(by)).agg(
+        F.count_if(is_known).alias("n"),
+        F.min(F.when(is_known, col(x))).alias("first_x"),
+        F.sort_array(F.collect_list(F.when(is_known, point))).alias("_points"),
     )
     fit = F.pandas_udf(_fit_batch, "slope double, intercept double, abs_error double")
-    fitted = grouped.withColumn("_line", fit("_points.x", "_points.y"))
+    fitted = grouped.where("n > 0").withColumn("_line", fit("_points.x", "_points.y"))
     return fitted.select(*cols(by), "n", "first_x", "_line.*")
 
 

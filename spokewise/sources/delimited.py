@@ -33,9 +33,11 @@ def csv_grid(files: DataFrame) -> DataFrame:
     """The grid of a table that holds each file's whole ``content``."""
     described = cols(files.drop("content").columns)
     records = F.regexp_extract_all(col("content").cast("string"), F.lit(_RECORD), 1)
+    # Exploding a single element keeps Spark from cutting up the file anew for each header test.
+    header = F.explode(F.array(_fields(F.get("records", 0))))
     exploded = (
         files.select(*described, records.alias("records"))
-        .select(*described, "records", _fields(F.get("records", 0)).alias("header"))
+        .select(*described, "records", header.alias("header"))
         .select(*described, "header", F.posexplode_outer("records").alias("index", "record"))
     )
     index = F.coalesce("index", F.lit(0)).cast("long")

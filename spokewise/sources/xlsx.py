@@ -107,6 +107,8 @@ def _rows(rows: Iterator[Element], strings: list[str], date_styles: set[str]) ->
     number = 0
     for row in rows:
         number = int(row.get("r", number + 1))
+        if not 0 < number < 2**32:
+            raise ValueError(f"no such row: {number}")
         namespace = row.tag.removesuffix("row")
         value_tag, values, column = f"{namespace}v", {}, 0
         for cell in row.findall(f"{namespace}c"):

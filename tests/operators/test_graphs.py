@@ -32,7 +32,7 @@ def test_only_single_edits_link_words(spark):
     words = frame(spark, uses.items(), "word string, uses long")
     found = spelling.commoner_spellings(words)
     typos = dict.fromkeys(["carbn", "scarbon", "carbons", "carban"], "carbon") | {long + "c": long}
-    assert dict(rows(found.select("word", "commoner_word"))) == typos | {"carbno": "carbn"}
+    assert dict(rows(found.select("word", "commoner_word"))) == typos
 
 
 def test_heavy_hitters_hold_their_bound_with_few_counters(spark):

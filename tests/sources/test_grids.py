@@ -13,10 +13,11 @@ from spokewise.sources import xlsx
 from spokewise.sources.delimited import csv_folder_grid, csv_grid
 from spokewise.sources.guessing import column_types, load_guessed
 from spokewise.sources.loading import Layout, typed_rows
+from spokewise.sources.tables import InputTables
 from spokewise.sources.workbooks import workbook_grid
 from spokewise.storage.store import TableStore
 from tests.support.compare import assert_rows
-from tests.support.frames import frame, in_order
+from tests.support.frames import frame, in_order, physical_plan
 from tests.support.plain_readers import split_csv
 from tests.support.settings import configured
 from tests.support.tables import messy
@@ -88,6 +89,11 @@ def test_damage_anywhere_in_a_workbook_is_reported_and_not_raised(at, junk):
         assert str(error)
 
 
+def test_an_impossible_row_number_makes_a_workbook_unreadable(spark):
+    grid = workbook_grid(files(spark, workbook([["a"], [1]], first_row=10**30)))
+    assert "no such row" in grid.first()["problem"]
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text(' \t\r\n,"aé\\', min_size=1), min_size=1), min_size=1))
 def test_quoted_csv_survives_a_round_trip(spark, records):
@@ -96,6 +102,12 @@ def test_quoted_csv_survives_a_round_trip(spark, records):
     assert in_order(csv_grid(files(spark, written.getvalue())), "cells", "row_number") == records
 
 
+def test_a_csv_file_is_cut_into_records_only_once(spark, data_dirs):
+    exports = InputTables(spark, data_dirs["messy"]).read("csv_exports")
+    loaded = typed_rows(csv_grid(exports), Layout({"order_id": "bigint", "model": "string"}))
+    assert physical_plan(loaded).count("regexp_extract_all(content") == 1
+
+
 def test_a_very_long_field_is_read_whole(spark):
     grid = csv_grid(files(spark, 'a\n"' + 'x"",\n' * 100_000 + '"\n'))
     assert in_order(grid, "cells", "row_number")[1] == ['x",\n' * 100_000]

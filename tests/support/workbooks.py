@@ -43,14 +43,14 @@ def inline(*runs: str) -> Cell:
     return Cell('t="inlineStr"', f"<is>{''.join(f'<r><t>{run}</t></r>' for run in runs)}</is>")
 
 
-def workbook(rows: Sequence[Sequence], *, from_1904: bool = False) -> bytes:
+def workbook(rows: Sequence[Sequence], *, from_1904: bool = False, first_row: int = 1) -> bytes:
     """A workbook with the rows on its first tab, and a second tab under the first's usual name."""
     strings: list[str] = []
     body = "".join(
         f'<row r="{number}">'
         + "".join(_cell(f"{chr(65 + at)}{number}", value, strings) for at, value in enumerate(row))
         + "</row>"
-        for number, row in enumerate(rows, start=1)
+        for number, row in enumerate(rows, start=first_row)
     )
     shared = "".join(f"<si><t>{escape(text)}</t></si>" for text in strings)
     links = [
