@@ -1,7 +1,7 @@
 """Following links between values: chains to their end, and groups of connected values.
 
 Both take a number of passes that grows with the logarithm of the longest path. Each pass is
-written out, so a lost executor costs at most that pass.
+written out, so a lost executor costs at most that pass, and is removed after the next.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.names import col
 from spokewise.operators.joins import left_join
-from spokewise.storage.scratch import materialize
+from spokewise.storage.scratch import materialize, replace
 
 
 def follow_chains(links: DataFrame, source: str, target: str) -> DataFrame:
@@ -30,7 +30,7 @@ def follow_chains(links: DataFrame, source: str, target: str) -> DataFrame:
     # Of the open chains that end at all, the shortest always ends in the next pass.
     was_open, still_open = None, chains.where("not ended").count()
     while still_open not in (0, was_open):
-        chains = materialize(_double_chains(chains))
+        chains = replace(chains, _double_chains(chains))
         was_open, still_open = still_open, chains.where("not ended").count()
     return chains.select(
         col("start").alias(source),
@@ -64,7 +64,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(downward.where("node != root").distinct())
     while not _forms_stars(edges):
-        edges = materialize(_link_smaller_neighbours(materialize(_link_larger_neighbours(edges))))
+        edges = replace(edges, _link_larger_neighbours(edges))
+        edges = replace(edges, _link_smaller_neighbours(edges))
     return edges
 
 

@@ -18,6 +18,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        file_system, path = self._open()
+        return file_system.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         file_system, path = self._open()

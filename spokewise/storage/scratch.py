@@ -4,10 +4,12 @@ They outlive any executor, and are removed when their scope or else the applicat
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -26,9 +29,24 @@ def materialize(df: DataFrame) -> DataFrame:
     table has no lineage to replay, and Spark knows its true size when it plans a join.
     """
     spark = df.sparkSession
-    path = scratch_dir(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = _current_folder(spark).new_folder("table-")
+    df.write.parquet(folder.uri)
+    stored = spark.read.schema(df.schema).parquet(folder.uri)
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, and release the pass that it was computed from."""
+    stored = materialize(new)
+    release(old)
+    return stored
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -43,12 +61,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, as a long job must."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made inside the block when it ends, as a long job must.
+
+    The block is handed a function that materializes a result outside the scope, to outlive it.
+    """
+    outside = copy_context()
     folder = _current_folder(spark).new_folder("scope-")
     outer = _scope_folder.set(folder)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _scope_folder.reset(outer)
         folder.remove()
@@ -73,5 +95,4 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokewise-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

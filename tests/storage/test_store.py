@@ -89,11 +89,21 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, reopen, any_s
     assert [Path(path).name for path in reopen().unused_paths()] == [Path(retired).name]
 
 
-def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
-    stored = scratch.materialize(spark.range(3))
-    setting = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
-    shared = setting or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
+    session = spark.newSession()
+    session._jconf.setConfString(scratch.CHECKPOINT_SETTING, tmp_path.as_uri())
+    files = scratch.materialize(session.range(3)).inputFiles()
+    assert files and all(path.startswith(tmp_path.as_uri()) for path in files)
+
+
+def test_a_loop_keeps_only_its_last_pass_and_a_scope_only_its_result(spark):
+    with scratch.scratch_scope(spark) as keep:
+        first = scratch.materialize(spark.range(3))
+        files = [Path(urlparse(uri).path) for uri in first.inputFiles()]
+        second = scratch.replace(first, first.where("id > 0"))
+        assert not any(file.exists() for file in files)
+        result = keep(second)
+    assert result.count() == 2
 
 
 def test_a_scope_removes_its_own_scratch_tables_from_any_thread(spark):
