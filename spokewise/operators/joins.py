@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 from spokewise.functions.names import col, cols
 from spokewise.operators.columns import rename_columns, require_columns
 from spokewise.operators.sizing import fits_broadcast
-from spokewise.operators.skew import Side, hot_keys, salted_left_join
+from spokewise.operators.skew import HotKeys, Side, hot_keys, salted_left_join
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
@@ -27,7 +27,7 @@ def left_join(
     *,
     match_nulls: bool = True,
     suffixes: tuple[str, str] = ("_x", "_y"),
-    hot_keys_in: DataFrame | None = None,
+    hot_keys_in: DataFrame | HotKeys | None = None,
     right_repeats: bool = False,
 ) -> DataFrame:
     """Every left row once per matching right row, or once with nulls if nothing matches.
@@ -36,8 +36,8 @@ def left_join(
     dropped, and other names found on both sides get ``suffixes``.
 
     Two hints matter only if ``right`` is too large to broadcast. ``hot_keys_in`` is a table that is
-    cheap to scan and has the left keys in about the same proportions, and is sampled for hot keys.
-    With ``right_repeats``, so is ``right``.
+    cheap to scan and has the left keys in about the same proportions, and is sampled for hot keys,
+    unless it is those keys already. With ``right_repeats``, ``right`` is sampled too.
     """
     keys = _key_pairs(left, right, on)
     aliases = {name: f"_key_{index}" for index, name in enumerate(keys.values())}
@@ -56,17 +56,21 @@ def left_join(
         return left.join(right, tests, "left").drop(*pairs.values())
 
     right_keys = [col(b).try_cast(left.schema[a].dataType) for a, b in pairs.items()]
-    hot_left = [] if hot_keys_in is None else hot_keys(hot_keys_in, cols(keys))
-    hot_right = hot_keys(right, right_keys) if right_repeats else []
-    sides = Side(left, cols(pairs), hot_left), Side(right, right_keys, hot_right)
+    if isinstance(hot_keys_in, DataFrame):
+        (hot_keys_in,) = hot_keys(hot_keys_in, cols(keys))
+    (hot_right,) = hot_keys(right, right_keys) if right_repeats else ({},)
+    sides = Side(left, cols(pairs), hot_keys_in or {}), Side(right, right_keys, hot_right)
     return salted_left_join(*sides, tests).drop(*pairs.values())
 
 
 def star_join(facts: DataFrame, *dimensions: tuple[DataFrame, JoinKeys]) -> DataFrame:
     """Left-join a fact table to each ``(dimension, keys)`` in turn, salting all hot keys."""
+    hot = [{}] * len(dimensions)
+    if not all(fits_broadcast(dimension) for dimension, _ in dimensions):
+        hot = hot_keys(facts, *(cols(_key_pairs(facts, *joining)) for joining in dimensions))
     joined = facts
-    for dimension, on in dimensions:
-        joined = left_join(joined, dimension, on, hot_keys_in=facts, right_repeats=True)
+    for (dimension, on), keys in zip(dimensions, hot):
+        joined = left_join(joined, dimension, on, hot_keys_in=keys, right_repeats=True)
     return joined
 
 

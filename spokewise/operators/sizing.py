@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 REPORT_BYTES = 16 * 1024
 # Adaptive execution would hand a shuffle of this size to a single task anyway.
 ONE_TASK_BYTES = 1024 * 1024
+# Fewer rows than this are not worth a task of their own.
+MIN_TASK_ROWS = 20_000
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -1,67 +1,99 @@
 """Finding hot join keys, and spreading their rows over many tasks.
 
-The rows of a hot key are dealt over salts, and the other side's rows for that key are repeated
-once per salt. Other keys are left alone. A key that the sample misses is merely slower to join.
+A side's rows for a hot key are dealt into as many shares as fill tasks, and the other side's rows
+for that key are repeated once per share. A key that is hot on both sides thus becomes a grid, in
+which each task has one share of either. A key that the sample misses is merely slower to join.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import col
-from spokewise.operators.sizing import shuffle_partitions
+from spokewise.operators import sizing
 
 SAMPLE_SHARE = 0.02
-MAX_HOT_KEYS = 1000
-SALTS_PER_PARTITION = 4
+# Shares land on partitions by hash, so they are kept to a fraction of a partition.
+SHARES_PER_PARTITION = 4
 
-_LEFT_SALT = "_left_salt"
-_RIGHT_SALT = "_right_salt"
+_SALTS = ("_left_salt", "_right_salt")
+_MATCHED = "_matched"
+
+# The number of shares for each hot key, by the key's hash.
+HotKeys = Mapping[int, int]
 
 
 class Side(NamedTuple):
-    """One side of a join: its rows, its key columns and the hashes of its hot keys."""
+    """One side of a join: its rows, its key columns and its hot keys."""
 
     rows: DataFrame
     keys: Sequence[Column]
-    hot: Sequence[int]
+    hot: HotKeys
+
 
+def hot_keys(df: DataFrame, *key_lists: Sequence[Column]) -> list[HotKeys]:
+    """For each list of key columns, the keys that have more rows than a share, from one sample.
 
-def hot_keys(df: DataFrame, keys: Sequence[Column]) -> list[int]:
-    """Hashes of the commonest keys that would fill over half a shuffle partition on their own."""
-    sample = df.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_SHARE, seed=0)
-    counts = sample.rollup("hash").count().orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-    total_then_commonest = counts.take(MAX_HOT_KEYS + 1)
-    if not total_then_commonest:
-        return []
-    total, *commonest = total_then_commonest
-    limit = max(1, total["count"] / shuffle_partitions(df) / 2)
-    return [row["hash"] for row in commonest if row["count"] > limit]
+    A share is never under ``sizing.MIN_TASK_ROWS``, so a key that merely repeats is not hot. The
+    number of hot keys is bounded by that of all shares.
+    """
+    hashes = df.select(F.array(*map(_hash, key_lists)).alias("hashes"))
+    sample = hashes.sample(SAMPLE_SHARE, seed=0).select(F.posexplode("hashes").alias("n", "hash"))
+    least = sizing.MIN_TASK_ROWS * SAMPLE_SHARE
+    all_shares = SHARES_PER_PARTITION * sizing.shuffle_partitions(df)
+    counts = sample.rollup(F.struct("n", "hash").alias("key")).count().where(col("count") > least)
+    commonest = dict(counts.orderBy(F.desc("count"), "key").take(len(key_lists) * all_shares + 1))
+    share = max(least, commonest.pop(None, 0) / len(key_lists) / all_shares)
+    found = [{} for _ in key_lists]
+    for (n, key), count in commonest.items():
+        if count > share:
+            found[n][key] = 2 ** math.ceil(math.log2(count / share))
+    return found
 
 
 def salted_left_join(left: Side, right: Side, tests: Sequence[Column]) -> DataFrame:
-    """The left join on ``tests``. A key that is hot on both sides is dealt on the right."""
+    """The left join on ``tests``."""
     if not left.hot and not right.hot:
         return left.rows.join(right.rows, list(tests), "left")
-    only_left = [key for key in left.hot if key not in right.hot]
-    salted_left = _with_salt(left._replace(hot=only_left), right.hot, _LEFT_SALT)
-    salted_right = _with_salt(right, only_left, _RIGHT_SALT)
-    joined = salted_left.join(salted_right, [*tests, col(_LEFT_SALT) == col(_RIGHT_SALT)], "left")
+    left_rows, right_rows, same_task = left.rows, right.rows.withColumn(_MATCHED, F.lit(True)), []
+    dealt_left, dealt_right = _SALTS
+    copies = [f"{name}_copy" for name in _SALTS]
+    if left.hot:
+        left_rows = _deal(left_rows, left.keys, left.hot, dealt_left)
+        right_rows = _repeat(right_rows, right.keys, left.hot, copies[0])
+        same_task.append(col(dealt_left) == col(copies[0]))
+    if right.hot:
+        right_rows = _deal(right_rows, right.keys, right.hot, dealt_right)
+        left_rows = _repeat(left_rows, left.keys, right.hot, copies[1])
+        same_task.append(col(dealt_right) == col(copies[1]))
+    joined = left_rows.join(right_rows, [*tests, *same_task], "left")
     if right.hot:
-        # Such a key is known to have matches, so a salt that got none of them is no orphan.
-        was_repeated = F.xxhash64(*left.keys).isin(right.hot)
-        joined = joined.where(~was_repeated | col(_RIGHT_SALT).isNotNull())
-    return joined.drop(_LEFT_SALT, _RIGHT_SALT)
+        # Such a key is known to have matches, so a share that got none of them is no orphan.
+        joined = joined.where(col(_MATCHED).isNotNull() | ~_hash(left.keys).isin(*right.hot))
+    return joined.drop(*_SALTS, *copies, _MATCHED)
+
+
+def _hash(keys: Sequence[Column]) -> Column:
+    # Spark's hash skips nulls, and would not tell (null, 1) from (1, null).
+    return F.xxhash64(*keys, *(key.isNull() for key in keys[1:]))
 
 
-def _with_salt(side: Side, repeated: Sequence[int], name: str) -> DataFrame:
-    salts, key = SALTS_PER_PARTITION * shuffle_partitions(side.rows), F.xxhash64(*side.keys)
+def _shares(keys: Sequence[Column], hot: HotKeys) -> Column:
+    by_shares = defaultdict(list)
+    for key, shares in hot.items():
+        by_shares[shares].append(key)
+    cases = [F.when(_hash(keys).isin(hashes), shares) for shares, hashes in by_shares.items()]
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _deal(rows: DataFrame, keys: Sequence[Column], hot: HotKeys, name: str) -> DataFrame:
     # A row's input partition is the same when a task is retried, which a random salt would not be.
-    salt = F.when(key.isin(side.hot), F.spark_partition_id() % salts).otherwise(0)
-    rows = side.rows.withColumn(name, salt)
-    if not repeated:
-        return rows
-    last = F.when(key.isin(repeated), salts - 1).otherwise(col(name))
-    return rows.withColumn(name, F.explode(F.sequence(col(name), last)))
+    return rows.withColumn(name, F.spark_partition_id() % _shares(keys, hot))
+
+
+def _repeat(rows: DataFrame, keys: Sequence[Column], hot: HotKeys, name: str) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), _shares(keys, hot) - 1)))

@@ -1,7 +1,9 @@
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.operators import aggregates, joins, recode
+from spokewise.operators import aggregates, joins, recode, skew
 from tests.support.compare import assert_rows, rows
 from tests.support.frames import frame, in_order, largest_partition_share, numbered, physical_plan
 from tests.support.settings import configured
@@ -66,6 +68,28 @@ def test_keys_that_are_hot_on_either_or_both_sides_join_correctly(spark, large):
     assert salted.exceptAll(plain).isEmpty() and salted.count() == plain.count()
 
 
+def test_an_id_that_is_listed_twice_is_not_hot_however_many_partitions_there_are(spark):
+    dimension = spark.range(0, 400_000, 1, 4).select((F.col("id") % 200_000).alias("key"))
+    facts = spark.range(100).select(F.col("id").alias("key"))
+    many = {"spark.sql.shuffle.partitions": "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, many):
+        assert "Generate" not in physical_plan(joins.star_join(facts, (dimension, ["key"])))
+
+
+def test_a_key_that_is_hot_on_both_sides_is_split_on_both(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    table = spark.range(0, 900_000, 1, 32).select(key.alias("key"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        (hot,) = skew.hot_keys(table, [F.col("key")])
+    left, right = (skew.Side(table.toDF(name), [F.col(name)], hot) for name in "ab")
+    with mock.patch.object(type(table), "join", autospec=True) as join:
+        skew.salted_left_join(left, right, [F.col("a") == F.col("b")])
+    for side in join.call_args.args[:2]:
+        per_task = side.groupBy(side.columns).count()
+        entering, largest = per_task.agg(F.sum("count"), F.max("count")).first()
+        assert entering <= 600_000 + 16 * 300_000 and largest <= 20_000
+
+
 def test_adaptive_execution_splits_a_hot_key_that_was_not_salted(spark, skewed, large):
     tiny = {
         "spark.sql.shuffle.partitions": "16",

@@ -30,6 +30,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
     }
-    nothing_is_small = mock.patch.multiple(sizing, REPORT_BYTES=-1, ONE_TASK_BYTES=-1)
+    nothing_is_small = mock.patch.multiple(
+        sizing, REPORT_BYTES=-1, ONE_TASK_BYTES=-1, MIN_TASK_ROWS=50
+    )
     with configured(spark, settings), nothing_is_small:
         yield
