@@ -4,7 +4,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,20 +16,24 @@ Plan = Callable[..., DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every public function of the plan and streaming modules that takes (spark, data_dir)."""
+    """The plans of all plan and streaming modules."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                is_own = inspect.isfunction(member) and member.__module__ == entry.name
-                if is_own and not name.startswith("_") and _is_plan(member):
-                    found[name] = member
+            found |= plans_in(importlib.import_module(entry.name))
     return found
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def plans_in(module: ModuleType) -> dict[str, Plan]:
+    """Every public function of the module that takes (spark, data_dir)."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    own = {name: member for name, member in functions if member.__module__ == module.__name__}
+    return {name: member for name, member in own.items() if name[0] != "_" and _is_plan(member)}
+
+
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Plan] | None = None) -> None:
     """Run the plan named on the command line, and show or save its result."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(offered or all_plans()).parse_args(argv))
     plan, save_to, rows = arguments.pop("plan"), arguments.pop("save"), arguments.pop("rows")
     table = plan(build_session(), **arguments)
     if save_to:
@@ -41,10 +46,10 @@ def _is_plan(function: Callable) -> bool:
     return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spokewise", description="Run a sales analysis or job.")
+def _parser(offered: Mapping[str, Plan]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="spokewise", description="Run an analysis or job.")
     commands = parser.add_subparsers(metavar="PLAN", required=True)
-    for name, plan in all_plans().items():
+    for name, plan in offered.items():
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
