@@ -41,6 +41,8 @@ def hot_keys(df: DataFrame, *key_lists: Sequence[Column]) -> list[HotKeys]:
     A share is never under ``sizing.MIN_TASK_ROWS``, so a key that merely repeats is not hot. The
     number of hot keys is bounded by that of all shares.
     """
+    if sizing.estimated_bytes(df) <= sizing.ONE_TASK_BYTES:
+        return [{} for _ in key_lists]
     hashes = df.select(F.array(*map(_hash, key_lists)).alias("hashes"))
     sample = hashes.sample(SAMPLE_SHARE, seed=0).select(F.posexplode("hashes").alias("n", "hash"))
     least = sizing.MIN_TASK_ROWS * SAMPLE_SHARE
