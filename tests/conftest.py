@@ -33,11 +33,17 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class DataFolders(dict):
+    """Folders by name. Only a test that asks for a sample, such as sf0.01, needs TEST_DATA_DIR."""
+
+    def __missing__(self, size: str) -> str:
+        return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The sample tables at three sizes, and three small sets that the tests build."""
-    root = os.environ["TEST_DATA_DIR"]
-    folders = {size: f"{root}/{size}" for size in ("sf0.001", "sf0.01", "sf0.1")}
+    folders = DataFolders()
     built = {"tidy": tables.TIDY, "messy": tables.messy(), "empty": {}}
     for name, rows in built.items():
         folders[name] = tables.write_tables(tmp_path_factory.mktemp(name), **rows)
