@@ -1,7 +1,8 @@
 """Ragged NumPy arrays, as flat values with offsets, and their exchange with Arrow."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,19 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(first, end - first)
 
 
+def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Each run of rows that have the same integer ``key``, also where it spans batches."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            for first, end in pairwise([*run_starts(keys).tolist(), len(keys)]):
+                yield keys[first], batch.slice(first, end - first)
+
+    for _, same in groupby(pieces(), itemgetter(0)):
+        yield pa.Table.from_batches([piece for _, piece in same])
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each row starts in the flat values, and then where the last one ends."""
     offsets = np.zeros(len(counts) + 1, np.int64)
@@ -74,6 +88,11 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and offsets of a list column without nulls."""
+    return pc.list_flatten(column).to_numpy(), offsets_of(pc.list_value_length(column).to_numpy())
+
+
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow binary column that holds each row's values back to back."""
     byte_offsets = pa.array(np.asarray(offsets) * values.itemsize, pa.int32()).buffers()[1]

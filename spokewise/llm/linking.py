@@ -1,32 +1,47 @@
-"""Grouping sets that share a signature and are similar, without listing the pairs of a group.
+"""Grouping sets that share a signature and are similar, without ever making a pair a row.
 
-A large group of near copies fills the same buckets, and needs only one link per member. So each
-set is first checked against a single leader of its buckets. A bucket whose members have all come
-into one group is settled. In the others, only pairs from different groups are checked, which loses
-no link that could change a group.
+The buckets that have the same lowest set form a *cell*, so near copies, which meet in many buckets,
+are sent to few cells. One task verifies a cell. A cell that is too large for that is dealt into
+blocks, each with the lowest set, which links most of a group of near copies in one pass. The blocks
+are then drawn anew, and only those that may still hold a link between two groups are paired. So no
+link that could change a group is lost, and no task holds more than two blocks.
 """
 
 import itertools
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.documents import empty_table, look_up
+from spokewise.llm.arrays import runs
+from spokewise.llm.documents import look_up
+from spokewise.llm.verification import as_stars, is_enough, verified_links
 from spokewise.operators.graphs import connected_components
-from spokewise.storage.scratch import materialize, materialize_measured, release
-
-# Members of a bucket that one task compares with the rest.
-BLOCK_MEMBERS = 512
-# With no more open pairs than this per posting, checking them is as cheap as asking leaders.
-FEW_PAIRS_PER_POSTING = 2
+from spokewise.operators.joins import left_join
+from spokewise.storage.scratch import materialize
+
+BLOCK_TOKENS = 1 << 20
+# A set is charged at least this many tokens, which bounds the number of sets in a block.
+MIN_SET_TOKENS = 512
+# While a block would have more partners than this, dealing the cells out again is tried first.
+FEW_PARTNERS = 4
+LINKS_PER_TASK = 500_000
 MAX_ODDNESS = 255
 
+# Flags that rule out a new link if both sets have them: being in the cell's largest group, and
+# not reaching far enough to match a set of one's own size, as the smaller set of a pair must.
+_INSIDER, _FRINGE = 1, 2
+_MEMBER = ["cell", "node", "size", "signatures", "reaches"]
+_LINKS = "node long, root long"
+
 
 def node_id(oddness: Column) -> Column:
     """A new id for each set of a table that is about to be written.
 
-    Sets with a low ``oddness`` get low ids and so are the first leaders.
+    Give a low ``oddness``, and thus id, to sets that are likely to be at the centre of a group.
     """
     rank = F.greatest(F.least(oddness.cast("long"), F.lit(MAX_ODDNESS)), F.lit(0))
     return (F.shiftleft(rank, 55) + F.monotonically_increasing_id()).alias("node")
@@ -35,32 +50,27 @@ def node_id(oddness: Column) -> Column:
 def similar_groups(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """The groups formed by pairs that share a signature and have a Jaccard index of ``percent``.
 
-    ``sets`` has ``node``, ``size`` and ``tokens``, which may omit tokens that no other set has.
-    ``postings`` has ``signature``, ``node``, ``size`` and ``reach``: the most tokens that the set
-    can share with one that it first meets under this signature. Both should be stored tables.
-    Returns ``node`` and ``root`` for every member of a group but its root.
+    ``sets`` has ``node`` and ``tokens``, which may omit tokens that no other set has. ``postings``
+    has ``signature``, ``node``, ``size`` and ``reach``: the most tokens that the set can share with
+    one that it first meets under this signature. Both should be stored tables. Returns ``node``
+    and ``root`` for every member of a group but its root.
     """
-    groups, pairs_before = empty_table(sets.sparkSession, ["node", "root"]), math.inf
+    members = materialize(_members(postings, percent)).withColumn("root", F.col("node"))
+    groups, partners_before = members.select("node", "root").limit(0), math.inf
     for attempt in itertools.count():
-        outsider_pairs = F.when(F.col("root") != F.col("main_root"), F.col("members") - 1.0)
-        unsettled, found = materialize_measured(
-            _unsettled(with_roots(postings, groups), percent, attempt),
-            postings=F.count("*"),
-            pairs=F.sum(outsider_pairs),
-        )
-        if not found["postings"]:
+        large = materialize(_block_counts(members, "cell").where("blocks > 1"))
+        groups = _merged(groups, _links(_single_blocks(members, large, attempt), sets, percent))
+        if large.isEmpty():
             return groups
-        are_few = found["pairs"] <= FEW_PAIRS_PER_POSTING * found["postings"]
-        is_last = are_few or found["pairs"] > pairs_before / 2
-        pairs = (_pairs_across_groups if is_last else _pairs_with_leaders)(unsettled, percent)
-        links = materialize(_verified(pairs, sets, percent))
-        if not links.isEmpty():
-            groups = connected_components(links.union(groups), "node", "other")
-        release(links)
-        if is_last:
+        in_large = look_up(members.select(_MEMBER), large.select("cell"), ["cell"])
+        members = _with_flags(materialize(with_roots(in_large, groups)), percent)
+        pairings = materialize(_pairings(_block_counts(members, "cell", "flags")))
+        (partners,) = pairings.agg(F.max(F.least("blocks", "partner_blocks"))).first()
+        if partners is None:
             return groups
-        postings = unsettled.select("signature", "node", "size", "reach")
-        pairs_before = found["pairs"]
+        if partners <= FEW_PARTNERS or partners > partners_before / 2:
+            return _merged(groups, _links(_paired_blocks(members, pairings), sets, percent))
+        partners_before = partners
 
 
 def with_roots(df: DataFrame, groups: DataFrame) -> DataFrame:
@@ -68,75 +78,83 @@ def with_roots(df: DataFrame, groups: DataFrame) -> DataFrame:
     return df.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _is_enough(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
-    return (100 + percent) * overlap.cast("long") >= percent * (size + other_size)
-
-
-def _unsettled(postings: DataFrame, percent: int, attempt: int) -> DataFrame:
-    """The postings of buckets that may still link two groups, with figures on their bucket."""
-    # The smaller set of a similar pair must reach far enough to match a set of its own size.
-    size = F.col("size")
-    postings = postings.withColumn("is_core", _is_enough(F.col("reach"), size, size, percent))
-    priority = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("node")
-    per_group = postings.groupBy("signature", "root").agg(
-        F.count("*").alias("members"),
-        F.count_if("is_core").alias("core_members"),
-        F.min(priority).alias("priority"),
-        F.min_by("node", priority).alias("leader"),
-        F.min_by("size", priority).alias("leader_size"),
-    )
-    buckets = per_group.groupBy("signature").agg(
-        F.count("*").alias("groups"),
-        F.max_by("root", "members").alias("main_root"),
-        F.sum("members").alias("members"),
-        F.sum("core_members").alias("core_members"),
-        F.min("priority").alias("priority"),
-        F.min_by("leader", "priority").alias("leader"),
-        F.min_by("leader_size", "priority").alias("leader_size"),
-        F.min_by("root", "priority").alias("leader_root"),
-    )
-    return postings.join(buckets.where("groups > 1 and core_members > 0"), "signature")
-
-
-def _pairs_with_leaders(postings: DataFrame, percent: int) -> DataFrame:
-    """Each set with the foremost leader of its buckets that is in another group."""
-    overlap = F.least("reach", "leader_size")
-    may_match = _is_enough(overlap, F.col("size"), F.col("leader_size"), percent)
-    followers = postings.where((F.col("root") != F.col("leader_root")) & may_match)
-    return followers.groupBy("node").agg(F.min_by("leader", "priority").alias("other"))
-
-
-def _pairs_across_groups(postings: DataFrame, percent: int) -> DataFrame:
-    """Each set outside its bucket's largest group, with every set there that it might match.
-
-    A core posting meets all members, and any other only the core. Those are dealt into blocks.
-    """
-    partners = F.when(F.col("core_only"), F.col("core_members")).otherwise(F.col("members"))
-    blocks = F.ceil(partners / BLOCK_MEMBERS)
-    place, details = ["signature", "core_only", "block"], ["node", "root", "size", "reach"]
-    visitors = (
-        postings.where("root != main_root")
-        .withColumn("core_only", ~F.col("is_core"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(*place, *details)
-    )
-    hosts = (
-        postings.withColumn("core_only", F.explode(F.array(F.lit(False), F.lit(True))))
-        .where("is_core or not core_only")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .select(*place, *[F.col(name).alias(f"host_{name}") for name in details])
-    )
-    overlap = F.least("reach", "host_reach")
-    may_match = _is_enough(overlap, F.col("size"), F.col("host_size"), percent)
-    met = visitors.join(hosts, place).where((F.col("root") != F.col("host_root")) & may_match)
-    ends = ("node", "host_node")
-    return met.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    own = sets.select("node", "size", "tokens")
-    others = own.toDF("other", "other_size", "other_tokens")
-    both = look_up(materialize(pairs), others, ["other"]).join(own, "node")
-    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
-    is_similar = _is_enough(overlap, F.col("size"), F.col("other_size"), percent)
-    return both.where(is_similar).select("node", "other")
+def _is_fringe(reach: Column, percent: int) -> Column:
+    return ~is_enough(reach, F.col("size"), F.col("size"), percent)
+
+
+def _members(postings: DataFrame, percent: int) -> DataFrame:
+    """Each set once per cell, with its signatures there. Buckets that can hold no link are gone."""
+    may_link = (F.count("*") > 1) & ~F.bool_and(_is_fringe(F.col("reach"), percent))
+    cells = postings.groupBy("signature").agg(F.when(may_link, F.min("node")).alias("cell"))
+    placed = postings.join(cells.dropna(), "signature").groupBy("cell", "node", "size")
+    listed = placed.agg(F.collect_list(F.struct("signature", "reach")).alias("postings"))
+    return listed.select(*_MEMBER[:3], "postings.signature", "postings.reach").toDF(*_MEMBER)
+
+
+def _block_counts(members: DataFrame, *by: str) -> DataFrame:
+    tokens = F.sum(F.greatest("size", F.lit(MIN_SET_TOKENS)))
+    blocks = F.least(F.ceil(tokens / BLOCK_TOKENS), F.count("*"))
+    return members.groupBy(*by).agg(blocks.alias("blocks"))
+
+
+def _single_blocks(members: DataFrame, large: DataFrame, attempt: int) -> DataFrame:
+    """The ``task`` of each member: its block, or every block for the cell's lowest set."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.array(F.pmod(F.xxhash64("node", F.lit(attempt)), blocks))
+    block = F.when(F.col("node") == F.col("cell"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)
+    sized = left_join(members, large, ["cell"], hot_keys_in=members)
+    dealt = sized.withColumn("block", F.explode(block))
+    return dealt.withColumn("task", F.xxhash64("cell", "block"))
+
+
+def _with_flags(members: DataFrame, percent: int) -> DataFrame:
+    sizes = members.groupBy("cell", "root").count()
+    largest = sizes.groupBy("cell").agg(F.max_by("root", "count").alias("largest"))
+    insider = (F.col("root") == F.col("largest")).cast("int") * _INSIDER
+    fringe = _is_fringe(F.array_max("reaches"), percent).cast("int") * _FRINGE
+    return look_up(members, materialize(largest), ["cell"]).withColumn("flags", insider + fringe)
+
+
+def _pairings(counts: DataFrame) -> DataFrame:
+    """Each of a cell's four kinds of member, with the kinds that it has to meet."""
+    partners = counts.toDF("cell", "partner_flags", "partner_blocks")
+    return counts.join(partners, "cell").where("flags & partner_flags = 0")
+
+
+def _paired_blocks(members: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Each member once per block that its own block has to meet, with that pair as ``task``."""
+    met = look_up(members, pairings, ["cell", "flags"])
+    met = met.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1)))
+    own = F.xxhash64("cell", "flags", F.pmod(F.xxhash64("node"), "blocks"))
+    other = F.xxhash64("cell", "partner_flags", "partner")
+    return met.withColumn("task", F.xxhash64(F.least(own, other), F.greatest(own, other)))
+
+
+def _links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _star_batches(verified_links(block, percent) for block in runs(batches, "task"))
+
+    members = placed.select("task", "node", "root", "size", "signatures", "reaches")
+    tasks = members.join(sets.select("node", "tokens"), "node").repartition("task")
+    return tasks.sortWithinPartitions("task").mapInArrow(verify, _LINKS)
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after more links. Each task shortens its own paths first, which saves passes."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _star_batches(np.stack(batch.columns, axis=1) for batch in batches)
+
+    links = materialize(links.union(groups))
+    shortened = links.coalesce(links.count() // LINKS_PER_TASK + 1).mapInArrow(shorten, _LINKS)
+    return connected_components(shortened, "node", "root")
+
+
+def _star_batches(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for first in parts:
+        held, count = [first], len(first)
+        while count < LINKS_PER_TASK and (part := next(parts, None)) is not None:
+            held.append(part)
+            count += max(len(part), 1)
+        nodes, roots = as_stars(np.concatenate(held)).T.copy()
+        yield pa.record_batch({"node": nodes, "root": roots})

@@ -180,13 +180,13 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         for chunk in chunks(batches):
             words = Words(Texts(chunk["text"], lower_ascii=True))
             shingles, offsets = words.shingle_sets(*_word_bounds(chunk["spans"], words), width)
-            sets = {"size": np.diff(offsets), "tokens": to_lists(shingles, offsets)}
-            yield pa.record_batch({"node": chunk["spans"].flatten().field("node"), **sets})
+            nodes = chunk["spans"].flatten().field("node")
+            yield pa.record_batch({"node": nodes, "tokens": to_lists(shingles, offsets)})
 
     span = F.struct("node", "place.first_word", "place.end_word")
     per_document = wanted.groupBy("place.doc").agg(F.collect_list(span).alias("spans"))
     found = texts.dropDuplicates(["doc"]).join(per_document, "doc").drop("doc")
-    return found.mapInArrow(shingle, "node long, size long, tokens array<long>")
+    return found.mapInArrow(shingle, "node long, tokens array<long>")
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -13,8 +13,8 @@ from spokewise.llm.fingerprints import scramble
 
 # The levels (binary logarithms of frequency) from which tokens combine in twos and in threes.
 COMBINING_LEVELS = (5, 12)
-# A set has one class of each kind per this many tokens, so that a class holds few of its prefix.
-TOKENS_PER_CLASS = 8
+# A set has one class of each kind per this many allowed misses, which keeps combinations few.
+MISSES_PER_CLASS = 2
 
 
 def signatures(
@@ -30,7 +30,7 @@ def signatures(
     arity = 1 + np.searchsorted(COMBINING_LEVELS, levels, "right")
     found = []
     # A pair uses the classes of its smaller set, which has at least ``least_overlap`` tokens.
-    for scale in range(_scale(least_overlap), _scale(size) + 1):
+    for scale in range(_scale(least_overlap, percent), _scale(size, percent) + 1):
         combined, misses, is_complete = _combinations(tokens, arity, scale, spare)
         found.append((combined, misses))
         if not is_complete:
@@ -42,8 +42,9 @@ def signatures(
     return combined[distinct], len(tokens) - misses[distinct]
 
 
-def _scale(size: int) -> int:
-    return max(size // TOKENS_PER_CLASS, 1).bit_length() - 1
+def _scale(size: int, percent: int) -> int:
+    """The binary logarithm of the number of classes."""
+    return max(size * (100 - percent) // (100 * MISSES_PER_CLASS), 1).bit_length() - 1
 
 
 def _combinations(
