@@ -76,7 +76,8 @@ def remove_aligned_lines(
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
-    hashed = docs.select(document_key(), lines.alias("lines")).select(
+    texts = docs.where(F.isnotnull("text"))
+    hashed = texts.select(document_key(), lines.alias("lines")).select(
         "doc",
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("lines", lambda line: F.length(line)).alias("chars"),

@@ -36,6 +36,6 @@ REVISITS = """
         nullif(latest, page_id) AS refers_to
     FROM (
         SELECT page_id, coalesce(html, '') AS payload,
-            max(page_id) OVER (PARTITION BY payload) AS latest
+            max(page_id) OVER (PARTITION BY coalesce(html, '')) AS latest
         FROM pages
     )"""

@@ -44,12 +44,12 @@ def records(spark, folder):
     return read_records(read_indexes(list_archives(spark, str(folder))))
 
 
-def foreign_archive(method=zipfile.ZIP_STORED, offsets=(0, len(RECORD))):
+def foreign_archive(method=zipfile.ZIP_STORED, offsets=(0, len(RECORD)), comment=b"a note"):
     """An archive as another tool might write it: plain records, a deflated index and a comment."""
     entries = [{"filename": "a.warc", "offset": str(at), "length": len(RECORD)} for at in offsets]
     index = "".join(f"com,example)/ 2031 {json.dumps(entry)}\n" for entry in entries)
     with zipfile.ZipFile(data := io.BytesIO(), "w") as archive:
-        archive.comment = b"PK\x05\x06 is in this comment, and must not be taken for the end"
+        archive.comment = comment
         archive.writestr("archive/a.warc", RECORD * 2, method)
         archive.writestr("indexes/ïndex.cdx", f"!meta 0 {{}}\n{index}", zipfile.ZIP_DEFLATED)
     return data.getvalue()
@@ -90,7 +90,7 @@ def test_a_hot_payload_null_ids_ties_and_an_empty_table(spark, tmp_path, large):
 
 def test_foreign_archives_are_read_and_damaged_ones_reported(spark, tmp_path):
     files = {
-        "good.WACZ": foreign_archive(),
+        "good.WACZ": foreign_archive(comment=b"PK\x05\x06 here must not be taken for the end"),
         "misplaced.zip": foreign_archive(offsets=(3, 10**6)),
         "deflated.wacz": foreign_archive(zipfile.ZIP_DEFLATED, offsets=[0]),
         "unindexed.wacz": foreign_archive(offsets=()),
