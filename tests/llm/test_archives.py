@@ -74,7 +74,8 @@ def test_archives_are_valid_zip_files_and_hold_whole_payloads(spark, tmp_path):
     for archive in map(zipfile.ZipFile, paths):
         assert gzip.decompress(archive.read("archive/data.warc.gz")).count(b"WARC-Date") == 2
         for resource in json.loads(archive.read("datapackage.json"))["resources"]:
-            assert resource["hash"][7:] == hashlib.sha256(archive.read(resource["path"])).hexdigest()
+            content = archive.read(resource["path"])
+            assert resource["hash"] == f"sha256:{hashlib.sha256(content).hexdigest()}"
 
 
 def test_a_hot_payload_null_ids_ties_and_an_empty_table(spark, tmp_path, large):

@@ -25,7 +25,8 @@ def test_reordered_edited_and_restyled_items_are_caught(spark, any_size):
     ]
     docs = documents(spark, [" ".join(words) for words, _ in cases])
     found = sorted(find_contamination(docs, benchmark(spark, [(7, " ".join(item))])).collect())
-    assert [(row["contaminated"], row["coverage"]) for row in found] == [(c > 0, c) for _, c in cases]
+    for row, (_, coverage) in zip(found, cases, strict=True):
+        assert (row["contaminated"], row["coverage"]) == (coverage > 0, coverage)
     assert found[1]["tiles"] == [(0, 60, 10), (10, 40, 20), (30, 0, 10)]
 
 

@@ -109,7 +109,8 @@ def test_tiling_marks_the_longest_free_run_each_time(pattern, other, min_match):
 def test_aligned_blocks_are_equal_and_in_order(old, new):
     blocks = patience.common_blocks(old, new)
     assert all(old[i : i + length] == new[j : j + length] for i, j, length in blocks)
-    assert all(i + length <= a and j + length <= b for (i, j, length), (a, b, _) in pairwise(blocks))
+    for (i, j, length), following in pairwise(blocks):
+        assert i + length <= following.old_start and j + length <= following.new_start
 
 
 @repeatable

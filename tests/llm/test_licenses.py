@@ -25,7 +25,8 @@ def test_pruning_loses_no_match(spark):
     best = [min((-dice(text, wording), name) for name, wording in templates) for text in texts]
     expected = [(n, name, -score) for n, (score, name) in enumerate(best) if -score >= 0.8]
     assert 30 < len(expected) < 90
-    assert_rows(scan_licenses(documents(spark, texts), templates).drop("licenses").dropna(), expected)
+    found = scan_licenses(documents(spark, texts), templates)
+    assert_rows(found.drop("licenses").dropna(), expected)
 
 
 def test_notices_are_found_in_comments_and_at_the_end_of_long_texts(spark):

@@ -38,7 +38,7 @@ def test_no_line_is_lost_from_the_sample_and_exact_copies_are_emptied(spark, dat
     folder = data_dirs["sf0.01"]
     before = in_order(queries.read_table(spark, folder, "documents"), "text", "doc_id")
     after = in_order(queries.deduplicated_lines(spark, folder), "text", "doc_id")
-    old, new = ({line.strip() for t in texts for line in t.split("\n")} for texts in (before, after))
+    old, new = (set(map(str.strip, "\n".join(texts).split("\n"))) for texts in (before, after))
     assert old | {""} == new | {""}
     copies = [n for n, text in enumerate(before) if before.index(text) < n]
     assert sum(len(after[n]) for n in copies) < 0.01 * sum(len(before[n]) for n in copies)

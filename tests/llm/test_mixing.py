@@ -76,5 +76,6 @@ def test_odd_rows_and_tables_without_words(spark):
     found = queries.weighted_mix(docs).documents.collect()
     assert len(found) == len(ODD_ROWS)
     assert_meets_targets(found)
-    assert_rows(queries.weighted_mix(docs.where("doc_id = 1")).documents, [(1, 0, 0, 0.0, 0, "web")])
+    wordless = queries.weighted_mix(docs.where("doc_id = 1"))
+    assert_rows(wordless.documents, [(1, 0, 0, 0.0, 0, "web")])
     assert queries.weighted_mix(docs.limit(0)).documents.isEmpty()

@@ -21,9 +21,10 @@ def folder(spark, tmp_path_factory):
     texts |= {100 + n: [f"{word}$$$" for word in article(100 + n)] for n in range(5)}
     texts |= {200: article(3), 201: edited(article(4), 0, 2), 300: article(300) + [QUESTION]}
     listed = [(n, " ".join(words), "a" if n < 25 else "b") for n, words in texts.items()]
+    good = [(n, 1, 0) for n in range(9)]
     tables = {
         "documents": frame(spark, listed, "doc_id long, text string, source string"),
-        "labels": frame(spark, [(n, 1, 0) for n in range(9)], "doc_id long, quality int, toxic int"),
+        "labels": frame(spark, good, "doc_id long, quality int, toxic int"),
         "benchmark": frame(spark, [(0, QUESTION), (1, COPIED_TEXT)], "item_id long, text string"),
     }
     path = tmp_path_factory.mktemp("corpus")

@@ -7,7 +7,7 @@ import pytest
 
 from spokewise.llm import quality, queries, queries_sql
 from tests.llm.corpus import assert_agrees_with_sql, documents, odd_documents
-from tests.support.compare import assert_rows, rows
+from tests.support.compare import assert_rows
 from tests.support.frames import frame, in_order, physical_plan
 
 NEUTRAL = np.zeros(8)
@@ -41,8 +41,10 @@ def test_scores_are_mean_log_ratios_and_the_threshold_is_inclusive(spark):
 
 
 def test_held_out_junk_goes_and_held_out_good_text_stays(spark, data_dirs):
-    docs, labels = (queries.read_table(spark, data_dirs["sf0.1"], n) for n in ("documents", "labels"))
-    scored = quality.score_documents(docs, queries.fit_quality(docs, labels.where("doc_id % 2 = 0")))
+    docs = queries.read_table(spark, data_dirs["sf0.1"], "documents")
+    labels = queries.read_table(spark, data_dirs["sf0.1"], "labels")
+    ratios = queries.fit_quality(docs, labels.where("doc_id % 2 = 0"))
+    scored = quality.score_documents(docs, ratios)
     held_out = scored.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     assert held_out[(held_out.quality == 1) & ~held_out.base_failed].kept.mean() >= 0.995
     assert held_out[(held_out.quality == 0) & ~held_out.base_failed].kept.mean() <= 0.05
@@ -50,15 +52,15 @@ def test_held_out_junk_goes_and_held_out_good_text_stays(spark, data_dirs):
 
 
 def test_only_undisputed_good_labels_are_trusted(spark):
-    rows_ = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 1, 0), (3, 0, 0), (4, None, 0)]
-    labels = frame(spark, [*rows_, (None, 1, 0)], "doc_id long, quality int, toxic int")
+    given = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 1, 0), (3, 0, 0), (4, None, 0)]
+    labels = frame(spark, [*given, (None, 1, 0)], "doc_id long, quality int, toxic int")
     assert_rows(quality.trusted_documents(documents(spark, "abcde"), labels), [(0, "a"), (1, "b")])
 
 
-def test_odd_rows_and_empty_tables(spark):
+def test_odd_givenand_empty_tables(spark):
     docs = odd_documents(spark)
     ratios = quality.fit_log_ratios(docs.limit(0), docs)
-    verdicts = rows(quality.score_documents(docs, ratios).select("doc_id", "n_words", "kept", "score"))
+    verdicts = quality.score_documents(docs, ratios).select("doc_id", "n_words", "kept", "score")
     failed = [(doc_id, 0, False, None) for doc_id in (1, 2, 3, None)]
     sizes = [(4, 300_000), (5, 80), (5, 80), (6, 80), (6, 70), (None, 80), (None, 60)]
     assert_rows(verdicts, failed + [(*size, True, 0.0) for size in sizes])

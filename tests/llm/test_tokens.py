@@ -45,7 +45,8 @@ def test_tokens_go_to_sections_by_the_rule(spark, name, rule):
         if touches[-1] and rule == "split":
             expected += shared / shared.sum()
         elif touches[-1]:
-            expected[{"largest": shared.argmax(), "first": touched[0], "last": touched[-1]}[rule]] += 1
+            winners = {"largest": shared.argmax(), "first": touched[0], "last": touched[-1]}
+            expected[winners[rule]] += 1
     docs = documents(spark, [text, text]).coalesce(1)
     for row in count_tokens(docs, sections_of(spans), rule, tokenizer_file(name)).collect():
         assert [part["tokens"] for part in row["sections"]] == pytest.approx(expected)
@@ -96,7 +97,7 @@ def test_odd_rows_are_stored_in_order_and_stray_files_are_ignored(spark, tmp_pat
     token_store.write_tokens(odd_documents(spark), str(tmp_path), end_id=70_000)
     stored = rows(token_store.read_tokens(spark, str(tmp_path)).orderBy("start"))
     assert [row[0] for row in stored] == [row[0] for row in ODD_ROWS]
-    assert [row[1] for row in stored] == list(accumulate((row[2] for row in stored[:-1]), initial=0))
+    assert [row[1] for row in stored] == [0, *accumulate(row[2] for row in stored[:-1])]
     written = [(n, np.array([*ids_of(text), 70_000], "<u4").tobytes()) for n, text, _ in ODD_ROWS]
     assert_rows([(row[0], row[3]) for row in stored], written)
     assert queries.store_tokens(odd_documents(spark).limit(0)).isEmpty()
