@@ -1,33 +1,41 @@
 """Comma-separated UTF-8 files as a grid. The first record of each file is its header.
 
 Byte-order marks and blank lines are skipped. Quoted fields may hold commas, line breaks and doubled
-quotes; unquoted ones lose outer spaces and tabs. Empty and NA fields are blank.
+quotes; unquoted ones lose outer spaces and tabs. Empty and NA fields are blank. A quote opens a
+field only at the field's start, and only if a later quote closes it; any other is plain text.
 
 Spark's own CSV source matches the columns of all files by position, and cannot split a file whose
 fields hold line breaks. These files each have their own column order, so they are cut up by
 expressions that keep each file's header.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import col, cols
-from spokewise.operators.joins import attach, left_join, other_rows
-from spokewise.operators.prefix_sums import running_sums
+from spokewise.operators.joins import attach, left_join
 from spokewise.operators.sizing import spread
-from spokewise.operators.windows import first_rows
 from spokewise.sources.files import CSV_FILES, list_large_files, read_files, read_lines
-from spokewise.storage.scratch import materialize
+from spokewise.sources.grid import with_unread_files
+from spokewise.storage.scratch import materialize, replace
 
 NULL_FIELDS = ("", "NA")
 # A file up to this size is read by one task, and a record can be no longer.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_WITHIN_QUOTES}"'
 _FIELD = rf"[ \t]*+((?:{_QUOTED})?+[^,\n]*+)"
 _BETWEEN_RECORDS = r"\G(?:\A\x{FEFF})?+[ \t\r\n]*+"
 _RECORD = rf"{_BETWEEN_RECORDS}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
+# The same grammar for a single line. It ends inside a quoted field, if it starts outside or inside.
+_UNCLOSED = rf'(?:[ \t]*+(?:{_QUOTED}|(?!"))[^,]*+,)*+[ \t]*+"{_WITHIN_QUOTES}\z'
+_OPEN_FROM_OUTSIDE = rf"\A[ \t\r]*+{_UNCLOSED}"
+_OPEN_FROM_INSIDE = rf'\A{_WITHIN_QUOTES}(?:\z|"[^,]*+,{_UNCLOSED})'
+_CAN_CLOSE = rf'\A{_WITHIN_QUOTES}"'
+_BLOCK = ["file_id", "block"]
+
 
 def csv_grid(files: DataFrame) -> DataFrame:
     """The grid of a table that holds each file's whole ``content``."""
@@ -49,56 +57,90 @@ def csv_folder_grid(
 ) -> DataFrame:
     """The grid of all CSV files under ``path``, whatever their size.
 
-    A large file is split over tasks. Its rows are numbered by line, and since its line breaks are
-    told apart by counting quotes, it is unreadable if its quotes do not pair up.
+    A large file is split over tasks, and gives the same rows as it would if it were read whole. A
+    record too long for a whole file has a ``problem`` in place of its cells.
     """
     grid = csv_grid(read_files(spark, path, CSV_FILES, up_to_bytes=whole_file_bytes))
+    grid = with_unread_files(grid, path, CSV_FILES)
     large = list_large_files(spark, path, CSV_FILES, whole_file_bytes)
     if large.isEmpty():
         return grid
 
-    records, broken = _join_lines(read_lines(spark, path, CSV_FILES, whole_file_bytes))
-    firsts = left_join(large, first_rows(records, ["line"], ["file_id"]), ["file_id"])
-    heads = left_join(firsts, broken, ["file_id"]).withColumn("header", _fields(col("record")))
-    heads = materialize(heads.withColumnRenamed("line", "header_line"))
-    headed = attach(records, heads.drop("record"), ["file_id"], skewed=True)
-    bodies = headed.where("line > header_line")
+    records = _join_lines(_number_lines(read_lines(spark, path, CSV_FILES, whole_file_bytes)))
+    firsts = left_join(large, records.where("number = 1"), ["file_id"])
+    heads = materialize(firsts.withColumn("header", _fields(col("record"))))
+    headers = heads.select(*large.columns, "header")
+    bodies = attach(records.where("number > 1"), headers, ["file_id"], skewed=True)
 
-    head_columns = _grid_columns(F.coalesce("header_line", F.lit(1)), F.lit(True), col("problem"))
-    body_columns = _grid_columns(col("line"), F.lit(False), col("problem"))
+    head_columns = _grid_columns(F.lit(1), F.lit(True), col("problem"))
+    body_columns = _grid_columns(col("number"), F.lit(False), col("problem"))
     return grid.union(heads.select(*large.columns, *head_columns)).union(
         bodies.select(*large.columns, *body_columns)
     )
 
 
-def _join_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The (file_id, line, record) of the sound files, and the (file_id, problem) of the others."""
-    quotes = F.regexp_count("text", F.lit('"'))
-    counted = running_sums(
-        lines, {"quotes": quotes, "line": F.lit(1)}, ["block", "place"], ["file_id"]
-    )
-    ends = {"opens": (col("quotes") - quotes) % 2 == 0, "closes": col("quotes") % 2 == 0}
-    marked = materialize(counted.withColumns(ends).select("file_id", "line", "text", *ends))
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Give each line that is part of a record the record's ``number``, and say if it ``is_whole``.
 
-    is_whole = col("opens") & col("closes")
-    parts = running_sums(
-        marked.where(~is_whole), {"group": col("opens").cast("int")}, ["line"], ["file_id"]
+    Whether a line ends inside quotes depends on whether it starts so. A line sets that state, or
+    keeps or flips it, and so does a block of lines. Each block is therefore followed from an
+    unknown start, and the blocks' effects are then chained to find their true starts.
+    """
+    text = col("text")
+    in_block = Window.partitionBy(_BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+
+    opens = text.rlike(_OPEN_FROM_OUTSIDE)
+    effects = {"flips": opens.cast("long"), "resets": opens == text.rlike(_OPEN_FROM_INSIDE)}
+    chained = materialize(_chain(lines.withColumns(effects), in_block))
+    closer = F.when(text.rlike(_CAN_CLOSE), F.struct("block", "place"))
+    blocks = chained.groupBy(_BLOCK).agg(
+        *[F.max_by(name, "place").alias(name) for name in effects], F.max(closer).alias("closer")
     )
-    is_sound = F.bool_or("closes") & (F.sum(F.octet_length("text") + 1) <= WHOLE_FILE_BYTES)
-    unsound = parts.groupBy("file_id", "group").agg(is_sound.alias("sound")).where("not sound")
-    problem = F.lit("unpaired quote").alias("problem")
-    broken = materialize(unsound.select("file_id", problem).distinct())
-
-    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
-    rejoined = (
-        other_rows(parts, broken, ["file_id"])
-        .groupBy("file_id", "group")
-        .agg(F.min("line"), F.array_join(in_order, "\n"))
-        .drop("group")
+    last_closer = F.max("closer").over(Window.partitionBy("file_id")).alias("last_closer")
+    starts = _chain(blocks, earlier).select(*_BLOCK, col("flips").alias("start"), last_closer)
+
+    flips = col("flips") + F.when(col("resets"), 0).otherwise(col("start"))
+    is_closed_later = (F.struct("block", "place") < col("last_closer")).eqNullSafe(True)
+    placed = chained.join(starts, _BLOCK).withColumn("goes_on", (flips % 2 == 1) & is_closed_later)
+    # The last line of a record is never blank, so a blank line that does not go on is in none.
+    parts = placed.where(col("goes_on") | text.rlike(r"[^ \t\r]"))
+    ends = (~col("goes_on")).cast("long")
+    before = (F.sum(ends).over(in_block) - ends).alias("before")
+    follows_end = ~F.lag("goes_on", 1, True).over(Window.partitionBy(_BLOCK).orderBy("place"))
+    is_whole = (follows_end & ~col("goes_on")).alias("is_whole")
+    counted = replace(chained, parts.select(*lines.columns, "goes_on", before, is_whole))
+
+    sizes = counted.groupBy(_BLOCK).agg(F.sum(ends).alias("records"))
+    first = (F.coalesce(F.sum("records").over(earlier), F.lit(0)) + 1).alias("first")
+    numbered = counted.join(materialize(sizes.select(*_BLOCK, first)), _BLOCK)
+    return numbered.withColumn("number", col("first") + col("before"))
+
+
+def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """The joint effect of a window's steps: whether any ``resets``, and the ``flips`` since."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = steps.withColumn("through", F.sum("flips").over(so_far))
+    forgotten = F.max(F.when(col("resets"), col("through") - col("flips"))).over(window)
+    flips = F.coalesce(F.sum("flips").over(window), F.lit(0)) - F.coalesce(forgotten, F.lit(0))
+    return summed.withColumns({"flips": flips, "resets": forgotten.isNotNull()}).drop("through")
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Each ``record`` with its file_id, ``number`` and ``problem``."""
+    key, parts = ["file_id", "number"], lines.where("not is_whole")
+    sizes = parts.groupBy(key).agg(F.sum(F.octet_length("text") + 1).alias("size"))
+    overlong = materialize(sizes.where(col("size") > WHOLE_FILE_BYTES + 1).select(key))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "text")))["text"]
+    fitting = parts.join(overlong, key, "left_anti").groupBy(key)
+    joined = materialize(fitting.agg(F.array_join(in_order, "\n").alias("text")))
+
+    records = lines.where("is_whole").select(*key, "text").union(joined)
+    problem = F.format_string("record %d is too long", "number").alias("problem")
+    return records.select(*key, F.ltrim("text", F.lit(" \t\r")).alias("record")).unionByName(
+        overlong.select(*key, problem), allowMissingColumns=True
     )
-    is_blank = ~col("text").rlike(r"[^ \t\r]")
-    single = other_rows(marked.where(is_whole & ~is_blank), broken, ["file_id"])
-    return single.select("file_id", "line", col("text").alias("record")).union(rejoined), broken
 
 
 def _grid_columns(row_number: Column, is_header: Column, problem: Column) -> list[Column]:

@@ -1,11 +1,16 @@
 """Folders of files as tables. A file is described by its file_id, folder and file_name.
 
-Files are found at any depth, by a glob on their name.
+Files are found at any depth, by a glob on their name that ignores case.
 """
 
+import itertools
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.storage.paths import SharedPath
+
 WORKBOOK_FILES = "*.xlsx"
 CSV_FILES = "*.csv"
 
@@ -37,6 +42,23 @@ def list_large_files(spark: SparkSession, path: str, pattern: str, over_bytes: i
     return files.where(F.col("length") > over_bytes).select(_description())
 
 
+def list_unread_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """The files that Spark passes over: empty ones, and hidden ones with that ``problem``."""
+    files = spark.read.load(path, "binaryFile", **_search(pattern))
+    # The JVM's own array of names is handed on, so that they are not fetched one by one.
+    listed = _described(spark, files._jdf.inputFiles())
+    empty = listed.join(files.select(_description()[0]), "file_id", "left_anti")
+
+    hidden, root = [], SharedPath(spark, path)
+    for depth in itertools.count():
+        if not (root / ("*/" * depth + "*")).matches_any():
+            break
+        hidden += (root / ("*/" * depth + f"[_.]{_any_case(pattern)}")).matching_uris()
+    problem = F.lit("its name starts with _ or a dot").alias("problem")
+    unseen = _described(spark, hidden).select("*", problem)
+    return empty.unionByName(unseen, allowMissingColumns=True)
+
+
 def read_lines(spark: SparkSession, path: str, pattern: str, over_bytes: int) -> DataFrame:
     """The ``text`` of every line of the files above a size; (block, place) gives their order."""
     lines = spark.read.text(path, lineSep="\n", **_search(pattern))
@@ -49,11 +71,20 @@ def read_lines(spark: SparkSession, path: str, pattern: str, over_bytes: int) ->
 
 
 def _search(pattern: str) -> dict[str, str]:
-    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+    return {"pathGlobFilter": _any_case(pattern), "recursiveFileLookup": "true"}
+
+
+def _any_case(pattern: str) -> str:
+    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in pattern)
+
+
+def _described(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    listed = F.explode(F.lit(uris).cast("array<string>")).alias("uri")
+    return spark.range(1, numPartitions=1).select(listed).select(_description("uri"))
 
 
-def _description() -> list[Column]:
-    path = F.col("_metadata.file_path")
+def _description(uri: str = "_metadata.file_path") -> list[Column]:
+    path = F.regexp_replace(uri, r"\A(\w+:)///", "$1/")
     parts = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
     # An id taken from the path stays the same when other files come and go.
     return [

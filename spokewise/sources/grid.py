@@ -7,13 +7,16 @@ A grid keeps the files' own columns, except ``content``, and adds:
 - ``header`` and ``cells``: the texts of the file's header and of this row, null where blank
 - ``kinds``: a letter per cell from :mod:`spokewise.sources.xlsx`; null if all cells are text
 - ``dates_from_1904``: the file's date system
-- ``problem``: why the file could not be read, if so
+- ``problem``: why the file, or just this row, could not be read, if so
 
 Every row carries its file's header, so nothing has to be shuffled or joined to name its cells.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokewise.sources.files import list_unread_files
 
 GRID_SCHEMA = pa.schema(
     {
@@ -31,3 +34,10 @@ GRID_SCHEMA = pa.schema(
 def file_columns(grid: DataFrame) -> list[str]:
     """The grid's columns that describe the file that a row came from."""
     return [name for name in grid.columns if name not in GRID_SCHEMA.names]
+
+
+def with_unread_files(grid: DataFrame, path: str, pattern: str) -> DataFrame:
+    """Add to a folder's grid the header rows of its empty and hidden files."""
+    unread = list_unread_files(grid.sparkSession, path, pattern)
+    heading = {"row_number": F.lit(1), "is_header": F.lit(True), "dates_from_1904": F.lit(False)}
+    return grid.unionByName(unread.withColumns(heading), allowMissingColumns=True)

@@ -60,7 +60,8 @@ def load(change: Change, name: str, grid: DataFrame, layout: Layout) -> Loaded:
     """Save ``name``, ``<name>_skipped_files`` and ``<name>_unconverted_cells`` in one pass."""
     skipped = col("skip_reason").isNotNull()
     # A skipped file is represented by its header row, and a usable one by all its other rows.
-    kept = grid.withColumn("skip_reason", skip_reason(layout)).where(col("is_header") == skipped)
+    is_kept = (col("is_header") == skipped) | col("problem").isNotNull()
+    kept = grid.withColumn("skip_reason", skip_reason(layout)).where(is_kept)
     faults = [
         F.when(
             ~skipped & col(f"_text_{at}").isNotNull() & col(f"_value_{at}").isNull(),

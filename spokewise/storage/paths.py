@@ -30,6 +30,16 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def matches_any(self) -> bool:
+        """Whether anything matches this path as a glob."""
+        file_system, path = self._open()
+        return bool(file_system.globStatus(path))
+
+    def matching_uris(self) -> list[str]:
+        """The escaped URIs of what matches this path as a glob."""
+        file_system, path = self._open()
+        return [found.getPath().toUri().toString() for found in file_system.globStatus(path) or []]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         file_system, path = self._open()

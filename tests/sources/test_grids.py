@@ -2,6 +2,8 @@
 
 import csv
 import io
+import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,10 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokewise.sources import xlsx
+from spokewise.sources import delimited, xlsx
 from spokewise.sources.delimited import csv_folder_grid, csv_grid
 from spokewise.sources.guessing import column_types, load_guessed
-from spokewise.sources.loading import Layout, typed_rows
+from spokewise.sources.loading import Layout, load, typed_rows
 from spokewise.sources.tables import InputTables
 from spokewise.sources.workbooks import workbook_grid
 from spokewise.storage.store import TableStore
@@ -122,7 +124,7 @@ def test_broken_quoting_stays_within_its_file(spark):
 def test_large_files_are_split_anywhere_even_inside_a_field(spark, tmp_path, any_size):
     contents = {name: content for _, name, content in messy()["csv_exports"] if content}
     contents["a + b.csv"] = "n,note\n" + "".join(f'{n},"a\n""b""\n\nc"\n' for n in range(40))
-    for name, content in (contents | {"stray.csv": "a\n" + "1\n" * 40 + '26" wheel\n2\n'}).items():
+    for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
         grid = sorted(csv_folder_grid(spark, str(tmp_path), whole_file_bytes=70).collect())
@@ -131,7 +133,46 @@ def test_large_files_are_split_anywhere_even_inside_a_field(spark, tmp_path, any
         assert [(row["is_header"], row["header"], row["cells"]) for row in found] == [
             (index == 0, records[0], record) for index, record in enumerate(records)
         ]
-    assert [row["problem"] for row in grid if row["file_name"] == "stray.csv"] == ["unpaired quote"]
+
+
+def test_any_text_gives_the_same_rows_whether_it_is_read_whole_or_split(spark, tmp_path):
+    draw, pieces = random.Random(0), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", " ", "é"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 80))) for _ in range(300)]
+    texts += ["\ufeff" + text for text in texts[:20]]
+    for strays in ([10], [10, 90], range(0, 100, 3)):
+        for stray in ('26" wheel', '"open'):
+            texts.append("".join(f"{n},{stray if n in strays else 'x'}\n" for n in range(100)))
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    whole = csv_folder_grid(spark, str(tmp_path)).orderBy("file_id", "row_number").collect()
+    tiny = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "8"}
+    with configured(spark, tiny):
+        split = csv_folder_grid(spark, str(tmp_path), whole_file_bytes=0)
+        assert split.orderBy("file_id", "row_number").collect() == whole
+    records = Counter(row["file_name"] for row in whole)
+    assert [records[f"{number}.csv"] for number in (320, 322, 324)] == [100] * 3
+
+
+def test_an_overlong_record_is_reported_and_the_others_are_loaded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 20)
+    (tmp_path / "a.csv").write_text('a\n1\n"' + "x\n" * 20 + '"\n2\n')
+    with TableStore(spark).change() as change:
+        grid = csv_folder_grid(spark, str(tmp_path), whole_file_bytes=20)
+        loaded = load(change, "table", grid, Layout({"a": "bigint"}))
+    assert_rows(loaded.rows.select("row_number", "a"), [(2, 1), (4, 2)])
+    assert loaded.skipped_files.first()["skip_reason"] == "unreadable: record 3 is too long"
+
+
+def test_every_file_of_a_folder_is_loaded_or_listed(spark, tmp_path):
+    (tmp_path / "more files").mkdir()
+    for name in ("a é.csv", "B.CSV", "_c.csv", "more files/.d 1.csv", "more files/e 1.csv"):
+        (tmp_path / name).write_text("" if "e 1" in name else "a\n1\n")
+    with TableStore(spark).change() as change:
+        loaded = load(change, "t", csv_folder_grid(spark, str(tmp_path)), Layout({"a": "bigint"}))
+    assert_rows(loaded.rows.select("file_name"), [("a é.csv",), ("B.CSV",)])
+    hidden = "unreadable: its name starts with _ or a dot"
+    expected = [("_c.csv", hidden), (".d 1.csv", hidden), ("e 1.csv", "empty file")]
+    assert_rows(loaded.skipped_files.select("file_name", "skip_reason"), expected)
 
 
 def test_guessing_repairs_names_and_reports_stray_values(spark):
