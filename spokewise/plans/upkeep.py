@@ -4,6 +4,7 @@ Each batch changes all its tables and the record of finished batches in one comm
 is stopped can simply be started again on the same output folder.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 from functools import partial
@@ -14,20 +15,20 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import floor_date
 from spokewise.functions.names import col
 from spokewise.operators.aggregates import add_up
-from spokewise.operators.joins import left_join
+from spokewise.operators.joins import other_rows
 from spokewise.operators.ordering import Descending
 from spokewise.operators.sketches import even_ranges
 from spokewise.operators.windows import first_rows
-from spokewise.plans.lines import BIKE_KEY, DESCRIPTION_PARTS, known, priced_lines, valued_entries
+from spokewise.plans.lines import DESCRIPTION_PARTS, known, priced_lines, valued_entries
 from spokewise.plans.results import result
 from spokewise.session import concurrently
 from spokewise.sources.tables import SCHEMAS, InputTables
-from spokewise.storage.merge import KeyedTable
-from spokewise.storage.scratch import materialize, scratch_scope
+from spokewise.storage.merge import KeyedTable, Merged
+from spokewise.storage.scratch import scratch_scope
 from spokewise.storage.store import Change, TableStore
 
 BATCHES = 3
-# A large backlog is cut finer, so that a stop loses little and each file covers a short time.
+# A large backlog is cut finer, so that a stop loses little.
 MAX_BATCH_ROWS = 10**10
 LINE_KEY = ["order_id", "order_line"]
 
@@ -35,6 +36,7 @@ CURRENT_LINES = KeyedTable("current_lines", LINE_KEY)
 KEYLESS_ENTRIES = KeyedTable("keyless_entries", ["row_id"])
 CATALOGUE = KeyedTable("catalogue", ["bike_id"], skewed=True)
 KEYLESS_UPDATES = KeyedTable("keyless_updates", ["update_id"])
+LATEST_UPDATES = KeyedTable("latest_updates", ["bike_id"])
 JOINED_LINES = KeyedTable("joined_lines", ["product_id"], skewed=True)
 MONTHLY_SALES = "monthly_sales"
 
@@ -48,11 +50,11 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return first_rows(entries, [Descending("row_id")], LINE_KEY)
 
 
-def merge_entries(change: Change, batch: DataFrame) -> None:
+def merge_entries(change: Change, batch: DataFrame) -> list[Merged]:
     """Merge entries into the current order lines. Order and repetition of batches do not matter."""
     merge = partial(CURRENT_LINES.merge, change, known(batch, *LINE_KEY), latest_entries)
     set_aside = partial(KEYLESS_ENTRIES.add_new, change, batch.where(_LACKS_LINE_KEY))
-    concurrently(change.spark, [merge, set_aside])
+    return concurrently(change.spark, [merge, set_aside])
 
 
 def update_monthly_sales(change: Change, batch: DataFrame, bikes: DataFrame) -> None:
@@ -60,14 +62,14 @@ def update_monthly_sales(change: Change, batch: DataFrame, bikes: DataFrame) ->
     entries = valued_entries(batch, bikes).select(
         *LINE_KEY, "row_id", floor_date(col("order_date")).alias("year_month"), "line_value"
     )
-    lines = CURRENT_LINES.merge(change, known(entries, *LINE_KEY), latest_entries)
+    lines, keyless = merge_entries(change, entries)
 
     def amounts(rows: DataFrame, sign: int) -> DataFrame:
         count, sales = F.lit(sign).alias("line_count"), (col("line_value") * sign).alias("sales")
         return rows.select("year_month", count, sales)
 
-    added = lines.after.unionByName(entries.where(_LACKS_LINE_KEY))
-    ledger = amounts(added, 1).unionByName(amounts(lines.before, -1))
+    before, after = map(DataFrame.unionByName, lines, keyless)
+    ledger = amounts(after, 1).unionByName(amounts(before, -1))
     if MONTHLY_SALES in change:
         ledger = ledger.unionByName(change.read(MONTHLY_SALES))
     change.replace(MONTHLY_SALES, add_up(ledger, ["year_month"]).where("line_count > 0"))
@@ -75,7 +77,7 @@ def update_monthly_sales(change: Change, batch: DataFrame, bikes: DataFrame) ->
 
 def store_catalogue(change: Change, bikes: DataFrame) -> None:
     """Save the catalogue that later updates are merged into."""
-    change.replace(CATALOGUE.name, _unversioned(bikes).withColumn("status", F.lit("kept")))
+    CATALOGUE.add(change, _unversioned(bikes).withColumn("status", F.lit("kept")))
 
 
 def merge_catalogue_updates(change: Change, updates: DataFrame) -> None:
@@ -86,22 +88,26 @@ def merge_catalogue_updates(change: Change, updates: DataFrame) -> None:
 
 
 def store_joined_lines(change: Change, orderlines: DataFrame, bikes: DataFrame) -> None:
-    """Save the order lines joined to the catalogue as it stands."""
+    """Add the order lines that are not saved yet, joined to the catalogue and its known updates."""
     entries = orderlines.select(_ENTRY)
-    change.replace(JOINED_LINES.name, priced_lines(entries, _unversioned(bikes)))
+    if JOINED_LINES.name in change:
+        entries = other_rows(entries, change.read(JOINED_LINES.name), ["row_id"])
+    catalogue = _unversioned(bikes)
+    if LATEST_UPDATES.name in change:
+        latest = change.read(LATEST_UPDATES.name)
+        catalogue = other_rows(catalogue, latest, ["bike_id"], skewed=True).unionByName(latest)
+    JOINED_LINES.add(change, priced_lines(entries, catalogue))
 
 
 def refresh_joined_lines(change: Change, updates: DataFrame) -> None:
     """Rebuild the saved lines whose bike has a newer version than the one they were joined to."""
-    newest_first = [Descending(name) for name in _VERSION]
-    latest = materialize(first_rows(known(updates, "bike_id"), newest_first, ["bike_id"]))
-    versions = latest.select("bike_id", F.struct(*_VERSION).alias("offered"))
-    affected = JOINED_LINES.take_out(change, latest.select(col("bike_id").alias("product_id")))
-
-    compared = left_join(affected, versions, BIKE_KEY, hot_keys_in=affected)
-    is_stale = col("offered") > F.struct(*_VERSION)
-    rebuilt = priced_lines(compared.where(is_stale).select(_ENTRY).distinct(), latest)
-    change.append(JOINED_LINES.name, rebuilt.unionByName(compared.where(~is_stale).drop("offered")))
+    newest = partial(first_rows, order_by=[Descending(name) for name in _VERSION], by=["bike_id"])
+    versions = LATEST_UPDATES.merge(change, known(updates, "bike_id"), newest)
+    newer = other_rows(versions.after, versions.before, ["update_id"])
+    products = newer.select(col("bike_id").alias("product_id"))
+    JOINED_LINES.rewrite(
+        change, products, lambda lines: priced_lines(lines.select(_ENTRY).distinct(), newer)
+    )
 
 
 def apply_in_batches(
@@ -112,16 +118,26 @@ def apply_in_batches(
 ) -> None:
     """Apply the entries that the store has not seen yet, in batches of rising ``row_id``.
 
-    The store's ``batches`` note lists the first and last ``row_id`` of every finished batch.
+    The store's ``batches`` note lists the first and last ``row_id`` of every finished batch. One
+    whose entries have changed since is applied again, so ``apply`` must ignore those that it knows.
     If there never was an entry, the tables are created empty.
     """
-    done = store.notes.get("batches", [])
-    pending = entries.where(col("row_id") > done[-1][1]) if done else entries
-    batches = max(batches, math.ceil(pending.count() / MAX_BATCH_ROWS))
-    for first, last in even_ranges(pending, "row_id", batches):
-        with scratch_scope(store.spark), store.change() as change:
-            apply(change, entries.where(col("row_id").between(first, last)))
-            change.notes["batches"] = [*store.notes.get("batches", []), [first, last]]
+    done = [tuple(bounds) for bounds in store.notes.get("batches", [])]
+    earlier, later = [], entries
+    if done:
+        earlier = even_ranges(entries.where(col("row_id") < min(done)[0]), "row_id", 1)
+        later = entries.where(col("row_id") > max(done)[1])
+    batches = max(batches, math.ceil(later.count() / MAX_BATCH_ROWS))
+    ranges = sorted(earlier + done + even_ranges(later, "row_id", batches))
+    marks = dict(zip(done, store.notes.get("marks", [])))
+    for previous, (first, last) in itertools.pairwise([None, *ranges]):
+        # A batch also answers for the unused ids between it and the batch before.
+        batch = entries.where(col("row_id").between(previous[1] + 1 if previous else first, last))
+        if (mark := _mark(batch)) != marks.get((first, last)):
+            marks[first, last] = mark
+            with scratch_scope(store.spark), store.change() as change:
+                apply(change, batch)
+                change.notes.update(batches=list(marks), marks=list(marks.values()))
     if not store.tables:
         with store.change() as change:
             apply(change, entries.limit(0))
@@ -158,9 +174,9 @@ def upsert_catalogue(
     store = TableStore(spark, output_dir, job="upsert_catalogue")
     updates = tables.read("bike_updates")
     if CATALOGUE.name not in store:
-        with store.change() as change:
+        with scratch_scope(spark), store.change() as change:
             store_catalogue(change, tables.bikes)
-    with store.change() as change:
+    with scratch_scope(spark), store.change() as change:
         merge_catalogue_updates(change, updates)
     return result(store.read(CATALOGUE.name), *SCHEMAS["bikes"], "status", "update_id")
 
@@ -168,19 +184,25 @@ def upsert_catalogue(
 def refresh_wide_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the joined order lines, then bring those of updated bikes up to date."""
+    """Save the order lines that are new, joined, then bring those of updated bikes up to date."""
     tables = InputTables(spark, data_dir)
     store = TableStore(spark, output_dir, job="refresh_wide_table")
     updates = tables.read("bike_updates")
-    if JOINED_LINES.name not in store:
-        with store.change() as change:
+    if (mark := _mark(tables.orderlines)) != store.notes.get("entries"):
+        with scratch_scope(spark), store.change() as change:
             store_joined_lines(change, tables.orderlines, tables.bikes)
-    with store.change() as change:
+            change.notes["entries"] = mark
+    with scratch_scope(spark), store.change() as change:
         refresh_joined_lines(change, updates)
     lines = store.read(JOINED_LINES.name).withColumn("refreshed", col("update_id").isNotNull())
     return result(lines, *_ENTRY, "price", "total_price", "model", *DESCRIPTION_PARTS, "refreshed")
 
 
+def _mark(entries: DataFrame) -> list[int | None]:
+    """A count and a checksum that change when the set of entries does."""
+    return list(entries.agg(F.count("*"), F.bit_xor(F.xxhash64("row_id"))).first())
+
+
 def _unversioned(bikes: DataFrame) -> DataFrame:
     """Give original catalogue rows a null version, which is older than any update's."""
     types = SCHEMAS["bike_updates"]

@@ -1,22 +1,30 @@
-"""Merging batches into a saved table by key, rewriting only the files that hold those keys.
+"""Merging batches into a saved table by key, reading and rewriting only the buckets of those keys.
 
-Rows that arrive together are stored together, so a batch of recent orders leaves old files alone.
+A table is partitioned by a hash of its leading key. Neighbouring ids hash together, so a batch of
+recent orders falls into few buckets. A bucket is always written whole, so files do not pile up.
+When the buckets have outgrown their size, the next merge deals the table into more.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from spokewise.functions.names import col, cols
-from spokewise.operators.joins import attach, matching_rows, other_rows
-from spokewise.operators.sizing import fits_broadcast
-from spokewise.storage.scratch import materialize, materialize_measured
+from spokewise.operators.joins import matching_rows, other_rows
+from spokewise.operators.sizing import estimated_bytes
+from spokewise.storage.scratch import materialize
 from spokewise.storage.store import Change
 
-_FILE = "_file_name"
+BUCKET_BYTES = 128 * 1024 * 1024
+# Ids that differ only in this many low bits share a bucket.
+NEIGHBOUR_BITS = 10
+
+# Its values read like '3-of-16', so the folder names tell how the table was dealt.
+_BUCKET = "key_bucket"
 
 
 class Merged(NamedTuple):
@@ -40,45 +48,61 @@ class KeyedTable:
     def merge(
         self, change: Change, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> Merged:
-        """Fold ``batch``, which is read twice, into the table. Creates the table if need be.
+        """Fold ``batch``, which is read several times, into the table. Creates it if need be.
 
         ``combine`` reduces any mix of stored and new rows to the rows to keep for their keys.
         Stored rows whose key is not in the batch never pass through it.
         """
-        if self.name not in change:
-            created = change.replace(self.name, combine(batch))
-            return Merged(created.limit(0), created)
-        before = self.take_out(change, batch)
-        together = before.unionByName(batch, allowMissingColumns=True)
-        return Merged(before, change.append(self.name, combine(together)))
-
-    def add_new(self, change: Change, batch: DataFrame) -> None:
-        """Append the rows whose key is not stored yet, so that a repeated batch adds nothing."""
-        if self.name in change:
-            seen = matching_rows(change.read(self.name), batch, self.key)
-            batch = other_rows(batch, seen, self.key)
-        change.append(self.name, batch)
-
-    def take_out(self, change: Change, keys: DataFrame) -> DataFrame:
-        """Remove the rows whose key occurs in ``keys``, and return them."""
-        stored = change.read(self.name).select("*", F.col("_metadata.file_name").alias(_FILE))
-        wanted = keys if fits_broadcast(keys) else self._possible_keys(stored, keys)
-        taken, found = materialize_measured(
-            matching_rows(stored, wanted, self.key, skewed=self.skewed), files=F.collect_set(_FILE)
-        )
-        if found["files"]:
-            touched = stored.where(F.col(_FILE).isin(found["files"])).drop(_FILE)
-            change.append(self.name, other_rows(touched, taken, self.key, skewed=self.skewed))
-            change.retire_files(self.name, set(found["files"]))
-        return taken.drop(_FILE)
 
-    def _possible_keys(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """The distinct keys that do not lie beyond the stored ones.
+        def with_batch(stored: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(batch, allowMissingColumns=True))
 
-        Where ids rise over time this leaves just the amendments, which are usually few enough to
-        broadcast, so that the stored table is searched without being shuffled.
-        """
+        return self.rewrite(change, batch, with_batch)
+
+    def add(self, change: Change, batch: DataFrame) -> None:
+        """Add all rows of ``batch``."""
+        self.merge(change, batch, lambda rows: rows)
+
+    def add_new(self, change: Change, batch: DataFrame) -> Merged:
+        """Add the rows whose key is not stored yet, so that a repeated batch adds nothing."""
+        return self.rewrite(
+            change, batch, lambda seen: seen.unionByName(other_rows(batch, seen, self.key))
+        )
+
+    def rewrite(
+        self, change: Change, keys: DataFrame, update: Callable[[DataFrame], DataFrame]
+    ) -> Merged:
+        """Replace the rows whose key occurs in ``keys`` by what ``update`` makes for those keys."""
+        stored = change.read(self.name) if self.name in change else keys.limit(0)
+        labels = change.partitions(self.name, _BUCKET)
+        buckets = int(labels[0].rpartition("-")[2]) if labels else 0
+        touched = None
+        if estimated_bytes(stored) < 2 * buckets * BUCKET_BYTES:
+            wanted = keys.select(self._bucket(keys, buckets)).distinct()
+            touched = [label for (label,) in wanted.collect()]
+            stored = change.read_partitions(self.name, _BUCKET, touched)
+            if not touched:
+                return Merged(stored, stored)
+
+        before = stored
+        if estimated_bytes(stored) > 1:
+            before = materialize(matching_rows(stored, keys, self.key, skewed=self.skewed))
+        after = update(before)
+        if self.name in change:
+            after = after.select(cols(stored.columns)).to(stored.schema)
+        rows = after = materialize(after)
+        if before is not stored:
+            rows = after.unionByName(other_rows(stored, before, self.key, skewed=self.skewed))
+        if touched is None:
+            size = estimated_bytes(stored) + estimated_bytes(after)
+            buckets = 1 << (size // BUCKET_BYTES).bit_length()
+        dealt = rows.withColumn(_BUCKET, self._bucket(rows, buckets)).hint("rebalance", _BUCKET)
+        change.replace_partitions(self.name, dealt, _BUCKET, touched)
+        return Merged(before, after)
+
+    def _bucket(self, rows: DataFrame, buckets: int) -> Column:
         leading = col(self.key[0])
-        compared = attach(keys.select(cols(self.key)), stored.agg(F.max(leading).alias("_highest")))
-        possible = compared.where(leading.isNull() | (leading <= col("_highest")))
-        return materialize(possible.drop("_highest").distinct())
+        if isinstance(rows.schema[self.key[0]].dataType, IntegralType):
+            leading = F.shiftright(leading.cast("long"), NEIGHBOUR_BITS)
+        number = F.pmod(F.xxhash64(leading), buckets)
+        return F.concat(number.cast("string"), F.lit(f"-of-{buckets}"))

@@ -4,7 +4,7 @@ They outlive any executor, and are removed when their scope or else the applicat
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
@@ -22,7 +22,7 @@ _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once, write it to scratch space and return the written table.
 
     Use it for a result that is read several times or built in a loop. Unlike a cached plan, the
@@ -30,7 +30,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = _current_folder(spark).new_folder("table-")
-    df.write.parquet(folder.uri)
+    df.write.partitionBy(*partition_by).parquet(folder.uri)
     stored = spark.read.schema(df.schema).parquet(folder.uri)
     _table_folders[stored] = folder
     return stored

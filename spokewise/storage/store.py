@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterator, Mapping, Sequence, Set
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from posixpath import basename, dirname
 from typing import Any, TypedDict
@@ -23,7 +23,6 @@ from spokewise.storage.paths import OwnFolder, SharedPath
 from spokewise.storage.scratch import scratch_dir
 
 _MANIFESTS = "_manifests"
-_DATA_FILE = ".parquet"
 _ROUTE = "to_table"
 _WRITE = "write"
 # Folder names of the form name=value read as columns, so no table can have these of its own.
@@ -51,9 +50,23 @@ class _Tables:
         return self._load(self._table(name))
 
     def paths(self, name: str) -> list[str]:
-        """The plain Parquet folders and files that hold the table, for other tools to read."""
+        """The plain Parquet folders that hold the table, for other tools to read."""
         return [(self.root / path).uri for path in self._table(name)["paths"]]
 
+    def partitions(self, name: str, column: str) -> list[str]:
+        """The values of ``column`` for which the table, if it exists, lists a folder."""
+        folders = map(basename, self.tables[name]["paths"] if name in self else [])
+        return [folder.partition("=")[2] for folder in folders if folder.startswith(f"{column}=")]
+
+    def read_partitions(self, name: str, column: str, values: Collection[str]) -> DataFrame:
+        """The rows of those partitions. The table's other folders are not even listed."""
+        paths = self._partition_paths(name, column, values)
+        return self._load({"schema": self._table(name)["schema"], "paths": paths})
+
+    def _partition_paths(self, name: str, column: str, values: Collection[str]) -> list[str]:
+        wanted = {f"{column}={value}" for value in values}
+        return [path for path in self._table(name)["paths"] if basename(path) in wanted]
+
     def _table(self, name: str) -> _Table:
         if name not in self.tables:
             raise KeyError(f"no table {name!r} is saved in {self.root.uri}")
@@ -123,7 +136,7 @@ class TableStore(_Tables):
             manifest = json.dumps({"version": version, "notes": notes, "tables": tables})
             (self.root / _MANIFESTS / f"{version:012d}.json").publish_text(manifest)
             # The version before stays readable for queries that are still running on it.
-            in_use = _writes(tables) | _writes(self.tables)
+            in_use = _folders(tables) | _folders(self.tables)
             self._version, self.notes, self.tables = version, notes, tables
             self._own_folders |= change.folders
             for path in self._own_folders.keys() - in_use:
@@ -156,14 +169,20 @@ class Change(_Tables):
         self._point(name, schema, [*self.tables[name]["paths"], path])
         return self._load({"schema": schema.jsonValue(), "paths": [path]})
 
-    def retire_files(self, name: str, file_names: Set[str]) -> None:
-        """Take files out of an unpartitioned table. Its other files stay as they are."""
-        table, paths = self._table(name), []
-        for path in table["paths"]:
-            files = [path] if path.endswith(_DATA_FILE) else self._children(path)
-            kept = [file for file in files if basename(file) not in file_names]
-            paths += [path] if kept == files else kept
-        self._point(name, StructType.fromJson(table["schema"]), paths)
+    def replace_partitions(
+        self, name: str, df: DataFrame, column: str, values: Collection[str] | None = None
+    ) -> None:
+        """Put ``df`` in place of the partitions with these values of ``column``, or of all.
+
+        The column only names folders, and is not part of the table.
+        """
+        kept = []
+        if values is not None:
+            replaced = set(self._partition_paths(name, column, values))
+            kept = [path for path in self._table(name)["paths"] if path not in replaced]
+        written = self._children(self._write(name, df, [column]))
+        self.folders |= {path: OwnFolder(self.spark, (self.root / path).uri) for path in written}
+        self._point(name, df.drop(column).schema, kept + written)
 
     def split(
         self, label: str, df: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
@@ -190,6 +209,7 @@ class Change(_Tables):
         return path
 
 
-def _writes(tables: Mapping[str, _Table]) -> set[str]:
-    """The ``label/write`` folders that the tables use, in whole or in part."""
-    return {"/".join(path.split("/")[:2]) for table in tables.values() for path in table["paths"]}
+def _folders(tables: Mapping[str, _Table]) -> set[str]:
+    """The folders that the tables use, and the ``label/write`` folders that those lie in."""
+    paths = {path for table in tables.values() for path in table["paths"]}
+    return paths | {"/".join(path.split("/")[:2]) for path in paths}

@@ -114,3 +114,19 @@ def test_updates_without_an_id_are_set_aside_once(spark, data_dirs, output):
     for _ in range(2):
         upkeep.upsert_catalogue(spark, data_dirs["messy"], output)
     assert_rows(TableStore(spark, output).read("keyless_updates"), messy()["bike_updates"][-1:])
+
+
+@pytest.mark.parametrize(
+    "name", ["upsert_orderlines", "incremental_monthly_sales", "refresh_wide_table"]
+)
+def test_a_rerun_takes_in_new_entries_whatever_their_row_id(spark, tmp_path, output, name):
+    tables, job = messy(), getattr(upkeep, name)
+    early = tables | {"orderlines": sorted(tables["orderlines"])[5:-5:2]}
+    job(spark, write_tables(tmp_path / "early", **early), output)
+    folder = write_tables(tmp_path / "all", **tables)
+    assert_matches_sql(job(spark, folder, output), getattr(upkeep_sql, name.upper()), folder)
+
+    saved = TableStore(spark, output).tables
+    job(spark, folder, output)
+    again = TableStore(spark, output).tables
+    assert all(again[table] == saved[table] for table in saved.keys() - {"latest_updates"})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.aggregates import add_up
 from spokewise.session import concurrently
-from spokewise.storage import scratch
+from spokewise.storage import merge, scratch
 from spokewise.storage.merge import KeyedTable
 from spokewise.storage.store import TableStore
 from tests.support.compare import assert_rows
@@ -76,17 +76,38 @@ def test_a_split_gives_an_empty_table_where_no_row_goes(spark, reopen):
     assert reopen().read("b").columns == ["n"] and reopen().read("b").isEmpty()
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, reopen, any_size):
-    table, add = KeyedTable("sums", ["n"]), partial(add_up, by=["n"])
-    original = reopen().save("sums", spark.range(0, 300, 1, 5).selectExpr("id AS n", "1L AS value"))
-    with reopen().change() as change:
-        merged = table.merge(change, numbered(spark, [10, 20]), add)
+def ones(spark, start, stop):
+    return spark.range(start, stop).selectExpr("id AS n", "1L AS value")
+
+
+def test_a_merge_reads_and_rewrites_only_the_buckets_of_its_keys(spark, monkeypatch, any_size):
+    monkeypatch.setattr(merge, "BUCKET_BYTES", 40_000)
+    store, table, add = TableStore(spark), KeyedTable("sums", ["n"]), partial(add_up, by=["n"])
+    with store.change() as change:
+        table.add(change, ones(spark, 0, 50_000))
+    original = set(store.paths("sums"))
+    with mock.patch.object(merge, "matching_rows", wraps=merge.matching_rows) as search:
+        with store.change() as change:
+            merged = table.merge(change, numbered(spark, [10, 20]), add)
     assert_rows(merged.before, [(0, 1), (1, 1)])
     assert_rows(merged.after, [(0, 11), (1, 21)])
-    assert_rows(reopen().read("sums"), list(enumerate([11, 21] + [1] * 298)))
-
-    (retired,) = set(original.inputFiles()) - set(reopen().read("sums").inputFiles())
-    assert [Path(path).name for path in reopen().unused_paths()] == [Path(retired).name]
+    assert_rows(store.read("sums"), list(enumerate([11, 21] + [1] * 49_998)))
+
+    (retired,) = original - set(store.paths("sums"))
+    searched = {Path(file).parent.name for file in search.call_args.args[0].inputFiles()}
+    assert searched == {Path(retired).name} and len(original) >= 4
+
+
+def test_files_follow_the_size_of_a_table_and_not_the_number_of_batches(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(merge, "BUCKET_BYTES", 20_000)
+    store, table = TableStore(spark, str(tmp_path)), KeyedTable("ones", ["n"])
+    for batch in range(30):
+        with store.change() as change:
+            table.add(change, ones(spark, 1000 * batch, 1000 * batch + 1000))
+    assert_rows(store.read("ones"), [(n, 1) for n in range(30_000)])
+    assert 2 <= len(store.paths("ones")) <= len(list(tmp_path.rglob("*.parquet"))) <= 12
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
