@@ -6,7 +6,7 @@ together with its effects, so it is applied only if it had not been.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,21 +61,25 @@ def catch_up(source: DataFrame, store: TableStore, apply: ApplyBatch) -> None:
 def table_stream(tables: InputTables, name: str, store: TableStore) -> DataFrame:
     """An input table as a stream of several batches, with the table's declared columns.
 
-    A table that is a folder is watched for new files. A table that is one file cannot grow or be
-    streamed, so it is cut into several files in the store, once, and those are streamed.
+    A table that is a folder, even an empty one, is watched for new files. A table that is one file
+    cannot grow or be streamed, so it is cut into several files in the store, once, to stream those.
     """
-    stored = tables.spark.read.parquet(tables.path(name))
-    table, folder = conform(stored, name), tables.path(name)
-    if table.inputFiles()[0].endswith(f"/{name}.parquet"):
+    folder, reader = tables.path(name), tables.spark.read
+    files = tables.spark.read.schema(_as_schema(SCHEMAS[name])).parquet(folder).inputFiles()
+    stored = (reader if files else reader.schema(_as_schema(SCHEMAS[name]))).parquet(folder)
+    table = conform(stored, name)
+    if files and files[0].endswith(f"/{name}.parquet"):
         if _ARRIVALS not in store:
             store.save(_ARRIVALS, _in_deliveries(table), ["delivery"])
         stored, (folder,) = store.read(_ARRIVALS), store.paths(_ARRIVALS)
 
     files_per_batch = _files_per_batch(len(stored.inputFiles()))
-    columns = dict(stored.dtypes) | SCHEMAS[name]
-    declared = ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
-    reader = tables.spark.readStream.schema(declared)
-    return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), name)
+    watcher = tables.spark.readStream.schema(_as_schema(dict(stored.dtypes) | SCHEMAS[name]))
+    return conform(watcher.option("maxFilesPerTrigger", files_per_batch).parquet(folder), name)
+
+
+def _as_schema(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
 
 
 def _files_per_batch(files: int) -> int:

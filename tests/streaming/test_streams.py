@@ -47,6 +47,16 @@ def test_files_added_to_a_table_folder_are_picked_up_newest_entries_first(spark,
         assert_matches_sql(totals, sales_sql.STREAM_ORDER_VALUE, str(folder))
 
 
+def test_a_stream_starts_on_an_empty_folder(spark, tmp_path):
+    tables, folder, output = messy(), tmp_path / "input", str(tmp_path / "output")
+    write_table(folder / "bikes.parquet", "bikes", tables["bikes"])
+    (folder / "orderlines.parquet").mkdir()
+    assert sales.stream_monthly_sales(spark, str(folder), output).isEmpty()
+    write_table(folder / "orderlines.parquet" / "0.parquet", "orderlines", tables["orderlines"])
+    months = sales.stream_monthly_sales(spark, str(folder), output)
+    assert_matches_sql(months, sales_sql.STREAM_MONTHLY_SALES, str(folder))
+
+
 def test_a_running_stream_publishes_each_delivery(spark, tmp_path):
     rows, tables, store = messy(), InputTables(spark, str(tmp_path)), TableStore(spark)
     write_table(tmp_path / "bikes.parquet", "bikes", rows["bikes"])
