@@ -1,62 +1,53 @@
 """Guessing a bike's category from the words of its name and its price band, by naive Bayes.
 
-The model is a table with one row per clue, so the vocabulary can be as large as the catalogue.
+The model is a table with a row per clue and label that were seen together, so there may be any
+number of either.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import col
 from spokewise.models.words import name_words
-from spokewise.operators.joins import left_join
-from spokewise.operators.windows import with_group_values
-from spokewise.storage.scratch import materialize
+from spokewise.operators.joins import attach, left_join
+from spokewise.operators.windows import share_of_group
+from spokewise.storage.scratch import materialize, materialize_measured
 
-# A label with a smaller share of the examples is taken for a typing slip and is never predicted.
-MIN_LABEL_SHARE = 0.005
 # Each clue starts out as if seen this many times, spread over the labels like all examples are.
 SMOOTHING = 0.2
 PRICE_BANDS_PER_DOUBLING = 3
 
 # Evidence is added up in whole millionths, so that the order of the rows cannot tip a decision.
 _UNIT = 1e6
+_INPUT = ["model", "price"]
 
 
 def predict_categories(training: DataFrame, label: str, bikes: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to ``bikes``; it is null only if there are no training rows."""
-    priors = _label_shares(training, label)
-    if not priors:
-        return bikes.withColumn("predicted_category", F.lit(None).cast("string"))
-
-    evidence = [
-        (F.log1p(F.count_if(col(label) == name) / (SMOOTHING * share)) * _UNIT).cast("long")
-        for name, share in priors.items()
-    ]
-    model = _clues(training).groupBy("clue").agg(F.array(*evidence).alias("evidence"))
-
-    clues = _clues(bikes.select("model", "price").distinct())
-    scores = [
-        F.coalesce(F.sum(col("evidence")[index]), F.lit(0)) + round(math.log(share) * _UNIT)
-        for index, share in enumerate(priors.values())
-    ]
-    winner = F.array_position("scores", F.array_max("scores")).cast("int")
-    guesses = (
-        left_join(clues, materialize(model), ["clue"], hot_keys_in=clues)
-        .groupBy("model", "price")
-        .agg(F.array(*scores).alias("scores"))
-        .withColumn("predicted_category", F.element_at(F.lit(list(priors)), winner))
+    examples = training.select(*_INPUT, col(label).alias("label"))
+    prior = (F.log("share") * _UNIT).cast("long").alias("prior")
+    priors, commonest = materialize_measured(
+        share_of_group(examples.groupBy("label").count(), "count").select("label", "share", prior),
+        label=F.min(F.struct(-col("prior"), "label"))["label"],
+        prior=F.max("prior"),
     )
-    return left_join(bikes, guesses.drop("scores"), ["model", "price"], hot_keys_in=bikes)
-
-
-def _label_shares(training: DataFrame, label: str) -> dict[str, float]:
-    """The share of each label that is common enough, or else of the commonest; largest first."""
-    counts = with_group_values(training.groupBy(col(label)).count(), {"examples": F.sum("count")})
-    commonest = counts.orderBy(F.desc("count"), col(label)).take(round(1 / MIN_LABEL_SHARE))
-    shares = [(row[label], row["count"] / row["examples"]) for row in commonest]
-    return dict([item for item in shares if item[1] >= MIN_LABEL_SHARE] or shares[:1])
+    seen = attach(_clues(examples).groupBy("clue", "label").count(), priors, ["label"])
+    evidence = (F.log1p(col("count") / (SMOOTHING * col("share"))) * _UNIT).cast("long")
+    model = materialize(seen.select("clue", "label", "prior", evidence.alias("evidence")))
+
+    clues = _clues(bikes.select(_INPUT).distinct())
+    scores = (
+        left_join(clues, model, ["clue"], hot_keys_in=clues, right_repeats=True)
+        .groupBy(*_INPUT, "label", "prior")
+        .agg((F.sum("evidence") + col("prior")).alias("score"))
+    )
+    # Of the labels without any evidence, only the commonest can win.
+    contenders = scores.where(col("score") > commonest["prior"])
+    best = F.min(F.struct(-col("score"), -col("prior"), "label"))["label"]
+    guesses = contenders.groupBy(_INPUT).agg(best.alias("predicted_category"))
+    guess = F.coalesce("predicted_category", F.lit(commonest["label"]))
+    guessed = left_join(bikes, guesses, _INPUT, hot_keys_in=bikes)
+    return guessed.withColumn("predicted_category", guess)
 
 
 def _clues(bikes: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """k-means over sparse vectors, as joins and aggregations.
 
-Many starts are tried on a sample of fixed size, and only the best is refined on all the vectors,
-which then takes a few passes. Unlike MLlib's k-means, the outcome does not depend on how the input
-is partitioned, and the means stay a table, so the number of features is not limited either.
+All vectors are first condensed, block by block, into a few weighted stand-ins, which are spread so
+that even a small, distant group has its own. Many starts are tried on those side by side, and the
+best is refined on all the vectors, which then takes a few passes. Unlike MLlib's k-means, the
+outcome does not depend on how the input is partitioned, and the number of features is not limited.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +18,9 @@ from spokewise.functions.aggregates import missing, total
 from spokewise.functions.names import col
 from spokewise.models.vectors import dot_products
 from spokewise.operators.joins import left_join
-from spokewise.storage.scratch import materialize, materialize_measured
+from spokewise.storage.scratch import materialize, materialize_measured, release, replace
 
-SAMPLE_SIZE = 1024
+SUMMARY_SIZE = 1024
 STARTS = 20
 # Refining stops when no more than this share of the vectors would change cluster.
 SETTLED_SHARE = 0.005
@@ -34,7 +36,7 @@ class Clusters(NamedTuple):
     means: DataFrame
 
 
-def k_means(vectors: DataFrame, k: int, *, sample_size: int = SAMPLE_SIZE) -> Clusters:
+def k_means(vectors: DataFrame, k: int, *, summary_size: int = SUMMARY_SIZE) -> Clusters:
     """Put share vectors into clusters 1 to ``k``; fewer only if there are fewer distinct vectors.
 
     A member's distance is to the exact mean of its own cluster. Equal vectors stay together.
@@ -50,17 +52,10 @@ def k_means(vectors: DataFrame, k: int, *, sample_size: int = SAMPLE_SIZE) -> Cl
         copies=total(col("copies")),
     )
     k = max(1, min(k, sizes["distinct"]))
-    # A sampled point stands for at least this many vectors.
-    least_weight = sizes["copies"] / sample_size if sizes["distinct"] > sample_size else 1
-    sample = points.orderBy(F.abs(F.xxhash64("id") / col("copies")), "id").limit(sample_size)
-
-    def choose_start(block: pa.Table) -> pa.Table:
-        return _best_start(block, k, least_weight)
-
-    assignment = materialize(sample.groupBy().applyInArrow(choose_start, "id long, cluster long"))
+    assignment = last_pass = _best_start(_summary(points, sizes["distinct"], summary_size, k), k)
 
     while True:
-        means, norms = _cluster_means(points, assignment, k)
+        sums, means, norms = _cluster_means(points, assignment, k)
         measured, outcome = materialize_measured(
             _measure(points, assignment, means, norms),
             unplaced=missing(col("cluster")),
@@ -71,7 +66,8 @@ def k_means(vectors: DataFrame, k: int, *, sample_size: int = SAMPLE_SIZE) -> Cl
         is_settled = outcome["moving"] <= SETTLED_SHARE * sizes["copies"]
         if is_settled and not outcome["unplaced"] and not unused:
             break
-        assignment = _next_assignment(measured, unused)
+        release(last_pass, sums)
+        assignment, last_pass = _next_assignment(measured, unused), measured
 
     placed = left_join(points.select("signature", "id"), measured, ["id"]).drop("id")
     members = left_join(vectors, placed, ["signature"], hot_keys_in=vectors).select(
@@ -89,8 +85,8 @@ def _entries(points: DataFrame, *kept: str) -> DataFrame:
 
 def _cluster_means(
     points: DataFrame, assignment: DataFrame, k: int
-) -> tuple[DataFrame, list[float]]:
-    """Every feature's mean in each cluster as an array, and the squared length of each mean."""
+) -> tuple[DataFrame, DataFrame, list[float]]:
+    """The stored sums, each feature's array of cluster means, and the means' squared norms."""
     entries = _entries(points.join(assignment, "id"), "cluster", "copies")
     mass = col("weight") * col("copies")
     sums = entries.groupBy("feature").agg(
@@ -105,7 +101,7 @@ def _cluster_means(
     sizes = [totals[f"size_{i}"] or 1.0 for i in range(k)]
     means = F.array(*[col(f"sum_{i}") / size for i, size in enumerate(sizes)]).alias("means")
     norms = [(totals[f"square_{i}"] or 0.0) / size**2 for i, size in enumerate(sizes)]
-    return sums.select("feature", means), norms
+    return sums, sums.select("feature", means), norms
 
 
 def _measure(
@@ -147,32 +143,62 @@ def _next_assignment(measured: DataFrame, unused: list[int]) -> DataFrame:
     return measured.select("id", cluster.alias("cluster"))
 
 
-def _best_start(sample: pa.Table, k: int, least_weight: float) -> pa.Table:
-    """The clusters of the sample in the best of several converged k-means++ runs."""
-    sample = sample.sort_by("id")
-    gram = dot_products(sample, sample)
-    weights = np.maximum(sample["copies"].to_numpy(), least_weight)
-    random = np.random.default_rng(0)
-    starts = [_spread_seeds(gram, weights, k, random) for _ in range(STARTS)]
-    runs = [_converge(gram, weights, start) for start in starts]
-    _, clusters = min(runs, key=lambda run: run[0])
-    return pa.table({"id": sample["id"], "cluster": clusters})
+def _summary(points: DataFrame, count: int, size: int, k: int) -> DataFrame:
+    """About ``size`` of the points, each with the ``copies`` of all points that it stands for."""
+    size = max(size, 4 * k)
+
+    def condense(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id").drop_columns("block")
+        weights, random = block["copies"].to_numpy(), np.random.default_rng(0)
+        wanted = min(size // 4, block.num_rows)
+        seeds, nearest = _spread_seeds(dot_products(block, block), weights, wanted, random)
+        copies = pa.array(np.bincount(nearest, weights), pa.int64())
+        return block.drop_columns("copies").take(seeds).append_column("copies", copies)
+
+    points = points.drop("signature")
+    while count > size:
+        blocks = max(4, math.ceil(count / (2 * size)))
+        dealt = points.withColumn("block", F.pmod(F.xxhash64("id", F.lit(blocks)), blocks))
+        points = materialize(dealt.groupBy("block").applyInArrow(condense, points.schema))
+        count = blocks * (size // 4)
+    return points
+
+
+def _best_start(summary: DataFrame, k: int) -> DataFrame:
+    """The clusters of the summary in the best of several converged k-means++ runs."""
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        gram, weights = dot_products(block, block), block["copies"].to_numpy()
+        random = np.random.default_rng(block["start"][0].as_py())
+        error, clusters = _converge(gram, weights, _spread_seeds(gram, weights, k, random)[1])
+        outcome = {"cluster": clusters, "error": np.full(block.num_rows, error)}
+        return pa.table({"start": block["start"], "id": block["id"], **outcome})
+
+    starts = summary.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS))))
+    schema = "start int, id long, cluster long, error double"
+    runs, best = materialize_measured(
+        starts.groupBy("start").applyInArrow(run, schema),
+        start=F.min(F.struct("error", "start"))["start"],
+    )
+    return replace(runs, runs.where(col("start") == best["start"]).select("id", "cluster"))
 
 
 def _spread_seeds(
     gram: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Each point's nearest of ``k`` seeds, drawn with odds by squared distance to those before."""
-    norms, squares, seeds = gram.diagonal(), [], []
+) -> tuple[list[int], np.ndarray]:
+    """``k`` seeds, drawn with odds by squared distance to earlier ones, and each point's own."""
+    norms, squares, seeds, least = gram.diagonal(), [], [], np.inf
     odds = weights.astype(float)
     for _ in range(k):
         seeds.append(random.choice(len(odds), p=odds / odds.sum()))
         squares.append(norms + norms[seeds[-1]] - 2 * gram[seeds[-1]])
-        odds = weights * np.maximum(np.min(squares, axis=0), _NOISE)
+        least = np.minimum(least, squares[-1])
+        odds = weights * np.maximum(least, _NOISE)
         odds[seeds] = 0
     clusters = np.argmin(squares, axis=0)
     clusters[seeds] = range(k)
-    return clusters
+    return seeds, clusters
 
 
 def _converge(

@@ -16,15 +16,24 @@ from spokewise.operators.windows import with_group_values
 # With less history than this, a trend could not be told from the seasons.
 MIN_MONTHS_FOR_TREND = 24
 # For the trend, a month counts as at most this multiple of the median of the year around it.
-SPIKE_LIMIT = 3
+SPIKE_LIMIT = 3.0
 # A month this far back counts half as much toward a group's share as the latest one.
 SHARE_HALF_LIFE_MONTHS = 24
 
 
-def seasonal_forecast(history: DataFrame, group: str, start: Column, months: int) -> DataFrame:
+def seasonal_forecast(
+    history: DataFrame,
+    group: str,
+    start: Column,
+    months: int,
+    trend_months: int = MIN_MONTHS_FOR_TREND,
+    spike_limit: float = SPIKE_LIMIT,
+) -> DataFrame:
     """A finite ``forecast`` for every group and each ``year_month`` from the constant ``start``.
 
-    ``history`` has one row per group and earlier ``year_month``, with its ``sales``.
+    ``history`` has one row per group and earlier ``year_month``, with its ``sales``. The trend is
+    flat unless there are ``trend_months`` of it, and sees a month as at most ``spike_limit`` times
+    the median of the year around it.
     """
     age = month_index(start) - month_index(col("year_month"))
     past = history.withColumns({"age": age, "recency": F.pow(0.5, age / SHARE_HALF_LIFE_MONTHS)})
@@ -35,7 +44,7 @@ def seasonal_forecast(history: DataFrame, group: str, start: Column, months: int
     trend = col("level") + col("growth") * col("ahead")
     forecast = finite(trend * season * F.try_divide("recent", "market_recent"))
     return (
-        attach(recent, _market(past))
+        attach(recent, _market(past, trend_months, spike_limit))
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .select(
             col(group),
@@ -45,7 +54,7 @@ def seasonal_forecast(history: DataFrame, group: str, start: Column, months: int
     )
 
 
-def _market(past: DataFrame) -> DataFrame:
+def _market(past: DataFrame, trend_months: int, spike_limit: float) -> DataFrame:
     """One row: the trend's ``level`` at the start, its monthly ``growth``, and the ``seasons``.
 
     A season is the median ratio of that month's sales to the trend, so one bulk order is no season.
@@ -54,7 +63,7 @@ def _market(past: DataFrame) -> DataFrame:
     months = (
         past.groupBy("year_month", "age", "recency")
         .agg(F.sum("sales").cast("double").alias("sales"))
-        .withColumn("tamed", F.least("sales", usual * SPIKE_LIMIT))
+        .withColumn("tamed", F.least("sales", usual * spike_limit))
     )
     fit = {
         "decline": F.regr_slope("tamed", "age"),
@@ -63,7 +72,7 @@ def _market(past: DataFrame) -> DataFrame:
         "months": F.count("*"),
         "market_recent": F.sum(col("sales") * col("recency")),
     }
-    growth = F.when(col("months") >= MIN_MONTHS_FOR_TREND, -col("decline")).otherwise(0.0)
+    growth = F.when(col("months") >= max(trend_months, 2), -col("decline")).otherwise(0.0)
     line = {"growth": growth, "level": col("mean_sales") + growth * col("mean_age")}
     trend = col("level") - col("growth") * col("age")
     shared = [*line, "market_recent"]

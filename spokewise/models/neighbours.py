@@ -2,9 +2,9 @@
 
 The vectors are split around pivots, and crowded cells are split again, until every cell fits in a
 task. Each vector first searches its own cell. That tells it how far away a better neighbour could
-be, and it then visits only the cells whose border lies within that distance. No cell that matters
-is ever left out, so the result is exact up to the stated tolerance. The denser the data, the more
-vectors find good enough neighbours at home and visit nothing.
+be, and of the cells whose border lies within that distance, it then visits the nearest few. So the
+work per vector is bounded, but for the depth of the tree. The denser the data, the more vectors
+find good enough neighbours at home and visit nothing.
 """
 
 from collections.abc import Callable
@@ -22,10 +22,11 @@ from spokewise.operators.columns import derive_columns
 from spokewise.operators.joins import left_join, matching_rows, other_rows
 from spokewise.operators.ordering import Descending
 from spokewise.operators.windows import top_rows
-from spokewise.storage.scratch import materialize, materialize_measured
+from spokewise.storage.scratch import materialize, materialize_measured, replace
 
 TOLERANCE = 0.01
-CELL_SIZE = 4096
+CELL_SIZE = 256
+PROBES = 16
 MAX_PIVOTS = 64
 
 _QUERIES_PER_BLOCK = 1024
@@ -44,11 +45,17 @@ class _Tree(NamedTuple):
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, *, tolerance: float = TOLERANCE, cell_size: int = CELL_SIZE
+    vectors: DataFrame,
+    k: int,
+    *,
+    tolerance: float = TOLERANCE,
+    cell_size: int = CELL_SIZE,
+    probes: int | None = PROBES,
 ) -> DataFrame:
     """The ``k`` most similar other vectors of each, as (id, rank, neighbour_id, similarity).
 
-    At every rank, the similarity is at most ``tolerance`` below that of a complete search.
+    A vector searches its own cell and the ``probes`` nearest. With None it searches all that could
+    matter, so that at every rank the similarity is at most ``tolerance`` below a complete search's.
     """
     length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w))
     # Of equal vectors, k + 1 can stand in for all: no answer needs more of them.
@@ -60,7 +67,8 @@ def nearest_neighbours(
             cell=F.lit(""),
         )
     )
-    found = _search(_build_tree(stand_ins.select(_POINT), cell_size), k, tolerance)
+    tree = _build_tree(stand_ins.select(_POINT), cell_size)
+    found = _search(tree, k, tolerance, probes and max(probes, k + 1))
     ranked = top_rows(found, k, [Descending("similarity"), "neighbour_id"], ["id"], into="rank")
 
     twins = stand_ins.where(col("copy") <= k).select("signature", "copy", "id")
@@ -80,17 +88,17 @@ def _build_tree(root: DataFrame, cell_size: int) -> _Tree:
         )
         if not facts["cells"]:
             return _Tree(root, reduce(DataFrame.unionByName, placed, points), pivots)
-        placed.append(other_rows(points, crowded, ["cell"]))
+        placed.append(materialize(other_rows(points, crowded, ["cell"])))
         draw = F.xxhash64("id", F.lit(len(pivots)))
         drawn = points.join(crowded, "cell").withColumn("draw", draw)
         # Aim at a quarter of the limit, because the parts come out uneven.
         is_wanted = col("position") <= F.ceil(4 * col("count") / cell_size)
         pivots.append(materialize(top_rows(drawn, MAX_PIVOTS, ["draw"], ["cell"]).where(is_wanted)))
         split = _in_blocks(drawn, pivots[-1], _nearest_pivot, f"{_VECTOR}, cell string")
-        points = materialize(split)
+        points = materialize(split) if points is root else replace(points, split)
 
 
-def _search(tree: _Tree, k: int, tolerance: float) -> DataFrame:
+def _search(tree: _Tree, k: int, tolerance: float, probes: int | None) -> DataFrame:
     """Candidates for every point: the best ``k`` of its own cell, and of each that it visits."""
     compare, matches = partial(_best_in_cell, k), "id long, neighbour_id long, similarity double"
     residents = tree.points.withColumn("bar", F.lit(_NO_BAR))
@@ -98,14 +106,17 @@ def _search(tree: _Tree, k: int, tolerance: float) -> DataFrame:
     if not tree.pivots:
         return at_home
     at_home = materialize(at_home)
-    visits = _visits(tree, at_home, k, tolerance)
+    visits = _visits(tree, at_home, k, tolerance, probes)
     return at_home.union(_in_blocks(visits, tree.points, compare, matches))
 
 
-def _visits(tree: _Tree, at_home: DataFrame, k: int, tolerance: float) -> DataFrame:
-    """Each point once for every other cell that could hold a clearly better neighbour.
+def _visits(
+    tree: _Tree, at_home: DataFrame, k: int, tolerance: float, probes: int | None
+) -> DataFrame:
+    """Each point once for each of the nearest other cells that may hold a better neighbour.
 
-    Its ``bar`` is the similarity of its k-th best neighbour at home.
+    Its ``bar`` is the similarity of its k-th best neighbour at home, and ``gap`` is the least
+    distance at which the cell can lie.
     """
     bars = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.min("similarity")).alias("bar"))
     homes = tree.points.select("id", col("cell").alias("home"))
@@ -115,11 +126,16 @@ def _visits(tree: _Tree, at_home: DataFrame, k: int, tolerance: float) -> DataFr
         .where(col("bar") + tolerance < 1)
         .withColumn("radius", F.sqrt(2 - 2 * (col("bar") + tolerance)))
     )
-    schema, steps = f"{_VECTOR}, home string, bar double, radius double, cell string", []
+    schema = f"{_VECTOR}, home string, bar double, radius double, gap double, cell string"
+    advance = partial(_pivots_in_reach, probes)
+    travellers = materialize(travellers.withColumn("gap", F.lit(0.0)))
     for pivots in tree.pivots:
-        travellers = materialize(_in_blocks(travellers, pivots, _pivots_in_reach, schema))
-        steps.append(travellers)
-    return reduce(DataFrame.union, steps).where("cell != home")
+        arrived = other_rows(travellers, pivots, ["cell"])
+        onward = _in_blocks(travellers, pivots, advance, schema).unionByName(arrived)
+        if probes:
+            onward = top_rows(onward, probes, ["gap", "cell"], ["id"]).drop("position")
+        travellers = replace(travellers, onward)
+    return travellers.where("cell != home")
 
 
 def _in_blocks(
@@ -148,14 +164,18 @@ def _nearest_pivot(points: pa.Table, pivots: pa.Table) -> pa.Table:
     return _descend(points.select(["id", "features", "weights"]), pivots, nearest)
 
 
-def _pivots_in_reach(travellers: pa.Table, pivots: pa.Table) -> pa.Table:
+def _pivots_in_reach(probes: int | None, travellers: pa.Table, pivots: pa.Table) -> pa.Table:
     """A pivot's cell lies beyond the plane halfway between it and the traveller's nearest pivot."""
     closeness = dot_products(travellers, pivots)
     separations = np.sqrt(np.maximum(2 - 2 * dot_products(pivots, pivots), 0))
     shortfall = closeness.max(axis=1, keepdims=True) - closeness
-    reach = travellers["radius"].to_numpy()[:, None] * separations[closeness.argmax(axis=1)]
-    rows, chosen = np.nonzero(shortfall <= reach + 2 * _NOISE)
-    return _descend(travellers.drop_columns(["cell", "block"]).take(rows), pivots, chosen)
+    gaps = (shortfall - 2 * _NOISE) / np.maximum(separations[closeness.argmax(axis=1)], _NOISE)
+    gaps = np.maximum(gaps, travellers["gap"].to_numpy()[:, None])
+    nearest = np.argsort(gaps, axis=1, kind="stable")[:, :probes]
+    in_reach = np.take_along_axis(gaps, nearest, 1) <= travellers["radius"].to_numpy()[:, None]
+    rows, chosen = np.nonzero(in_reach)[0], nearest[in_reach]
+    going = travellers.drop_columns(["cell", "block", "gap"]).take(rows)
+    return _descend(going.append_column("gap", pa.array(gaps[rows, chosen])), pivots, chosen)
 
 
 def _descend(rows: pa.Table, pivots: pa.Table, chosen: np.ndarray) -> pa.Table:

@@ -1,30 +1,26 @@
 """Estimating a bike's price from its name and description.
 
-Features multiply a price, so its logarithm is modelled as a sum. The common terms (categories,
-materials, tier words) are fitted together by ridge regression. The name's first uncommon word is
-taken as its product family, of which there can be any number; a family's effect is the shrunken
-mean of what the regression leaves over.
+Features multiply a price, so its logarithm is modelled as a sum of effects: one for each word of
+the name and one for each part of the description. They are fitted together by ridge regression,
+solved by conjugate gradients on a table with a row per term, so there may be any number of terms.
 """
 
-from collections.abc import Callable
-
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.names import col, cols
 from spokewise.models.words import name_words
 from spokewise.operators.joins import left_join
 from spokewise.operators.sizing import spread
-from spokewise.storage.scratch import materialize, materialize_measured
+from spokewise.operators.skew import hot_keys
+from spokewise.storage.scratch import materialize, materialize_measured, replace
 
-COMMON_TERMS = 200
 # Every effect is pulled toward zero as if by this many extra bikes that show none.
 SHRINKAGE = 1.0
+# Fitting stops at a step that gains less than this share of what all steps have gained.
+TOLERANCE = 0.001
 
-# Log prices on a grid of this many steps add up exactly, whatever the order of the rows.
-_STEPS = 1024
+_INPUT = ["model", "description"]
 
 
 def predict_prices(training: DataFrame, bikes: DataFrame) -> DataFrame:
@@ -32,52 +28,74 @@ def predict_prices(training: DataFrame, bikes: DataFrame) -> DataFrame:
 
     It lies within the range of those prices, and is null only if there are none.
     """
-    log_price = (F.round(F.log("price") * _STEPS) / _STEPS).alias("log_price")
+    priced = spread(training.where("price > 0"))
     examples, facts = materialize_measured(
-        _with_terms(training.where("price > 0")).select("words", "terms", "price", log_price),
-        size=F.count("*"),
-        mean=F.avg("log_price"),
+        priced.select(F.monotonically_increasing_id().alias("row"), _terms(), "price"),
+        mean=_exact_sum(F.log("price")) / F.count("*"),
         low=F.min("price").cast("double"),
         high=F.max("price").cast("double"),
     )
-    with_base = _fit_common_terms(examples, facts["size"], facts["mean"])
-
-    leftover = F.sum((col("log_price") - col("base")).cast("decimal(18,9)")).cast("double")
-    effect = (leftover / (F.count("*") + SHRINKAGE)).alias("effect")
-    effects = materialize(with_base(examples).dropna(subset="family").groupBy("family").agg(effect))
-
-    based = with_base(_with_terms(bikes))
-    estimate = F.round(F.exp(col("base") + F.coalesce("effect", F.lit(0.0))), 2)
+    mean = F.lit(facts["mean"]).cast("double")
+    excess = (F.log("price") - mean).alias("excess")
+    effects = _fit_effects(examples.select("row", excess, F.explode("terms").alias("term")))
+
+    described = spread(bikes.select(_INPUT).distinct())
+    uses = described.select(*_INPUT, F.explode(_terms()).alias("term"))
+    weighed = left_join(uses, effects, ["term"], hot_keys_in=uses)
+    sums = weighed.groupBy(_INPUT).agg(_exact_sum(col("effect")).alias("_effect"))
+    estimate = F.round(F.exp(mean + F.coalesce("_effect", F.lit(0.0))), 2)
     bounded = F.least(F.greatest(estimate, F.lit(facts["low"])), F.lit(facts["high"]))
-    joined = left_join(based, effects, ["family"], hot_keys_in=based)
+    joined = left_join(bikes, sums, _INPUT, hot_keys_in=bikes)
     return joined.select(*cols(bikes.columns), bounded.alias("predicted_price"))
 
 
-def _fit_common_terms(
-    examples: DataFrame, size: int, mean: float | None
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds the regression's ``base`` log price, and the ``family`` word."""
-    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    # A term that every example has tells nothing, and would make the equations singular.
-    telling = counts.where(col("count") < size).orderBy(F.desc("count"), "term")
-    common = [row["term"] for row in telling.take(COMMON_TERMS)]
-    family = F.get(F.filter("words", lambda word: ~word.isin(common)), 0)
-    if not common:
-        return lambda df: df.withColumns({"base": F.lit(mean).cast("double"), "family": family})
-
-    encoder = CountVectorizerModel.from_vocabulary(common, "terms", "features")
-    regression = LinearRegression(
-        labelCol="log_price",
-        predictionCol="base",
-        solver="normal",
-        standardization=False,
-        regParam=SHRINKAGE / size,
-    ).fit(encoder.transform(examples))
-    return lambda df: regression.transform(encoder.transform(df)).withColumn("family", family)
-
-
-def _with_terms(bikes: DataFrame) -> DataFrame:
-    """Add the name's ``words``, and as ``terms`` those and the description's, which are marked."""
-    described = F.transform(name_words(col("description")), lambda word: F.concat(F.lit(":"), word))
-    worded = spread(bikes).withColumn("words", name_words(col("model")))
-    return worded.withColumn("terms", F.concat("words", described))
+def _fit_effects(uses: DataFrame) -> DataFrame:
+    """The ``effect`` of each ``term``, such that those of a ``row`` add up to near its ``excess``.
+
+    ``pull`` is what a term's equation still lacks, and ``response`` is what a step along
+    ``direction`` supplies. Pulls are divided by ``mass``, to put rare and common terms on a par.
+    """
+    (hot,) = hot_keys(uses, [col("term")])
+    pull, mass, direction, response = cols(["pull", "mass", "direction", "response"])
+    stored = materialize(
+        uses.groupBy("term").agg(
+            _exact_sum(col("excess")).alias("pull"), (F.count("*") + SHRINKAGE).alias("mass")
+        )
+    )
+    terms, gained = stored.withColumns({"effect": F.lit(0.0), "direction": pull / mass}), 0.0
+    while True:
+        stepped = left_join(uses, terms.select("term", direction), ["term"], hot_keys_in=hot)
+        rows = stepped.groupBy("row").agg(
+            _exact_sum(direction).alias("shift"), F.collect_list("term").alias("terms")
+        )
+        shifts = rows.select("shift", F.explode("terms").alias("term")).groupBy("term")
+        answered = terms.join(shifts.agg(_exact_sum(col("shift")).alias("response")), "term")
+        stored = replace(stored, answered.withColumn("response", response + SHRINKAGE * direction))
+
+        products = [pull * pull / mass, pull * response / mass, response * response / mass]
+        sums = stored.agg(*map(_exact_sum, [*products, direction * response])).first()
+        lack, overlap, force, curvature = sums
+        if not lack or not curvature:
+            return stored.select("term", "effect")
+        step = lack / curvature
+        lack_after = lack - 2 * step * overlap + step * step * force
+        moved = {"effect": col("effect") + step * direction, "pull": pull - step * response}
+        terms = stored.withColumns(moved).drop("response")
+        terms = terms.withColumn("direction", pull / mass + lack_after / lack * direction)
+        gained += step * lack
+        if step * lack <= TOLERANCE * gained:
+            return terms.select("term", "effect")
+
+
+def _exact_sum(value: Column) -> Column:
+    """A sum that does not depend on the order of the rows, so that reruns agree."""
+    return F.sum(value.cast("decimal(28,12)")).cast("double")
+
+
+def _terms() -> Column:
+    """The name's words, and the description's parts, each marked with its place."""
+    parts = F.transform(
+        F.split(F.coalesce("description", F.lit("")), " - "),
+        lambda part, place: F.concat_ws(" ", F.lit(":"), place.cast("string"), name_words(part)),
+    )
+    return F.concat(name_words(col("model")), parts).alias("terms")

@@ -23,18 +23,23 @@ MAX_TYPO_EDITS = 2
 
 
 def suggest_fixes(
-    bikes: DataFrame, fixes: DataFrame, min_confidence: float = MIN_CONFIDENCE
+    bikes: DataFrame,
+    fixes: DataFrame,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_letters: int = MIN_LETTERS,
+    max_edits: int = MAX_TYPO_EDITS,
 ) -> DataFrame:
     """One row per ``model`` that seems misspelt and has no rule in ``fixes``.
 
     Adds the number of ``bike_rows`` with that name, the ``suggested_model``, how many
     ``words_changed``, and the ``confidence`` in the least certain of those changes.
     """
-    corrections = _word_corrections(bikes, fixes).where(col("confidence") > min_confidence)
+    corrections = _word_corrections(bikes, fixes, min_letters, max_edits)
+    corrections = corrections.where(col("confidence") > min_confidence)
     names = bikes.groupBy("model").agg(F.count("*").alias("bike_rows"))
     unlisted = other_rows(names, fixes, {"model": "old_model"})
     tokens = unlisted.withColumn("token", F.explode(F.array_distinct(F.split("model", " "))))
-    words = tokens.withColumn("word", as_word(col("token"), MIN_LETTERS)).dropna(subset="word")
+    words = tokens.withColumn("word", as_word(col("token"), min_letters)).dropna(subset="word")
 
     change = F.struct("token", _in_case_of(col("token"), col("correction")))
     misspelt = (
@@ -58,12 +63,14 @@ def suggest_fixes(
     )
 
 
-def _word_corrections(bikes: DataFrame, fixes: DataFrame) -> DataFrame:
+def _word_corrections(
+    bikes: DataFrame, fixes: DataFrame, min_letters: int, max_edits: int
+) -> DataFrame:
     """(word, correction, confidence) for every suspect word that is not known to be right."""
-    listed = materialize(_listed_typos(fixes))
+    listed = materialize(_listed_typos(fixes, min_letters, max_edits))
     typos = listed.groupBy("word").agg(F.mode("correction", True).alias("listed_correction"))
-    approved = word_counts(listed, "new_model", MIN_LETTERS).toDF("word", "approvals")
-    suspects = commoner_spellings(word_counts(bikes, "model", MIN_LETTERS))
+    approved = word_counts(listed, "new_model", min_letters).toDF("word", "approvals")
+    suspects = commoner_spellings(word_counts(bikes, "model", min_letters))
 
     kind = {
         "rarity": F.floor(F.log2("uses")),
@@ -86,7 +93,7 @@ def _word_corrections(bikes: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def _listed_typos(fixes: DataFrame) -> DataFrame:
+def _listed_typos(fixes: DataFrame, min_letters: int, max_edits: int) -> DataFrame:
     """(word, correction, new_model) for each rule that respells exactly one word."""
     aligned = F.arrays_zip(
         F.split("old_model", " ").alias("old"), F.split("new_model", " ").alias("new")
@@ -97,11 +104,11 @@ def _listed_typos(fixes: DataFrame) -> DataFrame:
         fixes.withColumn("changes", changes)
         .where(F.size("changes") == 1)
         .select(
-            as_word(only["old"], MIN_LETTERS).alias("word"),
-            as_word(only["new"], MIN_LETTERS).alias("correction"),
+            as_word(only["old"], min_letters).alias("word"),
+            as_word(only["new"], min_letters).alias("correction"),
             "new_model",
         )
-        .where(F.levenshtein("word", "correction", MAX_TYPO_EDITS) > 0)
+        .where(F.levenshtein("word", "correction", max_edits) > 0)
     )
 
 

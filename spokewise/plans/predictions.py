@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.names import col
 from spokewise.models.categories import predict_categories
-from spokewise.models.forecast import seasonal_forecast
+from spokewise.models.forecast import MIN_MONTHS_FOR_TREND, SPIKE_LIMIT, seasonal_forecast
 from spokewise.models.prices import predict_prices
 from spokewise.operators.joins import left_join
 from spokewise.plans.lines import known, priced_lines, split_description
@@ -36,9 +36,16 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales_forecast(
-    spark: SparkSession, data_dir: str, months: int = FORECAST_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    months: int = FORECAST_MONTHS,
+    trend_months: int = MIN_MONTHS_FOR_TREND,
+    spike_limit: float = SPIKE_LIMIT,
 ) -> DataFrame:
-    """Each primary category's latest months as forecast from the earlier ones, beside the facts."""
+    """Each primary category's latest months as forecast from the earlier ones, beside the facts.
+
+    A trend needs ``trend_months`` of history, and counts no month above ``spike_limit`` usual ones.
+    """
     tables, key = InputTables(spark, data_dir), ["category_1", "year_month"]
     lines = priced_lines(known(tables.orderlines, "order_date"), tables.bikes)
     sales, facts = materialize_measured(
@@ -46,7 +53,8 @@ def monthly_sales_forecast(
         start=F.add_months(F.max("year_month"), 1 - months).cast("string"),
     )
     start = F.lit(facts["start"]).cast("date")
-    forecast = seasonal_forecast(sales.where(col("year_month") < start), key[0], start, months)
+    history = sales.where(col("year_month") < start)
+    forecast = seasonal_forecast(history, key[0], start, months, trend_months, spike_limit)
     actual = F.coalesce(col("sales").cast("double"), F.lit(0.0)).alias("actual")
     return left_join(forecast, sales, key).select(*key, actual, "forecast")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.names import col
 from spokewise.functions.text import lower_case, trim_text
-from spokewise.models.typos import suggest_fixes
+from spokewise.models.typos import MAX_TYPO_EDITS, MIN_CONFIDENCE, MIN_LETTERS, suggest_fixes
 from spokewise.operators import recode
 from spokewise.operators.columns import derive_columns, keyword_flags
 from spokewise.operators.graphs import follow_chains
@@ -128,10 +128,20 @@ def model_spelling_groups(spark: SparkSession, data_dir: str, min_letters: int =
     return spelling_groups(word_counts(InputTables(spark, data_dir).bikes, "model", min_letters))
 
 
-def suggest_model_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed corrections for the misspelt names that the correction list does not cover yet."""
+def suggest_model_fixes(
+    spark: SparkSession,
+    data_dir: str,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_letters: int = MIN_LETTERS,
+    max_edits: int = MAX_TYPO_EDITS,
+) -> DataFrame:
+    """Proposed corrections for the misspelt names that the correction list does not cover yet.
+
+    Words of ``min_letters`` are respelt if the confidence exceeds ``min_confidence``. A listed rule
+    teaches a typo if it changes one word by up to ``max_edits``.
+    """
     tables = InputTables(spark, data_dir)
-    return suggest_fixes(tables.bikes, _fixes(tables))
+    return suggest_fixes(tables.bikes, _fixes(tables), min_confidence, min_letters, max_edits)
 
 
 def _fixes(tables: InputTables) -> DataFrame:

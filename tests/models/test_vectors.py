@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from spokewise.models import neighbours
 from spokewise.models.clustering import k_means
 from spokewise.models.neighbours import nearest_neighbours
 from spokewise.models.vectors import dot_products, share_vectors
@@ -30,23 +31,39 @@ def amounts():
 
 @pytest.mark.parametrize("tolerance", [0, 0.01])
 def test_a_deep_search_is_exact_up_to_its_tolerance(spark, amounts, tolerance):
-    found = nearest_neighbours(vectors(spark, amounts), 3, tolerance=tolerance, cell_size=12)
-    ids, ranks, neighbours, similarity = map(np.array, zip(*sorted(rows(found))))
+    points = vectors(spark, amounts)
+    found = nearest_neighbours(points, 3, tolerance=tolerance, cell_size=12, probes=None)
+    ids, ranks, others, similarity = map(np.array, zip(*sorted(rows(found))))
     directions = amounts / np.linalg.norm(amounts, axis=1, keepdims=True)
     cosines = directions @ directions.T
     np.fill_diagonal(cosines, -1)
-    assert list(ranks) == [1, 2, 3] * 420 and len(set(zip(ids, neighbours))) == 3 * 420
-    assert np.allclose(similarity, cosines[ids, neighbours])
+    assert list(ranks) == [1, 2, 3] * 420 and len(set(zip(ids, others))) == 3 * 420
+    assert np.allclose(similarity, cosines[ids, others])
     assert (similarity >= -np.sort(-cosines)[:, :3].ravel() - tolerance - 1e-9).all()
 
 
+def test_four_times_the_vectors_take_about_four_times_the_comparisons(spark, monkeypatch):
+    compared, totals = spark.sparkContext.accumulator(0), []
+
+    def counted_products(left, right):
+        compared.add(left.num_rows * right.num_rows)
+        return dot_products(left, right)
+
+    monkeypatch.setattr(neighbours, "dot_products", counted_products)
+    for size in (2000, 8000):
+        points = vectors(spark, np.random.default_rng(0).geometric(0.2, (size, 12)))
+        assert len(rows(nearest_neighbours(points, 5, cell_size=64))) == 5 * size
+        totals.append(compared.value - sum(totals))
+    assert totals[1] <= 5 * totals[0]
+
+
 def test_fewer_vectors_than_neighbours(spark):
     assert_rows(nearest_neighbours(vectors(spark, np.eye(2)), 5), [(0, 1, 1, 0.0), (1, 1, 0, 0.0)])
     assert nearest_neighbours(vectors(spark, np.eye(1)), 5).isEmpty()
 
 
-def test_clusters_from_a_small_sample_converge_and_repeat(spark, amounts):
-    members = rows(k_means(vectors(spark, amounts), 3, sample_size=100).members)
+def test_clusters_from_a_small_summary_converge_and_repeat(spark, amounts):
+    members = rows(k_means(vectors(spark, amounts), 3, summary_size=100).members)
     _, _, clusters, distance = map(np.array, zip(*sorted(members)))
     mixes = amounts / amounts.sum(axis=1, keepdims=True)
     means = np.array([mixes[clusters == number].mean(axis=0) for number in (1, 2, 3)])
@@ -55,7 +72,18 @@ def test_clusters_from_a_small_sample_converge_and_repeat(spark, amounts):
     assert (distances.argmin(axis=1) == clusters - 1).mean() >= 0.995
     assert len(set(clusters[270:400])) == 1
     with as_if_large(spark):
-        assert_rows(k_means(vectors(spark, amounts), 3, sample_size=100).members, members)
+        assert_rows(k_means(vectors(spark, amounts), 3, summary_size=100).members, members)
+
+
+def test_a_small_distant_group_among_many_vectors_gets_its_own_cluster(spark):
+    groups = np.repeat(np.arange(5), [5000, 5000, 5000, 5000, 4])
+    amounts = 10_000 * np.eye(5, dtype=int)[groups]
+    amounts += np.random.default_rng(0).integers(1, 100, amounts.shape)
+    members = sorted(rows(k_means(vectors(spark, amounts), 5).members))
+    assert len({(group, member[2]) for group, member in zip(groups, members)}) == 5
+    mixes = amounts / amounts.sum(axis=1, keepdims=True)
+    best = sum(mixes[groups == g].var(axis=0).sum() * (groups == g).sum() for g in range(5))
+    assert sum(member[3] ** 2 for member in members) <= 1.15 * best
 
 
 def test_fewer_distinct_vectors_than_clusters(spark):

@@ -37,6 +37,7 @@ def best_of_ten_k_means(points, k):
     return min(errors)
 
 
+@pytest.mark.parametrize("data_dir", ["messy", "sf0.01", "sf0.1"], indirect=True)
 def test_segments_are_a_good_converged_clustering(spark, data_dir, tmp_path):
     units = units_per_pair(data_dir)
     mixes = units.div(units.sum(axis=1), axis=0)
@@ -57,7 +58,10 @@ def test_segments_are_a_good_converged_clustering(spark, data_dir, tmp_path):
     assert_rows(saved, [(n, *pair.split(" - "), share) for (n, pair), share in shares if share])
 
 
-def test_similar_shops_are_as_good_as_a_complete_search(spark, data_dir):
+@pytest.mark.parametrize(
+    "data_dir, share", [("messy", 1), ("sf0.01", 1), ("sf0.1", 0.97)], indirect=["data_dir"]
+)
+def test_similar_shops_are_as_good_as_a_complete_search(spark, data_dir, share):
     units = units_per_pair(data_dir)
     directions = units.values / np.linalg.norm(units.values, axis=1, keepdims=True)
     cosines = directions @ directions.T
@@ -67,7 +71,7 @@ def test_similar_shops_are_as_good_as_a_complete_search(spark, data_dir):
     assert not found.duplicated(["customer_id", "neighbour_id"]).any()
     places = [units.index.get_indexer(found[name]) for name in ("customer_id", "neighbour_id")]
     assert np.allclose(found.similarity, cosines[places[0], places[1]])
-    assert (found.similarity >= -np.sort(-cosines)[:, :5].ravel() - 0.01).all()
+    assert (found.similarity >= -np.sort(-cosines)[:, :5].ravel() - 0.01).mean() >= share
 
 
 def test_robust_trends_have_the_least_absolute_error(spark, data_dir):
@@ -126,6 +130,38 @@ def test_suggested_fixes_recover_rules_that_were_held_out(spark, data_dirs, tmp_
     assert sum(suggested[name] == hidden[name] for name in answered) >= 0.9 * len(answered)
 
 
+def test_names_that_are_right_get_no_suggestion(spark, tmp_path):
+    right = {"Trail Carbon": 40, "Synapse Disc": 40, "Scalpel Team": 40, "Trial Team": 2}
+    right |= {"Trails Carbon": 30, "Scalpel Teams": 30, "Unheard Rarity": 1}
+    names = [name for name, uses in right.items() for _ in range(uses)]
+    names += ["Trail Carbn", "Synapse Disk", "Scalpell Team"]
+    fixes = [(1, "Trail Carbn", "Trail Carbon"), (2, "Synapse Disk", "Synapse Disc")]
+    fixes += [(3, "Trailz Carbon", "Trails Carbon")]
+    bikes = [(n, name, None, None) for n, name in enumerate(names)]
+    folder = write_tables(tmp_path, bikes=bikes, model_fixes=fixes)
+    suggested = product_names.suggest_model_fixes(spark, folder).select("model", "suggested_model")
+    assert_rows(suggested, [("Scalpell Team", "Scalpel Team")])
+
+
+def test_the_classifier_knows_every_one_of_many_labels(spark, tmp_path):
+    bikes = [(n, f"Family{n // 20} Disc", f"Kind {n // 20} - Any", 100) for n in range(5000)]
+    found = predictions.category_classifier(spark, write_tables(tmp_path, bikes=bikes)).toPandas()
+    assert (found.predicted_category + " - Any" == found.description).all()
+
+
+def test_the_price_model_uses_every_one_of_many_terms(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    kinds, tiers = draw.integers(600, size=12_000), draw.integers(400, size=12_000)
+    logs = 7 + draw.normal(0, 0.6, 600)[kinds] + draw.normal(0, 0.3, 400)[tiers]
+    bikes = [
+        (n, f"Trail T{tier}", f"Road - Kind {kind} - Carbon", round(np.exp(log)))
+        for n, (kind, tier, log) in enumerate(zip(kinds, tiers, logs))
+    ]
+    found = predictions.price_model(spark, write_tables(tmp_path, bikes=bikes)).toPandas()
+    # The mean per description would miss by the 0.3 that the tiers account for.
+    assert np.log(found.predicted_price / found.price)[found.held_out].pow(2).mean() < 0.06**2
+
+
 def test_price_model_beats_the_mean_per_description(spark, data_dirs):
     bikes = predictions.price_model(spark, data_dirs["sf0.01"]).toPandas()
     priced = bikes[bikes.price > 0].assign(log=lambda df: np.log(df.price))
