@@ -10,13 +10,21 @@ from spokewise.functions.names import col, cols
 
 
 def totals(
-    df: DataFrame, measures: Mapping[str, str], by: Sequence[str] = (), *, skip_nulls: bool = False
+    df: DataFrame,
+    measures: Mapping[str, str],
+    by: Sequence[str] = (),
+    *,
+    skip_nulls: bool = False,
+    with_known: bool = False,
 ) -> DataFrame:
     """Sum columns per group; ``measures`` maps each result's name to the column that it sums.
 
-    A sum is null if any of its addends is, unless ``skip_nulls`` is set.
+    A sum is null if any of its addends is, unless ``skip_nulls`` is set. ``with_known`` adds, as
+    ``known_<name>``, each sum of the addends that are not null.
     """
     sums = [total(col(source), skip_nulls=skip_nulls).alias(to) for to, source in measures.items()]
+    for to, source in measures.items() if with_known else ():
+        sums.append(total(col(source), skip_nulls=True).alias(f"known_{to}"))
     return df.groupBy(cols(by)).agg(*sums)
 
 

@@ -51,12 +51,15 @@ def quantile_bands(
     *,
     bands: Bands = QUARTILE_BANDS,
     into: str = "band",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Label each row by the highest of its group's exact quantiles that it exceeds.
 
-    Only the distinct values are sorted; ``df`` itself is just read twice.
+    Only the distinct values are sorted; ``df`` itself is just read twice. It is read once if
+    ``counted`` has the same values in fewer rows, each with its ``count``.
     """
-    cuts = quantiles(df, column, {f"_{label}": p for label, p in bands.above.items()}, by)
+    probabilities = {f"_{label}": p for label, p in bands.above.items()}
+    cuts = quantiles(counted or df, column, probabilities, by, copies="count" if counted else None)
     compared = attach(df, materialize(cuts) if by else cuts, by, skewed=True)
     band = _band(column, bands, lambda label: col(column) > col(f"_{label}"))
     return compared.select(*cols(df.columns), band.alias(into))

@@ -32,10 +32,20 @@ def lump_totals(
 
 
 def lump_top_n(
-    df: DataFrame, label: str, weight: str, n: int, by: Sequence[str] = (), *, other: str = OTHER
+    df: DataFrame,
+    label: str,
+    weight: str,
+    n: int,
+    by: Sequence[str] = (),
+    *,
+    other: str = OTHER,
+    pooled: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep every row, but relabel and mark those that :func:`lump_totals` would pool."""
-    kept = _weigh(df, label, weight, n, by).where(~col("is_other")).drop(weight)
+    """Keep every row, but relabel and mark those that :func:`lump_totals` would pool.
+
+    ``pooled`` is a cheaper table with the same sums per label, to weigh in place of ``df``.
+    """
+    kept = _weigh(pooled or df, label, weight, n, by).where(~col("is_other")).drop(weight)
     marked = left_join(df, materialize(kept), [*by, label], hot_keys_in=df)
     is_other = col("is_other").isNull()
     return marked.withColumns(

@@ -22,6 +22,7 @@ from spokewise.storage.scratch import materialize
 _RANGE = "_range"
 _PLACE = "_place_in_range"
 _ORIGIN = "_input_partition"
+_HOST = "_host_range"
 
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
 _ROW_NUMBER_MASK = (1 << 33) - 1
@@ -72,17 +73,38 @@ def running_count(
 
     # Without groups, the places inside the sorted ranges save the window and its shuffle.
     ranged = _store_in_ranges(df, order_by)
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
-    every_size = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
-    before = list(itertools.accumulate(every_size, initial=0))
-    offsets = F.from_json(F.lit(str(before)), "array<bigint>")
+    offsets, size = _rows_before_ranges(ranged)
     return ranged.select(
         *cols(df.columns),
         (offsets[col(_RANGE)] + col(_PLACE)).alias(name),
-        F.lit(before[-1]).cast("long").alias(f"{name}_total"),
+        F.lit(size).cast("long").alias(f"{name}_total"),
     )
 
 
+def lagged(
+    df: DataFrame, column: str, order_by: OrderBy, by: Sequence[str], *, into: str, offset: int
+) -> DataFrame:
+    """Add the value from ``offset`` rows earlier. Ranges are lent the rows beyond their ends."""
+    ranged = _store_in_ranges(df, [*by, *order_by])
+    offsets, _ = _rows_before_ranges(ranged)
+    own, position = col(_RANGE), offsets[col(_RANGE)] + col(_PLACE)
+    reader = position + offset
+    far_range = F.size(F.filter(offsets, lambda before: before < F.greatest(reader, F.lit(1)))) - 1
+    is_near = (offsets[own] < reader) & (reader <= offsets[own + 1])
+    hosts = F.explode(F.sequence(own, F.when(is_near, own).otherwise(far_range)))
+    lent = ranged.withColumn(_HOST, hosts).repartitionById(len(ranged.inputFiles()), _HOST)
+    earlier = F.lag(col(column), offset).over(ordered_window([_RANGE, _PLACE], [_HOST, *by]))
+    return lent.withColumn(into, earlier).where(col(_HOST) == own).drop(_RANGE, _PLACE, _HOST)
+
+
+def _rows_before_ranges(ranged: DataFrame) -> tuple[Column, int]:
+    """An array of the number of rows before each range and after the last, and that last number."""
+    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+    every_size = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
+    before = list(itertools.accumulate(every_size, initial=0))
+    return F.from_json(F.lit(str(before)), "array<bigint>"), before[-1]
+
+
 def _store_in_ranges(df: DataFrame, order_by: OrderBy) -> DataFrame:
     keyed, order_by = with_quick_keys(df, order_by)
     keys = sort_columns(order_by)

@@ -53,9 +53,19 @@ def quantile(probability: float) -> Column:
 
 
 def quantiles(
-    df: DataFrame, column: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    probabilities: Mapping[str, float],
+    by: Sequence[str] = (),
+    *,
+    copies: str | None = None,
 ) -> DataFrame:
-    """One row per group with a column per named probability. Nulls are ignored."""
-    cumulated = cumulate(value_counts(df, column, by), by)
+    """One row per group with a column per named probability. Nulls are ignored.
+
+    ``copies`` names a column that says for how many rows each row stands.
+    """
+    weight = F.sum(col(copies) if copies else F.lit(1)).alias("_weight")
+    counts = value_counts(df, column, by, weight).drop(COPIES).withColumnRenamed("_weight", COPIES)
+    cumulated = cumulate(counts, by)
     wanted = [quantile(probability).alias(name) for name, probability in probabilities.items()]
     return cumulated.groupBy(cols(by)).agg(*wanted)

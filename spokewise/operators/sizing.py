@@ -35,6 +35,13 @@ def shuffle_partitions(df: DataFrame) -> int:
     return df.sparkSession._jconf.numShufflePartitions()
 
 
+def tasks_for(df: DataFrame, growth: float) -> int:
+    """The tasks for work on ``growth`` times the table: all cores, and up to a whole shuffle's."""
+    spark = df.sparkSession
+    needed = int(estimated_bytes(df) * growth // spark._jconf.filesMaxPartitionBytes())
+    return max(spark.sparkContext.defaultParallelism, min(needed, shuffle_partitions(df)))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small input ahead of costly work per row.
 

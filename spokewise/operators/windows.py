@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.names import col, cols
 from spokewise.functions.numbers import ratio
-from spokewise.operators.joins import attach, left_join
+from spokewise.operators.joins import attach
 from spokewise.operators.ordering import OrderBy, ordered_window
-from spokewise.operators.prefix_sums import running_count, running_sums
+from spokewise.operators.prefix_sums import lagged, running_count, running_sums
 from spokewise.operators.sizing import fits_plain_window
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -83,10 +83,7 @@ def lag_value(
     """Add the value from ``offset`` rows earlier in the group, or null if there is no such row."""
     if bounded or fits_plain_window(df, by):
         return df.withColumn(into, F.lag(col(column), offset).over(ordered_window(order_by, by)))
-    ranked = row_rank(df, order_by, by, into="_row")
-    later_row = (col("_row") + offset).alias("_row")
-    shifted = ranked.select(*cols(by), later_row, col(column).alias(into))
-    return left_join(ranked, shifted, [*by, "_row"]).drop("_row")
+    return lagged(df, column, order_by, by, into=into, offset=offset)
 
 
 def first_value(

@@ -11,11 +11,11 @@ from spokewise.functions.numbers import ratio
 from spokewise.functions.text import template_text
 from spokewise.operators import levels
 from spokewise.operators.aggregates import totals
-from spokewise.operators.joins import attach, left_join, star_join
+from spokewise.operators.joins import attach, star_join
 from spokewise.operators.labels import currency_labels, percent_labels
 from spokewise.operators.lumping import lump_top_n, lump_totals
 from spokewise.operators.ordering import Descending
-from spokewise.operators.windows import running_total, share_of_group
+from spokewise.operators.windows import row_rank, running_total, share_of_group
 from spokewise.plans.lines import (
     CATEGORY_PAIR,
     SHOP_KEY,
@@ -64,14 +64,18 @@ def top_customer_chart(lines: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     ).withColumn("label_text", template_text(CUSTOMER_LABEL))
 
 
-def purchase_heatmap(lines: DataFrame) -> DataFrame:
+def purchase_heatmap(lines: DataFrame, *, with_known: bool = False) -> DataFrame:
     """Each name's units and share per category pair, with its label and its row on the chart."""
-    units = materialize(totals(lines, {"total_qty": "quantity"}, [NAME, *CATEGORY_PAIR]))
-    rows = levels.levels_sorted(units, NAME, descending=True)
-    shares = share_of_group(units, "total_qty", [NAME], into="pct")
-    labelled = shares.withColumn("pct_text", format_percent(col("pct"), 2))
-    numbered = left_join(labelled, rows, [NAME], hot_keys_in=units)
-    return numbered.withColumnRenamed("level", "bikeshop_name_num")
+    key = [NAME, *CATEGORY_PAIR]
+    units = materialize(totals(lines, {"total_qty": "quantity"}, key, with_known=with_known))
+    names = row_rank(totals(units, {"name_qty": "total_qty"}, [NAME]), [Descending(NAME)])
+    share = ratio(col("total_qty"), col("name_qty"))
+    return attach(units, names, [NAME], skewed=True).select(
+        *units.columns,
+        share.alias("pct"),
+        format_percent(share, 2).alias("pct_text"),
+        F.when(col(NAME).isNotNull(), col("position")).alias("bikeshop_name_num"),
+    )
 
 
 def top_customers(spark: SparkSession, data_dir: str, n: int = TOP_CUSTOMERS) -> DataFrame:
@@ -114,8 +118,9 @@ def state_share_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_by_top_customer(spark: SparkSession, data_dir: str, n: int = TOP_CUSTOMERS) -> DataFrame:
     """Every line that has a value, under its customer's name or, for small ones, 'Other'."""
     lines = known(joined_lines(*InputTables(spark, data_dir).star), "total_price")
-    stored = materialize(lines.select("row_id", NAME, "total_price"))
-    return result(lump_top_n(stored, NAME, "total_price", n))
+    pooled = known(_spend(spark, data_dir), "total_price")
+    named = lines.select("row_id", NAME, "total_price")
+    return result(lump_top_n(named, NAME, "total_price", n, pooled=pooled))
 
 
 def purchase_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,9 @@ from spokewise.functions.names import col
 from spokewise.functions.numbers import logarithm, power, ratio
 from spokewise.operators import binning, windows
 from spokewise.operators.columns import derive_columns
-from spokewise.plans.lines import priced_lines
+from spokewise.plans.lines import counted_lines, priced_lines
 from spokewise.plans.results import result
 from spokewise.sources.tables import InputTables
-from spokewise.storage.scratch import materialize
 
 BUCKETS = 3
 BULK_QUANTITY = 10
@@ -34,8 +33,9 @@ def ntile_bins(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> Da
 
 def quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line labelled High, Medium or Low against the exact quartiles of line value."""
-    values = materialize(_line_values(spark, data_dir))
-    return result(binning.quantile_bands(values, "total_price"))
+    star = InputTables(spark, data_dir).star
+    values = priced_lines(*star).select("row_id", "total_price")
+    return result(binning.quantile_bands(values, "total_price", counted=counted_lines(*star)))
 
 
 def shop_value_bins(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:

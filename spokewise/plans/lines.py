@@ -110,6 +110,12 @@ def product_lines(
     return with_total_price(with_bikes(pooled, bikes))
 
 
+def counted_lines(orderlines: DataFrame, bikes: DataFrame, bikeshops: DataFrame) -> DataFrame:
+    """:func:`priced_lines` once per product and quantity, with their ``count``, for quantiles."""
+    counted = _repeat_per_shop(orderlines, bikeshops).groupBy("product_id", "quantity").count()
+    return with_total_price(with_bikes(counted, bikes))
+
+
 def customer_lines(
     priced: DataFrame, bikeshops: DataFrame, measure: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -18,15 +18,16 @@ from spokewise.sources.tables import InputTables
 SALES = {"sales": "total_price"}
 
 
-def yearly_sales(lines: DataFrame, *by: str) -> DataFrame:
+def yearly_sales(lines: DataFrame, *by: str, with_known: bool = False) -> DataFrame:
     """Sales per group and ``year``."""
-    return totals(lines.withColumn("year", year(col("order_date"))), SALES, [*by, "year"])
+    years = lines.withColumn("year", year(col("order_date")))
+    return totals(years, SALES, [*by, "year"], with_known=with_known)
 
 
-def monthly_sales(lines: DataFrame, *by: str) -> DataFrame:
+def monthly_sales(lines: DataFrame, *by: str, with_known: bool = False) -> DataFrame:
     """Sales per group and ``year_month``, the first day of the month."""
     months = lines.withColumn("year_month", floor_date(col("order_date")))
-    return totals(months, SALES, [*by, "year_month"])
+    return totals(months, SALES, [*by, "year_month"], with_known=with_known)
 
 
 def sales_change(sales: DataFrame, period: str) -> DataFrame:

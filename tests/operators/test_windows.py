@@ -112,6 +112,17 @@ def test_a_null_spoils_the_running_total_from_there_on(spark, any_size):
     assert set(in_order(found, "share")) == {None}
 
 
+@pytest.mark.parametrize("offset", [1, 17, -3])
+def test_lags_cross_ranges_without_a_join(spark, large, offset):
+    df = table(spark, [("a" if n % 5 else None, n % 7 or None) for n in range(40)])
+    split, plain = (
+        windows.lag_value(df, "value", ["n"], ["g"], into="lag", offset=offset, bounded=bounded)
+        for bounded in (False, True)
+    )
+    assert "Join" not in physical_plan(split) and physical_plan(split).count("Exchange") == 1
+    assert_rows(split, rows(plain))
+
+
 def test_lag_and_first_value(spark, any_size):
     df = table(spark, [("a", None), (None, 1), ("a", 2), (None, 3), ("a", 4), ("a", 5)])
     lagged = windows.lag_value(df, "value", ["n"], ["g"], into="lag", offset=2)

@@ -120,6 +120,12 @@ def test_filters_reach_the_catalogue_before_the_join(run):
     assert "Inner" in plan and "Exchange hashpartitioning" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("plan", [line_values.quantile_bands, customers.lines_by_top_customer])
+def test_lines_are_labelled_straight_from_the_input_and_not_from_a_copy(run, plan):
+    scans = re.findall(r"FileScan parquet \[(row_id.*?)\]", physical_plan(run(plan)))
+    assert scans and all("product_id" in scan for scan in scans)
+
+
 def test_the_command_line_runs_a_plan_with_options(spark, data_dirs, tmp_path, capsys):
     cli.main(["top_customers", data_dirs["tidy"], "--n", "1", "--save", str(tmp_path / "top")])
     saved = spark.read.parquet(str(tmp_path / "top"))
