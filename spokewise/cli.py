@@ -10,6 +10,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from spokewise import plans, streaming
+from spokewise.plans.report_run import rebuild_report
 from spokewise.session import build_session
 
 Plan = Callable[..., DataFrame]
@@ -33,7 +34,8 @@ def plans_in(module: ModuleType) -> dict[str, Plan]:
 
 def main(argv: Sequence[str] | None = None, offered: Mapping[str, Plan] | None = None) -> None:
     """Run the plan named on the command line, and show or save its result."""
-    arguments = vars(_parser(offered or all_plans()).parse_args(argv))
+    offered = offered or all_plans() | {rebuild_report.__name__: rebuild_report}
+    arguments = vars(_parser(offered).parse_args(argv))
     plan, save_to, rows = arguments.pop("plan"), arguments.pop("save"), arguments.pop("rows")
     table = plan(build_session(), **arguments)
     if save_to:
@@ -54,10 +56,11 @@ def _parser(offered: Mapping[str, Plan]) -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(plan=plan)
-        command.add_argument("data_dir", help="the folder that holds the inputs")
+        _, folder, *options = inspect.signature(plan).parameters.values()
+        command.add_argument(folder.name, help="the folder that holds the inputs")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--rows", type=int, default=20, help="rows to show if not saving")
-        for parameter in list(inspect.signature(plan).parameters.values())[2:]:
+        for parameter in options:
             _add_option(command, parameter.name, parameter.default)
     return parser
 

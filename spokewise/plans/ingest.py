@@ -1,8 +1,9 @@
 """Loading the spreadsheets and CSV exports that the divisions send in.
 
 The plans read files from the ``workbooks`` and ``csv_exports`` tables or, with ``from_files``,
-straight from the folders under ``data_dir``. A bad file never fails a run: it is listed, with the
-reason, in a table beside the loaded one, and so is every cell that did not convert.
+straight from ``data_dir``. There, each kind of workbook has a folder, or is one file such as
+``bikes.xlsx``. A bad file never fails a run: it is listed, with the reason, in a table beside the
+loaded one, and so is every cell that did not convert.
 """
 
 import re
@@ -22,11 +23,12 @@ from spokewise.plans.wide import save_wide_table
 from spokewise.session import concurrently
 from spokewise.sources.delimited import csv_folder_grid, csv_grid
 from spokewise.sources.files import WORKBOOK_FILES, read_files
-from spokewise.sources.grid import file_columns
-from spokewise.sources.guessing import column_types, load_guessed
+from spokewise.sources.grid import file_columns, with_unread_files
+from spokewise.sources.guessing import MIN_SHARE, column_types, load_guessed
 from spokewise.sources.loading import Layout, load, typed_rows
 from spokewise.sources.tables import PRICE_TYPE, InputTables
 from spokewise.sources.workbooks import workbook_grid
+from spokewise.storage.paths import SharedPath
 from spokewise.storage.scratch import materialize
 from spokewise.storage.store import Change, TableStore
 
@@ -61,6 +63,15 @@ CSV_LAYOUT = Layout(
 )
 # The sentence sent to a customer for each order line.
 STATEMENT = "Order Line: {order_id}.{order_line} sent to Customer: {customer}"
+# Each folder of workbooks without a declared layout becomes a table. More suggest a wrong path.
+MAX_GUESSED_TABLES = 1000
+
+
+def load_workbooks(change: Change, data_dir: str, kind: str, from_files: bool = False) -> DataFrame:
+    """Save one kind of workbook as the table of that name, and return its declared columns."""
+    layout = replace(WORKBOOK_LAYOUTS[kind], numeric_text=True)
+    grid = _workbook_grid(change.spark, data_dir, from_files, kind)
+    return load(change, kind, grid, layout).rows.select(layout.names)
 
 
 def workbooks_to_wide_table(
@@ -68,13 +79,8 @@ def workbooks_to_wide_table(
 ) -> DataFrame:
     """Load the order-line, bike and shop workbooks, and save them joined as the wide table."""
     with TableStore(spark, output_dir).change() as change:
-
-        def load_folder(folder: str) -> DataFrame:
-            grid = workbook_grid(_workbooks(spark, data_dir, from_files, folder))
-            layout = replace(WORKBOOK_LAYOUTS[folder], numeric_text=True)
-            return load(change, folder, grid, layout).rows.select(layout.names)
-
-        star = concurrently(spark, [partial(load_folder, folder) for folder in WORKBOOK_LAYOUTS])
+        load_kind = partial(load_workbooks, change, data_dir, from_files=from_files)
+        star = concurrently(spark, [partial(load_kind, kind) for kind in WORKBOOK_LAYOUTS])
         return result(save_wide_table(change, wide_table(*star)))
 
 
@@ -83,7 +89,7 @@ def ingest_workbooks(
 ) -> DataFrame:
     """Load the order-line workbooks into one typed table that says where each row came from."""
     layout = WORKBOOK_LAYOUTS["orderlines"]
-    grid = workbook_grid(_workbooks(spark, data_dir, from_files, "orderlines"))
+    grid = _workbook_grid(spark, data_dir, from_files, "orderlines")
     with TableStore(spark, output_dir).change() as change:
         rows = load(change, "orderlines", grid, layout).rows
     return rows.select("file_id", col("row_number").alias("sheet_row"), *layout.names)
@@ -92,7 +98,7 @@ def ingest_workbooks(
 def workbook_shops(spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
     """The rows of the shop workbooks, with underscores for the dots in their headers."""
     layout = WORKBOOK_LAYOUTS["bikeshops"]
-    grid = workbook_grid(_workbooks(spark, data_dir, from_files, "bikeshops"))
+    grid = _workbook_grid(spark, data_dir, from_files, "bikeshops")
     return typed_rows(grid, layout).select("file_id", *layout.names)
 
 
@@ -100,7 +106,7 @@ def workbook_column_types(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, from_files: bool = False
 ) -> DataFrame:
     """The name and guessed type of every workbook column, to find layouts that have drifted."""
-    grid = materialize(workbook_grid(_workbooks(spark, data_dir, from_files)))
+    grid = materialize(_workbook_grid(spark, data_dir, from_files))
     unreadable = grid.where("problem is not null").select("file_id", "file_name", "problem")
     TableStore(spark, output_dir).save("unreadable_files", unreadable)
     return column_types(grid.drop("folder", "file_name")).select(
@@ -146,19 +152,33 @@ def exported_line_dates(spark: SparkSession, data_dir: str, from_files: bool = F
 
 
 def ingest_guessed_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_files: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    from_files: bool = False,
+    min_share: float = MIN_SHARE,
+    max_tables: int = MAX_GUESSED_TABLES,
 ) -> DataFrame:
     """Load each folder of workbooks, and the CSV files, without a declared layout.
 
+    A column gets a type that fits ``min_share`` of its values, and the others are listed as not
+    converted; with 1 no value is. More than ``max_tables`` folders fail the run before it saves.
     Returns one row per guessed column of the saved tables, with its type, counts and range.
     """
-    workbooks = _workbooks(spark, data_dir, from_files)
-    grids = {"csv": _export_grid(spark, data_dir, from_files).drop("folder")}
-    for (folder,) in sorted(workbooks.select("folder").distinct().collect()):
-        files = workbooks.where(col("folder") == folder).drop("folder")
-        grids[f"xlsx_{_safe_in_paths(folder)}"] = workbook_grid(files)
+    shelf = F.xxhash64("folder")
+    unpacked = _workbook_grid(spark, data_dir, from_files).withColumn("shelf", shelf)
+    sheets = materialize(unpacked, partition_by=["shelf"])
+    folders = sheets.select("folder", "shelf").distinct().take(max_tables + 1)
+    if len(folders) > max_tables:
+        raise ValueError(f"the workbooks lie in over {max_tables} folders")
+    grids = {"csv": _export_grid(spark, data_dir, from_files)}
+    for folder, number in sorted(folders):
+        grids[f"xlsx_{_safe_in_paths(folder)}"] = sheets.where(col("shelf") == number)
     with TableStore(spark, output_dir).change() as change:
-        loads = [partial(_load_and_profile, change, name, grid) for name, grid in grids.items()]
+        loads = [
+            partial(_load_and_profile, change, name, grid.drop("folder", "shelf"), min_share)
+            for name, grid in grids.items()
+        ]
         return reduce(DataFrame.union, concurrently(spark, loads))
 
 
@@ -166,20 +186,27 @@ def _safe_in_paths(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_]", lambda odd: f"-{ord(odd[0]):x}-", name)
 
 
-def _load_and_profile(change: Change, name: str, grid: DataFrame) -> DataFrame:
+def _load_and_profile(change: Change, name: str, grid: DataFrame, min_share: float) -> DataFrame:
     provenance = [*file_columns(grid), "row_number"]
-    columns = profile(load_guessed(change, name, grid).rows)
+    columns = profile(load_guessed(change, name, grid, min_share).rows)
     guessed = columns.withColumn("position", col("position") - len(provenance))
     return guessed.where("position > 0").select(F.lit(name).alias("table_name"), "*")
 
 
-def _workbooks(
-    spark: SparkSession, data_dir: str, from_files: bool, folder: str | None = None
+def _workbook_grid(
+    spark: SparkSession, data_dir: str, from_files: bool, kind: str | None = None
 ) -> DataFrame:
-    if from_files:
-        return read_files(spark, f"{data_dir}/{folder or ''}", WORKBOOK_FILES)
-    files = InputTables(spark, data_dir).read("workbooks")
-    return files.where(col("folder") == folder) if folder else files
+    if not from_files:
+        files = InputTables(spark, data_dir).read("workbooks")
+        return workbook_grid(files.where(col("folder") == kind) if kind else files)
+    if kind in SharedPath(spark, data_dir).names():
+        place = f"{data_dir}/{kind}", WORKBOOK_FILES
+    else:
+        place = data_dir, WORKBOOK_FILES.replace("*", kind or "*")
+    files = read_files(spark, *place)
+    if kind and place[0] == data_dir and not files.inputFiles():
+        raise FileNotFoundError(f"{data_dir} has neither a folder {kind} nor {kind}.xlsx")
+    return with_unread_files(workbook_grid(files), *place)
 
 
 def _export_grid(spark: SparkSession, data_dir: str, from_files: bool) -> DataFrame:

@@ -7,11 +7,14 @@ from decimal import Decimal
 
 import pytest
 
-from spokewise.plans import ingest, wide_sql
+from spokewise import cli
+from spokewise.plans import ingest, report_run, report_run_sql, wide_sql
 from spokewise.storage.store import TableStore
 from tests.support import plain_readers as plain
 from tests.support.compare import assert_matches_sql, assert_rows, rows
+from tests.support.failures import stopped_at_commit
 from tests.support.tables import messy, write_tables
+from tests.support.workbooks import ORDER_HEADER, workbook
 
 ORDER_CELLS = {
     "order.id": plain.integer,
@@ -62,15 +65,49 @@ def test_shop_workbooks(spark, data_dir):
     assert_rows(ingest.workbook_shops(spark, data_dir), [(r[0], *r[3:]) for r in records])
 
 
-def test_wide_table_from_workbooks(spark, data_dir, tmp_path):
-    typed = write_tables(
-        tmp_path,
+def typed_tables(data_dir, folder):
+    return write_tables(
+        folder,
         orderlines=[r[2:] for r in plain.sheet_records(data_dir, "orderlines", ORDER_CELLS)],
         bikes=[r[3:] for r in plain.sheet_records(data_dir, "bikes", BIKE_CELLS)],
         bikeshops=[r[3:] for r in plain.sheet_records(data_dir, "bikeshops", SHOP_CELLS)],
     )
+
+
+def test_wide_table_from_workbooks(spark, data_dir, tmp_path):
     wide = ingest.workbooks_to_wide_table(spark, data_dir)
-    assert_matches_sql(wide, wide_sql.WRANGLE_ORDERLINES, typed)
+    assert_matches_sql(wide, wide_sql.WRANGLE_ORDERLINES, typed_tables(data_dir, tmp_path))
+
+
+def test_reports_from_workbooks_after_a_stop(spark, data_dir, tmp_path):
+    output = str(tmp_path / "output")
+    with stopped_at_commit(7):
+        report_run.workbooks_to_reports(spark, data_dir, output)
+    loaded = TableStore(spark, output).paths("orderlines")
+    figures = report_run.workbooks_to_reports(spark, data_dir, output)
+    assert_matches_sql(figures, report_run_sql.REPORT_FIGURES, typed_tables(data_dir, tmp_path))
+
+    store = TableStore(spark, output)
+    assert store.paths("orderlines") == loaded
+    for name in ("purchase_mix", "monthly_change"):
+        assert_rows(report_run.rebuild_report(spark, output, name), rows(store.read(name)))
+
+
+def test_three_named_workbooks_in_one_folder(spark, tmp_path, capsys):
+    sheets = {
+        "orderlines.xlsx": [ORDER_HEADER, [1, 1, 1, "2011-01-07", 5, 9, 3]],
+        "Bikes.XLSX": [list(BIKE_CELLS), [9, "Jekyll", "Mountain - Trail - Carbon", 100]],
+        "bikeshops.xlsx": [list(SHOP_CELLS), [5, "Alder Cycles", "Ithaca, NY"]],
+    }
+    folder, output = str(tmp_path), str(tmp_path / "output")
+    with pytest.raises(FileNotFoundError, match="orderlines.xlsx"):
+        ingest.workbooks_to_wide_table(spark, folder, from_files=True)
+    for name, cells in sheets.items():
+        (tmp_path / name).write_bytes(workbook(cells))
+    cli.main(["workbooks_to_wide_table", folder, "--from-files", "--output-dir", output])
+    capsys.readouterr()
+    cli.main(["rebuild_report", output, "--report", "top_customers"])
+    assert re.search(r"Alder Cycles.*\$300", capsys.readouterr().out)
 
 
 def test_workbook_column_types(spark, data_dir, tmp_path):
