@@ -11,8 +11,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.names import cols
 from spokewise.operators.joins import JoinKeys, left_join
-from spokewise.storage.scratch import scratch_scope
+from spokewise.operators.skew import Side, hot_keys, salted_left_join
+from spokewise.storage.scratch import materialize, scratch_scope
 
 DOCUMENT_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
@@ -51,9 +53,13 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 def rows_for_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """For each row of the one-column table ``keys``, one row of ``docs`` that has this key."""
-    name = unused_name(docs, "key")
-    once = docs.withColumn(name, key).dropDuplicates([name])
-    return once.join(keys.toDF(name), name).drop(name)
+    own, wanted = unused_name(docs, "key"), unused_name(docs, "wanted")
+    keys, once = materialize(keys.toDF(wanted)), docs.withColumn(own, key).dropDuplicates([own])
+    packed = once.select(own, F.struct(cols(docs.columns)).alias("row"))
+    (hot,) = hot_keys(keys, [F.col(wanted)])
+    sides = Side(keys, [F.col(wanted)], hot), Side(packed, [F.col(own)], {})
+    joined = salted_left_join(*sides, [F.col(wanted) == F.col(own)])
+    return joined.dropna(subset=own).select("row.*")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:

@@ -55,11 +55,11 @@ def _components(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         sets = materialize(_distinct_sets(counted.where(can_link)))
         groups = similar_groups(sets, materialize(_postings(sets, percent)), percent)
 
-        rooted = with_roots(sets.select("node", "digest", "first_doc", "copies"), groups)
+        rooted = materialize(with_roots(sets.drop("size", "tokens", "levels"), groups))
         components = rooted.groupBy("root").agg(
             F.min("first_doc").alias("first_doc"), F.sum("copies").alias("component_rows")
         )
-        by_digest = rooted.select("digest", "root").join(components, "root").drop("root")
+        by_digest = look_up(rooted.select("digest", "root"), components, ["root"]).drop("root")
         members = counted.where(can_link).select("doc", "size", "digest")
         alone = counted.where(~can_link).select(
             "doc", "size", F.col("doc").alias("first_doc"), F.lit(1).alias("component_rows")

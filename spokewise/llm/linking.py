@@ -86,7 +86,7 @@ def _members(postings: DataFrame, percent: int) -> DataFrame:
     """Each set once per cell, with its signatures there. Buckets that can hold no link are gone."""
     may_link = (F.count("*") > 1) & ~F.bool_and(_is_fringe(F.col("reach"), percent))
     cells = postings.groupBy("signature").agg(F.when(may_link, F.min("node")).alias("cell"))
-    placed = postings.join(cells.dropna(), "signature").groupBy("cell", "node", "size")
+    placed = look_up(postings, cells.dropna(), ["signature"]).groupBy("cell", "node", "size")
     listed = placed.agg(F.collect_list(F.struct("signature", "reach")).alias("postings"))
     return listed.select(*_MEMBER[:3], "postings.signature", "postings.reach").toDF(*_MEMBER)
 

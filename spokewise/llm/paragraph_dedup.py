@@ -97,14 +97,14 @@ def _repeated_paragraphs(
 
         bands = kinds.select(F.explode("bands").alias("signature"), "node", "size")
         crowded = bands.groupBy("signature").count().where("count > 1")
-        colliding = bands.join(crowded, "signature", "left_semi")
+        colliding = look_up(bands, crowded.select("signature"), ["signature"])
         postings = materialize(colliding.withColumn("reach", F.col("size")))
         wanted = kinds.join(postings.select("node").distinct(), "node", "left_semi")
         groups = similar_groups(materialize(_shingle_sets(texts, wanted, width)), postings, percent)
 
-        rooted = with_roots(kinds.select("node", "digest", "place", "copies"), groups)
+        rooted = materialize(with_roots(kinds.drop("size", "bands"), groups))
         kept = F.when(F.sum("copies") > 1, F.min("place")).alias("kept")
-        repeated = rooted.join(rooted.groupBy("root").agg(kept).dropna(), "root")
+        repeated = look_up(rooted, rooted.groupBy("root").agg(kept).dropna(), ["root"])
         placed = paragraphs.select("digest", "place")
         members = look_up(placed, repeated.select("digest", "kept"), ["digest"])
         later = members.where("place != kept")
