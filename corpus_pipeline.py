@@ -72,12 +72,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet for the next."""
     docs, written = read_table(spark, sf_dir, "documents"), []
-    *selecting, (_, last) = STAGES
-    for _, stage in selecting:
+    for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
         release(*written)
         written = [docs]
-    listing = last(spark, docs, sf_dir, output_dir)
+    listing = encode(spark, docs, sf_dir, output_dir)
     release(*written)
     return listing
 
