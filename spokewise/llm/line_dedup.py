@@ -1,19 +1,20 @@
 """Removing the blocks of lines that a document has in common with earlier documents.
 
-Each line points to the first document that has it, so a group of copies gives one pair per member
-and not all its pairs. A pair is aligned by patience diff, on line hashes only. Texts are shuffled
-once, to meet their deletions.
+Each line, and each run of lines that is just long enough to delete, points to the first document
+that has it. So a group of copies gives one pair per member and not all its pairs. A pair is aligned
+by patience diff, on line hashes only. Texts are shuffled once, to meet their deletions.
 """
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.arrays import arrow_schema
+from spokewise.llm.arrays import arrow_schema, from_lists, offsets_of, owners_of, to_lists
 from spokewise.llm.documents import (
     DOCUMENT_KEY_TYPE,
     doc_id,
@@ -22,6 +23,7 @@ from spokewise.llm.documents import (
     look_up,
     workspace,
 )
+from spokewise.llm.fingerprints import Sequences
 from spokewise.llm.patience import common_blocks
 from spokewise.storage.scratch import materialize
 
@@ -37,10 +39,10 @@ def remove_aligned_lines(
 
     Lines are compared without their outer white space. A document is aligned with the first holder
     of each of its rare lines, those that at most ``rare_holders`` documents have. Commoner lines
-    pair it too, once those of one first holder add up to an overlap. So mass copies are found, and
-    a lone line of boilerplate is not. If the aligned lines hold ``min_overlap_chars``, or are all
-    that the later document has, they are deleted from it. ``blocks`` lists them by ``line``
-    (from 0), ``n_lines``, ``source_doc_id`` and ``source_line``. A line's first holder keeps it.
+    pair it too, once a run of them, or all from one first holder, make up an overlap. So mass
+    copies are found, and a lone line of boilerplate is not. If the aligned lines hold
+    ``min_overlap_chars``, or are all that the later document has, they are deleted from it.
+    ``blocks`` lists them by ``line`` (from 0), ``n_lines``, ``source_doc_id`` and ``source_line``.
 
     Earlier means a smaller id, with null last and equal ids ordered by a hash of the text. Rows
     that agree in id and text are one document and get the same result. A null text stays null and
@@ -48,7 +50,7 @@ def remove_aligned_lines(
     columns are ignored, and an empty table gives an empty one.
     """
     with workspace(docs.sparkSession) as keep:
-        hashed = materialize(_hashed_lines(docs))
+        hashed = materialize(_hashed_lines(docs, min_overlap_chars))
         pairs = materialize(_overlapping_pairs(hashed, rare_holders, min_overlap_chars))
         deletions = keep(_aligned(pairs, hashed, min_overlap_chars))
 
@@ -74,7 +76,11 @@ def remove_aligned_lines(
     )
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
+def _hashed_lines(docs: DataFrame, min_overlap_chars: int) -> DataFrame:
+    @F.arrow_udf("array<struct<hash: long, chars: long>>")
+    def list_keys(hashes: pa.Array, chars: pa.Array) -> pa.Array:
+        return _pairing_keys(hashes, chars, min_overlap_chars)
+
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
     texts = docs.where(F.isnotnull("text"))
     hashed = texts.select(document_key(), lines.alias("lines")).select(
@@ -82,15 +88,30 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("lines", lambda line: F.length(line)).alias("chars"),
     )
-    return hashed.dropDuplicates(["doc"])
+    return hashed.dropDuplicates(["doc"]).withColumn("keys", list_keys("hashes", "chars"))
+
+
+def _pairing_keys(hashes: pa.Array, chars: pa.Array, min_overlap_chars: int) -> pa.Array:
+    """Each document's distinct lines, and the shortest run from each that is an overlap."""
+    (hashes, offsets), (chars, _) = from_lists(hashes), from_lists(chars)
+    before, owners = offsets_of(chars), owners_of(np.diff(offsets))
+    needed = np.minimum(np.diff(before[offsets]), min_overlap_chars)[owners]
+    run_ends, lines = np.searchsorted(before, before[:-1] + needed), np.flatnonzero(chars)
+    runs = lines[run_ends[lines] <= offsets[owners[lines] + 1]]
+    starts, ends = np.append(lines, runs), np.append(lines + 1, run_ends[runs])
+
+    keys = Sequences(hashes.view(np.uint64)).between(starts, ends).view(np.int64)
+    _, distinct = np.unique(keys + owners[starts], return_index=True)
+    distinct = distinct[np.argsort(starts[distinct])]
+    listed = pa.record_batch({"hash": keys, "chars": before[ends] - before[starts]}).take(distinct)
+    return to_lists(listed.to_struct_array(), np.searchsorted(starts[distinct], offsets))
 
 
 def _overlapping_pairs(hashed: DataFrame, rare_holders: int, min_overlap_chars: int) -> DataFrame:
     doc_chars = F.aggregate("chars", F.lit(0).cast("long"), lambda total, chars: total + chars)
     sized = hashed.withColumn("needed", F.least(doc_chars, F.lit(min_overlap_chars)))
-    distinct_lines = F.inline(F.array_distinct(F.arrays_zip("hashes", "chars")))
-    lines = sized.select("doc", "needed", distinct_lines).where("chars > 0")
-    line = ["hashes", "chars"]
+    lines = sized.select("doc", "needed", F.inline("keys"))
+    line = ["hash", "chars"]
     holders = lines.groupBy(line).agg(F.min("doc").alias("source"), F.count("*").alias("holders"))
     repeats = look_up(lines, holders.where("holders > 1"), line).where("doc != source")
     overlaps = (F.min("holders") <= rare_holders) | (F.sum("chars") >= F.min("needed"))
@@ -115,8 +136,8 @@ def _aligned(pairs: DataFrame, hashed: DataFrame, min_overlap_chars: int) -> Dat
             yield pa.RecordBatch.from_pylist(some, schema)
 
     sources = look_up(pairs, hashed.select(F.col("doc").alias("source"), "hashes"), ["source"])
-    together = hashed.unionByName(sources, allowMissingColumns=True).repartition("doc")
-    ordered = together.sortWithinPartitions("doc", F.asc_nulls_first("source"))
+    together = hashed.drop("keys").unionByName(sources, allowMissingColumns=True)
+    ordered = together.repartition("doc").sortWithinPartitions("doc", F.asc_nulls_first("source"))
     return ordered.mapInArrow(align, _DELETIONS)
 
 

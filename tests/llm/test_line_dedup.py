@@ -19,6 +19,8 @@ def test_aligned_blocks_leave_the_later_document(spark):
         "efgmab": "mab",
         "nao": "nao",
         "pqpq": "pqpq",
+        "rahs": "rahs",
+        "tahu": "tu",
     }
     found = remove_aligned_lines(documents(spark, map(lines, cases))).orderBy("doc_id").collect()
     assert [row["text"] for row in found] == list(map(lines, cases.values()))
