@@ -83,10 +83,15 @@ def _is_fringe(reach: Column, percent: int) -> Column:
 
 
 def _members(postings: DataFrame, percent: int) -> DataFrame:
-    """Each set once per cell, with its signatures there. Buckets that can hold no link are gone."""
-    may_link = (F.count("*") > 1) & ~F.bool_and(_is_fringe(F.col("reach"), percent))
-    cells = postings.groupBy("signature").agg(F.when(may_link, F.min("node")).alias("cell"))
-    placed = look_up(postings, cells.dropna(), ["signature"]).groupBy("cell", "node", "size")
+    """Each set once per cell, with those of its signatures there that can lead to a link."""
+    size, reach = F.col("size"), F.col("reach")
+    cells = postings.groupBy("signature").agg(
+        F.when(F.count("*") > 1, F.min("node")).alias("cell"),
+        F.min(F.when(~_is_fringe(reach, percent), size)).alias("smallest"),
+    )
+    found = look_up(postings, cells.dropna(), ["signature"])
+    hopeful = found.where(is_enough(reach, size, F.col("smallest"), percent))
+    placed = hopeful.groupBy("cell", "node", "size")
     listed = placed.agg(F.collect_list(F.struct("signature", "reach")).alias("postings"))
     return listed.select(*_MEMBER[:3], "postings.signature", "postings.reach").toDF(*_MEMBER)
 
