@@ -35,6 +35,7 @@ STRETCH_BYTES = 1 << 22
 MAX_GAP_BYTES = 1 << 16
 
 _ROW_BYTES = 512
+_INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _PLACE = "path string, member string, offset long, length long, url string"
 _ENTRY = f"{_PLACE}, mime string, problem string"
 _RECORD = f"""{_PLACE}, record_type string, record_id string, captured_at string, page_id string,
@@ -112,7 +113,7 @@ def _archive_entries(file: pa.NativeFile) -> Iterator[dict]:
     warcs = [member for member in listed if member.name.endswith((".warc", ".warc.gz"))]
     places = {m.name.rpartition("/")[2]: (m, data_offset(file, m)) for m in warcs}
     unindexed = {member.name for member in warcs if member.size}
-    for index in (member for member in listed if member.name.endswith((".cdx", ".cdxj"))):
+    for index in (member for member in listed if member.name.endswith(_INDEX_SUFFIXES)):
         for line in member_lines(file, index):
             if line.strip() and not line.startswith(b"!"):
                 entry = _index_entry(line, places)

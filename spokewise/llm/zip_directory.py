@@ -67,34 +67,43 @@ def data_offset(file: pa.NativeFile, member: Member) -> int:
 
 
 def member_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """The lines of a stored or deflated member, read piece by piece and checked at the end."""
-    rest, crc32 = b"", 0
-    for piece in _content(file, member):
-        crc32 = zlib.crc32(piece, crc32)
+    """The lines of a stored or deflated member, read piece by piece. A .gz member is unpacked."""
+    pieces, rest = _content(file, member), b""
+    for piece in _inflated(pieces, 16 + zlib.MAX_WBITS) if member.name.endswith(".gz") else pieces:
         *lines, rest = (rest + piece).split(b"\n")
         yield from lines
         if len(rest) > READ_BYTES:
             raise DamagedArchive(f"{member.name} is not made of lines")
     yield rest
-    if crc32 != member.crc32:
-        raise DamagedArchive(f"{member.name} fails its checksum")
 
 
 def _content(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
     if member.method not in (STORED, DEFLATED):
         raise DamagedArchive(f"{member.name} has compression method {member.method}")
-    start, inflater = data_offset(file, member), zlib.decompressobj(-zlib.MAX_WBITS)
+    start, crc32 = data_offset(file, member), 0
+    pieces = (
+        read_exactly(file, start + done, min(READ_BYTES, member.stored_size - done))
+        for done in range(0, member.stored_size, READ_BYTES)
+    )
+    for piece in pieces if member.method == STORED else _inflated(pieces, -zlib.MAX_WBITS):
+        crc32 = zlib.crc32(piece, crc32)
+        yield piece
+    if crc32 != member.crc32:
+        raise DamagedArchive(f"{member.name} fails its checksum")
+
+
+def _inflated(pieces: Iterator[bytes], window_bits: int) -> Iterator[bytes]:
+    """The content of one or more compressed streams in a row, in pieces of bounded size."""
+    inflater = zlib.decompressobj(window_bits)
     try:
-        for done in range(0, member.stored_size, READ_BYTES):
-            piece = read_exactly(file, start + done, min(READ_BYTES, member.stored_size - done))
-            if member.method == STORED:
-                yield piece
-                continue
-            while inflated := inflater.decompress(piece, READ_BYTES):
+        for piece in pieces:
+            while (inflated := inflater.decompress(piece, READ_BYTES)) or inflater.eof:
                 yield inflated
                 piece = inflater.unconsumed_tail
+                if inflater.eof:
+                    piece, inflater = inflater.unused_data, zlib.decompressobj(window_bits)
     except zlib.error as error:
-        raise DamagedArchive(f"{member.name} cannot be inflated") from error
+        raise DamagedArchive("a member cannot be inflated") from error
 
 
 def _locate_directory(file: pa.NativeFile) -> list[int]:

@@ -124,6 +124,17 @@ def test_the_directory_agrees_with_the_standard_library(monkeypatch, limit):
         assert b"\n".join(zip_directory.member_lines(file, member)) == archive.read(member.name)
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_an_index_of_several_gzip_blocks_is_read_in_small_pieces(monkeypatch, method):
+    monkeypatch.setattr(zip_directory, "READ_BYTES", 23)
+    blocks = [b"line %d\n" % n * n for n in range(40)]
+    with zipfile.ZipFile(data := io.BytesIO(), "w", method) as archive:
+        archive.writestr("indexes/index.cdx.gz", b"".join(map(gzip.compress, blocks)))
+    file = pa.BufferReader(data.getvalue())
+    lines = zip_directory.member_lines(file, *zip_directory.members(file))
+    assert b"\n".join(lines) == b"".join(blocks)
+
+
 def test_a_member_beyond_four_gigabytes_is_found(tmp_path):
     with open(tmp_path / "sparse.zip", "wb") as stream:
         stream.seek(5 << 30)
