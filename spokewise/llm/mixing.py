@@ -44,7 +44,7 @@ class Mix(NamedTuple):
 
 def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Weights that repeat ``pattern`` over the sources, in code point order with null last."""
-    sources = materialize(docs.select("source").distinct())
+    sources = materialize(docs.select(_source()).distinct())
     turn = ((F.col("place") - 1) % len(pattern)).cast("int")
     weight = F.lit([float(weight) for weight in pattern])[turn]
     return running_count(sources, "place", ["source"]).select("source", weight.alias("weight"))
@@ -73,7 +73,7 @@ def plan_mix(
         raise ValueError("share must not be negative, and passes and block size must be positive")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     row = F.monotonically_increasing_id().alias("row")
-    rows = materialize(docs.select(row, doc_id(), _content().alias("content"), "source", size))
+    rows = materialize(docs.select(row, doc_id(), _content().alias("content"), _source(), size))
     targets = _targets(rows, weights, share, max_passes)
 
     quota = F.round("target").cast("long")
@@ -105,6 +105,10 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return rows_for_keys(docs, key, kept.select(F.struct("doc_id", "content")))
 
 
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
+
+
 def _content() -> Column:
     """Tells apart rows that share an id. Rows that agree in this too are interchangeable."""
     return F.xxhash64("text", F.isnull("text"), "source")
@@ -125,7 +129,7 @@ def _targets(rows: DataFrame, weights: DataFrame, share: float, max_passes: int)
     gives a level that is never too high, and right for the first that is not. So the highest is it.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    summed = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+    summed = weights.groupBy(_source()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     weight, limit = F.col("weight"), F.col("limit")
     sources = (
         left_join(sizes, summed.where(weight > 0), ["source"])
