@@ -71,11 +71,21 @@ def replace_first(text: Column, pattern: Column, replacement: str = "") -> Colum
     """The text with only the leftmost match of a per-row pattern replaced by literal text.
 
     Patterns often come from the data, so an invalid one gives null instead of failing the job.
+    Checking one is slow, so where they repeat, apply :func:`first_match` to the distinct ones.
     """
+    return replace_match(text, first_match(pattern), replacement)
+
+
+def first_match(pattern: Column) -> Column:
+    """The pattern in the form that :func:`replace_match` takes, or null if it is invalid."""
     # The match swallows the rest of the text and puts it back, which leaves no second match.
     once = F.concat(F.lit(r"(?:\A|(?!\G))(?:"), pattern, F.lit(r")(?<remainder>(?s:.*))"))
+    return F.when(_compiles(pattern) & _compiles(once), once)
+
+
+def replace_match(text: Column, checked: Column, replacement: str = "") -> Column:
+    """:func:`replace_first` for a pattern that went through :func:`first_match`."""
     literal = replacement.replace("\\", "\\\\").replace("$", "\\$")
-    checked = F.when(_compiles(pattern) & _compiles(once), once)
     return F.regexp_replace(text, checked, F.lit(literal + "${remainder}"))
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.functions import text
 from spokewise.functions.names import col
 from spokewise.operators import columns, filters, levels
+from spokewise.operators.joins import attach
 from spokewise.operators.ordering import Descending
 from spokewise.operators.sorting import last_rows
 from spokewise.operators.windows import row_rank, top_rows
 from spokewise.plans.lines import known, split_description
 from spokewise.plans.results import result
 from spokewise.sources.tables import InputTables
+from spokewise.storage.scratch import materialize
 
 DEAREST_FIRST = [Descending("price"), "bike_id", "model"]
 MODEL_WORDS = 7
@@ -89,8 +91,11 @@ def separate_ragged(spark: SparkSession, data_dir: str, words: int = MODEL_WORDS
 def replace_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model name without the first mention of its own frame material."""
     bikes = split_description(InputTables(spark, data_dir).bikes)
-    short = text.trim_text(text.replace_first(col("model"), col("frame_material")))
-    return bikes.select("bike_id", "model", "frame_material", short.alias("short_model"))
+    materials = bikes.select("frame_material").distinct()
+    patterns = materials.withColumn("pattern", text.first_match(col("frame_material")))
+    short = text.trim_text(text.replace_match(col("model"), col("pattern")))
+    checked = attach(bikes, materialize(patterns), ["frame_material"], skewed=True)
+    return checked.select("bike_id", "model", "frame_material", short.alias("short_model"))
 
 
 def models_and_prices(spark: SparkSession, data_dir: str) -> DataFrame:
