@@ -161,13 +161,15 @@ def ingest_guessed_schema(
 ) -> DataFrame:
     """Load each folder of workbooks, and the CSV files, without a declared layout.
 
-    A column gets a type that fits ``min_share`` of its values, and the others are listed as not
-    converted; with 1 no value is. More than ``max_tables`` folders fail the run before it saves.
+    The ``office_workbooks`` table is included if there is one. A column gets a type that fits
+    ``min_share`` of its values, and the others are listed as not converted; with 1 no value is.
+    More than ``max_tables`` folders fail the run before it saves anything.
     Returns one row per guessed column of the saved tables, with its type, counts and range.
     """
-    shelf = F.xxhash64("folder")
-    unpacked = _workbook_grid(spark, data_dir, from_files).withColumn("shelf", shelf)
-    sheets = materialize(unpacked, partition_by=["shelf"])
+    tables, unpacked = InputTables(spark, data_dir), _workbook_grid(spark, data_dir, from_files)
+    if not from_files and "office_workbooks" in tables:
+        unpacked = unpacked.union(workbook_grid(tables.read("office_workbooks")))
+    sheets = materialize(unpacked.withColumn("shelf", F.xxhash64("folder")), ["shelf"])
     folders = sheets.select("folder", "shelf").distinct().take(max_tables + 1)
     if len(folders) > max_tables:
         raise ValueError(f"the workbooks lie in over {max_tables} folders")

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.functions.names import col
 from spokewise.operators.columns import require_columns
 from spokewise.session import concurrently
+from spokewise.storage.paths import SharedPath
 
 PRICE_TYPE = "decimal(12,2)"
 
 _BIKE = {"bike_id": "bigint", "model": "string", "description": "string", "price": PRICE_TYPE}
+_WORKBOOK = {"file_id": "bigint", "folder": "string", "file_name": "string", "content": "binary"}
 SCHEMAS = {
     "orderlines": {
         "row_id": "bigint",
@@ -25,12 +27,8 @@ SCHEMAS = {
     "bikeshops": {"bikeshop_id": "bigint", "bikeshop_name": "string", "location": "string"},
     "bike_updates": {"update_id": "bigint", "updated_at": "timestamp_ntz", **_BIKE},
     "model_fixes": {"fix_id": "bigint", "old_model": "string", "new_model": "string"},
-    "workbooks": {
-        "file_id": "bigint",
-        "folder": "string",
-        "file_name": "string",
-        "content": "binary",
-    },
+    "workbooks": _WORKBOOK,
+    "office_workbooks": _WORKBOOK,
     "csv_exports": {"file_id": "bigint", "file_name": "string", "content": "string"},
 }
 
@@ -46,6 +44,9 @@ class InputTables:
         """Where a table is kept."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def __contains__(self, name: str) -> bool:
+        return (SharedPath(self.spark, self.data_dir) / f"{name}.parquet").matches_any()
+
     def read(self, name: str) -> DataFrame:
         """A table with exactly its declared columns. Fails if one of them is absent."""
         return conform(self.spark.read.parquet(self.path(name)), name)

@@ -211,6 +211,8 @@ def test_guessed_schema_agrees_with_the_declared_one(spark, data_dirs, tmp_path)
     assert types["xlsx_bikes", "price"] == types["csv", "price"] == "double"
     assert types["xlsx_bikeshops", "bikeshop_name"] == "string"
     assert types["csv", "order_date"] == "timestamp_ntz"
+    office = {kind for (table, _), kind in types.items() if table == "xlsx_deliveries"}
+    assert {"bigint", "string", "timestamp_ntz"} <= office
 
     declared = plain.sheet_records(data_dir, "orderlines", ORDER_CELLS)
     names = [header.replace(".", "_") for header in ORDER_CELLS]
