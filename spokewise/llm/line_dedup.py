@@ -66,7 +66,9 @@ def remove_aligned_lines(
         ),
     )
     removed = F.array_size(F.array_remove("is_deleted", False))
-    joined = docs.select(doc_id(), document_key(), "text").join(deletions, "doc", "left")
+    # Deletions grow with the corpus, so they are never broadcast. Hashing them spares texts a sort.
+    texts = docs.select(doc_id(), document_key(), "text")
+    joined = texts.join(deletions.hint("shuffle_hash"), "doc", "left")
     return joined.select(
         "doc_id",
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
