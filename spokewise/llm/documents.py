@@ -18,7 +18,8 @@ from spokewise.storage.scratch import materialize, scratch_scope
 
 DOCUMENT_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
-_LAST_ID = 2**63 - 1
+# A key has the last id in place of null, and tells the two apart by a bit above its text's hash.
+_LAST_ID, _NO_ID_BIT = 2**63 - 1, 2**62
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,12 +36,14 @@ def valid_text() -> Column:
 def document_key() -> Column:
     """A column named ``doc`` that identifies and orders documents, and is never null."""
     identity = F.coalesce(doc_id(), F.lit(_LAST_ID)).alias("id")
-    return F.struct(identity, F.xxhash64("text").alias("text_hash")).alias("doc")
+    marker = F.when(F.isnull("doc_id"), _NO_ID_BIT).otherwise(0)
+    text_hash = (F.pmod(F.xxhash64("text"), _NO_ID_BIT) + marker).alias("text_hash")
+    return F.struct(identity, text_hash).alias("doc")
 
 
 def id_in(key: Column) -> Column:
     """The id from which a document key was made."""
-    return F.nullif(key["id"], F.lit(_LAST_ID))
+    return F.when(key["text_hash"] < _NO_ID_BIT, key["id"])
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -4,7 +4,7 @@ from spokewise.llm import linking, queries
 from spokewise.llm.jaccard_join import jaccard_components
 from tests.llm.corpus import components, documents, edited, odd_documents, prose, shingles
 from tests.support.compare import assert_rows
-from tests.support.frames import in_order
+from tests.support.frames import frame, in_order
 
 
 def by_all_pairs(texts):
@@ -47,3 +47,11 @@ def test_odd_rows_and_an_empty_table(spark):
     expected = [(doc_id, size, doc_id, 1) for doc_id, size in alone] + copies
     assert_rows(jaccard_components(odd_documents(spark)), expected)
     assert jaccard_components(odd_documents(spark).limit(0)).isEmpty()
+
+
+def test_the_most_extreme_ids_are_ids_like_any_other(spark):
+    lowest, highest = -(2**63), 2**63 - 1
+    listed = [(None, "a"), (highest, "a"), (lowest, "b"), (0, "b")]
+    found = jaccard_components(frame(spark, listed, "doc_id long, text string"))
+    expected = [(None, highest), (highest, highest), (lowest, lowest), (0, lowest)]
+    assert_rows(found.select("doc_id", "component_id"), expected)

@@ -41,9 +41,8 @@ def test_a_passage_is_found_inside_and_across_paragraphs(spark, large):
     for n, removed, source, text in rows(remove_repeated_passages(documents(spark, texts))):
         if n % 3 and n > 1:
             assert 40 <= removed <= 50 and source == 1 and text.count("\n") == 1
-            assert words_of(text)[:60] + words_of(text)[-60:] == [
-                word for word in words_of(texts[n])[:60] + words_of(texts[n])[-60:]
-            ]
+            new, old = words_of(text), words_of(texts[n])
+            assert (new[:60], new[-60:]) == (old[:60], old[-60:])
         else:
             assert (removed, source, text) == (0, None, texts[n])
 
