@@ -57,12 +57,14 @@ def unused_name(df: DataFrame, name: str) -> str:
 def rows_for_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """For each row of the one-column table ``keys``, one row of ``docs`` that has this key."""
     own, wanted = unused_name(docs, "key"), unused_name(docs, "wanted")
-    keys, once = materialize(keys.toDF(wanted)), docs.withColumn(own, key).dropDuplicates([own])
+    keys = materialize(keys.toDF(wanted))
+    # With just the stored type, nullability included, the join reuses the shuffle of the texts.
+    once = docs.withColumn(own, key.cast(keys.schema[0].dataType)).dropDuplicates([own])
     packed = once.select(own, F.struct(cols(docs.columns)).alias("row"))
     (hot,) = hot_keys(keys, [F.col(wanted)])
     sides = Side(keys, [F.col(wanted)], hot), Side(packed, [F.col(own)], {})
     joined = salted_left_join(*sides, [F.col(wanted) == F.col(own)])
-    return joined.dropna(subset=own).select("row.*")
+    return joined.where(F.isnotnull(own)).select("row.*")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 import corpus_pipeline
 from spokewise.llm import token_store
 from tests.llm.corpus import COPIED_TEXT, edited, odd_documents, prose, sentence
-from tests.support.frames import frame
+from tests.support.frames import frame, physical_plan
 
 QUESTION = sentence("question", 30)
 
@@ -58,6 +59,12 @@ def test_stages_on_odd_rows(spark, folder, name, ids):
     assert name == "token_ids" or kept.dtypes == docs.dtypes
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix_sources])
+def test_texts_are_shuffled_only_once(spark, folder, stage, large):
+    plan = physical_plan(stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
+    assert len(re.findall(r"Exchange hashpartitioning\((?!wanted)", plan)) == 1
+
+
 def test_mixing_repeats_odd_rows_whole(spark, folder):
     docs = odd_documents(spark)
     mixed = corpus_pipeline.mix_sources(spark, docs, folder)
