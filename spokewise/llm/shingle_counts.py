@@ -30,13 +30,15 @@ from spokewise.operators.sizing import estimated_bytes, shuffle_partitions
 
 # Stored input per bucket, which makes about a million tallies.
 BUCKET_BYTES = 1 << 22
+# Limits per shuffle partition, for inputs whose size Spark can only overestimate.
 MAX_BUCKETS_PER_PARTITION = 64
+MAX_TASKS_PER_PARTITION = 4
 MAX_COUNT = np.iinfo(np.uint16).max
 
 # A row either holds tallies (a shingle, one document of the chunk that has it, and a count), or is
 # its chunk's register: the list of documents, and the holders that the tallies leave out.
 _DOCUMENT = f"doc {DOCUMENT_KEY_TYPE}, size long, digest binary"
-_PACKED = f"""bucket long, chunk long, shingles binary, holders binary, counts binary,
+_PACKED = f"""bucket int, chunk long, shingles binary, holders binary, counts binary,
     documents array<struct<{_DOCUMENT}>>"""
 
 
@@ -62,7 +64,10 @@ def shared_shingles(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
     texts = docs.select(document_key(), F.col("text").cast("string"))
     # Sorting gives a retried task the same chunks, whatever order its rows arrive in.
     tallies = texts.sortWithinPartitions("doc.id", "doc.text_hash").mapInArrow(tally, _PACKED)
-    totals = tallies.groupBy("bucket").applyInArrow(_total, _PACKED)
+    # Buckets are few and equally full, so dealing them in turn is more even than hashing them.
+    tasks = min(buckets, MAX_TASKS_PER_PARTITION * shuffle_partitions(docs))
+    dealt = tallies.repartitionById(tasks, "bucket")
+    totals = dealt.groupBy("bucket").applyInArrow(_total, _PACKED)
     return totals.groupBy("chunk").applyInArrow(
         gather, f"{_DOCUMENT}, tokens array<long>, levels binary"
     )
@@ -86,8 +91,9 @@ def _tally(
 
     def packed(addresses, entries: np.ndarray, bounds: np.ndarray, register: pa.Array):
         columns = {"shingles": shingles, "holders": holders, "counts": counts}
+        sender = np.full(len(addresses), place[0] << 32 | place[1])
         return pa.record_batch(
-            {"bucket": addresses, "chunk": np.full(len(addresses), place[0] << 32 | place[1])}
+            {"bucket": pa.array(addresses, pa.int32()), "chunk": sender}
             | {name: to_binary(values[entries], bounds) for name, values in columns.items()}
             | {"documents": register}
         )
