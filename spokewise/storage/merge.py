@@ -21,7 +21,7 @@ from spokewise.storage.store import Change
 
 BUCKET_BYTES = 128 * 1024 * 1024
 # Ids that differ only in this many low bits share a bucket.
-NEIGHBOUR_BITS = 10
+NEIGHBOUR_BITS = 16
 
 # Its values read like '3-of-16', so the folder names tell how the table was dealt.
 _BUCKET = "key_bucket"
@@ -73,36 +73,41 @@ class KeyedTable:
         self, change: Change, keys: DataFrame, update: Callable[[DataFrame], DataFrame]
     ) -> Merged:
         """Replace the rows whose key occurs in ``keys`` by what ``update`` makes for those keys."""
-        stored = change.read(self.name) if self.name in change else keys.limit(0)
+        if self.name not in change:
+            created = materialize(update(keys.limit(0)))
+            self._save(change, created, _bucket_count(created))
+            return Merged(created.limit(0), created)
+
+        stored, touched = change.read(self.name), None
         labels = change.partitions(self.name, _BUCKET)
         buckets = int(labels[0].rpartition("-")[2]) if labels else 0
-        touched = None
-        if estimated_bytes(stored) < 2 * buckets * BUCKET_BYTES:
+        has_room = estimated_bytes(stored) < 2 * buckets * BUCKET_BYTES
+        if has_room:
             wanted = keys.select(self._bucket(keys, buckets)).distinct()
             touched = [label for (label,) in wanted.collect()]
             stored = change.read_partitions(self.name, _BUCKET, touched)
             if not touched:
                 return Merged(stored, stored)
 
-        before = stored
-        if estimated_bytes(stored) > 1:
-            before = materialize(matching_rows(stored, keys, self.key, skewed=self.skewed))
-        after = update(before)
-        if self.name in change:
-            after = after.select(cols(stored.columns)).to(stored.schema)
-        rows = after = materialize(after)
-        if before is not stored:
-            rows = after.unionByName(other_rows(stored, before, self.key, skewed=self.skewed))
-        if touched is None:
-            size = estimated_bytes(stored) + estimated_bytes(after)
-            buckets = 1 << (size // BUCKET_BYTES).bit_length()
-        dealt = rows.withColumn(_BUCKET, self._bucket(rows, buckets)).hint("rebalance", _BUCKET)
-        change.replace_partitions(self.name, dealt, _BUCKET, touched)
+        before = materialize(matching_rows(stored, keys, self.key, skewed=self.skewed))
+        after = materialize(update(before).select(cols(stored.columns)).to(stored.schema))
+        rows = after.unionByName(other_rows(stored, before, self.key, skewed=self.skewed))
+        self._save(change, rows, buckets if has_room else _bucket_count(stored, after), touched)
         return Merged(before, after)
 
+    def _save(
+        self, change: Change, rows: DataFrame, buckets: int, replaced: Sequence[str] | None = None
+    ) -> None:
+        dealt = rows.withColumn(_BUCKET, self._bucket(rows, buckets)).hint("rebalance", _BUCKET)
+        change.replace_partitions(self.name, dealt, _BUCKET, replaced)
+
     def _bucket(self, rows: DataFrame, buckets: int) -> Column:
         leading = col(self.key[0])
         if isinstance(rows.schema[self.key[0]].dataType, IntegralType):
             leading = F.shiftright(leading.cast("long"), NEIGHBOUR_BITS)
         number = F.pmod(F.xxhash64(leading), buckets)
         return F.concat(number.cast("string"), F.lit(f"-of-{buckets}"))
+
+
+def _bucket_count(*stored: DataFrame) -> int:
+    return 1 << (sum(map(estimated_bytes, stored)) // BUCKET_BYTES).bit_length()

@@ -76,12 +76,17 @@ def test_a_split_gives_an_empty_table_where_no_row_goes(spark, reopen):
     assert reopen().read("b").columns == ["n"] and reopen().read("b").isEmpty()
 
 
+@pytest.fixture
+def small_buckets():
+    with mock.patch.multiple(merge, BUCKET_BYTES=20_000, NEIGHBOUR_BITS=10):
+        yield
+
+
 def ones(spark, start, stop):
     return spark.range(start, stop).selectExpr("id AS n", "1L AS value")
 
 
-def test_a_merge_reads_and_rewrites_only_the_buckets_of_its_keys(spark, monkeypatch, any_size):
-    monkeypatch.setattr(merge, "BUCKET_BYTES", 40_000)
+def test_a_merge_reads_and_rewrites_only_the_buckets_of_its_keys(spark, small_buckets, any_size):
     store, table, add = TableStore(spark), KeyedTable("sums", ["n"]), partial(add_up, by=["n"])
     with store.change() as change:
         table.add(change, ones(spark, 0, 50_000))
@@ -99,9 +104,8 @@ def test_a_merge_reads_and_rewrites_only_the_buckets_of_its_keys(spark, monkeypa
 
 
 def test_files_follow_the_size_of_a_table_and_not_the_number_of_batches(
-    spark, tmp_path, monkeypatch
+    spark, tmp_path, small_buckets
 ):
-    monkeypatch.setattr(merge, "BUCKET_BYTES", 20_000)
     store, table = TableStore(spark, str(tmp_path)), KeyedTable("ones", ["n"])
     for batch in range(30):
         with store.change() as change:
