@@ -97,10 +97,10 @@ def _repeated_paragraphs(
 
         bands = kinds.select(F.explode("bands").alias("signature"), "node", "size")
         crowded = bands.groupBy("signature").count().where("count > 1")
-        colliding = look_up(bands, crowded.select("signature"), ["signature"])
-        postings = materialize(colliding.withColumn("reach", F.col("size")))
-        wanted = kinds.join(postings.select("node").distinct(), "node", "left_semi")
-        groups = similar_groups(materialize(_shingle_sets(texts, wanted, width)), postings, percent)
+        colliding = materialize(look_up(bands, crowded.select("signature"), ["signature"]))
+        wanted = kinds.join(colliding.select("node").distinct(), "node", "left_semi")
+        sets = materialize(_shingle_sets(texts, wanted, width))
+        groups = similar_groups(sets, materialize(_with_reach(colliding, sets)), percent)
 
         rooted = materialize(with_roots(kinds.drop("size", "bands"), groups))
         kept = F.when(F.sum("copies") > 1, F.min("place")).alias("kept")
@@ -189,6 +189,14 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return found.mapInArrow(shingle, "node long, tokens array<long>")
 
 
+def _with_reach(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add how many of its shingles a set shares, which rules out heavily edited copies."""
+    tokens = sets.select("node", F.explode("tokens").alias("token")).groupBy("token")
+    sole_holders = tokens.agg(F.when(F.count("*") == 1, F.min("node")).alias("node")).dropna()
+    counted = postings.join(sole_holders.groupBy("node").count(), "node", "left").fillna(0)
+    return counted.withColumn("reach", F.col("size") - F.col("count")).drop("count")
+
+
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays([_cut(texts[a:b], spans[a:b]) for a, b in chunk_bounds(texts)])
 

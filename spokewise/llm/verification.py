@@ -24,8 +24,9 @@ def verified_links(sets: pa.Table, percent: int) -> np.ndarray:
     token_counts, is_own = np.diff(token_offsets), np.zeros(len(vocabulary), bool)
 
     signatures, offsets = from_lists(sets["signatures"])
-    reaches, order = from_lists(sets["reaches"])[0], np.argsort(signatures)
-    holders = owners_of(np.diff(offsets))
+    holders, order = owners_of(np.diff(offsets)), np.argsort(signatures)
+    shared_here = row_sums(np.bincount(tokens)[tokens] > 1, token_offsets)
+    reaches = np.minimum(from_lists(sets["reaches"])[0], shared_here[holders])
     bucket_starts = np.searchsorted(signatures[order], signatures)
     bucket_sizes = np.searchsorted(signatures[order], signatures, "right") - bucket_starts
 
