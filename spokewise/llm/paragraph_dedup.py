@@ -23,12 +23,12 @@ from spokewise.llm.arrays import (
     owners_of,
     ranges,
     row_sums,
+    run_starts,
     to_binary,
     to_lists,
 )
 from spokewise.llm.documents import (
     DOCUMENT_KEY_TYPE,
-    doc_id,
     document_key,
     id_in,
     look_up,
@@ -63,8 +63,8 @@ def remove_repeated_passages(
     stay as they are, and long ones are searched whole. Other columns are ignored, and an empty
     table gives an empty one.
     """
-    if not 1 <= shingle_words <= min_words:
-        raise ValueError("shingle_words must be from 1 to min_words")
+    if not 1 <= shingle_words < min_words:
+        raise ValueError("shingle_words must be positive and below min_words")
     banding = tune_banding(percent / 100, recall)
     texts = docs.select(document_key(), valid_text())
     with workspace(docs.sparkSession) as keep:
@@ -76,9 +76,9 @@ def remove_repeated_passages(
                 id_in(F.min("source")).alias("source_doc_id"),
             )
         )
-    joined = docs.select(doc_id(), document_key(), valid_text()).join(removals, "doc", "left")
+    joined = texts.join(removals.hint("shuffle_hash"), "doc", "left")
     cut = F.arrow_udf(_without_spans, "n_removed_words long, text string")("text", "spans")
-    cleaned = joined.select("doc_id", "source_doc_id", cut.alias("cut"))
+    cleaned = joined.select(id_in(F.col("doc")).alias("doc_id"), "source_doc_id", cut.alias("cut"))
     return cleaned.select("doc_id", "cut.n_removed_words", "source_doc_id", "cut.text")
 
 
@@ -121,8 +121,12 @@ def _repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
             shingles, firsts, owners = words.windows(width)
             has_room = firsts + min_words <= words.offsets[owners + 1]
             chosen = sliding_minima(shingles, np.flatnonzero(has_room), min_words - width + 1)
-            span = _span_columns(chunk, words, firsts[chosen], firsts[chosen] + width)
-            yield pa.record_batch(span | {"shingle": shingles[chosen].view(np.int64)})
+            # In a run of one word every place is chosen, and one span does for them all.
+            opens_span = np.diff(firsts[chosen], prepend=-2) > 1
+            opens_span[run_starts(shingles[chosen])] = True
+            first, last = chosen[opens_span], chosen[np.roll(opens_span, -1)]
+            span = _span_columns(chunk, words, firsts[first], firsts[last] + width)
+            yield pa.record_batch(span | {"shingle": shingles[first].view(np.int64)})
 
     with workspace(texts.sparkSession) as keep:
         minima = materialize(texts.mapInArrow(choose, f"{_SPAN}, shingle long"))
@@ -185,8 +189,8 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     span = F.struct("node", "place.first_word", "place.end_word")
     per_document = wanted.groupBy("place.doc").agg(F.collect_list(span).alias("spans"))
-    found = texts.dropDuplicates(["doc"]).join(per_document, "doc").drop("doc")
-    return found.mapInArrow(shingle, "node long, tokens array<long>")
+    found = texts.join(per_document.hint("shuffle_hash"), "doc").drop("doc")
+    return found.mapInArrow(shingle, "node long, tokens array<long>").dropDuplicates(["node"])
 
 
 def _with_reach(postings: DataFrame, sets: DataFrame) -> DataFrame:

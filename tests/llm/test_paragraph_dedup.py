@@ -28,6 +28,8 @@ def test_all_but_the_first_paragraph_of_a_component_go(spark):
         f"{far}\nintro": (104, 0, "intro"),
         unlike: (0, None, unlike),
         f"{twice}\nbetween\n{twice}": (50, 4, f"{twice}\nbetween\n"),
+        "sing " + "la " * 60 + "loud": (0, None, "sing " + "la " * 60 + "loud"),
+        "hum " + "la " * 90 + "softly": (80, 5, "hum " + "la " * 10 + "softly"),
     }
     expected = [(n, *outcome) for n, outcome in enumerate(cases.values())]
     assert_rows(remove_repeated_passages(documents(spark, cases)), expected)
