@@ -20,7 +20,12 @@ DOCUMENT_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
 # A key has the last id in place of null, and tells the two apart by a bit above its text's hash.
 _LAST_ID, _NO_ID_BIT = 2**63 - 1, 2**62
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    # Shuffle files are as large as the corpus, and would otherwise stay until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def doc_id() -> Column:
@@ -75,14 +80,13 @@ def look_up(rows: DataFrame, table: DataFrame, on: JoinKeys) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A scratch scope in which each written table also frees the shuffle files that led to it.
-
-    Spark would keep those until a garbage collection, and they are as large as the corpus.
-    """
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A scratch scope with the settings that passes over a corpus need, restored afterwards."""
+    earlier = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
     try:
+        for name, value in _WORKSPACE_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope(spark) as keep:
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

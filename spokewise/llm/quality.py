@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.arrays import chunk_bounds, chunks, covered, row_sums
-from spokewise.llm.documents import doc_id
+from spokewise.llm.documents import doc_id, workspace
 from spokewise.llm.fingerprints import PUNCTUATION_APART, Texts, Words
 
 MIN_WORDS = 10
@@ -103,7 +103,8 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 
     texts = docs.select(F.col("text").cast("string"))
     per_task = texts.mapInArrow(count, "bucket long, ngrams long")
-    totals = per_task.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
+    with workspace(docs.sparkSession):
+        totals = per_task.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["ngrams"].to_numpy()
     return counts
