@@ -1,8 +1,9 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
-Each line, each paragraph and the whole text is a passage. Dice(A, B) = 2|A ∩ B| / (|A| + |B|) can
-reach t only if the smaller set is at least t / (2 - t) times the larger. That bound rules out
-passages with too few bigrams from any template, and then the templates of an unfit size.
+Each sentence, line and paragraph is a passage, and so is the whole text. The coefficient
+2|A ∩ B| / (|A| + |B|) can reach t only if the smaller set is at least t / (2 - t) times the larger.
+That bound rules out passages with too few bigrams from any template, and then the templates of an
+unfit size.
 
 The scan uses only Spark's own functions, and shuffles nothing.
 """
@@ -21,6 +22,8 @@ MAX_TEMPLATE_CHARS = 20_000_000
 
 # What differs between copies of a licence: a dated copyright statement, up to a stop or line end.
 _COPYRIGHT = r"(?:copyright|©)(?: \(c\)| ©)? \d{4}[^.\n]{0,100}?(?=all rights|[.\n]|$)"
+# What ends a sentence that may be wrapped, a sentence within a line, a line, and a paragraph.
+_BOUNDARIES = (r"[.!?]\s+", r"[.!?]\s+|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 _TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<long>>>"
 
 
@@ -31,8 +34,9 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence and a wording. Case, punctuation, copyright statements,
     "licence" for "license" and "https" for "http" make no difference. A passage stands only for the
-    licence that it is closest to. Returns ``doc_id``, the best ``license`` (the first by name among
-    equals) with its ``dice``, and all ``licenses`` found, sorted.
+    licence that it is closest to. Returns ``doc_id``, the main ``license`` with its ``dice``, and
+    all ``licenses`` found, sorted. The main one has the most matching bigrams, so that full terms
+    outweigh a stock phrase above them. Ties go to the higher Dice, and then to the first name.
 
     A null or empty text, like any without a match, has nulls and an empty list. Texts of any length
     are scanned whole. Null and repeated ids pass through, other columns are ignored, and an empty
@@ -53,8 +57,8 @@ def scan_licenses(
         return _let(_bigrams(passage), lambda own: _closest(own, library, known, min_percent))
 
     passages = _let(_normalised(F.coalesce("text", F.lit(""))), _passages)
-    matches = F.array_sort(F.array_compact(F.transform(passages, closest)))
-    best = F.get("matches", 0)
+    matches = F.array_compact(F.transform(passages, closest))
+    best = F.array_min(F.transform("matches", _by_weight))
     return docs.select(doc_id(), matches.alias("matches")).select(
         "doc_id",
         best["license"].alias("license"),
@@ -76,9 +80,13 @@ def _normalised(text: Column) -> Column:
 
 
 def _passages(text: Column) -> Column:
-    """The lines, the paragraphs (between lines without words) and the whole."""
-    paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*\n")
-    return F.array_distinct(F.concat(F.split(text, "\n"), paragraphs, F.array(text)))
+    pieces = [F.split(text, boundary) for boundary in _BOUNDARIES]
+    return F.array_distinct(F.concat(*pieces, F.array(text)))
+
+
+def _by_weight(match: Column) -> Column:
+    order = ["negated_overlap", "negated_dice", "license"]
+    return F.struct(*(match[name].alias(name) for name in order))
 
 
 def _bigrams(passage: Column) -> Column:
@@ -105,7 +113,8 @@ def _closest(own: Column, library: Column, known: Sequence[int], min_percent: in
             twice_shared = 2 * F.size(F.array_intersect(familiar, template["bigrams"]))
             total = F.size(own) + F.size(template["bigrams"])
             dice, name = twice_shared / total, template["license"].alias("license")
-            match = F.struct((-dice).alias("negated_dice"), name)
+            overlap = (-twice_shared).alias("negated_overlap")
+            match = F.struct((-dice).alias("negated_dice"), name, overlap)
             return F.when(100 * twice_shared >= min_percent * total, match)
 
         best = F.array_min(F.transform(F.filter(library, has_fit_size), scored))

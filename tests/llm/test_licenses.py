@@ -44,6 +44,26 @@ def test_notices_are_found_in_comments_and_at_the_end_of_long_texts(spark):
     assert found == list(cases.values())
 
 
+def test_notices_are_found_inside_running_text(spark):
+    before, after = sentence("before", 300), sentence("after", 300)
+    cases = {
+        f"{before}. Licensed under the Apache License, Version 2.0. {after}": ["Apache-2.0"],
+        f"{before}! Released under\nthe ISC License. {after}": ["ISC"],
+        f"{before}\nLicensed under CC BY-SA 4.0. {after}": ["CC-BY-SA-4.0"],
+        f"{before}. {' '.join(TEXTS['MIT'].split())} {after}": ["MIT"],
+        f"{before}. They asked whether the MIT License would suit a book. {after}": [],
+    }
+    found = in_order(scan_licenses(documents(spark, cases)), "licenses", "doc_id")
+    assert found == list(cases.values())
+
+
+def test_edited_terms_outweigh_an_exact_stock_phrase(spark):
+    terms = " ".join(edited(TEXTS["MIT"].split(), 0, 2))
+    found = scan_licenses(documents(spark, [f"All rights reserved.\n\n{terms}"])).first()
+    assert found["license"] == "MIT" and found["dice"] < 1
+    assert found["licenses"] == ["LicenseRef-All-Rights-Reserved", "MIT"]
+
+
 def test_the_sample_is_scanned_natively_and_without_a_shuffle(spark, data_dirs):
     texts = in_order(queries.read_table(spark, data_dirs["sf0.01"], "documents"), "text", "doc_id")
     found = queries.document_licenses(spark, data_dirs["sf0.01"])
