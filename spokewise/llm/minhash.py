@@ -43,14 +43,11 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, banding: Banding) -> np
     return keys
 
 
-def sliding_minima(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The places that hold the first minimum of a window of ``width`` from one of the starts."""
-    count = max(len(values) - width + 1, 0)
-    lowest, steps = values[:count].copy(), np.zeros(count, np.int32)
-    for step in range(1, width):
-        ahead = values[step : step + count]
-        np.maximum(steps, (ahead < lowest) * np.int32(step), out=steps)
-        np.minimum(lowest, ahead, out=lowest)
-    is_chosen = np.zeros(len(values), bool)
-    is_chosen[starts + steps[starts]] = True
-    return np.flatnonzero(is_chosen)
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every window of ``width`` values, in the order of their starts."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values

@@ -4,9 +4,8 @@ Paragraphs that agree in a band are verified by their exact Jaccard index and cl
 components. The first paragraph of a component stays, and all others go.
 
 A passage that was pasted into the middle of a paragraph, or across short ones, has no paragraph to
-match. So every run of ``min_words`` words counts as a *sliding* paragraph too, with a single band:
-its minimum shingle, of four fifths of its length. Neighbouring runs mostly have the same one, so
-this adds a row per six words. A shingle that an earlier document has is a verbatim copy, and goes.
+match. So every run of ``min_words`` words counts as a *sliding* paragraph too, and goes if an
+earlier document has it verbatim (see :mod:`spokewise.llm.repeated_runs`).
 """
 
 from collections.abc import Iterator
@@ -16,31 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.arrays import (
-    chunk_bounds,
-    chunks,
-    offsets_of,
-    owners_of,
-    ranges,
-    row_sums,
-    run_starts,
-    to_binary,
-    to_lists,
-)
-from spokewise.llm.documents import (
-    DOCUMENT_KEY_TYPE,
-    document_key,
-    id_in,
-    look_up,
-    valid_text,
-    workspace,
-)
+from spokewise.llm.arrays import chunks, to_binary, to_lists
+from spokewise.llm.documents import document_key, id_in, look_up, valid_text, workspace
 from spokewise.llm.fingerprints import Texts, Words, set_digests
 from spokewise.llm.linking import MAX_ODDNESS, node_id, similar_groups, with_roots
-from spokewise.llm.minhash import Banding, band_keys, sliding_minima, tune_banding
-from spokewise.storage.scratch import materialize, release
-
-_SPAN = f"doc {DOCUMENT_KEY_TYPE}, first_word int, end_word int"
+from spokewise.llm.minhash import Banding, band_keys, tune_banding
+from spokewise.llm.repeated_runs import repeated_runs
+from spokewise.llm.spans import SPAN, span_columns, texts_with_spans, without_spans, word_bounds
+from spokewise.storage.scratch import materialize
 
 
 def remove_repeated_passages(
@@ -54,9 +36,9 @@ def remove_repeated_passages(
 
     A paragraph is a line of ``min_words`` or more. Two are alike if their shingles, with A-Z
     lower-cased, have a Jaccard index of ``percent``. A pair at just that index is found with a
-    chance of ``recall``. A verbatim passage of ``min_words`` from an earlier document is always
-    found, but up to a fifth of ``min_words`` may remain at either end. Also returns ``doc_id``,
-    ``n_removed_words``, and ``source_doc_id``: the first document from which it repeats anything.
+    chance of ``recall``. A verbatim passage from an earlier document goes, from its first word to
+    its last, exactly if it has ``min_words`` or more. Also returns ``doc_id``, ``n_removed_words``,
+    and ``source_doc_id``: the first of the documents to which its removals were traced.
 
     Earlier means a smaller id, with null last and equal ids ordered by a hash of the text. Rows
     that agree in id and text are one document and get the same result. Null, empty and short texts
@@ -69,7 +51,7 @@ def remove_repeated_passages(
     texts = docs.select(document_key(), valid_text())
     with workspace(docs.sparkSession) as keep:
         repeats = _repeated_paragraphs(texts, min_words, shingle_words, percent, banding)
-        spans = repeats.unionByName(_repeated_runs(texts, min_words))
+        spans = repeats.unionByName(repeated_runs(texts, min_words))
         removals = keep(
             spans.groupBy("doc").agg(
                 F.collect_set(F.struct("first_word", "end_word")).alias("spans"),
@@ -77,7 +59,7 @@ def remove_repeated_passages(
             )
         )
     joined = texts.join(removals.hint("shuffle_hash"), "doc", "left")
-    cut = F.arrow_udf(_without_spans, "n_removed_words long, text string")("text", "spans")
+    cut = F.arrow_udf(without_spans, "n_removed_words long, text string")("text", "spans")
     cleaned = joined.select(id_in(F.col("doc")).alias("doc_id"), "source_doc_id", cut.alias("cut"))
     return cleaned.select("doc_id", "cut.n_removed_words", "source_doc_id", "cut.text")
 
@@ -111,50 +93,6 @@ def _repeated_paragraphs(
         return keep(later.select("place.*", F.col("kept.doc").alias("source")))
 
 
-def _repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """The minimum shingles of sliding paragraphs that an earlier ``source`` document has too."""
-    width = min_words - min_words // 5
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = Words(Texts(chunk["text"], lower_ascii=True))
-            shingles, firsts, owners = words.windows(width)
-            has_room = firsts + min_words <= words.offsets[owners + 1]
-            chosen = sliding_minima(shingles, np.flatnonzero(has_room), min_words - width + 1)
-            # In a run of one word every place is chosen, and one span does for them all.
-            opens_span = np.diff(firsts[chosen], prepend=-2) > 1
-            opens_span[run_starts(shingles[chosen])] = True
-            first, last = chosen[opens_span], chosen[np.roll(opens_span, -1)]
-            span = _span_columns(chunk, words, firsts[first], firsts[last] + width)
-            yield pa.record_batch(span | {"shingle": shingles[first].view(np.int64)})
-
-    with workspace(texts.sparkSession) as keep:
-        minima = materialize(texts.mapInArrow(choose, f"{_SPAN}, shingle long"))
-        # Most shingles occur once, and a plain count sets them aside before anything is sorted.
-        repeated = minima.groupBy("shingle").count().where("count > 1").select("shingle")
-        shared = materialize(look_up(minima, materialize(repeated), ["shingle"]))
-        release(minima)
-        firsts = shared.groupBy("shingle").agg(F.min("doc").alias("source"))
-        return keep(look_up(shared, firsts, ["shingle"]).where("doc != source").drop("shingle"))
-
-
-def _span_columns(
-    chunk: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray
-) -> dict[str, pa.Array]:
-    owners = np.searchsorted(words.offsets, firsts, "right") - 1
-    return {
-        "doc": chunk["doc"].take(owners),
-        "first_word": pa.array(firsts - words.offsets[owners], pa.int32()),
-        "end_word": pa.array(ends - words.offsets[owners], pa.int32()),
-    }
-
-
-def _word_bounds(spans: pa.Array, words: Words) -> list[np.ndarray]:
-    """The bounds of each text's listed spans, as places among the words of all texts."""
-    origins = words.offsets[owners_of(spans.value_lengths().fill_null(0).to_numpy())]
-    return [origins + spans.flatten().field(name).to_numpy() for name in ("first_word", "end_word")]
-
-
 def _paragraphs(texts: DataFrame, min_words: int, width: int, banding: Banding) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -170,9 +108,9 @@ def _paragraphs(texts: DataFrame, min_words: int, width: int, banding: Banding)
                 "digest": to_binary(set_digests(shingles, offsets), rows),
                 "bands": to_lists(bands.ravel(), rows * banding.bands),
             }
-            yield pa.record_batch(_span_columns(chunk, words, firsts, ends) | columns)
+            yield pa.record_batch(span_columns(chunk, words, firsts, ends) | columns)
 
-    signed = texts.mapInArrow(sign, f"{_SPAN}, size long, digest binary, bands array<long>")
+    signed = texts.mapInArrow(sign, f"{SPAN}, size long, digest binary, bands array<long>")
     place = F.struct("doc", "first_word", "end_word").alias("place")
     return signed.select(place, "size", "digest", "bands")
 
@@ -183,13 +121,11 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(Texts(chunk["text"], lower_ascii=True))
-            shingles, offsets = words.shingle_sets(*_word_bounds(chunk["spans"], words), width)
+            shingles, offsets = words.shingle_sets(*word_bounds(chunk["spans"], words), width)
             nodes = chunk["spans"].flatten().field("node")
             yield pa.record_batch({"node": nodes, "tokens": to_lists(shingles, offsets)})
 
-    span = F.struct("node", "place.first_word", "place.end_word")
-    per_document = wanted.groupBy("place.doc").agg(F.collect_list(span).alias("spans"))
-    found = texts.join(per_document.hint("shuffle_hash"), "doc").drop("doc")
+    found = texts_with_spans(texts, wanted.select("place.*", "node"), "node").drop("doc")
     return found.mapInArrow(shingle, "node long, tokens array<long>").dropDuplicates(["node"])
 
 
@@ -199,43 +135,3 @@ def _with_reach(postings: DataFrame, sets: DataFrame) -> DataFrame:
     sole_holders = tokens.agg(F.when(F.count("*") == 1, F.min("node")).alias("node")).dropna()
     counted = postings.join(sole_holders.groupBy("node").count(), "node", "left").fillna(0)
     return counted.withColumn("reach", F.col("size") - F.col("count")).drop("count")
-
-
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_cut(texts[a:b], spans[a:b]) for a, b in chunk_bounds(texts)])
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Delete the spanned words. Where a gap is left between words, one separator stays."""
-    data = Texts(texts)
-    words = Words(data)
-    bounds = _word_bounds(spans, words)
-    opened, closed = (np.bincount(places, minlength=len(words) + 1) for places in bounds)
-    is_removed = np.cumsum(opened - closed)[:-1] > 0
-    n_removed = row_sums(is_removed, words.offsets)
-
-    # A word takes the space after it along, but the first line break in a run of them is spared.
-    removed = np.flatnonzero(is_removed)
-    owners = owners_of(n_removed)
-    next_starts = np.append(words.starts[1:], len(data.bytes))[removed]
-    lengths = np.minimum(next_starts, data.offsets[owners + 1]) - words.starts[removed]
-    gone = ranges(words.starts[removed], lengths)
-    is_kept = np.ones(len(data.bytes), bool)
-    is_kept[gone] = False
-    is_kept[_breaks_to_spare(data, gone)] = True
-
-    kept = to_binary(data.bytes[is_kept], offsets_of(is_kept)[data.offsets]).cast(pa.string())
-    text = kept.take(pa.array(np.arange(len(kept)), mask=np.asarray(texts.is_null())))
-    return pa.record_batch({"n_removed_words": n_removed, "text": text}).to_struct_array()
-
-
-def _breaks_to_spare(data: Texts, gone: np.ndarray) -> np.ndarray:
-    """The first line break of each deleted stretch that starts within a line."""
-    opens_stretch = np.isin(gone, data.offsets)
-    opens_text = opens_stretch.copy()
-    opens_stretch |= np.diff(gone, prepend=-2) > 1
-    starts = np.flatnonzero(opens_stretch)
-    breaks = np.flatnonzero(data.bytes[gone] == ord("\n"))
-    stretches, firsts = np.unique(starts[np.searchsorted(starts, breaks, "right") - 1], True)
-    is_mid_line = ~opens_text[stretches] & (data.bytes[gone[stretches] - 1] != ord("\n"))
-    return gone[breaks[firsts[is_mid_line]]]

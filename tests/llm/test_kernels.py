@@ -167,9 +167,8 @@ def test_tuned_bands_reach_their_recall_at_the_threshold():
 @repeatable
 @given(small_sequences, st.integers(1, 6))
 def test_sliding_minima(values, width):
-    starts = np.arange(max(len(values) - width + 1, 0))
-    expected = sorted({start + np.argmin(values[start : start + width]) for start in starts})
-    assert minhash.sliding_minima(np.array(values, np.uint64), starts, width).tolist() == expected
+    expected = [min(values[start : start + width]) for start in range(len(values) - width + 1)]
+    assert minhash.sliding_minima(np.array(values, np.uint64), width).tolist() == expected
 
 
 def test_a_long_path_becomes_one_star():

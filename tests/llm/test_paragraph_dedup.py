@@ -29,22 +29,22 @@ def test_all_but_the_first_paragraph_of_a_component_go(spark):
         unlike: (0, None, unlike),
         f"{twice}\nbetween\n{twice}": (50, 4, f"{twice}\nbetween\n"),
         "sing " + "la " * 60 + "loud": (0, None, "sing " + "la " * 60 + "loud"),
-        "hum " + "la " * 90 + "softly": (80, 5, "hum " + "la " * 10 + "softly"),
+        "hum " + "la " * 90 + "softly": (90, 5, "hum softly"),
     }
     expected = [(n, *outcome) for n, outcome in enumerate(cases.values())]
     assert_rows(remove_repeated_passages(documents(spark, cases)), expected)
 
 
 def test_a_passage_is_found_inside_and_across_paragraphs(spark, large):
-    passage, brief, texts = prose("passage", 50), prose("brief", 39), []
+    passage, brief, texts = prose("passage", 50), prose("brief", 49), []
     for n in range(90):
         words = prose(("before", n), 60) + (passage if n % 3 else brief) + prose(("after", n), 60)
         texts.append(" ".join(words[: 40 + n]) + "\n" + " ".join(words[40 + n :]))
     for n, removed, source, text in rows(remove_repeated_passages(documents(spark, texts))):
         if n % 3 and n > 1:
-            assert 40 <= removed <= 50 and source == 1 and text.count("\n") == 1
+            assert removed == 50 and source == 1 and text.count("\n") == 1
             new, old = words_of(text), words_of(texts[n])
-            assert (new[:60], new[-60:]) == (old[:60], old[-60:])
+            assert new == old[:60] + old[-60:]
         else:
             assert (removed, source, text) == (0, None, texts[n])
 
