@@ -56,7 +56,12 @@ def scan_licenses(
     def closest(passage: Column) -> Column:
         return _let(_bigrams(passage), lambda own: _closest(own, library, known, min_percent))
 
-    passages = _let(_normalised(F.coalesce("text", F.lit(""))), _passages)
+    def hopeful_passages(text: Column) -> Column:
+        # A passage's bigrams are among the whole text's, so a text with no known one is not split.
+        is_familiar = F.exists(_bigrams(text), lambda bigram: bigram.isin(known))
+        return F.when(is_familiar, _passages(text)).otherwise(F.array())
+
+    passages = _let(_normalised(F.coalesce("text", F.lit(""))), hopeful_passages)
     matches = F.array_compact(F.transform(passages, closest))
     best = F.array_min(F.transform("matches", _by_weight))
     return docs.select(doc_id(), matches.alias("matches")).select(
