@@ -5,7 +5,8 @@ components. The first paragraph of a component stays, and all others go.
 
 A passage that was pasted into the middle of a paragraph, or across short ones, has no paragraph to
 match. So every run of ``min_words`` words counts as a *sliding* paragraph too, and goes if an
-earlier document has it verbatim (see :mod:`spokewise.llm.repeated_runs`).
+earlier document has it verbatim (see :mod:`spokewise.llm.repeated_runs`). An edited passage of
+short paragraphs is found by signing runs of them (see :mod:`spokewise.llm.paragraph_runs`).
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from spokewise.llm.documents import document_key, id_in, look_up, valid_text, wo
 from spokewise.llm.fingerprints import Texts, Words, set_digests
 from spokewise.llm.linking import MAX_ODDNESS, node_id, similar_groups, with_roots
 from spokewise.llm.minhash import Banding, band_keys, tune_banding
+from spokewise.llm.paragraph_runs import alike_runs
 from spokewise.llm.repeated_runs import repeated_runs
 from spokewise.llm.spans import SPAN, span_columns, texts_with_spans, without_spans, word_bounds
 from spokewise.storage.scratch import materialize
@@ -40,6 +42,10 @@ def remove_repeated_passages(
     its last, exactly if it has ``min_words`` or more. Also returns ``doc_id``, ``n_removed_words``,
     and ``source_doc_id``: the first of the documents to which its removals were traced.
 
+    Shorter lines are compared in the shortest runs of lines that have ``min_words``. Where a run is
+    like an earlier one, its lines match, but for those at its ends that are mostly unshared.
+    Adjacent matched lines go if together they have ``min_words``.
+
     Earlier means a smaller id, with null last and equal ids ordered by a hash of the text. Rows
     that agree in id and text are one document and get the same result. Null, empty and short texts
     stay as they are, and long ones are searched whole. Other columns are ignored, and an empty
@@ -52,6 +58,7 @@ def remove_repeated_passages(
     with workspace(docs.sparkSession) as keep:
         repeats = _repeated_paragraphs(texts, min_words, shingle_words, percent, banding)
         spans = repeats.unionByName(repeated_runs(texts, min_words))
+        spans = spans.unionByName(alike_runs(texts, min_words, shingle_words, percent, banding))
         removals = keep(
             spans.groupBy("doc").agg(
                 F.collect_set(F.struct("first_word", "end_word")).alias("spans"),

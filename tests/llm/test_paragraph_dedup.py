@@ -35,6 +35,34 @@ def test_all_but_the_first_paragraph_of_a_component_go(spark):
     assert_rows(remove_repeated_passages(documents(spark, cases)), expected)
 
 
+def wrapped(text, *lengths):
+    """The text in lines that have these numbers of words."""
+    words = iter(text.split())
+    return "\n".join(" ".join(next(words) for _ in range(length)) for length in lengths)
+
+
+def test_an_edited_passage_of_short_paragraphs_goes(spark):
+    own, brief, column = sentence("own", 30), sentence("brief", 47), "\n".join(prose("list", 200))
+    cases = {
+        wrapped(variant(), 25, 48, 2, 29): None,
+        f"above\n{wrapped(variant(35, 80), 25, 48, 2, 29)}\n{own}": (104, 0, f"above\n{own}"),
+        wrapped(variant(10, 25, 45, 62, 85, 95), 25, 48, 2, 29): None,
+        column: None,
+        f"{brief}\none two three": None,
+        f"{brief}\nfour five six": None,
+    }
+    expected = [(n, *(cut or (0, None, text))) for n, (text, cut) in enumerate(cases.items())]
+    assert_rows(remove_repeated_passages(documents(spark, cases)), expected)
+
+
+def test_many_edited_copies_of_short_paragraphs_go(spark):
+    words = prose("verse", 60)
+    copies = [[*words[: 20 + n % 20], f"edit{n}", *words[21 + n % 20 :]] for n in range(100)]
+    texts = [wrapped(" ".join(copy), 20, 20, 20) for copy in [copies[0], words, *copies[1:]]]
+    found = remove_repeated_passages(documents(spark, texts))
+    assert in_order(found, "n_removed_words", "doc_id") == [0] + [60] * 100
+
+
 def test_a_passage_is_found_inside_and_across_paragraphs(spark, large):
     passage, brief, texts = prose("passage", 50), prose("brief", 49), []
     for n in range(90):
