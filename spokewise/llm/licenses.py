@@ -1,9 +1,9 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
-Each sentence, line and paragraph is a passage, and so is the whole text. The coefficient
-2|A ∩ B| / (|A| + |B|) can reach t only if the smaller set is at least t / (2 - t) times the larger.
-That bound rules out passages with too few bigrams from any template, and then the templates of an
-unfit size.
+Each sentence, line, paragraph and run of paragraphs is a passage, and so is the whole text. The
+coefficient 2|A ∩ B| / (|A| + |B|) can reach t only if the overlap is at least t / (2 - t) times the
+larger set. That bound rules out the templates of which a text has too little, then passages with
+too few bigrams from any template, and then the templates of an unfit size.
 
 The scan uses only Spark's own functions, and shuffles nothing.
 """
@@ -22,8 +22,10 @@ MAX_TEMPLATE_CHARS = 20_000_000
 
 # What differs between copies of a licence: a dated copyright statement, up to a stop or line end.
 _COPYRIGHT = r"(?:copyright|©)(?: \(c\)| ©)? \d{4}[^.\n]{0,100}?(?=all rights|[.\n]|$)"
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 # What ends a sentence that may be wrapped, a sentence within a line, a line, and a paragraph.
-_BOUNDARIES = (r"[.!?]\s+", r"[.!?]\s+|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
+_BOUNDARIES = (r"[.!?]\s+", r"[.!?]\s+|\n", r"\n", _PARAGRAPH_END)
+_MATCHES_TYPE = "array<struct<negated_dice: double, license: string, negated_overlap: int>>"
 _TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<long>>>"
 
 
@@ -53,16 +55,12 @@ def scan_licenses(
     known = sorted({bigram for template in prepared for bigram in template["bigrams"]})
     library = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES_TYPE)
 
-    def closest(passage: Column) -> Column:
-        return _let(_bigrams(passage), lambda own: _closest(own, library, known, min_percent))
+    def matches_in(text: Column) -> Column:
+        familiar = F.filter(_bigrams(text), lambda bigram: bigram.isin(known))
+        hopeful = _let(familiar, lambda own: _hopeful_templates(own, library, min_percent))
+        return _let(hopeful, lambda some: _matches(text, some, known, min_percent))
 
-    def hopeful_passages(text: Column) -> Column:
-        # A passage's bigrams are among the whole text's, so a text with no known one is not split.
-        is_familiar = F.exists(_bigrams(text), lambda bigram: bigram.isin(known))
-        return F.when(is_familiar, _passages(text)).otherwise(F.array())
-
-    passages = _let(_normalised(F.coalesce("text", F.lit(""))), hopeful_passages)
-    matches = F.array_compact(F.transform(passages, closest))
+    matches = _let(_normalised(F.coalesce("text", F.lit(""))), matches_in)
     best = F.array_min(F.transform("matches", _by_weight))
     return docs.select(doc_id(), matches.alias("matches")).select(
         "doc_id",
@@ -89,29 +87,100 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(*pieces, F.array(text)))
 
 
+def _may_reach(smaller: Column, larger: Column, min_percent: int) -> Column:
+    return (200 - min_percent) * smaller.cast("long") >= min_percent * larger.cast("long")
+
+
+def _hopeful_templates(familiar: Column, library: Column, min_percent: int) -> Column:
+    """The templates of which a text has enough. A passage's bigrams are among the whole text's."""
+
+    def is_hopeful(template: Column) -> Column:
+        size, shared = F.size(template["bigrams"]), F.array_intersect(template["bigrams"], familiar)
+        has_enough = _may_reach(F.size(familiar), size, min_percent)
+        return has_enough & _may_reach(F.size(shared), size, min_percent)
+
+    return F.filter(library, is_hopeful)
+
+
+def _matches(text: Column, library: Column, known: Sequence[int], min_percent: int) -> Column:
+    """The closest template of each passage that has one. Without templates, nothing is split."""
+
+    def closest(own: Column) -> Column:
+        return _closest(own, library, known, min_percent)
+
+    single = F.transform(_passages(text), lambda passage: _let(_bigrams(passage), closest))
+    runs = _let(_paragraphs(text), lambda parts: _run_matches(parts, library, closest, min_percent))
+    found = F.filter(F.concat(single, runs), lambda match: match.isNotNull())
+    return F.when(F.size(library) > 0, found).otherwise(F.array())
+
+
+def _paragraphs(text: Column) -> Column:
+    """For each paragraph with words, its ``own`` bigrams and the ``link`` from the one before."""
+
+    def linked(paragraphs: Column) -> Column:
+        def described(words: Column, number: Column) -> Column:
+            link = F.xxhash64(F.element_at(F.get(paragraphs, number - 1), -1), words[0])
+            return F.struct(_pairs(words).alias("own"), F.array(link).alias("link"))
+
+        return F.transform(paragraphs, described)
+
+    worded = F.transform(F.split(text, _PARAGRAPH_END), _words)
+    return _let(F.filter(worded, lambda words: F.size(words) > 0), linked)
+
+
+def _run_matches(
+    paragraphs: Column, library: Column, closest: Callable[[Column], Column], min_percent: int
+) -> Column:
+    """Grow a run from each paragraph with a template's bigram, until it is too large for all."""
+
+    def from_start(first: Column, number: Column, largest: Column) -> Column:
+        def extended(run: Column, paragraph: Column) -> Column:
+            def scored(own: Column) -> Column:
+                found = F.array_union(run["found"], F.array(closest(own)))
+                longer = F.struct(own.alias("own"), found.alias("found"))
+                return F.when(F.size(own) > F.size(run["own"]), longer).otherwise(run)
+
+            own = F.array_union(run["own"], F.concat(paragraph["link"], paragraph["own"]))
+            has_room = _may_reach(largest, F.size(run["own"]), min_percent)
+            return F.when(has_room, _let(own, scored)).otherwise(run)
+
+        opening = F.concat(first["own"], F.get(paragraphs, number + 1)["link"])
+        is_familiar = F.exists(library, lambda one: F.arrays_overlap(one["bigrams"], opening))
+        start = F.struct(first["own"].alias("own"), F.array().cast(_MATCHES_TYPE).alias("found"))
+        grown = F.aggregate(F.slice(paragraphs, number + 2, F.size(paragraphs)), start, extended)
+        return F.when(is_familiar, grown["found"]).otherwise(F.array())
+
+    def from_all(largest: Column) -> Column:
+        return F.flatten(F.transform(paragraphs, lambda first, n: from_start(first, n, largest)))
+
+    return _let(F.array_max(F.transform(library, lambda one: F.size(one["bigrams"]))), from_all)
+
+
 def _by_weight(match: Column) -> Column:
     order = ["negated_overlap", "negated_dice", "license"]
     return F.struct(*(match[name].alias(name) for name in order))
 
 
 def _bigrams(passage: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
-        return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
+    return _let(_words(passage), _pairs)
+
 
-    return _let(F.regexp_extract_all(passage, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+def _words(passage: Column) -> Column:
+    return F.regexp_extract_all(passage, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _pairs(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
 
 
 def _closest(own: Column, library: Column, known: Sequence[int], min_percent: int) -> Column:
     """The template with the highest Dice, or null if none reaches ``min_percent``."""
 
-    def may_reach(smaller: Column, larger: Column) -> Column:
-        return (200 - min_percent) * smaller.cast("long") >= min_percent * larger.cast("long")
-
     def has_fit_size(template: Column) -> Column:
         sizes = F.size(own), F.size(template["bigrams"])
-        return may_reach(F.least(*sizes), F.greatest(*sizes))
+        return _may_reach(F.least(*sizes), F.greatest(*sizes), min_percent)
 
     def best_template(familiar: Column) -> Column:
         def scored(template: Column) -> Column:
@@ -123,6 +192,7 @@ def _closest(own: Column, library: Column, known: Sequence[int], min_percent: in
             return F.when(100 * twice_shared >= min_percent * total, match)
 
         best = F.array_min(F.transform(F.filter(library, has_fit_size), scored))
-        return F.when(may_reach(F.size(familiar), F.greatest(F.size(own), F.lit(1))), best)
+        size = F.greatest(F.size(own), F.lit(1))
+        return F.when(_may_reach(F.size(familiar), size, min_percent), best)
 
     return _let(F.filter(own, lambda bigram: bigram.isin(known)), best_template)

@@ -57,6 +57,35 @@ def test_notices_are_found_inside_running_text(spark):
     assert found == list(cases.values())
 
 
+def test_a_header_of_several_paragraphs_is_found_above_a_long_body(spark):
+    names, texts = ["BSD-2-Clause", "BSD-3-Clause"], []
+    for name in names:
+        clauses = re.split(r" (?=\d\. |THIS SOFTWARE IS)", " ".join(TEXTS[name].split()))
+        # The copyright holder is made up for the test.
+        header = "\n *\n * ".join(["Copyright (c) 2031 Made Up. All rights reserved.", *clauses])
+        texts.append(f"/* {header}\n */\n{sentence(1, 300)}\n\n{sentence(2, 300)}")
+    reserved = "LicenseRef-All-Rights-Reserved"
+    expected = [(n, name, 1.0, [name, reserved]) for n, name in enumerate(names)]
+    assert_rows(scan_licenses(documents(spark, texts)), expected)
+
+
+def test_pruning_loses_no_run_of_paragraphs(spark):
+    terms, texts, expected = sentence("terms", 60), [], []
+    known = set(pairwise(terms.split()))
+    for n in range(40):
+        words = prose(("above", n), 50 + n) + edited(terms.split(), n, n % 8) + prose("below", 50)
+        step = 3 + n % 13
+        parts = [" ".join(words[at : at + step]) for at in range(0, len(words), step)]
+        runs = (" ".join(parts[a:b]) for b in range(len(parts) + 1) for a in range(b))
+        texts.append("\n\n".join(parts))
+        scores = [(len(known & set(pairwise(run.split()))), dice(run, terms)) for run in runs]
+        if matches := [score for score in scores if score[1] >= 0.8]:
+            expected.append((n, "terms", max(matches)[1]))
+    assert 10 < len(expected) < 40
+    found = scan_licenses(documents(spark, texts), [("terms", terms)])
+    assert_rows(found.drop("licenses").dropna(), expected)
+
+
 def test_edited_terms_outweigh_an_exact_stock_phrase(spark):
     terms = " ".join(edited(TEXTS["MIT"].split(), 0, 2))
     found = scan_licenses(documents(spark, [f"All rights reserved.\n\n{terms}"])).first()
