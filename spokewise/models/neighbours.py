@@ -2,9 +2,11 @@
 
 The vectors are split around pivots, and crowded cells are split again, until every cell fits in a
 task. Each vector first searches its own cell. That tells it how far away a better neighbour could
-be, and of the cells whose border lies within that distance, it then visits the nearest few. So the
-work per vector is bounded, but for the depth of the tree. The denser the data, the more vectors
-find good enough neighbours at home and visit nothing.
+be, and of the cells whose border lies within that distance, it then visits the nearest few. The
+denser the data, the more vectors find good enough neighbours at home and visit nothing.
+
+How many visits are enough depends on the data. So some vectors are also compared with all others,
+and the search is widened until it does well enough for them, if need be to every cell in reach.
 """
 
 from collections.abc import Callable
@@ -22,18 +24,23 @@ from spokewise.operators.columns import derive_columns
 from spokewise.operators.joins import left_join, matching_rows, other_rows
 from spokewise.operators.ordering import Descending
 from spokewise.operators.windows import top_rows
-from spokewise.storage.scratch import materialize, materialize_measured, replace
+from spokewise.storage.scratch import materialize, materialize_measured, release, replace
 
 TOLERANCE = 0.01
 CELL_SIZE = 256
 PROBES = 16
 MAX_PIVOTS = 64
+MIN_SHARE = 0.95
+AUDITED = 1024
 
+_STANDARD_ERRORS = 3
+_WIDENING = 4
 _QUERIES_PER_BLOCK = 1024
 _NOISE = 1e-9
 _NO_BAR = -2.0
 _POINT = ["id", "features", "weights", "cell"]
 _VECTOR = "id long, features array<string>, weights array<double>"
+_MATCH = "id long, neighbour_id long, similarity double"
 
 
 class _Tree(NamedTuple):
@@ -54,8 +61,11 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` most similar other vectors of each, as (id, rank, neighbour_id, similarity).
 
-    A vector searches its own cell and the ``probes`` nearest. With None it searches all that could
-    matter, so that at every rank the similarity is at most ``tolerance`` below a complete search's.
+    A row is good if its similarity is at most ``tolerance`` below a complete search's at its rank.
+    A vector first searches its own cell and the ``probes`` nearest. That number is raised, without
+    limit, until ``MIN_SHARE`` of the rows are good, with three standard errors to spare. The share
+    is measured against all vectors, for the ``AUDITED`` ones whose ids have the lowest hashes.
+    With None, all cells that could matter are searched at once, and every row is good.
     """
     length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w))
     # Of equal vectors, k + 1 can stand in for all: no answer needs more of them.
@@ -68,8 +78,10 @@ def nearest_neighbours(
         )
     )
     tree = _build_tree(stand_ins.select(_POINT), cell_size)
-    found = _search(tree, k, tolerance, probes and max(probes, k + 1))
-    ranked = top_rows(found, k, [Descending("similarity"), "neighbour_id"], ["id"], into="rank")
+    if probes and tree.pivots:
+        ranked = _audited_search(tree, k, tolerance, max(probes, k + 1))
+    else:
+        ranked = _ranked(_search(tree, k, tolerance, None), k)
 
     twins = stand_ins.where(col("copy") <= k).select("signature", "copy", "id")
     twins = twins.toDF("signature", "rank", "neighbour_id").withColumn("similarity", F.lit(1.0))
@@ -98,16 +110,53 @@ def _build_tree(root: DataFrame, cell_size: int) -> _Tree:
         points = materialize(split) if points is root else replace(points, split)
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    return top_rows(found, k, [Descending("similarity"), "neighbour_id"], ["id"], into="rank")
+
+
+def _audited_search(tree: _Tree, k: int, tolerance: float, probes: int) -> DataFrame:
+    """Search ever more cells, until enough rows are good or no cell is left out."""
+    size, cells = tree.points.agg(F.count("*"), F.count_distinct("cell")).first()
+    truth = materialize(_true_similarities(tree.root, size, k)) if probes < cells else None
+    while probes < cells:
+        ranked = materialize(_ranked(_search(tree, k, tolerance, probes), k))
+        if _assured_share(ranked, truth, tolerance) >= MIN_SHARE:
+            return ranked
+        release(ranked)
+        probes *= _WIDENING
+    return _ranked(_search(tree, k, tolerance, None), k)
+
+
+def _true_similarities(points: DataFrame, size: int, k: int) -> DataFrame:
+    """The ``best`` similarity at each rank for the audited points, from a pass over all points."""
+    parts = size // _QUERIES_PER_BLOCK + 1
+    targets = points.withColumn("cell", F.pmod(F.xxhash64("id"), parts))
+    audited = materialize(points.drop("cell").orderBy(F.xxhash64("id"), "id").limit(AUDITED))
+    queries = points.sparkSession.range(parts).toDF("cell").crossJoin(F.broadcast(audited))
+    queries = queries.withColumn("bar", F.lit(_NO_BAR))
+    ranked = _ranked(_in_blocks(queries, targets, partial(_best_in_cell, k), _MATCH), k)
+    return ranked.select("id", "rank", col("similarity").alias("best"))
+
+
+def _assured_share(ranked: DataFrame, truth: DataFrame, tolerance: float) -> float:
+    """A lower confidence bound on the share of good rows. A missing row is not good."""
+    is_good = col("similarity") >= col("best") - tolerance - _NOISE
+    compared = truth.join(ranked, ["id", "rank"], "left").groupBy("id")
+    shares = compared.agg((F.count_if(is_good) / F.count("*")).alias("share"))
+    error = F.stddev_pop("share") / F.sqrt(F.count("*"))
+    return shares.agg(F.avg("share") - _STANDARD_ERRORS * error).first()[0]
+
+
 def _search(tree: _Tree, k: int, tolerance: float, probes: int | None) -> DataFrame:
     """Candidates for every point: the best ``k`` of its own cell, and of each that it visits."""
-    compare, matches = partial(_best_in_cell, k), "id long, neighbour_id long, similarity double"
+    compare = partial(_best_in_cell, k)
     residents = tree.points.withColumn("bar", F.lit(_NO_BAR))
-    at_home = _in_blocks(residents, tree.points, compare, matches)
+    at_home = _in_blocks(residents, tree.points, compare, _MATCH)
     if not tree.pivots:
         return at_home
     at_home = materialize(at_home)
     visits = _visits(tree, at_home, k, tolerance, probes)
-    return at_home.union(_in_blocks(visits, tree.points, compare, matches))
+    return at_home.union(_in_blocks(visits, tree.points, compare, _MATCH))
 
 
 def _visits(

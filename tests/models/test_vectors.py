@@ -42,6 +42,16 @@ def test_a_deep_search_is_exact_up_to_its_tolerance(spark, amounts, tolerance):
     assert (similarity >= -np.sort(-cosines)[:, :3].ravel() - tolerance - 1e-9).all()
 
 
+def test_the_search_widens_where_the_nearest_cells_are_not_enough(spark):
+    amounts = np.random.default_rng(0).geometric(0.2, (400, 60))
+    found = sorted(rows(nearest_neighbours(vectors(spark, amounts), 5, cell_size=64, probes=6)))
+    directions = amounts / np.linalg.norm(amounts, axis=1, keepdims=True)
+    cosines = directions @ directions.T
+    np.fill_diagonal(cosines, -1)
+    similarity = np.array([row[3] for row in found])
+    assert (similarity >= -np.sort(-cosines)[:, :5].ravel() - 0.01).mean() >= 0.95
+
+
 def test_four_times_the_vectors_take_about_four_times_the_comparisons(spark, monkeypatch):
     compared, totals = spark.sparkContext.accumulator(0), []
 
