@@ -1,8 +1,9 @@
 """Removing the blocks of lines that a document has in common with earlier documents.
 
 Each line, and each run of lines that is just long enough to delete, points to the first document
-that has it. So a group of copies gives one pair per member and not all its pairs. A pair is aligned
-by patience diff, on line hashes only. Texts are shuffled once, to meet their deletions.
+that has it, and a rare one to every earlier holder. So a large group of copies gives one pair per
+member and not all its pairs. A pair is aligned by patience diff, on line hashes only. Texts are
+shuffled once, to meet their deletions.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,12 +38,13 @@ def remove_aligned_lines(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_lines``, ``n_removed_lines``, ``blocks`` and the new ``text``.
 
-    Lines are compared without their outer white space. A document is aligned with the first holder
-    of each of its rare lines, those that at most ``rare_holders`` documents have. Commoner lines
+    Lines are compared without their outer white space. A document is aligned with every earlier
+    holder of its rare lines, those that at most ``rare_holders`` documents have. Commoner lines
     pair it too, once a run of them, or all from one first holder, make up an overlap. So mass
     copies are found, and a lone line of boilerplate is not. If the aligned lines hold
     ``min_overlap_chars``, or are all that the later document has, they are deleted from it.
     ``blocks`` lists them by ``line`` (from 0), ``n_lines``, ``source_doc_id`` and ``source_line``.
+    A block is not listed again if earlier sources account for all its lines.
 
     Earlier means a smaller id, with null last and equal ids ordered by a hash of the text. Rows
     that agree in id and text are one document and get the same result. A null text stays null and
@@ -115,10 +117,18 @@ def _overlapping_pairs(hashed: DataFrame, rare_holders: int, min_overlap_chars:
     lines = sized.select("doc", "needed", F.inline("keys"))
     line = ["hash", "chars"]
     holders = lines.groupBy(line).agg(F.min("doc").alias("source"), F.count("*").alias("holders"))
-    repeats = look_up(lines, holders.where("holders > 1"), line).where("doc != source")
-    overlaps = (F.min("holders") <= rare_holders) | (F.sum("chars") >= F.min("needed"))
-    evidence = repeats.groupBy("doc", "source").agg(overlaps.alias("overlaps"))
-    return evidence.where(F.col("overlaps")).drop("overlaps")
+    shared = materialize(look_up(lines, holders.where("holders > 1"), line))
+    is_rare = F.col("holders") <= rare_holders
+
+    groups = shared.where(is_rare).groupBy(line).agg(F.collect_list("doc").alias("docs"))
+    groups = groups.select(F.sort_array("docs").alias("docs")).distinct()
+    members = groups.select(F.explode("docs").alias("doc"), "docs")
+    by_rare = members.select("doc", F.explode("docs").alias("source"))
+
+    overlaps = F.sum("chars") >= F.min("needed")
+    evidence = shared.where(~is_rare).groupBy("doc", "source").agg(overlaps.alias("overlaps"))
+    by_frequent = evidence.where(F.col("overlaps")).drop("overlaps")
+    return by_rare.unionByName(by_frequent).where("source < doc").distinct()
 
 
 def _aligned(pairs: DataFrame, hashed: DataFrame, min_overlap_chars: int) -> DataFrame:
@@ -153,7 +163,7 @@ def _deletion(own: dict, sources: Iterable[dict], min_overlap_chars: int) -> dic
         if sum(weights) < needed:
             continue
         for (source_line, line, length), weight in zip(blocks, weights):
-            if weight:
+            if weight and not all(is_deleted[line : line + length]):
                 is_deleted[line : line + length] = [True] * length
                 deleted_blocks.append((line, length, source["source"], source_line))
     if not deleted_blocks:

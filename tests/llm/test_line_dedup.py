@@ -29,6 +29,13 @@ def test_aligned_blocks_leave_the_later_document(spark):
     assert found[3]["blocks"] == [(0, 2, 0, 6), (3, 2, 1, 0)]
 
 
+def test_rare_lines_pair_documents_that_are_not_their_first_holders(spark):
+    docs = documents(spark, map(lines, ["ab", "hi", "axh", "ayh", "azh"]))
+    found = remove_aligned_lines(docs).orderBy("doc_id").collect()
+    assert [row["text"] for row in found] == list(map(lines, ["ab", "hi", "axh", "y", "z"]))
+    assert found[3]["blocks"] == found[4]["blocks"] == [(0, 1, 2, 0), (2, 1, 2, 2)]
+
+
 def test_mass_copies_are_found_and_lone_boilerplate_is_left(spark, large):
     own = [f"{sentence(n, 30)}\nHome | About" for n in range(300)]
     texts = [f"{lines('abc')} \r\n{text}" if n % 3 == 1 else text for n, text in enumerate(own)]
