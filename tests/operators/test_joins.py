@@ -3,7 +3,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.operators import aggregates, joins, recode, skew
+from spokewise.operators import aggregates, joins, recode, sizing, skew
 from tests.support.compare import assert_rows, rows
 from tests.support.frames import frame, in_order, largest_partition_share, numbered, physical_plan
 from tests.support.settings import configured
@@ -90,6 +90,21 @@ def test_a_key_that_is_hot_on_both_sides_is_split_on_both(spark):
         assert entering <= 600_000 + 16 * 300_000 and largest <= 20_000
 
 
+def test_a_fact_join_has_small_even_tasks_and_changes_no_row(skewed, large):
+    facts, dimension = skewed
+    with mock.patch.object(sizing, "JOIN_TASK_BYTES", sizing.estimated_bytes(facts) // 24):
+        joined = joins.fact_join(facts, dimension, ["key"])
+    plain = joins.left_join(facts, dimension, ["key"])
+    assert largest_partition_share(joined) < 0.1
+    assert joined.exceptAll(plain).isEmpty() and joined.count() == plain.count() == 150_000
+
+
+def test_a_fact_join_names_and_matches_as_a_left_join_does(sides, any_size):
+    joined = joins.fact_join(*sides)
+    assert joined.columns == ["product.id", "note_x", "note_y"]
+    assert_rows(joined, [(1, "a", "x"), (1, "a", "y"), (0, "b", None), (None, "c", "z")])
+
+
 def test_adaptive_execution_splits_a_hot_key_that_was_not_salted(spark, skewed, large):
     tiny = {
         "spark.sql.shuffle.partitions": "16",
