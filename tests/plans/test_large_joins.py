@@ -14,6 +14,7 @@ from tests.support.frames import physical_plan
 TASKS = 12
 GROUPING_JOBS = [
     orders.order_value_histogram_by_year,
+    orders.order_value,
 ]
 
 
