@@ -15,6 +15,7 @@ TASKS = 12
 GROUPING_JOBS = [
     orders.order_value_histogram_by_year,
     orders.order_value,
+    orders.order_unit_prices,
 ]
 
 
