@@ -16,6 +16,7 @@ GROUPING_JOBS = [
     orders.order_value_histogram_by_year,
     orders.order_value,
     orders.order_unit_prices,
+    orders.order_value_grid,
 ]
 
 
