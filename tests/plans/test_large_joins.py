@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from spokewise.operators import sizing
-from spokewise.plans import orders
+from spokewise.plans import orders, shop_history
 from spokewise.sources.tables import InputTables
 from tests.support.frames import physical_plan
 
@@ -17,6 +17,7 @@ GROUPING_JOBS = [
     orders.order_value,
     orders.order_unit_prices,
     orders.order_value_grid,
+    shop_history.robust_sales_trend,
 ]
 
 
