@@ -18,6 +18,7 @@ GROUPING_JOBS = [
     orders.order_unit_prices,
     orders.order_value_grid,
     shop_history.robust_sales_trend,
+    shop_history.shop_monthly_change,
 ]
 
 
