@@ -19,6 +19,7 @@ GROUPING_JOBS = [
     orders.order_value_grid,
     shop_history.robust_sales_trend,
     shop_history.shop_monthly_change,
+    orders.order_scatter_sample,
 ]
 
 
