@@ -105,6 +105,21 @@ def test_a_fact_join_names_and_matches_as_a_left_join_does(sides, any_size):
     assert_rows(joined, [(1, "a", "x"), (1, "a", "y"), (0, "b", None), (None, "c", "z")])
 
 
+def test_a_star_join_shuffles_the_facts_once_and_changes_no_row(spark, skewed, large):
+    facts, products = skewed
+    facts = facts.selectExpr("*", "if(id % 3 = 0, null, id % 2001) AS shop", "id % 3001 AS day")
+    shops = frame(spark, [(n, 2) for n in [*range(1500), 7, None]], "shop int, found int")
+    days = frame(spark, [(n, -n) for n in range(2500)], "day long, weather long")
+    dimensions = (products, ["key"]), (shops, ["shop"]), (days, ["day"])
+    with mock.patch.object(sizing, "JOIN_TASK_BYTES", sizing.estimated_bytes(facts) // 27):
+        star, plain = joins.star_join(facts, *dimensions), facts
+    for joining in dimensions:
+        plain = joins.left_join(plain, *joining)
+    assert physical_plan(star).count("Exchange") == 1 + len(dimensions)
+    assert star.columns == plain.columns and largest_partition_share(star) < 0.1
+    assert star.exceptAll(plain).isEmpty() and star.count() == plain.count()
+
+
 def test_adaptive_execution_splits_a_hot_key_that_was_not_salted(spark, skewed, large):
     tiny = {
         "spark.sql.shuffle.partitions": "16",

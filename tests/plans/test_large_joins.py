@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from spokewise.operators import sizing
-from spokewise.plans import orders, shop_history
+from spokewise.plans import orders, shop_history, wide
 from spokewise.sources.tables import InputTables
 from tests.support.frames import physical_plan
 
@@ -21,6 +21,9 @@ GROUPING_JOBS = [
     shop_history.shop_monthly_change,
     orders.order_scatter_sample,
 ]
+WIDE_JOBS = [
+    wide.lines_keys_first,
+]
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +71,10 @@ def test_tasks_that_price_and_group_lines_follow_the_size_of_the_lines(spark, fo
     with mock.patch.object(sizing, "JOIN_TASK_BYTES", size // TASKS):
         plans = "\n".join(plans_of(job, spark, folder))
     assert max(map(int, re.findall(r"Exchange .*, (\d+)\), [A-Z_]+", plans))) >= TASKS
+
+
+@pytest.mark.parametrize("job", WIDE_JOBS)
+def test_lines_bikes_and_shops_are_shuffled_once_each(spark, folder, large, job):
+    plans = plans_of(job, spark, folder)
+    joining = [plan for plan in plans if "description#" in plan and "location#" in plan]
+    assert {plan.count("Exchange") for plan in joining} == {3}
