@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from spokewise.operators import sizing
 from spokewise.plans import orders, shop_history, wide
 from spokewise.sources.tables import InputTables
+from spokewise.streaming import sales
 from tests.support.frames import physical_plan
 
 TASKS = 12
@@ -23,6 +24,7 @@ GROUPING_JOBS = [
 ]
 WIDE_JOBS = [
     wide.lines_keys_first,
+    sales.stream_wide_table,
 ]
 
 
