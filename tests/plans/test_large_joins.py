@@ -21,6 +21,7 @@ GROUPING_JOBS = [
     shop_history.robust_sales_trend,
     shop_history.shop_monthly_change,
     orders.order_scatter_sample,
+    orders.approx_order_value_density,
 ]
 WIDE_JOBS = [
     wide.lines_keys_first,
