@@ -22,6 +22,7 @@ GROUPING_JOBS = [
     shop_history.shop_monthly_change,
     orders.order_scatter_sample,
     orders.approx_order_value_density,
+    orders.order_value_histogram,
 ]
 WIDE_JOBS = [
     wide.lines_keys_first,
