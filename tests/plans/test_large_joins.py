@@ -23,6 +23,7 @@ GROUPING_JOBS = [
     orders.order_scatter_sample,
     orders.approx_order_value_density,
     orders.order_value_histogram,
+    orders.order_value_logarithms,
 ]
 WIDE_JOBS = [
     wide.lines_keys_first,
