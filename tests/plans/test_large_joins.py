@@ -24,6 +24,7 @@ GROUPING_JOBS = [
     orders.approx_order_value_density,
     orders.order_value_histogram,
     orders.order_value_logarithms,
+    orders.order_marker_sizes,
 ]
 WIDE_JOBS = [
     wide.lines_keys_first,
