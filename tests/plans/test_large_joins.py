@@ -29,6 +29,7 @@ GROUPING_JOBS = [
 WIDE_JOBS = [
     wide.lines_keys_first,
     sales.stream_wide_table,
+    wide.lines_with_bikes_and_shops,
 ]
 
 
