@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from spokewise.operators import sizing
-from spokewise.plans import orders, shop_history, wide
+from spokewise.plans import orders, report_run, shop_history, wide
 from spokewise.sources.tables import InputTables
 from spokewise.streaming import sales
 from tests.support.frames import physical_plan
@@ -30,6 +30,7 @@ WIDE_JOBS = [
     wide.lines_keys_first,
     sales.stream_wide_table,
     wide.lines_with_bikes_and_shops,
+    report_run.sales_report_run,
 ]
 
 
