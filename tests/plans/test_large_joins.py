@@ -31,6 +31,7 @@ WIDE_JOBS = [
     sales.stream_wide_table,
     wide.lines_with_bikes_and_shops,
     report_run.sales_report_run,
+    wide.wrangle_orderlines,
 ]
 
 
