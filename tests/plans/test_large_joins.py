@@ -32,6 +32,7 @@ WIDE_JOBS = [
     wide.lines_with_bikes_and_shops,
     report_run.sales_report_run,
     wide.wrangle_orderlines,
+    wide.lines_without_ids,
 ]
 
 
