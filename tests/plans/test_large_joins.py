@@ -25,6 +25,7 @@ GROUPING_JOBS = [
     orders.order_value_histogram,
     orders.order_value_logarithms,
     orders.order_marker_sizes,
+    orders.order_value_box_stats,
 ]
 WIDE_JOBS = [
     wide.lines_keys_first,
