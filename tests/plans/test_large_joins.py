@@ -26,6 +26,7 @@ GROUPING_JOBS = [
     orders.order_value_logarithms,
     orders.order_marker_sizes,
     orders.order_value_box_stats,
+    shop_history.shop_sales_trends,
 ]
 WIDE_JOBS = [
     wide.lines_keys_first,
