@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from spokewise.functions.names import col, cols
-from spokewise.operators.joins import matching_rows, other_rows
-from spokewise.operators.sizing import estimated_bytes
+from spokewise.operators.joins import left_join, matching_rows, other_rows
+from spokewise.operators.sizing import estimated_bytes, fits_broadcast
 from spokewise.storage.scratch import materialize
 from spokewise.storage.store import Change
 
@@ -89,12 +89,32 @@ class KeyedTable:
             if not touched:
                 return Merged(stored, stored)
 
-        before = materialize(matching_rows(stored, keys, self.key, skewed=self.skewed))
+        candidates = self._with_stored_id(keys, stored)
+        before = materialize(matching_rows(stored, candidates, self.key, skewed=self.skewed))
         after = materialize(update(before).select(cols(stored.columns)).to(stored.schema))
         rows = after.unionByName(other_rows(stored, before, self.key, skewed=self.skewed))
         self._save(change, rows, buckets if has_room else _bucket_count(stored, after), touched)
         return Merged(before, after)
 
+    def _with_stored_id(self, keys: DataFrame, stored: DataFrame) -> DataFrame:
+        """The keys of a large batch without new ids, found by a bitmap of 64 stored ids a row.
+
+        If the rest can be broadcast, neither the batch nor the table is shuffled for the lookup.
+        """
+        types = [rows.schema[self.key[0]].dataType for rows in (keys, stored)]
+        is_ids = all(isinstance(data_type, IntegralType) for data_type in types)
+        if not is_ids or fits_broadcast(keys.select(cols(self.key))):
+            return keys
+        ids = F.coalesce(col(self.key[0]).cast("long"), F.lit(0))
+        word = F.shiftright(ids, 6).alias("_word")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(ids, 64).cast("int"))
+        bitmap = materialize(stored.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+        if not fits_broadcast(bitmap):
+            return keys
+        marked = left_join(keys.select(*cols(self.key), word), bitmap, ["_word"])
+        found = marked.where(col("_bits").bitwiseAND(bit) != 0)
+        return materialize(found.select(cols(self.key)).distinct())
+
     def _save(
         self, change: Change, rows: DataFrame, buckets: int, replaced: Sequence[str] | None = None
     ) -> None:

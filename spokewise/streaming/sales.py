@@ -17,6 +17,7 @@ from spokewise.functions.numbers import ratio
 from spokewise.operators.aggregates import add_up, totals
 from spokewise.operators.joins import attach
 from spokewise.operators.ordering import Descending, ordered_window
+from spokewise.operators.skew import hot_keys
 from spokewise.operators.windows import share_of_group
 from spokewise.plans.customers import NAME, TOP_CUSTOMERS
 from spokewise.plans.lines import (
@@ -70,9 +71,15 @@ def update_category_months(change: Change, batch: DataFrame, bikes: DataFrame) -
 
 def update_order_totals(change: Change, batch: DataFrame, bikes: DataFrame) -> None:
     """Merge a batch into the current lines, and move the order totals by the difference."""
-    entries = valued_entries(known(batch, *LINE_KEY), bikes)
-    entries = entries.select(*LINE_KEY, "row_id", "quantity", "line_value")
-    lines = CURRENT_LINES.merge(change, entries, latest_entries)
+    keyed = known(batch, *LINE_KEY)
+    entries = valued_entries(keyed, bikes).select(*LINE_KEY, "row_id", "quantity", "line_value")
+    (huge_orders,) = hot_keys(keyed, [col("order_id")])
+
+    def latest(rows: DataFrame) -> DataFrame:
+        # Kept side by side, an order's lines compress well and are summed before the next shuffle.
+        return latest_entries(rows if huge_orders else rows.repartition("order_id"))
+
+    lines = CURRENT_LINES.merge(change, entries, latest)
 
     def amounts(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(

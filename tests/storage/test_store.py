@@ -12,7 +12,8 @@ from spokewise.storage import merge, scratch
 from spokewise.storage.merge import KeyedTable
 from spokewise.storage.store import TableStore
 from tests.support.compare import assert_rows
-from tests.support.frames import numbered
+from tests.support.frames import frame, numbered
+from tests.support.settings import configured
 
 
 @pytest.fixture
@@ -103,6 +104,20 @@ def test_a_merge_reads_and_rewrites_only_the_buckets_of_its_keys(spark, small_bu
     assert searched == {Path(retired).name} and len(original) >= 4
 
 
+def test_a_large_merge_looks_up_only_ids_that_are_stored(spark):
+    store, table, add = TableStore(spark), KeyedTable("sums", ["n"]), partial(add_up, by=["n"])
+    old = frame(spark, [(None, 1), (-5, 1), (7, 1)], "n long, value long")
+    with store.change() as change:
+        table.add(change, old)
+    with mock.patch.object(merge, "matching_rows", wraps=merge.matching_rows) as search:
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+            with store.change() as change:
+                table.merge(change, old.union(ones(spark, 8, 10_000)), add)
+    assert_rows(search.call_args.args[1], [(None,), (-5,), (7,)])
+    new = [(n, 1) for n in range(8, 10_000)]
+    assert_rows(store.read("sums"), [(None, 2), (-5, 2), (7, 2), *new])
+
+
 def test_files_follow_the_size_of_a_table_and_not_the_number_of_batches(
     spark, tmp_path, small_buckets
 ):
