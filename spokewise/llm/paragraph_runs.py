@@ -14,16 +14,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.arrays import chunks, offsets_of, ranges, to_lists
+from spokewise.llm.arrays import (
+    chunks,
+    from_binary,
+    from_lists,
+    offsets_of,
+    ranges,
+    run_starts,
+    to_binary,
+    to_lists,
+)
 from spokewise.llm.documents import look_up, workspace
 from spokewise.llm.fingerprints import Sequences, Texts, Words
 from spokewise.llm.minhash import Banding, band_keys
 from spokewise.llm.spans import SPAN, span_columns, texts_with_spans, word_bounds
 from spokewise.llm.verification import is_enough
+from spokewise.operators.sizing import estimated_bytes
+from spokewise.operators.skew import Side, hot_keys, salted_left_join
 from spokewise.storage.scratch import materialize, replace
 
 # How fast the batches of partners grow. It changes the work, but not which words are found.
 _GROWTH = 8
+# Stored runs per bucket of bands, which makes about 600,000 bands.
+_BUCKET_BYTES = 1 << 23
 
 
 def alike_runs(
@@ -79,25 +92,49 @@ def _signed_runs(texts: DataFrame, min_words: int, width: int, banding: Banding)
                     "size": np.diff(offsets),
                     "wording": wordings.between(firsts, ends).view(np.int64),
                     "bands": to_lists(bands.ravel(), rows * banding.bands),
-                    "is_echo": to_lists(is_echo.ravel(), rows * banding.bands),
+                    "is_echo": to_binary(is_echo.ravel(), rows * banding.bands),
                 }
                 yield pa.record_batch(span_columns(chunk, words, firsts, ends) | columns)
 
-    schema = f"{SPAN}, size long, wording long, bands array<long>, is_echo array<boolean>"
+    schema = f"{SPAN}, size long, wording long, bands array<long>, is_echo binary"
     place = F.struct("doc", "first_word", "end_word").alias("place")
     return texts.mapInArrow(sign, schema).select(place, "size", "wording", "bands", "is_echo")
 
 
 def _colliding(runs: DataFrame) -> DataFrame:
     """The runs that share a band, echoes aside, with just those bands."""
-    counted = F.filter("bands", lambda _, number: ~F.col("is_echo")[number])
-    counts = runs.select(F.explode(counted).alias("band")).groupBy("band").count()
-    crowded = materialize(counts.where("count > 1").select("band"))
+    crowded = materialize(_crowded_bands(runs)).hint("shuffle_hash")
     postings = look_up(runs.select("wording", F.explode("bands").alias("band")), crowded, ["band"])
     shared = materialize(postings.groupBy("wording").agg(F.collect_set("band").alias("bands")))
     return look_up(runs.select("wording", "size", "place"), shared, ["wording"])
 
 
+def _crowded_bands(runs: DataFrame) -> DataFrame:
+    """The bands that occur more than once, echoes aside.
+
+    Most do not, so they travel packed, by ranges. A batch sends a band twice at most.
+    """
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, estimated_bytes(runs) // _BUCKET_BYTES)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = np.sort(from_lists(batch["bands"])[0][~from_binary(batch["is_echo"], bool)[0]])
+            bands = np.append(bands[:2], bands[2:][bands[2:] != bands[:-2]])
+            bucket = (bands >> 33) * buckets >> 31
+            cuts = run_starts(bucket)
+            packed = to_binary(bands, np.append(cuts, len(bands)))
+            yield pa.record_batch({"bucket": bucket[cuts], "bands": packed})
+
+    def repeated(packed: pa.Table) -> pa.Table:
+        bands = np.sort(from_binary(packed["bands"], np.int64)[0])
+        repeats = bands[1:][bands[1:] == bands[:-1]]
+        return pa.table({"band": repeats[run_starts(repeats)]})
+
+    dealt = runs.select("bands", "is_echo").mapInArrow(pack, "bucket long, bands binary")
+    return dealt.groupBy("bucket").applyInArrow(repeated, "band long")
+
+
 def _contents(texts: DataFrame, kinds: DataFrame, width: int) -> DataFrame:
     """Go back to the texts for each run's shingles in order, and the bounds of its paragraphs."""
 
@@ -121,9 +158,11 @@ def _contents(texts: DataFrame, kinds: DataFrame, width: int) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    found = texts_with_spans(texts, kinds.select("place.*", "wording"), "wording").drop("doc")
-    schema = "wording long, tokens array<long>, bounds array<int>"
-    return found.mapInArrow(shingle, schema).dropDuplicates(["wording"])
+    wanted = kinds.select("place.*", "wording")
+    # With just the stored type, nullability included, dropping repeats reuses the join's shuffle.
+    texts = texts.withColumn("doc", F.col("doc").cast(wanted.schema["doc"].dataType))
+    found = texts_with_spans(texts, wanted, "wording").dropDuplicates(["doc"]).drop("doc")
+    return found.mapInArrow(shingle, "wording long, tokens array<long>, bounds array<int>")
 
 
 def _near_copies(kinds: DataFrame, contents: DataFrame, percent: int) -> Iterator[DataFrame]:
@@ -148,8 +187,10 @@ def _near_copies(kinds: DataFrame, contents: DataFrame, percent: int) -> Iterato
         yield matches.select("doc", "span.*", "source")
         pending = pending.where(F.col("holders") > high)
         if not low and not pending.isEmpty():
-            hopes = materialize(_hopes(postings.where(F.col("holders") > high), contents))
-            pending = pending.drop("reach").join(hopes, "wording")
+            # Later batches come from the large buckets only, and need no other run's shingles.
+            left = postings.where(F.col("holders") > high).select("wording", "place").distinct()
+            contents = replace(contents, left.join(contents, "wording"))
+            pending = pending.drop("reach").join(materialize(_hopes(contents)), "wording")
             pending = pending.where(is_enough(*map(F.col, ["reach", "size", "smallest"]), percent))
         if "span" in pending.columns:
             pending = materialize(pending.join(matches, ["wording", "span"], "left_anti"))
@@ -163,23 +204,34 @@ def _matches(runs: DataFrame, partners: DataFrame, contents: DataFrame, percent:
     met = runs.join(partners, "band").where(_follows())
     met = met.where(is_enough(F.least("reach", "partner_size"), *sizes, percent))
     pairs = met.select("wording", "size", "place", "partner", "partner_size", "earlier").distinct()
-    others = contents.select("wording", "tokens").toDF("partner", "partner_tokens")
-    both = look_up(materialize(pairs), others, ["partner"]).join(contents, "wording")
-    both = both.withColumn("shared", F.array_intersect("tokens", "partner_tokens"))
+    both = _with_tokens(materialize(pairs), contents.select("wording", "tokens"))
+    both = both.withColumn("shared", F.array_intersect("own_tokens", "partner_tokens"))
     alike = both.where(is_enough(F.size("shared").cast("long"), *sizes, percent))
     source = F.col("earlier.doc").alias("source")
-    return alike.select("wording", "place.doc", _shared_span(), source)
+    trimmed = alike.select("wording", "place", source, *_margins("own_tokens", "partner_tokens"))
+    bounded = trimmed.join(contents.select("wording", "bounds"), "wording")
+    return bounded.select("wording", "place.doc", _shared_span(), "source")
+
 
+def _with_tokens(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add the shingles of both runs. Both joins read them alike, and so share one shuffle."""
+    own, others = tokens.toDF("owner", "own_tokens"), tokens.toDF("other", "partner_tokens")
+    partner, other = F.col("partner"), F.col("other")
+    (hot,) = hot_keys(pairs, [partner])
+    sides = Side(pairs, [partner], hot), Side(others, [other], {})
+    halves = salted_left_join(*sides, [partner == other])
+    return halves.join(own, F.col("wording") == F.col("owner"))
 
-def _hopes(postings: DataFrame, contents: DataFrame) -> DataFrame:
+
+def _hopes(runs: DataFrame) -> DataFrame:
     """The most shingles, and the widest span, that each run can share with an earlier one."""
-    runs = materialize(postings.select("wording", "place").distinct().join(contents, "wording"))
     tokens = runs.select("wording", "place", F.explode(F.array_distinct("tokens")).alias("token"))
     firsts = tokens.groupBy("token").agg(F.min("place").alias("earlier"))
     known = look_up(tokens, firsts, ["token"]).where(_follows())
     shared = known.groupBy("wording").agg(F.collect_list("token").alias("shared"))
     reach = F.size("shared").cast("long").alias("reach")
-    return runs.join(shared, "wording").select("wording", reach, _shared_span())
+    trimmed = runs.join(shared, "wording").select("*", *_margins("tokens", "shared"))
+    return trimmed.select("wording", reach, _shared_span())
 
 
 def _follows() -> Column:
@@ -189,19 +241,25 @@ def _follows() -> Column:
     return (other["doc"] < own["doc"]) | is_below
 
 
-def _shared_span() -> Column:
-    """A run without the paragraphs that lie mostly before or after its ``shared`` shingles."""
+def _margins(own: str, others: str) -> list[Column]:
+    """How many of a run's shingles ``lead`` up to, and ``trail``, those that are in ``others``."""
 
     def unshared(tokens: Column) -> Column:
-        return F.array_position(tokens, F.get(F.array_intersect(tokens, "shared"), 0)) - 1
+        return F.array_position(tokens, F.get(F.array_intersect(tokens, others), 0)) - 1
+
+    return [unshared(F.col(own)).alias("lead"), unshared(F.reverse(own)).alias("trail")]
+
+
+def _shared_span() -> Column:
+    """A run without the paragraphs that lie mostly in its margins."""
 
     def nearest_bound(word: Column) -> Column:
         repeated = F.array_repeat(word, F.size("bounds"))
         gaps = F.zip_with("bounds", repeated, lambda at, to: F.array(F.abs(at - to), at))
         return (F.col("place.first_word") + F.array_min(gaps)[1]).cast("int")
 
-    first = nearest_bound(unshared(F.col("tokens")))
-    end = nearest_bound(F.array_max("bounds") - unshared(F.reverse("tokens")))
+    first = nearest_bound(F.col("lead"))
+    end = nearest_bound(F.array_max("bounds") - F.col("trail"))
     return F.struct(first.alias("first_word"), end.alias("end_word")).alias("span")
 
 

@@ -1,5 +1,6 @@
-from spokewise.llm import queries
+from spokewise.llm import paragraph_runs, queries
 from spokewise.llm.paragraph_dedup import remove_repeated_passages
+from spokewise.storage.scratch import materialize
 from tests.llm.corpus import (
     COPIED_TEXT,
     ODD_ROWS,
@@ -11,7 +12,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support.compare import assert_rows, rows
-from tests.support.frames import in_order
+from tests.support.frames import frame, in_order, physical_plan
 
 
 def variant(*places):
@@ -63,6 +64,25 @@ def test_many_edited_copies_of_short_paragraphs_go(spark):
     assert in_order(found, "n_removed_words", "doc_id") == [0] + [60] * 100
 
 
+def test_bands_are_crowded_within_and_across_batches_but_not_by_echoes(spark):
+    low, high = -(2**63), 2**63 - 1
+    signed = [([low, 1, 2], b"\0\0\0"), ([low, 1, high], b"\0\1\0"), ([3, 4, high], b"\1\0\0")]
+    signed += [([3, -9, 0], b"\1\0\0")] * 5 + [([2, 4, 5], b"\1\1\1")]
+    runs = frame(spark, signed, "bands array<long>, is_echo binary")
+    for parts in (1, len(signed)):
+        crowded = paragraph_runs._crowded_bands(runs.repartition(parts))
+        assert_rows(crowded, [(low,), (-9,), (0,), (high,)])
+
+
+def test_one_shuffle_of_the_shingles_serves_both_runs_of_a_pair(spark, large):
+    pairs = materialize(frame(spark, [(2, 1), (3, 1)], "wording long, partner long"))
+    tokens = frame(spark, [(n, [n]) for n in range(4)], "wording long, tokens array<long>")
+    both = paragraph_runs._with_tokens(pairs, materialize(tokens))
+    found = [row.own_tokens + row.partner_tokens for row in both.collect()]
+    assert sorted(found) == [[2, 1], [3, 1]]
+    assert "ReusedExchange" in physical_plan(both)
+
+
 def test_a_passage_is_found_inside_and_across_paragraphs(spark, large):
     passage, brief, texts = prose("passage", 50), prose("brief", 49), []
     for n in range(90):
