@@ -1,10 +1,12 @@
 """MinHash signatures, cut into bands of which similar sets are likely to share one."""
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+from spokewise.llm.arrays import offsets_of, ranges
 from spokewise.llm.fingerprints import scramble
 
 MAX_HASHES = 64
@@ -33,14 +35,33 @@ def tune_banding(threshold: float, recall: float) -> Banding:
 
 def band_keys(shingles: np.ndarray, offsets: np.ndarray, banding: Banding) -> np.ndarray:
     """For each non-empty set of fingerprints, a row with one key per band."""
+    return _band_keys(shingles, lambda hashes: np.minimum.reduceat(hashes, offsets[:-1]), banding)
+
+
+def stretch_band_keys(
+    shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, banding: Banding
+) -> np.ndarray:
+    """The :func:`band_keys` of overlapping stretches of a sequence, hashing each shingle once."""
+    cuts = np.union1d(starts, ends[ends < len(shingles)])
+    firsts = np.searchsorted(cuts, starts)
+    counts = np.searchsorted(cuts, ends) - firsts
+    pieces, offsets = ranges(firsts, counts), offsets_of(counts)
+
+    def minima(hashes: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(np.minimum.reduceat(hashes, cuts)[pieces], offsets[:-1])
+
+    return _band_keys(shingles, minima, banding)
+
+
+def _band_keys(
+    shingles: np.ndarray, minima: Callable[[np.ndarray], np.ndarray], banding: Banding
+) -> np.ndarray:
     multipliers = scramble(np.arange(1, math.prod(banding) + 1, dtype=np.uint64)) | np.uint64(1)
-    keys = np.zeros((len(offsets) - 1, banding.bands), np.uint64)
-    permuted = np.empty_like(shingles)
+    keys, permuted = [np.uint64(0)] * banding.bands, np.empty_like(shingles)
     for number, multiplier in enumerate(multipliers):
-        minima = np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), offsets[:-1])
         band = number // banding.rows
-        keys[:, band] = scramble(keys[:, band] + minima)
-    return keys
+        keys[band] = scramble(keys[band] + minima(np.multiply(shingles, multiplier, out=permuted)))
+    return np.stack(keys, axis=1)
 
 
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.arrays import chunks, to_binary, to_lists
+from spokewise.llm.arrays import chunks, from_lists, to_binary, to_lists
+from spokewise.llm.collisions import among, crowded_bands
 from spokewise.llm.documents import document_key, id_in, look_up, valid_text, workspace
 from spokewise.llm.fingerprints import Texts, Words, set_digests
 from spokewise.llm.linking import MAX_ODDNESS, node_id, similar_groups, with_roots
@@ -85,8 +86,8 @@ def _repeated_paragraphs(
         kinds = materialize(distinct.select("*", node_id(MAX_ODDNESS - F.col("copies"))))
 
         bands = kinds.select(F.explode("bands").alias("signature"), "node", "size")
-        crowded = bands.groupBy("signature").count().where("count > 1")
-        colliding = materialize(look_up(bands, crowded.select("signature"), ["signature"]))
+        crowded = crowded_bands(kinds, ["bands"], lambda lists: from_lists(lists)[0])
+        colliding = materialize(among(bands, crowded.toDF("signature"), "signature"))
         wanted = kinds.join(colliding.select("node").distinct(), "node", "left_semi")
         sets = materialize(_shingle_sets(texts, wanted, width))
         groups = similar_groups(sets, materialize(_with_reach(colliding, sets)), percent)

@@ -4,6 +4,8 @@ From each paragraph, the shortest run of paragraphs that is long enough is signe
 backwards. Neighbouring runs overlap, so components would chain them into text that repeats nothing.
 A run therefore counts only if it is itself like one that ends before it begins. It meets the
 earlier holders of its bands in growing batches, until none is left or none could match more of it.
+Only the first batch, of a few holders per band, is listed as pairs. The others are compared in
+blocks (see :mod:`spokewise.llm.run_blocks`).
 """
 
 from collections.abc import Iterator
@@ -20,23 +22,21 @@ from spokewise.llm.arrays import (
     from_lists,
     offsets_of,
     ranges,
-    run_starts,
     to_binary,
     to_lists,
 )
+from spokewise.llm.collisions import among, crowded_bands
 from spokewise.llm.documents import look_up, workspace
 from spokewise.llm.fingerprints import Sequences, Texts, Words
-from spokewise.llm.minhash import Banding, band_keys
+from spokewise.llm.minhash import Banding, stretch_band_keys
+from spokewise.llm.run_blocks import alike_in_blocks
 from spokewise.llm.spans import SPAN, span_columns, texts_with_spans, word_bounds
-from spokewise.llm.verification import is_enough
-from spokewise.operators.sizing import estimated_bytes
+from spokewise.llm.verification import is_enough, overlaps
 from spokewise.operators.skew import Side, hot_keys, salted_left_join
 from spokewise.storage.scratch import materialize, replace
 
 # How fast the batches of partners grow. It changes the work, but not which words are found.
 _GROWTH = 8
-# Stored runs per bucket of bands, which makes about 600,000 bands.
-_BUCKET_BYTES = 1 << 23
 
 
 def alike_runs(
@@ -72,29 +72,42 @@ def _shortest_runs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray
     return firsts[in_one_text], ends[in_one_text]
 
 
+def _distinct_counts(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The number of different shingles in each stretch. Neither bound may fall along the list."""
+    order = np.argsort(shingles)
+    equal = np.flatnonzero(np.diff(shingles[order]) == 0)
+    repeated = np.union1d(order[equal], order[equal + 1])
+    repeated = repeated[np.argsort(shingles[repeated], kind="stable")]
+    again = np.flatnonzero(np.diff(shingles[repeated]) == 0)
+    # A repeat is discounted in the stretches that hold both it and the occurrence before it.
+    low = np.searchsorted(ends, repeated[again + 1], "right")
+    high = np.maximum(np.searchsorted(starts, repeated[again], "right"), low)
+    opened, closed = (np.bincount(bound, minlength=len(starts) + 1) for bound in (low, high))
+    return ends - starts - np.cumsum(opened - closed)[:-1]
+
+
 def _signed_runs(texts: DataFrame, min_words: int, width: int, banding: Banding) -> DataFrame:
     """Each run's bands. A band is an *echo* if the run merely overlaps one that had it before."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(Texts(chunk["text"], lower_ascii=True))
-            all_firsts, all_ends = _shortest_runs(words, min_words)
-            wordings = Sequences(words.fingerprints)
-            # Runs overlap, so only as many are shingled at once as have the words of the chunk.
-            cuts = np.flatnonzero(np.diff(np.cumsum(all_ends - all_firsts) // (len(words) + 1))) + 1
-            for firsts, ends in zip(np.split(all_firsts, cuts), np.split(all_ends, cuts)):
-                shingles, offsets = words.shingle_sets(firsts, ends, width)
-                rows, bands = np.arange(len(offsets)), band_keys(shingles, offsets, banding)
-                is_new = bands != np.roll(bands, 1, axis=0)
-                is_echo = ~is_new & (rows[:-1, None] > 0)
-                is_echo &= ends[np.maximum.accumulate(is_new * rows[:-1, None])] > firsts[:, None]
-                columns = {
-                    "size": np.diff(offsets),
-                    "wording": wordings.between(firsts, ends).view(np.int64),
-                    "bands": to_lists(bands.ravel(), rows * banding.bands),
-                    "is_echo": to_binary(is_echo.ravel(), rows * banding.bands),
-                }
-                yield pa.record_batch(span_columns(chunk, words, firsts, ends) | columns)
+            firsts, ends = _shortest_runs(words, min_words)
+            if not len(firsts):
+                continue
+            wordings, starts = Sequences(words.fingerprints), np.arange(len(words) - width + 1)
+            stretches = wordings.between(starts, starts + width), firsts, ends - width + 1
+            rows, bands = np.arange(len(firsts) + 1), stretch_band_keys(*stretches, banding)
+            is_new = bands != np.roll(bands, 1, axis=0)
+            is_echo = ~is_new & (rows[:-1, None] > 0)
+            is_echo &= ends[np.maximum.accumulate(is_new * rows[:-1, None])] > firsts[:, None]
+            columns = {
+                "size": _distinct_counts(*stretches),
+                "wording": wordings.between(firsts, ends).view(np.int64),
+                "bands": to_lists(bands.ravel(), rows * banding.bands),
+                "is_echo": to_binary(is_echo.ravel(), rows * banding.bands),
+            }
+            yield pa.record_batch(span_columns(chunk, words, firsts, ends) | columns)
 
     schema = f"{SPAN}, size long, wording long, bands array<long>, is_echo binary"
     place = F.struct("doc", "first_word", "end_word").alias("place")
@@ -103,36 +116,19 @@ def _signed_runs(texts: DataFrame, min_words: int, width: int, banding: Banding)
 
 def _colliding(runs: DataFrame) -> DataFrame:
     """The runs that share a band, echoes aside, with just those bands."""
-    crowded = materialize(_crowded_bands(runs)).hint("shuffle_hash")
-    postings = look_up(runs.select("wording", F.explode("bands").alias("band")), crowded, ["band"])
-    shared = materialize(postings.groupBy("wording").agg(F.collect_set("band").alias("bands")))
-    return look_up(runs.select("wording", "size", "place"), shared, ["wording"])
+    postings = runs.select("wording", F.explode("bands").alias("band"))
+    postings = among(postings, _crowded_bands(runs), "band")
+    shared = postings.groupBy("wording").agg(F.collect_set("band").alias("bands"))
+    return among(runs.select("wording", "size", "place"), shared, "wording")
 
 
 def _crowded_bands(runs: DataFrame) -> DataFrame:
-    """The bands that occur more than once, echoes aside.
+    """The bands that occur more than once, echoes aside."""
 
-    Most do not, so they travel packed, by ranges. A batch sends a band twice at most.
-    """
-    cores = runs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, estimated_bytes(runs) // _BUCKET_BYTES)
+    def without_echoes(bands: pa.Array, is_echo: pa.Array) -> np.ndarray:
+        return from_lists(bands)[0][~from_binary(is_echo, bool)[0]]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bands = np.sort(from_lists(batch["bands"])[0][~from_binary(batch["is_echo"], bool)[0]])
-            bands = np.append(bands[:2], bands[2:][bands[2:] != bands[:-2]])
-            bucket = (bands >> 33) * buckets >> 31
-            cuts = run_starts(bucket)
-            packed = to_binary(bands, np.append(cuts, len(bands)))
-            yield pa.record_batch({"bucket": bucket[cuts], "bands": packed})
-
-    def repeated(packed: pa.Table) -> pa.Table:
-        bands = np.sort(from_binary(packed["bands"], np.int64)[0])
-        repeats = bands[1:][bands[1:] == bands[:-1]]
-        return pa.table({"band": repeats[run_starts(repeats)]})
-
-    dealt = runs.select("bands", "is_echo").mapInArrow(pack, "bucket long, bands binary")
-    return dealt.groupBy("bucket").applyInArrow(repeated, "band long")
+    return crowded_bands(runs, ["bands", "is_echo"], without_echoes)
 
 
 def _contents(texts: DataFrame, kinds: DataFrame, width: int) -> DataFrame:
@@ -176,41 +172,58 @@ def _near_copies(kinds: DataFrame, contents: DataFrame, percent: int) -> Iterato
     postings = materialize(look_up(postings, buckets.where("holders > 1"), ["band"]))
     draw = F.floor((F.xxhash64("wording") / 2.0**64 + 0.5) * (F.col("holders") - 1))
     turn = F.when(F.col("place") == F.col("earlier"), 0).otherwise(draw)
-    partners = postings.select("band", "wording", "size", "place", turn)
-    partners = partners.toDF("band", "partner", "partner_size", "earlier", "turn")
-
-    pending = postings.where(_follows()).drop("earlier").withColumn("reach", F.col("size"))
-    low, high = 0, _GROWTH
+    postings = postings.withColumn("cell", F.xxhash64("earlier"))
+
+    pending, high = postings.where(_follows()).drop("earlier"), _GROWTH
+    matches = materialize(_first_matches(pending, postings.where(turn < high), contents, percent))
+    yield matches.select("doc", "span.*", "source")
+    pending = pending.where(F.col("holders") > high).drop("place")
+    if pending.isEmpty():
+        return
+
+    # Later batches come from the large buckets only, and need no other run's shingles.
+    left = postings.where(F.col("holders") > high).select("wording", "place").distinct()
+    contents = replace(contents, contents.join(left.hint("shuffle_hash"), "wording"))
+    hopes = materialize(_hopes(materialize(_unsettled(contents, matches)), contents))
+    pending = pending.join(hopes, "wording")
+    pending = pending.where(is_enough(*map(F.col, ["reach", "size", "smallest"]), percent))
     while True:
-        batch = partners.where(F.col("turn").between(low, high - 1))
-        matches = materialize(_matches(pending, batch, contents, percent))
-        yield matches.select("doc", "span.*", "source")
-        pending = pending.where(F.col("holders") > high)
-        if not low and not pending.isEmpty():
-            # Later batches come from the large buckets only, and need no other run's shingles.
-            left = postings.where(F.col("holders") > high).select("wording", "place").distinct()
-            contents = replace(contents, left.join(contents, "wording"))
-            pending = pending.drop("reach").join(materialize(_hopes(contents)), "wording")
-            pending = pending.where(is_enough(*map(F.col, ["reach", "size", "smallest"]), percent))
-        if "span" in pending.columns:
-            pending = materialize(pending.join(matches, ["wording", "span"], "left_anti"))
+        pending = materialize(pending.join(matches, ["wording", "span"], "left_anti"))
         if pending.isEmpty():
             return
         low, high = high, high * _GROWTH
+        batch = postings.where(turn.between(low, high - 1))
+        alike = alike_in_blocks(pending, batch, contents, percent).join(contents, "wording")
+        matches = materialize(alike.select("wording", "place.doc", _shared_span(), "source"))
+        yield matches.select("doc", "span.*", "source")
+        pending = pending.where(F.col("holders") > high)
+
 
+def _first_matches(
+    runs: DataFrame, batch: DataFrame, contents: DataFrame, percent: int
+) -> DataFrame:
+    """The span that each run shares with each like ``partner`` in a batch of a few per band."""
+    carried = ["wording", "place", "partner", "source"]
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for both in batches:
+            shared, lead, trail = overlaps(both["own_tokens"], both["partner_tokens"])
+            set_sizes = both["size"].to_numpy(), both["partner_size"].to_numpy()
+            columns = {name: both[name] for name in carried}
+            found = pa.record_batch(columns | {"lead": lead, "trail": trail})
+            yield found.filter(is_enough(shared, *set_sizes, percent))
 
-def _matches(runs: DataFrame, partners: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     sizes = F.col("size"), F.col("partner_size")
-    met = runs.join(partners, "band").where(_follows())
-    met = met.where(is_enough(F.least("reach", "partner_size"), *sizes, percent))
-    pairs = met.select("wording", "size", "place", "partner", "partner_size", "earlier").distinct()
-    both = _with_tokens(materialize(pairs), contents.select("wording", "tokens"))
-    both = both.withColumn("shared", F.array_intersect("own_tokens", "partner_tokens"))
-    alike = both.where(is_enough(F.size("shared").cast("long"), *sizes, percent))
+    partners = batch.select("band", "wording", "size", "place")
+    met = runs.join(partners.toDF("band", "partner", "partner_size", "earlier"), "band")
+    met = met.where(_follows() & is_enough(F.least(*sizes), *sizes, percent))
     source = F.col("earlier.doc").alias("source")
-    trimmed = alike.select("wording", "place", source, *_margins("own_tokens", "partner_tokens"))
+    pairs = met.select("wording", "size", "place", "partner", "partner_size", source).distinct()
+    schema = f"{pairs.select(carried).schema.toNullable().toDDL()}, lead long, trail long"
+    filled = _with_tokens(materialize(pairs), contents.select("wording", "tokens"))
+    trimmed = filled.mapInArrow(verify, schema)
     bounded = trimmed.join(contents.select("wording", "bounds"), "wording")
-    return bounded.select("wording", "place.doc", _shared_span(), "source")
+    return bounded.select("wording", "place.doc", _shared_span(), "partner", "source")
 
 
 def _with_tokens(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -223,11 +236,18 @@ def _with_tokens(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
     return halves.join(own, F.col("wording") == F.col("owner"))
 
 
-def _hopes(runs: DataFrame) -> DataFrame:
-    """The most shingles, and the widest span, that each run can share with an earlier one."""
-    tokens = runs.select("wording", "place", F.explode(F.array_distinct("tokens")).alias("token"))
-    firsts = tokens.groupBy("token").agg(F.min("place").alias("earlier"))
-    known = look_up(tokens, firsts, ["token"]).where(_follows())
+def _unsettled(runs: DataFrame, matches: DataFrame) -> DataFrame:
+    """The runs that none of the others has matched from end to end."""
+    mutual = matches.join(runs.select(F.col("wording").alias("partner")), "partner", "left_semi")
+    whole = runs.withColumn("span", F.struct("place.first_word", "place.end_word"))
+    return whole.join(mutual, ["wording", "span"], "left_anti").drop("span")
+
+
+def _hopes(runs: DataFrame, partners: DataFrame) -> DataFrame:
+    """The most shingles, and the widest span, that each run can share with an earlier partner."""
+    token = F.explode(F.array_distinct("tokens")).alias("token")
+    firsts = partners.select("place", token).groupBy("token").agg(F.min("place").alias("earlier"))
+    known = look_up(runs.select("wording", "place", token), firsts, ["token"]).where(_follows())
     shared = known.groupBy("wording").agg(F.collect_list("token").alias("shared"))
     reach = F.size("shared").cast("long").alias("reach")
     trimmed = runs.join(shared, "wording").select("*", *_margins("tokens", "shared"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.arrays import chunks, ranges, run_starts
+from spokewise.llm.collisions import among, crowded_bands
 from spokewise.llm.documents import look_up, workspace
 from spokewise.llm.fingerprints import Sequences, Texts, Words
 from spokewise.llm.minhash import sliding_minima
@@ -33,13 +34,18 @@ def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
         stretches = replace(stretches, _colliding(stretches))
         stretches = replace(stretches, _with_source(stretches))
         runs = materialize(_runs(texts, _colliding(stretches.where("doc = source")), min_words))
-        spans = stretches.drop("band").unionByName(_with_source(runs))
+        spans = stretches.drop("band").unionByName(among(runs, _repeats(runs), "wording"))
         return keep(spans.where("doc != source").drop("wording"))
 
 
 def _colliding(stretches: DataFrame) -> DataFrame:
-    crowded = stretches.groupBy("band").count().where("count > 1").select("band")
-    return look_up(stretches, materialize(crowded), ["band"])
+    return among(stretches, crowded_bands(stretches, ["band"], np.asarray), "band")
+
+
+def _repeats(spans: DataFrame) -> DataFrame:
+    """The wordings that occur more than once, each with its first document as ``source``."""
+    source = F.when(F.count("*") > 1, F.min("doc")).alias("source")
+    return spans.groupBy("wording").agg(source).dropna()
 
 
 def _with_source(spans: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-from spokewise.llm.arrays import from_lists, offsets_of, owners_of, ranges, row_sums
+from spokewise.llm.arrays import from_lists, offsets_of, owners_of, ranges, row_sums, run_starts
+from spokewise.llm.fingerprints import scramble
 
 
 def is_enough(overlap, size, other_size, percent: int):
@@ -11,6 +12,26 @@ def is_enough(overlap, size, other_size, percent: int):
     return (100 + percent) * overlap >= percent * (size + other_size)
 
 
+def overlaps(own: pa.Array, others: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row's two non-empty lists of fingerprints, how many distinct ones they share.
+
+    Also returns how many of ``own`` lead up to, and trail, the shared ones, if there are any.
+    """
+    (mine, offsets), (theirs, their_offsets) = from_lists(own), from_lists(others)
+    # Shifted by a hash of their row, the fingerprints of all rows can be searched at once.
+    shifts = scramble(np.arange(len(own), dtype=np.uint64)).view(np.int64)
+    rows = owners_of(np.diff(offsets))
+    mine, theirs = mine + shifts[rows], np.sort(theirs + np.repeat(shifts, np.diff(their_offsets)))
+    order = np.argsort(mine)
+    ordered = mine[order]
+    found = order[theirs[np.searchsorted(theirs[:-1], ordered)] == ordered]
+    firsts, lasts = offsets[1:].copy(), offsets[:-1].copy()
+    np.minimum.at(firsts, rows[found], found)
+    np.maximum.at(lasts, rows[found], found)
+    shared = np.bincount(rows[found[run_starts(mine[found])]], minlength=len(own))
+    return shared, firsts - offsets[:-1], offsets[1:] - 1 - lasts
+
+
 def verified_links(sets: pa.Table, percent: int) -> np.ndarray:
     """Rows of two roots that similar sets connect: just enough of them to give the same groups.
 

@@ -1,5 +1,15 @@
-from spokewise.llm import paragraph_runs, queries
+import random
+from unittest import mock
+
+import numpy as np
+import pyarrow as pa
+
+from spokewise.llm import paragraph_runs, queries, repeated_runs, run_blocks
+from spokewise.llm.arrays import offsets_of
+from spokewise.llm.documents import document_key
+from spokewise.llm.minhash import band_keys, stretch_band_keys, tune_banding
 from spokewise.llm.paragraph_dedup import remove_repeated_passages
+from spokewise.llm.verification import overlaps
 from spokewise.storage.scratch import materialize
 from tests.llm.corpus import (
     COPIED_TEXT,
@@ -64,6 +74,60 @@ def test_many_edited_copies_of_short_paragraphs_go(spark):
     assert in_order(found, "n_removed_words", "doc_id") == [0] + [60] * 100
 
 
+def test_a_large_group_of_edited_copies_gives_few_pairs_and_loses_no_match(spark):
+    # Made-up copies, edited so much that many are like only a few of the others.
+    draw, words, texts = random.Random(0), prose("chorus", 70), []
+    for _ in range(300):
+        edits = draw.sample(range(70), 3)
+        edited = " ".join("changed" if n in edits else word for n, word in enumerate(words))
+        texts.append(wrapped(edited, 4, 31, 31, 4))
+    docs = documents(spark, texts).select(document_key(), "text")
+    with_tokens, listed = paragraph_runs._with_tokens, []
+
+    def counted(pairs, tokens):
+        listed.append(pairs.count())
+        return with_tokens(pairs, tokens)
+
+    def spans_and_pairs():
+        listed.clear()
+        with mock.patch.object(paragraph_runs, "_with_tokens", counted):
+            spans = paragraph_runs.alike_runs(docs, 50, 5, 75, tune_banding(0.75, 0.99))
+        return sorted(rows(spans.select("doc.id", "first_word", "end_word"))), sum(listed)
+
+    with mock.patch.object(run_blocks, "BLOCK_TOKENS", 20 * run_blocks.MIN_RUN_TOKENS):
+        spans, pairs = spans_and_pairs()
+    with mock.patch.object(paragraph_runs, "_GROWTH", 10**6):
+        all_spans, all_pairs = spans_and_pairs()
+    assert spans == all_spans and 0 < len(spans) < len(texts) - 1
+    assert pairs < all_pairs / 4
+
+
+def test_overlapping_runs_get_the_bands_and_sizes_of_their_own_sets():
+    draw, banding = np.random.default_rng(0), tune_banding(0.75, 0.99)
+    tokens = draw.integers(1, 30, 500).astype(np.uint64)
+    starts = np.sort(draw.integers(0, 500, 200))
+    ends = np.minimum(np.maximum.accumulate(starts + draw.integers(1, 40, 200)), 500)
+    sets = [np.unique(tokens[start:end]) for start, end in zip(starts, ends)]
+    sizes = [len(members) for members in sets]
+    expected = band_keys(np.concatenate(sets), offsets_of(sizes), banding)
+    assert stretch_band_keys(tokens, starts, ends, banding).tolist() == expected.tolist()
+    assert paragraph_runs._distinct_counts(tokens, starts, ends).tolist() == sizes
+
+
+def test_overlaps_count_repeats_once_and_keep_rows_apart():
+    own = pa.array([[9, 1, 2, 1, 8, 7], [3, 4], [-(2**63), 5, 2**63 - 1]])
+    others = pa.array([[1, 2, 2, 3], [9, 1], [2**63 - 1]])
+    shared, lead, trail = (counts.tolist() for counts in overlaps(own, others))
+    assert shared == [2, 0, 1] and lead[::2] == [1, 2] and trail[::2] == [2, 0]
+
+
+def test_rows_of_crowded_bands_are_picked_without_a_sort(spark, large):
+    stretches = materialize(frame(spark, enumerate([7, -1, 7, 3, 7]), "n long, band long"))
+    colliding = repeated_runs._colliding(stretches)
+    assert_rows(colliding.select("n"), [(0,), (2,), (4,)])
+    assert "Sort" not in physical_plan(colliding)
+
+
 def test_bands_are_crowded_within_and_across_batches_but_not_by_echoes(spark):
     low, high = -(2**63), 2**63 - 1
     signed = [([low, 1, 2], b"\0\0\0"), ([low, 1, high], b"\0\1\0"), ([3, 4, high], b"\1\0\0")]
