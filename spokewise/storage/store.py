@@ -22,6 +22,9 @@ from spokewise.functions.names import cols
 from spokewise.storage.paths import OwnFolder, SharedPath
 from spokewise.storage.scratch import scratch_dir
 
+# Joined texts take far less room than with Snappy. Keyed buckets are sized by their stored bytes
+# and rewritten often, so they keep the session's codec.
+_TIGHT = {"compression": "zstd"}
 _MANIFESTS = "_manifests"
 _ROUTE = "to_table"
 _WRITE = "write"
@@ -157,7 +160,7 @@ class Change(_Tables):
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the whole table, and return it as written."""
-        self._point(name, df.schema, [self._write(name, df, partition_by)])
+        self._point(name, df.schema, [self._write(name, df, partition_by, **_TIGHT)])
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -165,7 +168,7 @@ class Change(_Tables):
         if name not in self:
             return self.replace(name, df, partition_by)
         schema = StructType.fromJson(self.tables[name]["schema"])
-        path = self._write(name, df.select(cols(schema.names)).to(schema), partition_by)
+        path = self._write(name, df.select(cols(schema.names)).to(schema), partition_by, **_TIGHT)
         self._point(name, schema, [*self.tables[name]["paths"], path])
         return self._load({"schema": schema.jsonValue(), "paths": [path]})
 
@@ -200,10 +203,10 @@ class Change(_Tables):
         self.tables[name] = {"schema": schema.toNullable().jsonValue(), "paths": paths}
         self.changed.add(name)
 
-    def _write(self, label: str, df: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write(self, label: str, df: DataFrame, partition_by: Sequence[str], **options: str) -> str:
         # The letter keeps Spark from reading the random part as a number.
         folder = (self.root / label).new_folder(f"{_WRITE}=w")
-        df.write.partitionBy(*partition_by).parquet(folder.uri)
+        df.write.options(**options).partitionBy(*partition_by).parquet(folder.uri)
         path = f"{label}/{basename(folder.uri)}"
         self.folders[path] = folder
         return path

@@ -120,6 +120,23 @@ def test_a_star_join_shuffles_the_facts_once_and_changes_no_row(spark, skewed, l
     assert star.exceptAll(plain).isEmpty() and star.count() == plain.count()
 
 
+@pytest.mark.parametrize("hash_slices, cells", [(1, 16), (5, 25)])
+def test_a_star_join_takes_fewer_copies_of_heavy_dimensions(spark, large, hash_slices, cells):
+    facts = spark.range(0, 6400, 1, 2).selectExpr("id", "id % 2003 AS bike", "id % 2011 AS shop")
+    bikes = spark.range(2000).selectExpr("id AS bike", "-id AS price")
+    dimensions = (bikes, ["bike"]), (bikes.toDF("shop", "rent"), ["shop"])
+    limits = {
+        "JOIN_TASK_BYTES": sizing.estimated_bytes(facts) // 32,
+        "HASH_TABLE_BYTES": sizing.estimated_bytes(bikes) // hash_slices,
+    }
+    few_cores = mock.patch.object(type(spark.sparkContext), "defaultParallelism", 2)
+    with mock.patch.multiple(sizing, **limits), few_cores:
+        star = joins.star_join(facts, *dimensions)
+    plain = joins.left_join(joins.left_join(facts, *dimensions[0]), *dimensions[1])
+    assert star.rdd.getNumPartitions() == cells and "Sort" not in physical_plan(star)
+    assert_rows(star, rows(plain))
+
+
 def test_adaptive_execution_splits_a_hot_key_that_was_not_salted(spark, skewed, large):
     tiny = {
         "spark.sql.shuffle.partitions": "16",

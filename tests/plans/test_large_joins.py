@@ -3,6 +3,7 @@
 import re
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -90,3 +91,10 @@ def test_lines_bikes_and_shops_are_shuffled_once_each(spark, folder, large, job)
     plans = plans_of(job, spark, folder)
     joining = [plan for plan in plans if "description#" in plan and "location#" in plan]
     assert {plan.count("Exchange") for plan in joining} == {3}
+
+
+@pytest.mark.parametrize("job", [sales.stream_wide_table, wide.wrangle_orderlines])
+def test_the_wide_table_is_saved_tightly_compressed(spark, folder, tmp_path, job):
+    assert job(spark, folder, str(tmp_path)).count() == 6000
+    groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.glob("wide/**/*.parquet")]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
