@@ -15,9 +15,9 @@ from spokewise.sources.tables import InputTables
 from spokewise.storage.scratch import materialize
 
 
-def model_prices(orderlines: DataFrame, bikes: DataFrame, *by: str) -> DataFrame:
-    """The distinct (group, model, price) rows that were ordered, each with its ``first_row_id``."""
-    priced = known(ordered_bikes(orderlines, bikes), "price").groupBy(*by, "model", "price")
+def model_prices(ordered: DataFrame, *by: str) -> DataFrame:
+    """The distinct (group, model, price) rows of :func:`ordered_bikes`, with ``first_row_id``."""
+    priced = known(ordered, "price").groupBy(*by, "model", "price")
     return materialize(priced.agg(F.min("first_row_id").alias("first_row_id")))
 
 
@@ -64,4 +64,4 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prices(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
-    return model_prices(tables.orderlines, tables.bikes, *by)
+    return model_prices(ordered_bikes(tables.orderlines, tables.bikes), *by)

@@ -93,6 +93,11 @@ def test_lines_bikes_and_shops_are_shuffled_once_each(spark, folder, large, job)
     assert {plan.count("Exchange") for plan in joining} == {3}
 
 
+def test_a_report_run_finds_the_ordered_bikes_once(spark, folder):
+    plans = plans_of(report_run.sales_report_run, spark, folder)
+    assert sum("min(row_id#" in plan for plan in plans) == 1
+
+
 @pytest.mark.parametrize("job", [sales.stream_wide_table, wide.wrangle_orderlines])
 def test_the_wide_table_is_saved_tightly_compressed(spark, folder, tmp_path, job):
     assert job(spark, folder, str(tmp_path)).count() == 6000

@@ -6,7 +6,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from spokewise.plans import quality, report_run, report_run_sql, upkeep, upkeep_sql, wide, wide_sql
+from spokewise.plans import (
+    prices,
+    quality,
+    report_run,
+    report_run_sql,
+    upkeep,
+    upkeep_sql,
+    wide,
+    wide_sql,
+)
+from spokewise.plans.results import result
 from spokewise.sources.tables import InputTables
 from spokewise.storage.store import TableStore
 from tests.support.compare import assert_matches_sql, assert_rows, rows
@@ -67,6 +77,19 @@ def test_a_stopped_report_run_resumes_without_redoing_tables(spark, data_dirs, o
     assert_matches_sql(rerun, report_run_sql.SALES_REPORT_RUN, data_dirs["tidy"])
 
 
+def test_a_report_run_saves_the_price_reports_as_they_come_singly(spark, data_dirs, output):
+    singly = {
+        "price_density": prices.price_density_by_material,
+        "price_boxes": prices.price_box_stats,
+        "price_histogram": prices.price_histogram,
+        "price_histogram_by_material": prices.price_histogram_by_material,
+    }
+    report_run.sales_report_run(spark, data_dirs["messy"], output)
+    for name, plan in singly.items():
+        expected = plan(spark, data_dirs["messy"])
+        assert_rows(result(TableStore(spark, output).read(name), *expected.columns), rows(expected))
+
+
 @pytest.mark.parametrize(
     "name",
     ["upsert_orderlines", "incremental_monthly_sales", "upsert_catalogue", "refresh_wide_table"],
